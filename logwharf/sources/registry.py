@@ -1,0 +1,64 @@
+"""The schema registry, kept as a table with one row per subject and version."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import SparkSession
+
+from logwharf.functions.avro_schema import RecordSchema, UnsupportedSchemaError
+from logwharf.schemas import REGISTERED_SCHEMA, VALUE_SUBJECT_SUFFIX, subject_of
+from logwharf.session import collect_metadata
+
+
+class SchemaRegistry:
+    """The registry at one moment.
+
+    ``writers`` holds the schema of each id, and ``versions`` the id of each version of each topic.
+    Schemas that cannot be decoded are only noted in ``unsupported``: a registry is shared, and one
+    team's nested schema must not stop the jobs of another.
+    """
+
+    def __init__(self, rows: Iterable[tuple[int, str, int, str]]):
+        self.writers: dict[int, RecordSchema] = {}
+        self.unsupported: dict[int, str] = {}
+        self.versions: dict[str, dict[int, int]] = {}
+        for schema_id, subject, version, schema_json in sorted(rows):
+            if subject.endswith(VALUE_SUBJECT_SUFFIX):
+                self.versions.setdefault(subject.removesuffix(VALUE_SUBJECT_SUFFIX), {})[version] = schema_id
+            try:
+                self.writers[schema_id] = RecordSchema.parse(schema_json)
+            except UnsupportedSchemaError as error:
+                self.unsupported[schema_id] = str(error)
+
+    @property
+    def ids(self) -> list[int]:
+        """Every registered id, under whichever subject."""
+        return [*self.writers, *self.unsupported]
+
+    def latest_version(self, topic: str) -> int:
+        if topic not in self.versions:
+            raise LookupError(f"subject {subject_of(topic)!r} is not registered")
+        return max(self.versions[topic])
+
+    def schema_id(self, topic: str, version: int | None = None) -> int:
+        """The id of one version of a topic's schema, by default the latest."""
+        version = self.latest_version(topic) if version is None else version
+        if version not in self.versions.get(topic, {}):
+            raise LookupError(f"subject {subject_of(topic)!r} has no version {version}")
+        return self.versions[topic][version]
+
+    def schema(self, topic: str, version: int | None = None) -> RecordSchema:
+        """One version of a topic's schema, by default the latest."""
+        schema_id = self.schema_id(topic, version)
+        if schema_id in self.unsupported:
+            raise UnsupportedSchemaError(f"schema {schema_id}: {self.unsupported[schema_id]}")
+        return self.writers[schema_id]
+
+    def latest_schemas(self) -> dict[str, RecordSchema]:
+        """The latest schema of every topic for which it can be decoded."""
+        latest_ids = {topic: self.schema_id(topic) for topic in self.versions}
+        return {topic: self.writers[latest] for topic, latest in latest_ids.items() if latest in self.writers}
+
+
+def read_registry(spark: SparkSession, path: str) -> SchemaRegistry:
+    """Read the registry table once, so that no record needs a lookup of its own."""
+    return SchemaRegistry(collect_metadata(spark.read.schema(REGISTERED_SCHEMA).parquet(path), "schemas"))
