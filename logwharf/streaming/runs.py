@@ -1,0 +1,97 @@
+"""Triggers, checkpoints and exactly-once batches: what all streaming jobs share."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from logwharf.session import overridden
+
+# State that grows with the data belongs on the executors' disks, not on their heaps.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a stream runs. Started again with the same ``checkpoint``, it resumes where it stopped.
+
+    Batches start every ``interval`` (such as "10 seconds"), or back to back without one. With ``drain``
+    the stream processes what is there now and then stops.
+    """
+
+    checkpoint: str
+    interval: str | None = None
+    drain: bool = False
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
+        if self.drain:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=self.interval) if self.interval else writer
+
+    def by_default_every(self, interval: str) -> "StreamSettings":
+        return replace(self, interval=self.interval or interval)
+
+    def for_branch(self, name: str) -> "StreamSettings":
+        """The settings of a second query of the same job, which needs a checkpoint of its own."""
+        return replace(self, checkpoint=f"{self.checkpoint.rstrip('/')}/{name}")
+
+
+class StreamJob:
+    """The running queries of one job."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def wait(self) -> None:
+        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+class KeepsProgress(Protocol):
+    """A sink that saves ``progress`` entries in the same commit as the rows."""
+
+    @property
+    def progress(self) -> Mapping: ...
+
+
+def commit_each_batch(
+    rows: DataFrame,
+    sink: KeepsProgress,
+    write: Callable[[DataFrame, dict], None],
+    settings: StreamSettings,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start calling ``write(batch, progress)``, which must commit both to ``sink``, once per micro-batch.
+
+    Spark replays the last batch after a crash. The saved batch number shows that it has landed. It is
+    saved under the query's id, so a stream with a new checkpoint is not mistaken for a replay.
+    """
+    spark = rows.sparkSession
+
+    def write_unless_replayed(batch: DataFrame, batch_id: int) -> None:
+        entry = "last_batch_of_" + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if batch_id > sink.progress.get(entry, -1):
+            write(batch, {entry: batch_id})
+        else:
+            # Stateful operators only save their state once their output has been consumed.
+            batch.write.format("noop").mode("append").save()
+
+    unset = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
+    with overridden(spark, unset):
+        return settings.writer(rows).outputMode(mode).foreachBatch(write_unless_replayed).start()
