@@ -1,7 +1,7 @@
 """The two byte-level steps of Avro that stock Spark has no function for: finding and packing fields.
 
 Both are Arrow UDFs that loop over fields, never over rows. Everything else (framing, slicing out text,
-schema resolution, JSON) is done with Spark expressions in ``operators.decoding``.
+schema resolution, JSON) is done with Spark expressions.
 """
 
 import sys
@@ -20,105 +20,101 @@ from logwharf.functions.avro_schema import RecordSchema
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZED_KINDS = ("string", "bytes")
-_FIXED_WIDTH = {"boolean": "u1", "float": "<f4", "double": "<f8"}
-_SHIFTS = range(0, 70, 7)
+_FIXED_WIDTH = {"boolean": "i1", "float": "<f4", "double": "<f8"}
+_FOUND_TYPES = {"boolean": "tinyint", "float": "float", "double": "double", "string": "int", "bytes": "int"}
+_NUMPY_TYPES = {"tinyint": "i1", "float": "f4", "double": "f8", "int": "i4", "bigint": "i8"}
 
 
 class _Cursors:
-    """One read position per payload. Positions only grow, so one pushed past its end stays malformed."""
-
-    def __init__(self, payloads: pa.Array, skip: int):
-        payloads = payloads.cast(pa.large_binary())
-        _, offsets, data = payloads.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(payloads) + 1, payloads.offset * 8)
-        self.data = np.frombuffer(data or b"\0", np.uint8)
-        self.begin, self.end = bounds[:-1], bounds[1:]
-        self.at = self.begin + skip
-
-    def reject(self, rows: np.ndarray) -> None:
-        self.at[rows] = self.end[rows] + 1
-
-    def varint(self, rows: np.ndarray) -> np.ndarray:
-        bits = np.zeros(len(rows), np.uint64)
-        unfinished = np.arange(len(rows))
-        for shift in _SHIFTS:
-            reading = rows[unfinished]
-            byte = self.data.take(self.at[reading], mode="clip")
-            self.at[reading] += 1
-            bits[unfinished] |= (byte & 127).astype(np.uint64) << shift
-            unfinished = unfinished[byte > 127]
+    """One read position per payload. Each method advances those where ``present`` holds by one value."""
+
+    def __init__(self, data: np.ndarray, at: np.ndarray, end: np.ndarray):
+        self.data, self.at, self.end = data, at, end
+        self.malformed = np.zeros(len(at), bool)
+
+    def varint(self, present: np.ndarray) -> np.ndarray:
+        byte = self.data.take(self.at, mode="clip")
+        self.at += present
+        bits = (byte & 127).astype(np.uint64)
+        unfinished = np.flatnonzero(present & (byte > 127))
+        for shift in range(7, 70, 7):
             if not len(unfinished):
                 break
-        self.reject(rows[unfinished])
+            at = self.at[unfinished]
+            byte = self.data.take(at, mode="clip")
+            self.at[unfinished] = at + 1
+            bits[unfinished] |= (byte & 127).astype(np.uint64) << shift
+            unfinished = unfinished[byte > 127]
+        self.malformed[unfinished] = True
         return (bits >> 1).view(np.int64) ^ -(bits & 1).view(np.int64)
 
-    def with_value(self, rows: np.ndarray, kind: str, branches: tuple[str, ...]) -> np.ndarray:
-        """Step over a union's branch number, and return the rows in which a value follows."""
+    def has_value(self, kind: str, branches: tuple[str, ...]) -> np.ndarray:
+        """Step over a union's branch number, and say where a value follows."""
+        present = np.ones(len(self.at), bool)
         if branches:
-            branch = self.varint(rows)
-            self.reject(rows[(branch < 0) | (branch >= len(branches))])
-            rows = rows[branch == branches.index(kind)]
-        return rows[:0] if kind == "null" else rows
+            branch = self.varint(present)
+            self.malformed |= (branch < 0) | (branch >= len(branches))
+            present = branch == branches.index(kind)
+        return present & (kind != "null")
 
-    def value(self, rows: np.ndarray, kind: str) -> np.ndarray:
-        """Step over one value, and return it; for text and bytes, return its length."""
+    def value(self, kind: str, present: np.ndarray) -> np.ndarray:
+        """Step over one value and return it; for text and bytes, return its length."""
         if kind in _FIXED_WIDTH:
             layout = np.dtype(_FIXED_WIDTH[kind])
-            raw = self.data.take(self.at[rows, None] + np.arange(layout.itemsize), mode="clip")
-            self.at[rows] += layout.itemsize
+            raw = self.data.take(self.at[:, None] + np.arange(layout.itemsize), mode="clip")
+            self.at += present * layout.itemsize
             return raw.view(layout).ravel()
-        number = self.varint(rows)
+        number = self.varint(present)
         if kind in SIZED_KINDS:
-            fits = (number >= 0) & (number <= self.end[rows] - self.at[rows])
-            number *= fits
-            self.at[rows] += number
-            self.reject(rows[~fits])
+            fits = (number >= 0) & (number <= self.end - self.at)
+            self.malformed |= present & ~fits
+            number *= present & fits
+            self.at += number
         return number
 
 
 def find_fields(
-    payload: Column,
-    schema_id: Column,
+    payload: Column | str,
+    schema_id: Column | str,
     writers: Mapping[int, RecordSchema],
     wanted: Sequence[tuple[str, str]],
     skip: int,
 ) -> Column:
     """Walk each payload, from byte ``skip`` on, in the writer schema that its ``schema_id`` selects.
 
-    The result is a struct. ``whole`` says whether the bytes are exactly one record. For the n-th
-    ``wanted`` pair of field name and kind, ``value_n`` is the number written, or the length of text and
-    bytes, which stop just before position ``end_n``. It is null if the record has no such value.
+    The result is a struct. ``_whole`` says whether the bytes are exactly one record. For the n-th
+    ``wanted`` pair of field name and kind, ``_value_n`` is the number written, or the length of the text
+    or bytes at position ``_start_n``. It is null if the record has no such value.
     """
     layouts = {
         writer_id: [(field.name, field.kind, field.branches) for field in writer.fields]
         for writer_id, writer in writers.items()
     }
     slots = {pair: slot for slot, pair in enumerate(wanted)}
-    types = ["double" if kind in ("float", "double") else "long" for _, kind in wanted]
-    members = ["whole boolean"] + [f"value_{slot} {kind}, end_{slot} int" for slot, kind in enumerate(types)]
+    types = {f"_value_{slot}": _FOUND_TYPES.get(kind, "bigint") for (_, kind), slot in slots.items()}
+    types |= {f"_start_{slot}": "int" for (_, kind), slot in slots.items() if kind in SIZED_KINDS}
 
-    @F.arrow_udf(", ".join(members))
+    @F.arrow_udf(", ".join(["_whole boolean", *map(" ".join, types.items())]))
     def find_avro_fields(payloads: pa.Array, schema_ids: pa.Array) -> pa.Array:
-        size = len(payloads)
-        cursors = _Cursors(payloads, skip)
+        size, payloads = len(payloads), payloads.cast(pa.large_binary())
+        _, offsets, data = payloads.buffers()
+        bounds = np.frombuffer(offsets, np.int64, size + 1, payloads.offset * 8)
         ids = schema_ids.to_numpy(zero_copy_only=False)
-        whole = np.zeros(size, bool)
-        values = [np.zeros(size, np.float64 if kind == "double" else np.int64) for kind in types]
-        absent, ends = np.ones((len(types), size), bool), np.zeros((len(types), size), np.int32)
-        for writer_id in layouts.keys() & set(np.unique(ids).tolist()):
+        found = {"_whole": np.zeros(size, bool)} | {name: np.zeros(size, _NUMPY_TYPES[types[name]]) for name in types}
+        absent = {f"_value_{slot}": np.ones(size, bool) for slot in slots.values()}
+        for writer_id in layouts.keys() & set(schema_ids.unique().to_pylist()):
             rows = np.flatnonzero(ids == writer_id)
+            begin = bounds[rows]
+            cursors = _Cursors(np.frombuffer(data or b"\0", np.uint8), begin + skip, bounds[rows + 1])
             for name, kind, branches in layouts[writer_id]:
-                present = cursors.with_value(rows, kind, branches)
-                value = cursors.value(present, kind)
+                present = cursors.has_value(kind, branches)
+                value = cursors.value(kind, present)
                 if (slot := slots.get((name, kind))) is not None:
-                    values[slot][present], absent[slot, present] = value, False
-                    ends[slot, present] = cursors.at[present] - cursors.begin[present] + 1
-            whole[rows] = cursors.at[rows] == cursors.end[rows]
-        columns = {"whole": pa.array(whole)}
-        for slot, value in enumerate(values):
-            columns[f"value_{slot}"] = pa.array(value, mask=absent[slot])
-            columns[f"end_{slot}"] = pa.array(ends[slot])
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+                    found[f"_value_{slot}"][rows], absent[f"_value_{slot}"][rows] = value, ~present
+                    if kind in SIZED_KINDS:
+                        found[f"_start_{slot}"][rows] = cursors.at - value - begin + 1
+            found["_whole"][rows] = (cursors.at == cursors.end) & ~cursors.malformed
+        return pa.StructArray.from_arrays([pa.array(found[name], mask=absent.get(name)) for name in found], list(found))
 
     return find_avro_fields(payload, schema_id)
 

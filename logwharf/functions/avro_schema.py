@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
+from logwharf.functions.sql_text import quoted
+
 # Avro's primitive types and the Spark types they are read as.
 SPARK_TYPES = {
     "null": "string",
@@ -57,7 +59,7 @@ class Field:
             return "NULL" if self.default is None else str(self.default)
         if self.kind == "bytes":
             return f"X'{self.default.encode('latin-1').hex()}'"
-        return "'" + self.default.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return quoted(self.default)
 
     def accepts(self, written_kind: str) -> bool:
         """Whether a non-null value of ``written_kind`` can be read as this field."""

@@ -1,31 +1,42 @@
-"""The registry frame: byte 0, a four-byte big-endian schema id, then the Avro body."""
+"""The registry frame: byte 0, a four-byte big-endian schema id, then the Avro body.
+
+The functions take the name of the binary column that holds the frames.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAGIC = b"\x00"
 HEADER_BYTES = 5
 
 
 def header(schema_id: int) -> bytes:
     """The five bytes that precede a body written in the schema with this id."""
-    return MAGIC + schema_id.to_bytes(4, "big", signed=True)
+    return b"\x00" + schema_id.to_bytes(4, "big", signed=True)
 
 
-def frame_fault(value: Column) -> Column:
+def frame_fault(value: str) -> Column:
     """``too_short`` or ``bad_magic`` for a value that is no frame; null for a frame or a null value."""
-    return F.when(F.octet_length(value) < HEADER_BYTES, "too_short").when(
-        F.substring(value, 1, 1) != F.lit(MAGIC), "bad_magic"
-    )
+    return F.expr(f"CASE WHEN NOT {_has_header(value)} THEN 'too_short' WHEN NOT {_has_magic(value)} THEN 'bad_magic' END")
 
 
-def frame_schema_id(value: Column) -> Column:
+def frame_schema_id(value: str) -> Column:
     """The signed schema id of a frame, and null for anything else."""
-    unsigned = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
-    signed = F.shiftright(F.shiftleft(unsigned, 32), 32).cast("int")
-    return F.when(frame_fault(value).isNull(), signed)
+    unsigned = f"bigint(conv(hex(substring(`{value}`, 2, 4)), 16, 10))"
+    return _if_frame(value, f"int(shiftright(shiftleft({unsigned}, 32), 32))")
 
 
-def frame_body(value: Column) -> Column:
+def frame_body(value: str) -> Column:
     """The bytes after a frame's header, and null for anything else."""
-    return F.when(frame_fault(value).isNull(), F.substr(value, F.lit(HEADER_BYTES + 1)))
+    return _if_frame(value, f"substring(`{value}`, {HEADER_BYTES + 1})")
+
+
+def _has_header(value: str) -> str:
+    return f"octet_length(`{value}`) >= {HEADER_BYTES}"
+
+
+def _has_magic(value: str) -> str:
+    return f"substring(`{value}`, 1, 1) = X'00'"
+
+
+def _if_frame(value: str, part: str) -> Column:
+    return F.expr(f"IF({_has_header(value)} AND {_has_magic(value)}, {part}, NULL)")

@@ -1,10 +1,8 @@
-"""Bytes as text, words of a line, and strict JSON parsing."""
+"""Bytes as text, and the words of a line."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def utf8_text(data: Column) -> Column:
     """Bytes read as UTF-8, with U+FFFD for each invalid sequence. Null stays null."""
@@ -19,24 +17,3 @@ def tokens(line: Column) -> Column:
     """
     trimmed = F.rtrim(line)
     return F.when((trimmed == "") & (line != ""), F.array()).otherwise(F.split(trimmed, " "))
-
-
-def json_members(text: Column, members: str) -> Column:
-    """A struct of ``members`` (in DDL) if ``text`` is exactly one JSON object, else null.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first
-    element of an array whose second element carries the text's hash: only a text that is one whole value
-    lets the parser reach that marker in second place.
-    """
-    marker = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":'), marker.cast("string"), F.lit("}]"))
-    parsed = F.from_json(wrapped, f"array<struct<{members}, _marker: bigint>>", _STRICT_JSON)
-    first_if_whole = F.transform(
-        F.array(parsed), lambda items: F.when(F.get(items, 1)["_marker"] == marker, F.get(items, 0))
-    )
-    return first_if_whole[0]
-
-
-def variant_string(value: Column) -> Column:
-    """The text of a variant that holds a JSON string, and null for any other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.counting import count_by
-from logwharf.operators.offsets import Offsets, between_offsets, distinct_offsets, offset_words
+from logwharf.operators.offsets import Offsets, distinct_offsets, offset_words
 from logwharf.operators.ordered import number_block, with_row_number
-from logwharf.operators.records import with_source_position
+from logwharf.operators.records import as_envelope, with_source_position
 from logwharf.schemas import consumer_group_of, table_path_of
-from logwharf.session import cached, collect_metadata
+from logwharf.session import collect_metadata
 from logwharf.sinks.folders import folder_label
-from logwharf.sinks.quarantine import screen
+from logwharf.sinks.quarantine import read_quarantine, screen
 from logwharf.sinks.table import Table
 from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
@@ -60,14 +60,20 @@ class IncrementalIngest:
         self._quarantine = quarantine
 
     def run(self, stop: Offsets | None = None) -> None:
-        """Ingest all that is new, or only what lies before ``stop``, reading and decoding it once."""
-        with cached(self._payloads.decode(self._backlog(stop), self._topic)) as decoded:
-            report = _run_report(decoded)
-            reached = {row["msg_partition"]: row["next_offset"] for row in report}
-            # Were a lost block read again from a topic that has grown, this keeps rows and offsets in step.
-            reported = between_offsets(decoded, {}, reached)
-            rows = with_source_position(screen(reported, self._quarantine))
-            self.table.append(rows, {**_advanced(self.offsets, reached), "run": report})
+        """Ingest all that is new, or only what lies before ``stop``, in one commit.
+
+        A scan of the offsets alone first fixes the run's range, so a growing topic cannot move it.
+        """
+        taken = _offset_ranges(self._backlog(stop))
+        reached = {partition["msg_partition"]: partition["next_offset"] for partition in taken}
+
+        def progress(written: DataFrame) -> dict:
+            landed = dict(collect_metadata(count_by(written, "msg_partition"), "partitions"))
+            report = [{**partition, "rows_landed": landed.get(partition["msg_partition"], 0)} for partition in taken]
+            return {**_advanced(self.offsets, reached), "run": report}
+
+        decoded = self._payloads.decode(self._backlog(reached), self._topic)
+        self.table.append(with_source_position(screen(decoded, self._quarantine)), progress)
         self.offsets.update(reached)
 
     def largest_backlog(self) -> int:
@@ -96,6 +102,21 @@ class IncrementalIngest:
         for run in sorted(stops)[:max_runs]:
             self.run(stops[run])
 
+    def replay_quarantine(self) -> None:
+        """Land the quarantined records that decode now, for example because their schema was registered late.
+
+        Each lands once, however often this is called. Records past the saved offsets were quarantined by
+        a run that then crashed, and are left to the next run.
+        """
+        if self._quarantine is None:
+            raise ValueError("this ingest has no quarantine to replay")
+        waiting = read_quarantine(self._log.spark, self._quarantine).where(F.col("topic") == self._topic)
+        passed = between_offsets(as_envelope(waiting), {}, self.offsets)
+        rows = with_source_position(self._payloads.decode(passed, self._topic))
+        position = ["msg_partition", "msg_offset"]
+        landed = self.table.read().join(rows, position, "left_semi").select(*position).distinct()
+        self.table.append(rows.join(landed, position, "left_anti").select(*rows.columns))
+
     def history(self) -> DataFrame:
         """What each committed run took from each partition; ``run_no`` is the table version it wrote."""
         commits = self.table.history(f"run array<struct<{_RUN_REPORT}>>")
@@ -127,20 +148,13 @@ def _advanced(start: Offsets, reached: Offsets) -> dict:
     return {"next_offsets": sorted({**start, **reached}.items())}
 
 
-def _run_report(decoded: DataFrame) -> list[dict]:
-    words = offset_words(
-        decoded,
-        ["msg_partition"],
-        F.min("msg_offset").alias("first"),
-        F.max("msg_offset").alias("last"),
-        F.count("*").alias("read"),
-        F.count("record").alias("landed"),
-    )
-    report = words.groupBy("msg_partition").agg(
+def _offset_ranges(records: DataFrame) -> list[dict]:
+    ends = [F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")]
+    words = offset_words(records, ["msg_partition"], *ends, F.count("*").alias("rows"))
+    ranges = words.groupBy("msg_partition").agg(
         distinct_offsets().alias("records"),
         F.min("first").alias("first_offset"),
         (F.max("last") + 1).alias("next_offset"),
-        F.sum("read").alias("rows_read"),
-        F.sum("landed").alias("rows_landed"),
+        F.sum("rows").alias("rows_read"),
     )
-    return [row.asDict() for row in collect_metadata(report, "partitions")]
+    return [row.asDict() for row in collect_metadata(ranges, "partitions")]

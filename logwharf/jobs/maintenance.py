@@ -1,5 +1,6 @@
 """Repair, reload and tidy up landed tables. A crash leaves a committed table wholly old or wholly new."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from logwharf.functions.times import DAY
 from logwharf.operators.decoding import value_to_json
+from logwharf.operators.json_values import parse_json_pageviews
 from logwharf.operators.keyed import latest_by_key, upsert
 from logwharf.operators.profiles import deleted_visitors, views_except, views_of
-from logwharf.operators.records import as_landed, as_pageviews, parse_json_pageviews
+from logwharf.operators.records import as_landed, as_pageviews
 from logwharf.schemas import LANDED_RECORD, PAGEVIEW_ROW, POSITION
 from logwharf.session import collect_metadata, materialize, overridden, scratch_folder
 from logwharf.sinks.catalog import CatalogTable
@@ -21,16 +23,21 @@ from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
 from logwharf.storage import Folder
 
-# The members of the JSON values in the landed pageview table.
-LANDED_FIELDS = ("viewtime", "userid", "pageid")
 
-
-def merge_topic(table: Table, log: Log, topic: str, payloads: Payloads, quarantine: str | None = None) -> None:
+def merge_topic(
+    table: Table,
+    log: Log,
+    topic: str,
+    payloads: Payloads,
+    quarantine: str | None = None,
+    fields: Sequence[str] | None = None,
+) -> None:
     """Decode a topic afresh and merge it into a landed table by position, repairing rows and adding new ones.
 
-    Only the slices that hold one of the topic's positions, or gain one, are rewritten.
+    Only the slices that hold one of the topic's positions, or gain one, are rewritten. ``fields`` narrows
+    the JSON values to the members that the table's other rows have.
     """
-    batch = materialize(_decoded_afresh(log.read_topic(topic), topic, payloads, quarantine), "merge_batch")
+    batch = materialize(_decoded_afresh(log.read_topic(topic), topic, payloads, quarantine, fields), "merge_batch")
     replaced = table.read().join(batch, POSITION, "left_semi")
     table.rewrite(batch.unionByName(replaced), lambda stored: upsert(stored, batch, POSITION))
 
@@ -50,13 +57,19 @@ def upsert_batches_in_order(table: KeyedTable, rows: DataFrame, batch_column: st
 
 
 def replace_day(
-    table: Table, log: Log, topic: str, day: date, payloads: Payloads, quarantine: str | None = None
+    table: Table,
+    log: Log,
+    topic: str,
+    day: date,
+    payloads: Payloads,
+    quarantine: str | None = None,
+    fields: Sequence[str] | None = None,
 ) -> None:
     """Replace one UTC day of a topic in a landed table by what the topic holds for that day, each record once."""
     start = datetime.combine(day, time(), UTC)
     of_day = (F.col("topic") == topic) & (F.col("msg_timestamp") >= start) & (F.col("msg_timestamp") < start + DAY)
     records = log.read_topic(topic).where(of_day)
-    fresh = materialize(_decoded_afresh(records, topic, payloads, quarantine).distinct(), "backfill")
+    fresh = materialize(_decoded_afresh(records, topic, payloads, quarantine, fields).distinct(), "backfill")
     table.rewrite(table.read().where(of_day).unionByName(fresh), lambda stored: stored.where(~of_day).unionByName(fresh))
 
 
@@ -74,7 +87,7 @@ def reload_table(target: CatalogTable, log: Log, topic: str, payloads: Payloads,
 
     Dropping keeps the files of a table with a location, so ``target`` must name an unused one.
     """
-    if target.location and Folder(target.spark, target.location).subfolders("."):
+    if target.location and any(Folder(target.spark, target.location).files_and_bytes()):
         raise ValueError(f"{target.location} is not empty; rebuild the table at a new location")
     rows = as_landed(screen(payloads.to_json(log.read_topic(topic)), quarantine))
     target.drop()
@@ -88,18 +101,18 @@ def promote_landed_json(landed: DataFrame, target: CatalogTable, quarantine: str
     target.append(as_pageviews(screen(parse_json_pageviews(landed), quarantine)))
 
 
-def merge_files(table: Table, target_bytes: int = 256 << 20) -> None:
+def merge_files(table: Table | KeyedTable, target_bytes: int = 256 << 20) -> None:
     """Rewrite each slice's small files into few large ones, in one commit that changes no row.
 
     Subfolders whose files average an eighth of ``target_bytes`` or more are left alone, so a second run
     finds nothing to do. The target is a size before Parquet's compression.
     """
-    sizes = {row.folder: row for row in collect_metadata(table.file_sizes(), "subfolders")}
     fragmented = {}
     for label, names in table.commit.folders.items():
-        small = [name for name in names if sizes[name].bytes / sizes[name].files < target_bytes / 8]
-        if sum(sizes[name].files for name in small) > 1:
-            fragmented[label] = small
+        sizes = {name: table.folder.files_and_bytes(name) for name in names}
+        small = {name: files for name, (files, size) in sizes.items() if size < files * target_bytes / 8}
+        if sum(small.values()) > 1:
+            fragmented[label] = small.keys()
     file_size = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
@@ -108,5 +121,7 @@ def merge_files(table: Table, target_bytes: int = 256 << 20) -> None:
         table.consolidate(fragmented)
 
 
-def _decoded_afresh(records: DataFrame, topic: str, payloads: Payloads, quarantine: str | None) -> DataFrame:
-    return as_landed(value_to_json(screen(payloads.decode(records, topic), quarantine), LANDED_FIELDS))
+def _decoded_afresh(
+    records: DataFrame, topic: str, payloads: Payloads, quarantine: str | None, fields: Sequence[str] | None
+) -> DataFrame:
+    return as_landed(value_to_json(screen(payloads.decode(records, topic), quarantine), fields))

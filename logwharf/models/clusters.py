@@ -1,42 +1,54 @@
 """Group visitors by the pages they view, with MLlib's k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.visits import distinct_views
-from logwharf.session import collect_if_small, materialize
+from logwharf.session import collect_if_small, scratch_folder
+from logwharf.sources.files import from_rows
 
 # Up to this many pages each get a dimension of their own; more are hashed into this many.
-MAX_DIMENSIONS = 1024
-
-
-def visitor_vectors(weights: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
-    """Turn one row per ``(userid, pageid, weight)`` into one ``vector`` of bounded length per visitor."""
-    pages = collect_if_small(weights.select("pageid").distinct(), max_dimensions)
-    if pages:
-        size, dimension = len(pages), F.array_position(F.lit(sorted(page for (page,) in pages)), F.col("pageid")) - 1
-        entries = weights.withColumn("dimension", dimension)
-    else:
-        size, dimension = max_dimensions, F.pmod(F.xxhash64("pageid"), F.lit(max_dimensions))
-        entries = weights.groupBy("userid", dimension.alias("dimension")).agg(F.sum("weight").alias("weight"))
-    sparse = entries.groupBy("userid").agg(F.map_from_entries(F.collect_list(F.struct("dimension", "weight"))).alias("at"))
-    return sparse.selectExpr("userid", f"transform(sequence(0L, {size - 1}L), d -> double(zeroifnull(at[d]))) AS vector")
-
-
-def with_cluster(vectors: DataFrame, name: str, clusters: int, seed: int) -> DataFrame:
-    """Replace ``vector`` by the number of its nearest k-means centre."""
-    stored = materialize(vectors, "visitor_vectors").withColumn("vector", array_to_vector(F.col("vector")))
-    if stored.isEmpty():
-        return stored.withColumn(name, F.lit(0)).drop("vector")
-    means = KMeans(featuresCol="vector", predictionCol=name, k=clusters, maxIter=30, tol=1e-3, seed=seed)
-    return means.fit(stored).transform(stored).drop("vector")
+MAX_DIMENSIONS = 1 << 16
+
+
+def cluster_visitors(
+    weights: DataFrame, scale: Column, clusters: int, seed: int, max_dimensions: int = MAX_DIMENSIONS
+) -> DataFrame:
+    """Each ``userid`` with its ``scale`` and ``cluster``, from one row per ``(userid, pageid, weight)``.
+
+    A visitor's vector holds their weights divided by ``scale``, an aggregate of them. The vectors are
+    stored once in the layout of MLlib's sparse type and read back as that type, so no UDF builds them
+    and the iterations never recompute them.
+    """
+    entries, size = _by_dimension(weights, max_dimensions)
+    listed = entries.groupBy("userid").agg(
+        scale.alias("scale"), F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries")
+    )
+    sparse = f"struct(0Y AS type, {size} AS size, entries.dimension AS indices, "
+    sparse += "transform(entries.weight, weight -> weight / scale) AS values) AS vector"
+    spark = weights.sparkSession
+    folder = scratch_folder(spark, "visitor_vectors")
+    listed.selectExpr("userid", "scale", sparse).write.parquet(folder)
+    vectors = spark.read.schema(listed.drop("entries").schema.add("vector", VectorUDT())).parquet(folder)
+    if size == 0:
+        return vectors.withColumn("cluster", F.lit(0)).drop("vector")
+    means = KMeans(featuresCol="vector", predictionCol="cluster", k=clusters, maxIter=20, tol=0.005, seed=seed)
+    return means.fit(vectors).transform(vectors).drop("vector")
 
 
 def segment_visitors(views: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Each visitor's number of distinct ``views``, and the ``segment`` of their mix of pages."""
     per_page = distinct_views(views).groupBy("userid", "pageid").agg(F.count("*").alias("weight"))
-    counted = visitor_vectors(per_page).withColumn("views", F.expr("bigint(reduce(vector, 0D, (sum, n) -> sum + n))"))
-    mixes = counted.withColumn("vector", F.expr("transform(vector, n -> n / views)"))
-    return with_cluster(mixes, "segment", segments, seed)
+    return cluster_visitors(per_page, F.sum("weight"), segments, seed).toDF("userid", "views", "segment")
+
+
+def _by_dimension(weights: DataFrame, max_dimensions: int) -> tuple[DataFrame, int]:
+    """The weights per visitor and ``dimension``, and how many dimensions there are."""
+    pages = collect_if_small(weights.select("pageid").distinct(), max_dimensions)
+    if pages is None:
+        hashed = F.pmod(F.hash("pageid"), F.lit(max_dimensions)).alias("dimension")
+        return weights.groupBy("userid", hashed).agg(F.sum("weight").alias("weight")), max_dimensions
+    numbered = enumerate(sorted(page for (page,) in pages))
+    return weights.join(from_rows(weights.sparkSession, numbered, "dimension int, pageid string"), "pageid"), len(pages)

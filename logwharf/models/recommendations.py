@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.models.clusters import visitor_vectors, with_cluster
+from logwharf.models.clusters import cluster_visitors
 from logwharf.operators.ordered import top_per_group, with_row_number
 from logwharf.session import materialize
 
@@ -30,10 +30,9 @@ def recommend_pages(views: DataFrame, count: int = 5, cohorts: int = 12, seed: i
 
 def _cohorts(seen: DataFrame, reach: DataFrame, cohorts: int, seed: int) -> DataFrame:
     """Cluster by direction, not volume, and let pages that everyone views say little about taste."""
-    vectors = visitor_vectors(seen.join(reach, "pageid").withColumn("weight", 1 / F.sqrt("reach")))
-    measured = vectors.withColumn("length", F.expr("sqrt(reduce(vector, 0D, (sum, x) -> sum + x * x))"))
-    directions = measured.selectExpr("userid", "transform(vector, x -> x / length) AS vector")
-    return with_cluster(directions, "cohort", cohorts, seed)
+    weights = seen.join(reach, "pageid").withColumn("weight", 1 / F.sqrt("reach"))
+    length = F.sqrt(F.sum(F.col("weight") ** 2))
+    return cluster_visitors(weights, length, cohorts, seed).selectExpr("userid", "cluster AS cohort")
 
 
 def _rankings(seen_by_cohort: DataFrame, reach: DataFrame, cohorts: int) -> DataFrame:

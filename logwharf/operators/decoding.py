@@ -1,116 +1,26 @@
-"""Decode the Avro values of topic records, in batches and streams alike.
+"""Decode the Avro values of topic records, in batches and streams alike. Nothing here shuffles.
 
 Decoders keep every input row and add a ``reason`` to the bad ones. ``sinks.quarantine.screen`` then
 fails the job or sets those rows aside. A null value is a tombstone: it has no record and no reason.
 """
 
-import operator
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.avro_bytes import SIZED_KINDS, find_fields
-from logwharf.functions.avro_schema import Field, RecordSchema
+from logwharf.functions.avro_resolution import Resolution
+from logwharf.functions.avro_schema import RecordSchema
 from logwharf.functions.frames import HEADER_BYTES, frame_body, frame_fault, frame_schema_id
-from logwharf.functions.text import utf8_text
-from logwharf.operators.records import with_computed_once
+from logwharf.functions.sql_text import first_case, is_in
 from logwharf.schemas import REASON
 from logwharf.sources.registry import SchemaRegistry
 
-_FOUND = "_found"
-
-
-class _Bodies:
-    """Expressions over the Avro bodies in ``msg_value``, each written in one of several schemas.
-
-    Writers share one slot per field name and kind, so the plan grows with the fields that ``readers``
-    ask for and not with the number of schema versions.
-    """
-
-    def __init__(self, writers: Mapping[int, RecordSchema], readers: Iterable[RecordSchema], schema_id: Column):
-        self._writers = writers
-        self._schema_id = schema_id
-        reader_fields = {field for reader in readers for field in reader.fields}
-        self._slots = sorted({slot for field in reader_fields for slot in self._sources(field) if slot})
-        self.whole = F.col(f"{_FOUND}.whole")
-
-    def attach(self, records: DataFrame, skip: int, columns: Mapping[str, Column]) -> DataFrame:
-        """Walk the bodies, which start after ``skip`` bytes, and add ``columns`` built from this object."""
-        found = find_fields(F.col("msg_value"), self._schema_id, self._writers, self._slots, skip)
-        return with_computed_once(records, _FOUND, found).withColumns(dict(columns)).drop(_FOUND)
-
-    def as_written(self, writer: RecordSchema) -> Column:
-        """The record as a struct of its writer's own fields."""
-        return F.struct(*[self._value((field.name, field.kind)).alias(field.name) for field in writer.fields])
-
-    def as_read(self, reader: RecordSchema) -> Column:
-        """The record as a struct of ``reader``'s fields; only meaningful where it ``resolves``."""
-        return F.struct(*[self._resolved(field).alias(field.name) for field in reader.fields])
-
-    def resolves(self, reader: RecordSchema) -> Column:
-        """Whether the record can be read as ``reader`` by Avro's rules."""
-        return reduce(operator.and_, map(self._field_resolves, reader.fields), F.lit(True))
-
-    def _sources(self, field: Field) -> dict[tuple[str, str] | None, list[int]]:
-        """The writers' ids by the slot from which they feed ``field``; under None, those that lack it."""
-        sources = defaultdict(list)
-        for writer_id, writer in self._writers.items():
-            source = writer.source_of(field)
-            sources[source and (source.name, source.kind)].append(writer_id)
-        return sources
-
-    def _number(self, slot: tuple[str, str]) -> Column:
-        return F.col(f"{_FOUND}.value_{self._slots.index(slot)}")
-
-    def _bytes(self, slot: tuple[str, str]) -> Column:
-        index = self._slots.index(slot)
-        length = f"int({_FOUND}.value_{index})"
-        return F.expr(f"substring(msg_value, {_FOUND}.end_{index} - {length}, {length})")
-
-    def _value(self, slot: tuple[str, str], read_as: str | None = None) -> Column:
-        kind = slot[1]
-        if kind in SIZED_KINDS:
-            return utf8_text(self._bytes(slot)) if (read_as or kind) == "string" else self._bytes(slot)
-        if kind == "boolean":
-            return self._number(slot) == 1
-        return self._number(slot).cast("float") if kind == "float" else self._number(slot)
-
-    def _resolved(self, field: Field) -> Column:
-        cases = [
-            (ids, self._value(slot, field.kind).try_cast(field.spark_type))
-            for slot, ids in self._sources(field).items()
-            if slot and field.accepts(slot[1])
-        ]
-        return _choose(self._schema_id, cases, F.expr(field.default_sql).cast(field.spark_type))
-
-    def _field_resolves(self, field: Field) -> Column:
-        cases = []
-        for slot, ids in self._sources(field).items():
-            if slot:
-                number = self._number(slot)
-                in_range = number.try_cast("int") if field.kind == "int" else number
-                fits = in_range.isNotNull() if field.accepts(slot[1]) else F.lit(False)
-                cases.append((ids, fits | number.isNull() if field.nullable else fits))
-        return _choose(self._schema_id, cases, F.lit(field.has_default))
-
-
-def _choose(selector: Column, cases: Iterable[tuple[list, Column]], otherwise: Column) -> Column:
-    """The column of the first case whose values hold ``selector``."""
-    chosen = None
-    for values, column in cases:
-        chosen = (F if chosen is None else chosen).when(selector.isin(values), column)
-    return otherwise if chosen is None else chosen.otherwise(otherwise)
-
 
 def unframe(records: DataFrame) -> DataFrame:
     """Add each frame's ``schema_id`` and undecoded ``body``. Neither is checked against the registry."""
-    value = F.col("msg_value")
-    return records.withColumns(
-        {"schema_id": frame_schema_id(value), "body": frame_body(value), REASON: frame_fault(value)}
-    )
+    return _with_header(records).withColumn("body", frame_body("msg_value"))
 
 
 def decode_avro(records: DataFrame, schema_json: str) -> DataFrame:
@@ -120,20 +30,20 @@ def decode_avro(records: DataFrame, schema_json: str) -> DataFrame:
     for a blank record.
     """
     schema = RecordSchema.parse(schema_json)
-    bodies = _Bodies({0: schema}, [schema], F.lit(0))
-    has_value, good = F.col("msg_value").isNotNull(), bodies.whole & bodies.resolves(schema)
+    resolution = Resolution({0: schema}, [schema])
+    good = f"_whole AND {resolution.resolves(schema)}"
     columns = {
-        "record": F.when(has_value & good, bodies.as_read(schema)),
-        REASON: F.when(has_value & ~good, "bad_body"),
+        "record": f"IF({good}, {resolution.as_read(schema)}, NULL)",
+        REASON: f"IF(msg_value IS NULL OR {good}, NULL, 'bad_body')",
     }
-    return bodies.attach(records, 0, columns)
+    with_one_id = records.withColumn("schema_id", F.expr("IF(msg_value IS NULL, NULL, 0)"))
+    return _with_bodies(with_one_id, resolution, 0, columns).drop("schema_id")
 
 
 def decode_framed(records: DataFrame, registry: SchemaRegistry, reader: RecordSchema) -> DataFrame:
     """Add each frame's ``schema_id`` and its ``record``, resolved from the writer's schema to ``reader``."""
-    bodies = _Bodies(registry.writers, [reader], F.col("schema_id"))
-    resolves = bodies.resolves(reader)
-    return _framed(records, registry, bodies, resolves, "record", bodies.as_read(reader))
+    resolution = Resolution(registry.writers, [reader])
+    return _framed(records, registry, resolution, resolution.resolves(reader), record=resolution.as_read(reader))
 
 
 def framed_to_latest_json(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
@@ -141,39 +51,31 @@ def framed_to_latest_json(records: DataFrame, registry: SchemaRegistry) -> DataF
 
     Any mix of topics takes one pass. Null fields are omitted.
     """
-    topics_by_reader = _keys_by_value(registry.latest_schemas())
-    bodies = _Bodies(registry.writers, topics_by_reader, F.col("schema_id"))
-    readers, topic = topics_by_reader.items(), F.col("topic")
-    resolves = _choose(topic, [(topics, bodies.resolves(reader)) for reader, topics in readers], F.lit(False))
-    texts = [(topics, F.to_json(bodies.as_read(reader), {"ignoreNullFields": "true"})) for reader, topics in readers]
-    return _framed(records, registry, bodies, resolves, "value_json", _choose(topic, texts, _no_text()))
+    readers = _conditions("topic", registry.latest_schemas())
+    resolution = Resolution(registry.writers, readers)
+    resolves = first_case([(applies, resolution.resolves(reader)) for reader, applies in readers.items()], "false")
+    texts = [(applies, _json(resolution.as_read(reader), keep_nulls=False)) for reader, applies in readers.items()]
+    return _framed(records, registry, resolution, resolves, value_json=first_case(texts, "string(NULL)"))
 
 
 def framed_to_json(records: DataFrame, registry: SchemaRegistry, tombstone: str | None = "") -> DataFrame:
     """Add ``schema_id`` and ``value_json``: each record as it was written, null fields included."""
-    ids_by_writer = _keys_by_value(registry.writers)
-    bodies = _Bodies(registry.writers, ids_by_writer, F.col("schema_id"))
-    texts = [
-        (ids, F.to_json(bodies.as_written(writer), {"ignoreNullFields": "false"}))
-        for writer, ids in ids_by_writer.items()
-    ]
-    text = _choose(F.col("schema_id"), texts, _no_text())
-    rendered = _framed(records, registry, bodies, F.lit(True), "value_json", text)
-    return rendered.withColumn(
-        "value_json", F.when(F.col("msg_value").isNull(), F.lit(tombstone)).otherwise(F.col("value_json"))
-    )
+    writers = _conditions("schema_id", registry.writers)
+    resolution = Resolution(registry.writers, writers)
+    texts = [(applies, _json(resolution.as_written(writer), keep_nulls=True)) for writer, applies in writers.items()]
+    rendered = _framed(records, registry, resolution, "true", value_json=first_case(texts, "string(NULL)"))
+    return rendered.withColumn("value_json", F.nvl2("msg_value", "value_json", F.lit(tombstone)))
 
 
 def with_readable_as(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
-    """Add ``schema_id`` and ``readable_as``: the ids of its topic's schemas to which each record resolves."""
-    bodies = _Bodies(registry.writers, registry.writers.values(), F.col("schema_id"))
-    no_ids = F.array().cast("array<int>")
+    """Add ``schema_id`` and ``readable_as``: per schema of the record's topic, its id if the record resolves."""
+    resolution = Resolution(registry.writers, registry.writers.values())
     cases = []
     for topic, versions in registry.versions.items():
         reader_ids = sorted(registry.writers.keys() & versions.values())
-        fitting = [F.when(bodies.resolves(registry.writers[each]), each) for each in reader_ids]
-        cases.append(([topic], F.array_compact(F.array(*fitting))))
-    return _framed(records, registry, bodies, F.lit(True), "readable_as", _choose(F.col("topic"), cases, no_ids))
+        fitting = [f"IF({resolution.resolves(registry.writers[each])}, {each}, NULL)" for each in reader_ids]
+        cases.append((is_in("topic", [topic]), f"array({', '.join(fitting)})"))
+    return _framed(records, registry, resolution, "true", readable_as=first_case(cases, "array(int(NULL))"))
 
 
 def decode_either_framing(records: DataFrame, registry: SchemaRegistry, schema_json: str) -> DataFrame:
@@ -201,28 +103,46 @@ def value_to_json(decoded: DataFrame, fields: Iterable[str] | None = None) -> Da
     return decoded.withColumn("value_json", F.to_json(record, {"ignoreNullFields": "true"})).drop("record")
 
 
+def _with_header(records: DataFrame) -> DataFrame:
+    return records.withColumns({"schema_id": frame_schema_id("msg_value"), REASON: frame_fault("msg_value")})
+
+
 def _framed(
-    records: DataFrame, registry: SchemaRegistry, bodies: _Bodies, resolves: Column, name: str, decoded: Column
+    records: DataFrame, registry: SchemaRegistry, resolution: Resolution, resolves: str, **decoded: str
 ) -> DataFrame:
-    value, schema_id = F.col("msg_value"), F.col("schema_id")
-    good = bodies.whole & resolves
-    fault = (
-        F.when(schema_id.isNull(), frame_fault(value))
-        .when(~schema_id.isin(registry.ids), "unknown_schema")
-        .when(schema_id.isin(list(registry.unsupported)), "unsupported_schema")
-        .when(~bodies.whole, "bad_body")
-        .otherwise("incompatible")
-    )
-    identified = records.withColumn("schema_id", frame_schema_id(value))
-    return bodies.attach(identified, HEADER_BYTES, {name: F.when(good, decoded), REASON: F.when(~good, fault)})
+    """Add ``schema_id``, the first ``reason`` that applies, and for good frames the ``decoded`` columns."""
+    good = f"_whole AND {resolves}"
+    faults = [
+        (good, "NULL"),
+        ("schema_id IS NULL", REASON),
+        ("_whole", "'incompatible'"),
+        (is_in("schema_id", registry.writers), "'bad_body'"),
+        (is_in("schema_id", registry.unsupported), "'unsupported_schema'"),
+    ]
+    columns = {name: f"IF({good}, {value}, NULL)" for name, value in decoded.items()}
+    columns[REASON] = first_case(faults, "'unknown_schema'")
+    return _with_bodies(_with_header(records), resolution, HEADER_BYTES, columns)
+
+
+def _with_bodies(records: DataFrame, resolution: Resolution, skip: int, columns: Mapping[str, str]) -> DataFrame:
+    """Walk each body once and add ``columns``, which are SQL over what ``resolution`` finds.
+
+    The optimizer copies an ordinary column's expression into every filter on it, and would walk the
+    bodies again for each. It cannot look through a generator, yet still pushes other filters to the scan.
+    """
+    found = records.select("*", F.inline_outer(F.array(resolution.found(skip))))
+    kept = [f"`{name}`" for name in records.columns if name not in columns]
+    added = [f"{value} AS {name}" for name, value in columns.items()]
+    return found.selectExpr("*", *resolution.values()).selectExpr(*kept, *added)
 
 
-def _keys_by_value(schemas: Mapping[object, RecordSchema]) -> dict[RecordSchema, list]:
+def _conditions(selector: str, schemas: Mapping[int | str, RecordSchema]) -> dict[RecordSchema, str]:
+    """For each distinct schema, the condition on the ``selector`` column under which it applies."""
     keys = defaultdict(list)
     for key, schema in schemas.items():
         keys[schema].append(key)
-    return keys
+    return {schema: is_in(selector, values) for schema, values in keys.items()}
 
 
-def _no_text() -> Column:
-    return F.lit(None).cast("string")
+def _json(record: str, keep_nulls: bool) -> str:
+    return f"to_json({record}, map('ignoreNullFields', '{not keep_nulls}'))"

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.functions.sql_text import first_case, quoted
 from logwharf.operators.ordered import number_block, with_previous
 from logwharf.schemas import POSITION, REASON, TOPIC_PARTITION
 
@@ -15,8 +16,8 @@ LOG_KEY = [*TOPIC_PARTITION, "msg_key"]
 
 def flag_nulls(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Give the ``reason`` ``null_<column>`` to the rows that lack a required value."""
-    faults = [F.when(F.col(name).isNull(), f"null_{name}") for name in required]
-    return rows.withColumn(REASON, F.coalesce(*faults, F.lit(None).cast("string")))
+    faults = [(f"`{name}` IS NULL", quoted(f"null_{name}")) for name in required]
+    return rows.withColumn(REASON, F.expr(first_case(faults, "string(NULL)")))
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[str]) -> DataFrame:

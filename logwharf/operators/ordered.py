@@ -74,7 +74,8 @@ def _aggregate_before(
     aggregate: Callable[[Column | str], Column],
 ) -> DataFrame:
     """Add the aggregate of the earlier blocks, ``_carried``, and of the block's earlier rows, ``_in_block``."""
-    blocked = rows.withColumn(_BLOCK, block)
+    # The join would add this filter to one side only, and Spark could then not share the work before it.
+    blocked = rows.withColumn(_BLOCK, block).where(F.col(_BLOCK).isNotNull())
     before = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(*before)
     earlier_rows = Window.partitionBy(*group, _BLOCK).orderBy(*order).rowsBetween(*before)

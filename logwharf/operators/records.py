@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.text import json_members, utf8_text, variant_string
-from logwharf.schemas import ENVELOPE, POSITION, REASON
+from logwharf.functions.text import utf8_text
+from logwharf.schemas import ENVELOPE, POSITION
 
 # What Spark's Kafka connector calls the envelope's columns, in the envelope's order.
 CONNECTOR_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -43,15 +43,6 @@ def with_constant(rows: DataFrame, name: str = "happy", value: object = "data is
     return rows.withColumn(name, F.lit(value))
 
 
-def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, however often later steps use it.
-
-    The optimizer copies an ordinary column's expression into every filter on it. It cannot look through
-    a generator, yet still pushes filters on the other columns down to the scan.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(costly)))
-
-
 def with_source_position(decoded: DataFrame) -> DataFrame:
     """Each decoded record's fields as columns, followed by where it came from. Other rows are left out."""
     return decoded.where(F.col("record").isNotNull()).select("record.*", *SOURCE_POSITION)
@@ -95,19 +86,3 @@ def parse_keyed_lines(lines: DataFrame, delimiter: str = ":") -> DataFrame:
     value = F.when(cut > 0, F.substr(line, cut + len(delimiter))).otherwise(line)
     parts = {"msg_key": F.nullif(key, empty), "msg_value": F.nullif(value, empty)}
     return lines.where(line != empty).withColumns(parts).drop("line_text")
-
-
-def parse_json_pageviews(landed: DataFrame) -> DataFrame:
-    """Add ``record`` and ``reason`` to landed rows whose value should be a pageview as JSON.
-
-    It must be one whole object with a 64-bit integer ``viewtime`` and string ``userid`` and ``pageid``.
-    Nothing is coerced. A null value has neither record nor reason.
-    """
-    members = json_members(F.col("msg_value"), "viewtime: bigint, userid: variant, pageid: variant")
-    parsed = F.col("_members")
-    viewtime, userid, pageid = parsed.viewtime, variant_string(parsed.userid), variant_string(parsed.pageid)
-    valid = viewtime.isNotNull() & userid.isNotNull() & pageid.isNotNull()
-    record = F.struct(viewtime.alias("viewtime"), userid.alias("userid"), pageid.alias("pageid"))
-    fault = F.when(parsed.isNull(), "bad_json").otherwise("bad_member")
-    checked = {"record": F.when(valid, record), REASON: F.when(F.col("msg_value").isNotNull() & ~valid, fault)}
-    return with_computed_once(landed, "_members", members).withColumns(checked).drop("_members")

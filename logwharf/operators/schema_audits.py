@@ -17,7 +17,7 @@ def schema_version_usage(records: DataFrame, registry: SchemaRegistry) -> DataFr
     headers = records.select(
         *POSITION,
         utc_date(F.col("msg_timestamp")).alias("record_date"),
-        frame_schema_id(F.col("msg_value")).alias("schema_id"),
+        frame_schema_id("msg_value").alias("schema_id"),
         F.octet_length("msg_value").alias("value_bytes"),
     )
     usage = (
@@ -59,7 +59,7 @@ def reader_compatibility(records: DataFrame, registry: SchemaRegistry) -> DataFr
     columns = "topic string, schema_version int, reader_id int, narrower array<int>, wider array<int>"
     paired = counted.join(from_rows(records.sparkSession, rows, columns), "topic")
 
-    readable, writer = F.array_contains("readable_as", F.col("reader_id")), F.col("schema_id")
+    readable, writer = F.array_contains("readable_as", F.col("reader_id")).eqNullSafe(True), F.col("schema_id")
     outcomes = {
         "readable": readable,
         "unreadable": ~readable,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logwharf.functions.text import utf8_text
 from logwharf.functions.times import micros, micros_between
+from logwharf.operators.keyed import LOG_KEY, with_key
 from logwharf.operators.offsets import WORD_BITS, distinct_offsets, offset_words
 from logwharf.operators.ordered import number_block, top_per_group, with_max_before, with_previous
 from logwharf.schemas import POSITION, TOPIC_PARTITION
@@ -73,7 +74,7 @@ def consumer_lag(records: DataFrame, saved_offsets: DataFrame) -> DataFrame:
 
 def partition_profile(records: DataFrame) -> DataFrame:
     """Each partition's volume, redeliveries, keys and share of its topic."""
-    sized = records.select(*POSITION, "msg_key", F.octet_length("msg_value").alias("value_bytes"))
+    sized = _sizes(records)
     positions = sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"))
     profile = positions.groupBy(*TOPIC_PARTITION).agg(
         F.count("*").alias("records"),
@@ -132,6 +133,58 @@ def timestamp_collisions(records: DataFrame) -> DataFrame:
     return collisions.where("records > 1")
 
 
+def producer_retries(records: DataFrame) -> DataFrame:
+    """Per partition, how many of the ``records`` with a value repeat an earlier key and value at a new offset.
+
+    Unlike redeliveries, these ``retries`` survive deduplication by position, and inflate every count.
+    """
+    sent = records.where(F.col("msg_value").isNotNull()).groupBy(*TOPIC_PARTITION, "msg_key", "msg_value")
+    attempts = sent.agg(F.count_distinct("msg_offset").alias("attempts"))
+    return attempts.groupBy(*TOPIC_PARTITION).agg(
+        F.sum("attempts").alias("records"),
+        F.sum(F.col("attempts") - 1).alias("retries"),
+        F.max("attempts").alias("most_attempts"),
+    )
+
+
+def scattered_keys(records: DataFrame) -> DataFrame:
+    """The keys that occur in several partitions of a topic, where neither order nor compaction holds.
+
+    ``live_partitions`` counts those in which compaction would leave the key a value. A tombstone only
+    deletes within its own partition, so a key that is live in some but not all may be wrongly alive.
+    """
+    per_key = (
+        with_key(_sizes(records))
+        .groupBy(*LOG_KEY)
+        .agg(F.max_by("value_bytes", "msg_offset").alias("value_bytes"))
+        .groupBy("topic", "msg_key")
+        .agg(F.count("*").alias("partitions"), F.count("value_bytes").alias("live_partitions"))
+    )
+    return per_key.where("partitions > 1").withColumn("msg_key", utf8_text(F.col("msg_key")))
+
+
+def compaction_savings(records: DataFrame) -> DataFrame:
+    """Per partition, the records and bytes now and after compaction, and the ``dirty_ratio`` of bytes it frees."""
+    size = F.zeroifnull(F.octet_length("msg_key")) + F.zeroifnull("value_bytes")
+    per_key = (
+        _sizes(records)
+        .distinct()
+        .groupBy(*LOG_KEY)
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(size).alias("bytes"),
+            F.max_by(F.octet_length("msg_key") + F.col("value_bytes"), "msg_offset").alias("kept"),
+        )
+    )
+    totals = per_key.groupBy(*TOPIC_PARTITION).agg(
+        F.sum("records").alias("records"),
+        F.sum("bytes").alias("total_bytes"),
+        F.count("kept").alias("kept_records"),
+        F.zeroifnull(F.sum("kept")).alias("kept_bytes"),
+    )
+    return totals.withColumn("dirty_ratio", 1 - F.try_divide("kept_bytes", "total_bytes"))
+
+
 def reconcile(records: DataFrame, landed: DataFrame) -> DataFrame:
     """Audit a landed table against its topics by position, counting the positions of each ``status``.
 
@@ -164,3 +217,8 @@ def reconcile(records: DataFrame, landed: DataFrame) -> DataFrame:
             F.sum(copies).alias("table_rows"),
         )
     )
+
+
+def _sizes(records: DataFrame) -> DataFrame:
+    """Records with the size of the value in its place, so that no payload is shuffled."""
+    return records.select(*POSITION, "msg_key", F.octet_length("msg_value").alias("value_bytes"))

@@ -127,9 +127,8 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the whole framed log, and list what was quarantined with the reason for each."""
     inputs, quarantine = Inputs(spark, data_dir), Workspace(spark, "validate").quarantine
     validate_payloads(inputs.table("framed_log"), inputs.registry(), quarantine)
-    value = F.col("msg_value")
     return read_quarantine(spark, quarantine).select(
-        *POSITION, REASON, frame_schema_id(value).alias("schema_id"), F.hex(value).alias("value_hex")
+        *POSITION, REASON, frame_schema_id("msg_value").alias("schema_id"), F.hex("msg_value").alias("value_hex")
     )
 
 

@@ -14,6 +14,9 @@ from logwharf.sinks.table import Table, by_day
 
 BADLY_LANDED_DAY = date(2025, 3, 3)
 
+# The members of the JSON values that earlier jobs landed.
+LANDED_FIELDS = ("viewtime", "userid", "pageid")
+
 _WITH_FRESH_RECORDS = f"""{WITH_FRAMED_LOG},
 fresh AS (
     SELECT DISTINCT {text("msg_key")} AS msg_key,
@@ -33,7 +36,7 @@ def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records after a fresh decode of the pageview topic has been merged in by position."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark, "merged")
     table = _stored(inputs.table("landed_records"), work, "msg_timestamp")
-    merge_topic(table, inputs.log("framed_log"), PAGEVIEWS, inputs.framed_avro(), work.quarantine)
+    merge_topic(table, inputs.log("framed_log"), PAGEVIEWS, inputs.framed_avro(), work.quarantine, LANDED_FIELDS)
     return table.read()
 
 
@@ -46,7 +49,8 @@ def backfill_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records after ``BADLY_LANDED_DAY`` has been replaced from the pageview topic."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark, "backfilled")
     table = _stored(inputs.table("landed_records"), work, "msg_timestamp")
-    replace_day(table, inputs.log("framed_log"), PAGEVIEWS, BADLY_LANDED_DAY, inputs.framed_avro(), work.quarantine)
+    log, payloads = inputs.log("framed_log"), inputs.framed_avro()
+    replace_day(table, log, PAGEVIEWS, BADLY_LANDED_DAY, payloads, work.quarantine, LANDED_FIELDS)
     return table.read()
 
 

@@ -214,3 +214,53 @@ SELECT msg_partition, status, count(*) AS positions, min(msg_offset) AS first_of
     coalesce(sum(copies), 0)::BIGINT AS table_rows
 FROM positions GROUP BY ALL
 """
+
+
+def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often producers wrote the same record twice to each partition of the framed log."""
+    return topic_audits.producer_retries(Inputs(spark, data_dir).table("framed_log"))
+
+
+PRODUCER_RETRIES_SQL = """
+SELECT topic, msg_partition, count(*) AS records, count(*) FILTER (attempt > 1) AS retries,
+    max(attempt) AS most_attempts
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, msg_partition, msg_key, msg_value) AS attempt
+    FROM (SELECT DISTINCT * FROM framed_log WHERE msg_value IS NOT NULL)
+) GROUP BY ALL
+"""
+
+
+def scattered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the keyed log that sit in several partitions, and so escape compaction."""
+    return topic_audits.scattered_keys(Inputs(spark, data_dir).table("keyed_log"))
+
+
+SCATTERED_KEYS_SQL = f"""
+SELECT topic, {text("bytes")} AS msg_key, partitions, live_partitions
+FROM (
+    SELECT topic, msg_key AS bytes, count(*) AS partitions, count(msg_value) AS live_partitions
+    FROM (
+        FROM keyed_log WHERE msg_key IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY topic, msg_partition, msg_key ORDER BY msg_offset DESC) = 1
+    ) GROUP BY ALL
+) WHERE partitions > 1
+"""
+
+
+def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each partition of the keyed log compaction would free."""
+    return topic_audits.compaction_savings(Inputs(spark, data_dir).table("keyed_log"))
+
+
+COMPACTION_SAVINGS_SQL = """
+SELECT topic, msg_partition, count(*) AS records, sum(size)::BIGINT AS total_bytes,
+    count(*) FILTER (kept) AS kept_records, sum(if(kept, size, 0))::BIGINT AS kept_bytes,
+    1 - kept_bytes / nullif(total_bytes, 0) AS dirty_ratio
+FROM (
+    SELECT *, coalesce(octet_length(msg_key), 0) + coalesce(octet_length(msg_value), 0) AS size,
+        msg_key IS NOT NULL AND msg_value IS NOT NULL
+            AND msg_offset = max(msg_offset) OVER (PARTITION BY topic, msg_partition, msg_key) AS kept
+    FROM (SELECT DISTINCT * FROM keyed_log)
+) GROUP BY topic, msg_partition
+"""

@@ -67,7 +67,8 @@ class CatalogTable:
         return restore_partition_values(self.spark.table(self.name), self._partition_column())
 
     def _partition_column(self) -> str | None:
-        return next((column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition), None)
+        lines = [line.col_name for line in self._run("DESCRIBE TABLE IDENTIFIER(:name)").collect()]
+        return lines[lines.index("# col_name") + 1] if "# Partition Information" in lines else None
 
     def _arranged(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
         """Rows in the table's column order, gathered by partition unless tasks already read that way."""
@@ -76,8 +77,8 @@ class CatalogTable:
         rows = rows.select(*self.spark.table(self.name).columns)
         return rows if partition_by in (None, "msg_partition") else rows.hint("rebalance", partition_by)
 
-    def _run(self, statement: str) -> None:
-        self.spark.sql(statement, {"name": self.name, "location": self.location})
+    def _run(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, {"name": self.name, "location": self.location})
 
 
 def _columns_sql(schema: StructType) -> str:

@@ -1,6 +1,5 @@
 """Tables with one row per key that are kept up to date batch by batch."""
 
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logwharf.operators.keyed import flag_nulls, latest_by_key
 from logwharf.sinks.quarantine import fail_on_bad
-from logwharf.sinks.table import Table, written_in_version
+from logwharf.sinks.table import Commit, CommittedTable, Progress, Table, written_in
+from logwharf.storage import Folder
 
 _BATCH = "_batch"
 
@@ -35,7 +35,7 @@ class MergeRule:
         return latest_by_key(rows, self.keys, [_BATCH, *self.ordering] if self.later_batch_wins else self.ordering)
 
 
-class KeyedTable(Table):
+class KeyedTable(CommittedTable):
     """A table that reads as one row per key.
 
     Rewriting stored rows for every micro-batch would cost as much as the table, however small the batch.
@@ -47,26 +47,22 @@ class KeyedTable(Table):
     def __init__(
         self, spark: SparkSession, path: str, rule: MergeRule, slice_by: str | None = None, fold_after: int = 16
     ):
-        super().__init__(spark, path, slice_by)
-        if self.commit.version and self.progress.get("merge_rule") != asdict(rule):
-            raise ValueError(f"the table at {path} was not written with {rule}")
+        super().__init__(spark, path, slice_by, asdict(rule))
         self.rule = rule
         self.fold_after = fold_after
 
-    def upsert(self, batch: DataFrame, progress: Mapping | None = None) -> None:
+    def upsert(self, batch: DataFrame, progress: Progress = None) -> None:
         """Merge a batch into the table in one commit. A null key fails the job."""
         self._check_slicing(batch)
         keyed = fail_on_bad(flag_nulls(batch, self.rule.keys))
         if self.rule.later_batch_wins:
             keyed = keyed.withColumn(_BATCH, F.lit(self.commit.version + 1))
-        self._swap({}, self.rule.apply(keyed), {**(progress or {}), "merge_rule": asdict(self.rule)})
+        self._swap({}, self.rule.apply(keyed), progress)
         due = self.commit.version - self.fold_after
         self.consolidate(
-            {label: names for label, names in self._unfolded().items() if written_in_version(names[1]) <= due}
+            {label: names for label, names in self._unfolded().items() if written_in(names[1]) <= due}
         )
 
-    append = upsert
-
     def read(self) -> DataFrame:
         """One row per key. Folded slices are scanned without a shuffle."""
         unfolded = self._unfolded()
@@ -77,7 +73,7 @@ class KeyedTable(Table):
             rows = rows.where(F.col(self.rule.deleted_if_null).isNotNull())
         return rows.drop(_BATCH)
 
-    def _settled(self, rows: DataFrame) -> DataFrame:
+    def _combined(self, rows: DataFrame) -> DataFrame:
         return self.rule.apply(rows)
 
     def _unfolded(self) -> dict[str, list[str]]:
@@ -88,8 +84,7 @@ class KeyedTable(Table):
         batch.groupBy(*self.rule.keys).count().select(self._label())
 
 
-def open_table(spark: SparkSession, path: str) -> Table:
+def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
     """Open a committed table of either kind by its path alone."""
-    table = Table(spark, path)
-    rule = table.progress.get("merge_rule")
-    return KeyedTable(spark, path, MergeRule(**rule)) if rule else table
+    rule = Commit.load(Folder(spark, path)).merge_rule
+    return KeyedTable(spark, path, MergeRule(**rule)) if rule else Table(spark, path)

@@ -1,7 +1,7 @@
 """Parquet tables whose changes take effect whole or not at all.
 
-Stock Spark cannot swap part of a Parquet folder atomically, nor save offsets together with rows. So each
-change is an ordinary Spark write to a new subfolder, followed by one small JSON file that names the
+Stock Spark can neither swap part of a Parquet folder atomically nor save offsets together with rows. So
+each change is an ordinary Spark write to a new subfolder, followed by one small JSON file that names the
 subfolders now in force and the job's progress. A crash before that file changes nothing.
 
     <table>/_commits/0000000007.json
@@ -22,6 +22,12 @@ from logwharf.session import collect_metadata, unique_name
 from logwharf.sources.files import from_rows
 from logwharf.storage import Folder
 
+# Subfolders of a table by the label of their slice.
+Subfolders = Mapping[str, Collection[str]]
+
+# Entries to save with a change, or a function that derives them from the rows as they were written.
+Progress = Mapping | Callable[[DataFrame], Mapping] | None
+
 _SLICE = "_slice"
 
 # Spark's Parquet reader widens the first type of each pair to the second as it reads.
@@ -48,24 +54,33 @@ class Commit:
 
     version: int = 0
     slice_by: str | None = None
+    merge_rule: dict | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
     noted: dict = field(default_factory=dict)
 
+    @classmethod
+    def load(cls, folder: Folder, version: int | None = None) -> "Commit":
+        """One commit of the table in ``folder``, by default the latest. Version 0 is the absent table."""
+        version = folder.last_in_series(_commit_name) if version is None else version
+        return cls(**folder.read_json(_commit_name(version))) if version > 0 else cls()
 
-class Table:
+
+class CommittedTable:
     """A table as of its latest commit when it was opened, plus the changes made through this object.
 
     A table has one writer at a time; a second one fails with ``ConcurrentWriteError``. ``slice_by`` only
-    applies to a new table. Every change can carry ``progress``, entries that are saved with it.
+    applies to a new table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None, merge_rule: dict | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        version = self.folder.last_in_series(_commit_name)
-        self.commit = Commit(**self.folder.read_json(_commit_name(version))) if version else Commit(0, slice_by)
+        latest = Commit.load(self.folder)
+        self.commit = latest if latest.version else Commit(0, slice_by, merge_rule)
+        if self.commit.merge_rule != merge_rule:
+            raise ValueError(f"the table at {path} has the merge rule {self.commit.merge_rule}")
 
     @property
     def progress(self) -> dict:
@@ -75,105 +90,108 @@ class Table:
         """All rows. The result stays the same whatever is committed afterwards."""
         return self._scan(self.commit.folders)
 
-    def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Add rows without touching stored ones. New columns widen the table."""
-        self._swap({}, rows, progress)
-
-    def overwrite(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Replace all rows. They may be computed from ``read``."""
-        self._swap(self.commit.folders, rows, progress)
-
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the slices into which the rows of ``touching`` fall by ``change`` of their stored rows."""
-        labels = touching.select(self._label()).distinct()
-        touched = {label: self.commit.folders.get(label, []) for (label,) in collect_metadata(labels, "slices")}
-        if touched:
-            self._swap(touched, change(self._scan(touched)))
-
-    def consolidate(self, folders: Mapping[str, Collection[str]]) -> None:
+    def consolidate(self, folders: Subfolders) -> None:
         """Rewrite some of each slice's subfolders into one, leaving what ``read`` returns unchanged."""
         if folders:
-            self._swap(folders, self._settled(self._scan(folders)).hint("rebalance"))
-
-    def history(self, progress_schema: str) -> DataFrame:
-        """Each commit's ``version`` and, of the progress entries that the DDL names, those ``noted`` with it."""
-        commits = self.spark.read.schema(f"version int, noted struct<{progress_schema}>")
-        return commits.json(self.folder.path_of("_commits/*.json"))
-
-    def file_sizes(self) -> DataFrame:
-        """The number of ``files`` and their ``bytes`` in each ``folder`` in force. No file is opened."""
-        files = self.spark.read.format("binaryFile").load(self._paths(self.commit.folders))
-        folder = F.regexp_extract("path", r"/(_data/[^/]+/[^/]+)/[^/]+$", 1).alias("folder")
-        return files.groupBy(folder).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-
-    def stale_folders(self) -> list[str]:
-        """Subfolders that were replaced or never committed. Once no job reads or writes them, they can go."""
-        in_force = {name for names in self.commit.folders.values() for name in names}
-        stored = [name for write in self.folder.subfolders("_data") for name in self.folder.subfolders(write)]
-        return [self.folder.path_of(name) for name in stored if name not in in_force]
-
-    def _settled(self, rows: DataFrame) -> DataFrame:
-        """How the rows of several subfolders of a slice combine."""
+            self._swap(folders, self._combined(self._scan(folders)).hint("rebalance"))
+
+    def history(self, entries: str) -> DataFrame:
+        """Each commit's ``version`` and, of the progress ``entries`` (in DDL), those ``noted`` with it."""
+        schema = f"version int, noted struct<{entries}>"
+        if not self.commit.version:
+            return from_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).json(self.folder.path_of("_commits/*.json"))
+
+    def stale_folders(self, keep_commits: int = 0) -> list[str]:
+        """Subfolders that neither the latest commit, the ``keep_commits`` before it, nor a running write uses.
+
+        The library never deletes stored data itself; these are what a retention job may remove.
+        """
+        oldest_kept = Commit.load(self.folder, self.commit.version - keep_commits)
+        in_use = {name for names in oldest_kept.folders.values() for name in names}
+        writes = [write for write in self.folder.subfolders("_data") if written_in(write) <= oldest_kept.version]
+        stored = [name for write in writes for name in self.folder.subfolders(write)]
+        return [self.folder.path_of(name) for name in stored if name not in in_use]
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several subfolders of a slice amount to."""
         return rows
 
     def _label(self) -> Column:
         return F.expr(f"coalesce(string({self.commit.slice_by or 0}), '~null')").alias(_SLICE)
 
-    def _paths(self, folders: Mapping[str, Collection[str]]) -> list[str]:
-        return [self.folder.path_of(name) for names in folders.values() for name in names]
-
-    def _scan(self, folders: Mapping[str, Collection[str]]) -> DataFrame:
-        if self.commit.schema is None:
+    def _scan(self, folders: Subfolders, schema: StructType | None = None) -> DataFrame:
+        if schema is None and not self.commit.version:
             raise FileNotFoundError(f"no table has been committed at {self.folder.path}")
-        schema = StructType.fromJson(self.commit.schema)
-        paths = self._paths(folders)
+        schema = schema or StructType.fromJson(self.commit.schema)
+        paths = [self.folder.path_of(name) for names in folders.values() for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else from_rows(self.spark, [], schema)
 
-    def _swap(self, old: Mapping[str, Collection[str]], rows: DataFrame, progress: Mapping | None = None) -> None:
+    def _swap(self, old: Subfolders, rows: DataFrame, progress: Progress = None) -> None:
         """Write ``rows`` and commit them in place of the ``old`` subfolders."""
         version, schema = self.commit.version + 1, self._widened(rows.schema)
-        folders = {
-            label: [name for name in names if name not in old.get(label, ())]
-            for label, names in self.commit.folders.items()
-        }
-        for name in self._write(rows, version):
-            folders.setdefault(unquote(name.rpartition(f"/{_SLICE}=")[2]), []).append(name)
+        new = self._write(rows, version)
+        noted = dict((progress(self._scan(new, schema)) if callable(progress) else progress) or {})
+        folders = {}
+        for label in {**self.commit.folders, **new}:
+            kept = [name for name in self.commit.folders.get(label, []) if name not in old.get(label, ())]
+            if names := kept + new.get(label, []):
+                folders[label] = names
         commit = replace(
             self.commit,
             version=version,
             schema=schema.jsonValue(),
-            folders={label: names for label, names in folders.items() if names},
-            progress={**self.progress, **(progress or {})},
-            noted=dict(progress or {}),
+            folders=folders,
+            progress=self.progress | noted,
+            noted=noted,
         )
         self.folder.write_json(_commit_name(version), asdict(commit))
         self.commit = commit
 
-    def _write(self, rows: DataFrame, version: int) -> list[str]:
+    def _write(self, rows: DataFrame, version: int) -> dict[str, list[str]]:
         """Write one subfolder per slice. Rebalancing keeps files few and still splits a hot slice."""
-        write = f"_data/{unique_name(f'{version:010d}')}"
+        write, prefix = unique_name(f"_data/{version:010d}"), f"/{_SLICE}="
         labelled = rows.withColumn(_SLICE, self._label())
         if self.commit.slice_by:
             labelled = labelled.hint("rebalance", _SLICE)
         labelled.write.partitionBy(_SLICE).parquet(self.folder.path_of(write))
-        return [name for name in self.folder.subfolders(write) if f"/{_SLICE}=" in name]
+        return {unquote(name.partition(prefix)[2]): [name] for name in self.folder.subfolders(write) if prefix in name}
 
     def _widened(self, incoming: StructType) -> StructType:
         """The stored columns followed by new ones. A type may only change in a way that old files allow."""
         columns = {column.name: column for column in StructType.fromJson(self.commit.schema or {"fields": []})}
         for column in incoming.toNullable():
             stored = columns.setdefault(column.name, column)
-            change = (stored.dataType.simpleString(), column.dataType.simpleString())
-            if change in _WIDENINGS:
+            old, new = stored.dataType.simpleString(), column.dataType.simpleString()
+            if (old, new) in _WIDENINGS:
                 stored.dataType = column.dataType
-            elif change[0] != change[1] and change[::-1] not in _WIDENINGS:
-                raise TypeError(f"column {column.name} is stored as {change[0]} and cannot take {change[1]}")
+            elif old != new and (new, old) not in _WIDENINGS:
+                raise TypeError(f"column {column.name} is stored as {old} and cannot take {new}")
         return StructType(list(columns.values()))
 
 
-def written_in_version(name: str) -> int:
-    """The version of the commit that added a subfolder."""
-    return int(name.split("/")[1].partition("_")[0])
+class Table(CommittedTable):
+    """A committed table that keeps every row it is given."""
+
+    def append(self, rows: DataFrame, progress: Progress = None) -> None:
+        """Add rows without touching stored ones. New columns widen the table."""
+        self._swap({}, rows, progress)
+
+    def overwrite(self, rows: DataFrame, progress: Progress = None) -> None:
+        """Replace all rows. The new ones may be computed from ``read``."""
+        self._swap(self.commit.folders, rows, progress)
+
+    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the slices into which the rows of ``touching`` fall by ``change`` of their stored rows."""
+        labels = collect_metadata(touching.select(self._label()).distinct(), "slices")
+        touched = {label: self.commit.folders.get(label, []) for (label,) in labels}
+        if touched:
+            self._swap(touched, change(self._scan(touched)))
+
+
+def written_in(subfolder: str) -> int:
+    """The version of the commit for which a subfolder was written."""
+    return int(subfolder.split("/")[1].partition("_")[0])
 
 
 def _commit_name(version: int) -> str:

@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwharf.schemas import TEXT_LINE
+from logwharf.schemas import NUMBERED_LINE, TEXT_LINE
 from logwharf.sources.files import stream_files
 
 
@@ -24,3 +24,11 @@ def stream_lines(spark: SparkSession, source: str, file_format: str = "text") ->
         lines = stream_files(spark, source, "value string", file_format)
         return lines.select(F.current_timestamp(), "value").toDF(*TEXT_LINE.names)
     return stream_files(spark, source, TEXT_LINE, file_format)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One text file as ``(line_no, line_text)``. The numbers rise through the file, with gaps between splits."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) > 1:
+        raise ValueError(f"{path} holds several files, whose lines have no common order")
+    return lines.select(F.monotonically_increasing_id(), "value").toDF(*NUMBERED_LINE.names)

@@ -4,9 +4,11 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logwharf.operators.offsets import Offsets, between_offsets
 from logwharf.operators.records import as_envelope
@@ -45,11 +47,16 @@ class FileLog(Log):
     batch_bytes: int = DEFAULT_BATCH_BYTES
 
     def read_topic(self, *topics: str) -> DataFrame:
-        return _of_topics(as_envelope(self.spark.read.parquet(self.path, recursiveFileLookup=True)), topics)
+        return _of_topics(self.spark.read.schema(self._schema).parquet(self.path, recursiveFileLookup=True), topics)
 
     def stream_topic(self, *topics: str) -> DataFrame:
         return _of_topics(stream_files(self.spark, self.path, ENVELOPE, batch_bytes=self.batch_bytes), topics)
 
+    @cached_property
+    def _schema(self) -> StructType:
+        """The envelope, once the files' own schema has been checked against it."""
+        return as_envelope(self.spark.read.parquet(self.path, recursiveFileLookup=True)).schema
+
 
 @dataclass(frozen=True)
 class KafkaLog(Log):

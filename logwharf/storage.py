@@ -34,6 +34,13 @@ class Folder:
         entries = self._fs.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
+    def files_and_bytes(self, name: str = ".") -> tuple[int, int]:
+        """How many files lie anywhere below a subfolder, and their total size."""
+        if not self.exists(name):
+            return 0, 0
+        summary = self._fs.getContentSummary(self._locate(name))
+        return summary.getFileCount(), summary.getLength()
+
     def last_in_series(self, name_of: Callable[[int], str]) -> int:
         """The last of the names numbered 1, 2, 3... that exists, or 0, found without listing them all."""
         beyond = 1

@@ -38,8 +38,7 @@ def republish_as_json(
     """Publish each decoded record with a text key and a JSON value, in source order. Tombstones are skipped."""
 
     def publish(batch: DataFrame, progress: dict) -> None:
-        with cached(payloads.to_json(batch)) as decoded:
-            texts = as_landed(screen(decoded, quarantine)).where(F.col("msg_value").isNotNull())
-            target.publish(texts, ["msg_offset", "msg_partition", "topic"], progress)
+        good = screen(payloads.to_json(batch.where(F.col("msg_value").isNotNull())), quarantine)
+        target.publish(as_landed(good), ["msg_offset", "msg_partition", "topic"], progress)
 
     return StreamJob(commit_each_batch(records, target, publish, settings))
