@@ -92,7 +92,8 @@ def stream_distinct(spark: SparkSession, args: Namespace) -> None:
 @command(TOPIC, TABLE_PATH, *_RECORDS)
 def stream_compacted(spark: SparkSession, args: Namespace) -> None:
     """Mirror a compacted topic in a keyed table."""
-    landing.mirror_compacted(log_from(spark, args).stream_topic(args.topic), args.table_path, settings_from(args)).wait()
+    records = log_from(spark, args).stream_topic(args.topic)
+    landing.mirror_compacted(records, args.table_path, settings_from(args)).wait()
 
 
 @command(TOPIC, *_NEW_TOPIC, *_DECODED, QUARANTINE)

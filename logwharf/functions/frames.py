@@ -16,7 +16,7 @@ def header(schema_id: int) -> bytes:
 
 def frame_fault(value: str) -> Column:
     """``too_short`` or ``bad_magic`` for a value that is no frame; null for a frame or a null value."""
-    return F.expr(f"CASE WHEN NOT {_has_header(value)} THEN 'too_short' WHEN NOT {_has_magic(value)} THEN 'bad_magic' END")
+    return F.expr(f"IF(NOT {_has_header(value)}, 'too_short', IF(NOT {_has_magic(value)}, 'bad_magic', NULL))")
 
 
 def frame_schema_id(value: str) -> Column:

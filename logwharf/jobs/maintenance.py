@@ -70,7 +70,8 @@ def replace_day(
     of_day = (F.col("topic") == topic) & (F.col("msg_timestamp") >= start) & (F.col("msg_timestamp") < start + DAY)
     records = log.read_topic(topic).where(of_day)
     fresh = materialize(_decoded_afresh(records, topic, payloads, quarantine, fields).distinct(), "backfill")
-    table.rewrite(table.read().where(of_day).unionByName(fresh), lambda stored: stored.where(~of_day).unionByName(fresh))
+    replaced = table.read().where(of_day)
+    table.rewrite(fresh.unionByName(replaced), lambda stored: stored.where(~of_day).unionByName(fresh))
 
 
 def erase_visitors(table: Table, profile_records: DataFrame) -> None:

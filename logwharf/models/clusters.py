@@ -34,7 +34,8 @@ def cluster_visitors(
     vectors = spark.read.schema(listed.drop("entries").schema.add("vector", VectorUDT())).parquet(folder)
     if size == 0:
         return vectors.withColumn("cluster", F.lit(0)).drop("vector")
-    means = KMeans(featuresCol="vector", predictionCol="cluster", k=clusters, maxIter=20, tol=0.005, seed=seed)
+    # The block solver fails when there are fewer distinct vectors than clusters.
+    means = KMeans(featuresCol="vector", predictionCol="cluster", k=clusters, tol=0.005, seed=seed, solver="row")
     return means.fit(vectors).transform(vectors).drop("vector")
 
 

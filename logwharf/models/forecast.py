@@ -10,7 +10,9 @@ from logwharf.functions.times import HOUR, steps_since_epoch
 HOURS_PER_WEEK = 168
 
 
-def forecast_hourly(counts: DataFrame, start: datetime, training_weeks: int = 3, hours: int = HOURS_PER_WEEK) -> DataFrame:
+def forecast_hourly(
+    counts: DataFrame, start: datetime, training_weeks: int = 3, hours: int = HOURS_PER_WEEK
+) -> DataFrame:
     """The ``forecast`` for each of ``hours`` hours from ``start``, for every page seen in training.
 
     ``counts`` has a ``count`` per ``hour_start`` and ``pageid``; only the weeks before ``start`` are used.

@@ -53,15 +53,13 @@ def frequent_values(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
     quarters of it. So none is missed, and none rarer than half of ``min_share`` is reported.
     """
     tracked, candidates = int(16 / min_share), int(2 / min_share)
-    partial = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group").agg(
-        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("total")
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
-    )
-    top = merged.where("total > 0").selectExpr(
-        "total", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (value, estimate)"
+    partial = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    sketches = partial.agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("total"))
+    # Grouped by a constant, an empty input gives no row rather than a sketch without a type.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total")
     )
+    top = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (value, estimate)")
     return top.where(F.col("estimate") >= F.col("total") * (0.75 * min_share)).drop("total")
 
 

@@ -30,8 +30,8 @@ def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_compacted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same result as ``compact_log``, kept in a table by a stream."""
-    work = Workspace(spark, "compacted")
-    mirror_compacted(Inputs(spark, data_dir).log("keyed_log").stream_topic(), work.table_path, work.until_drained).wait()
+    log, work = Inputs(spark, data_dir).log("keyed_log"), Workspace(spark, "compacted")
+    mirror_compacted(log.stream_topic(), work.table_path, work.until_drained).wait()
     return as_text(open_table(spark, work.table_path).read())
 
 

@@ -151,5 +151,7 @@ PAST_SAVED_OFFSET = """NOT EXISTS (
 
 LATEST_PROFILE_RECORDS = """(
     FROM keyed_log WHERE topic = 'pageviews-compacted' AND msg_key IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY msg_key ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC
+    ) = 1
 )"""

@@ -127,7 +127,6 @@ def stream_processed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROCESSED_RECORDS_SQL = f"""{WITH_FRAMED_LOG}
-SELECT {text("msg_key")} AS key, record AS value,
-    ((coalesce({crc32("msg_key")}, msg_offset) % 5 + 5) % 5)::INT AS msg_partition
-FROM views
+SELECT key, value, ((coalesce({crc32("encode(key)")}, msg_offset) % 5 + 5) % 5)::INT AS msg_partition
+FROM (SELECT {text("msg_key")} AS key, record AS value, msg_offset FROM views)
 """

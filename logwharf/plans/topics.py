@@ -191,9 +191,8 @@ FROM (SELECT DISTINCT * FROM plain_log) GROUP BY topic, msg_timestamp HAVING cou
 def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the landed pageview records against their topic, to find lost and doubled ones."""
     inputs = Inputs(spark, data_dir)
-    landed = inputs.table("landed_records")
-    audit = topic_audits.reconcile(inputs.log("framed_log").read_topic(PAGEVIEWS), landed.where(landed.topic == PAGEVIEWS))
-    return audit.drop("topic")
+    records, landed = inputs.log("framed_log").read_topic(PAGEVIEWS), inputs.table("landed_records")
+    return topic_audits.reconcile(records, landed.where(landed.topic == PAGEVIEWS)).drop("topic")
 
 
 RECONCILIATION_SQL = """

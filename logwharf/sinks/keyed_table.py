@@ -39,8 +39,9 @@ class KeyedTable(CommittedTable):
     """A table that reads as one row per key.
 
     Rewriting stored rows for every micro-batch would cost as much as the table, however small the batch.
-    So an upsert only adds the batch's own merged rows. A slice is folded once such an addition is
-    ``fold_after`` commits old, and until then readers merge it themselves; with 0, every upsert folds.
+    So an upsert only adds the batch's own merged rows as a new subfolder of each slice, and readers merge
+    those. A slice's subfolders are folded together once it has more than ``fold_after`` of them, or has
+    been quiet for that many commits. With 0, every upsert folds the slices it touched.
     ``slice_by`` may only use key columns, so that all rows of a key meet in one slice.
     """
 
@@ -58,10 +59,8 @@ class KeyedTable(CommittedTable):
         if self.rule.later_batch_wins:
             keyed = keyed.withColumn(_BATCH, F.lit(self.commit.version + 1))
         self._swap({}, self.rule.apply(keyed), progress)
-        due = self.commit.version - self.fold_after
-        self.consolidate(
-            {label: names for label, names in self._unfolded().items() if written_in(names[1]) <= due}
-        )
+        due = {label: self._due_for_folding(names) for label, names in self._unfolded().items()}
+        self.consolidate({label: names for label, names in due.items() if names})
 
     def read(self) -> DataFrame:
         """One row per key. Folded slices are scanned without a shuffle."""
@@ -79,6 +78,21 @@ class KeyedTable(CommittedTable):
     def _unfolded(self) -> dict[str, list[str]]:
         return {label: names for label, names in self.commit.folders.items() if len(names) > 1}
 
+    def _due_for_folding(self, names: list[str]) -> list[str]:
+        """In a busy slice, an old subfolder is left alone while it is four times the size of all newer ones.
+
+        So each row is rewritten a logarithmic number of times, however large the slice grows.
+        """
+        if written_in(names[-1]) <= self.commit.version - self.fold_after:
+            return names
+        if len(names) <= self.fold_after:
+            return []
+        sizes = [self.folder.files_and_bytes(name)[1] for name in names]
+        first = 0
+        while first < len(names) - 2 and sizes[first] > 4 * sum(sizes[first + 1 :]):
+            first += 1
+        return names[first:]
+
     def _check_slicing(self, batch: DataFrame) -> None:
         """Fail, by analysis alone, if the slices depend on anything but the keys."""
         batch.groupBy(*self.rule.keys).count().select(self._label())
