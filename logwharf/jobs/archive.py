@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from logwharf.operators.decoding import decode_framed, framed_to_latest_json
 from logwharf.operators.records import as_envelope, with_source_position
 from logwharf.schemas import POSITION, table_path_of
-from logwharf.session import collect_metadata, scratch_folder
+from logwharf.scratch import temporary_folder
+from logwharf.session import collect_metadata
 from logwharf.sinks.console import to_console
 from logwharf.sinks.folders import bulk_append, insert, read_inserted
 from logwharf.sinks.hudi import hudi_options, write_hudi
-from logwharf.sinks.quarantine import accepted, fail_on_bad, rejected, store_rejected
+from logwharf.sinks.quarantine import fail_on_bad, rejected, store_rejected
 from logwharf.sources.registry import SchemaRegistry
 from logwharf.sources.topics import Log
 
@@ -58,15 +59,11 @@ def land_all_topics(
         raise ValueError(f"two of these topics would share a table: {list(paths)}")
 
     validate_payloads(records, registry, quarantine)
-    if len(paths) > MAX_SCANS_OF_LOG:
-        records = _stored_by_topic(records)
-    for topic, path in paths.items():
-        decoded = decode_framed(records.where(F.col("topic") == topic), registry, readers[topic])
-        bulk_append(with_source_position(accepted(decoded)), path)
+    with temporary_folder(log.spark) as by_topic:
+        if len(paths) > MAX_SCANS_OF_LOG:
+            insert(records, by_topic, partition_by="topic")
+            records = read_inserted(log.spark, by_topic, records.schema, partition_by="topic")
+        for topic, path in paths.items():
+            decoded = decode_framed(records.where(F.col("topic") == topic), registry, readers[topic])
+            bulk_append(with_source_position(decoded), path)
     return paths
-
-
-def _stored_by_topic(records: DataFrame) -> DataFrame:
-    folder = scratch_folder(records.sparkSession, "by_topic")
-    insert(records, folder, partition_by="topic")
-    return read_inserted(records.sparkSession, folder, records.schema, "topic")

@@ -59,8 +59,8 @@ class IncrementalIngest:
         self._payloads = payloads
         self._quarantine = quarantine
 
-    def run(self, stop: Offsets | None = None) -> None:
-        """Ingest all that is new, or only what lies before ``stop``, in one commit.
+    def run(self, stop: Offsets | None = None, **notes: object) -> None:
+        """Ingest all that is new, or only what lies before ``stop``, in one commit that also saves ``notes``.
 
         A scan of the offsets alone first fixes the run's range, so a growing topic cannot move it.
         """
@@ -70,7 +70,7 @@ class IncrementalIngest:
         def progress(written: DataFrame) -> dict:
             landed = dict(collect_metadata(count_by(written, "msg_partition"), "partitions"))
             report = [{**partition, "rows_landed": landed.get(partition["msg_partition"], 0)} for partition in taken]
-            return {**_advanced(self.offsets, reached), "run": report}
+            return {**notes, **_advanced(self.offsets, reached), "run": report}
 
         decoded = self._payloads.decode(self._backlog(reached), self._topic)
         self.table.append(with_source_position(screen(decoded, self._quarantine)), progress)
@@ -81,12 +81,14 @@ class IncrementalIngest:
         backlogs = offset_words(self._backlog(), ["msg_partition"]).groupBy("msg_partition").agg(distinct_offsets())
         return max((records for _, records in collect_metadata(backlogs, "partitions")), default=0)
 
-    def catch_up(self, records_per_run: int, max_runs: int | None = None) -> None:
+    def catch_up(self, records_per_run: int | None = None, max_runs: int | None = None) -> None:
         """Work off the present backlog in runs of at most ``records_per_run`` records per partition.
 
-        One pass over the offsets finds where every run ends. The job can stop after any run: started
-        again with the same size, it cuts what is left at the same places.
+        One pass over the offsets finds where every run ends. The job can stop after any run: the size is
+        saved with the offsets, so a later call without one cuts what is left at the same places.
         """
+        if records_per_run is None:
+            records_per_run = self.table.progress.get("records_per_run", 0)
         if records_per_run < 1:
             raise ValueError("a run must take at least one record")
         offset = F.col("msg_offset")
@@ -100,7 +102,7 @@ class IncrementalIngest:
         for run, partition, end in collect_metadata(ends, "partition runs; allow more records per run"):
             stops.setdefault(run, {})[partition] = end
         for run in sorted(stops)[:max_runs]:
-            self.run(stops[run])
+            self.run(stops[run], records_per_run=records_per_run)
 
     def replay_quarantine(self) -> None:
         """Land the quarantined records that decode now, for example because their schema was registered late.

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from logwharf.functions.times import DAY
 from logwharf.operators.decoding import value_to_json
 from logwharf.operators.json_values import parse_json_pageviews
-from logwharf.operators.keyed import latest_by_key, upsert
+from logwharf.operators.keyed import latest_by_key, replace_by_key
 from logwharf.operators.profiles import deleted_visitors, views_except, views_of
 from logwharf.operators.records import as_landed, as_pageviews
 from logwharf.schemas import LANDED_RECORD, PAGEVIEW_ROW, POSITION
-from logwharf.session import collect_metadata, materialize, overridden, scratch_folder
+from logwharf.scratch import materialized, temporary_folder
+from logwharf.session import collect_metadata, overridden
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.folders import insert, read_inserted
 from logwharf.sinks.keyed_table import KeyedTable
@@ -37,23 +38,26 @@ def merge_topic(
     Only the slices that hold one of the topic's positions, or gain one, are rewritten. ``fields`` narrows
     the JSON values to the members that the table's other rows have.
     """
-    batch = materialize(_decoded_afresh(log.read_topic(topic), topic, payloads, quarantine, fields), "merge_batch")
-    replaced = table.read().join(batch, POSITION, "left_semi")
-    table.rewrite(batch.unionByName(replaced), lambda stored: upsert(stored, batch, POSITION))
+    with materialized(_decoded_afresh(log.read_topic(topic), topic, payloads, quarantine, fields)) as batch:
+        replaced = table.read().join(batch, POSITION, "left_semi")
+        table.rewrite(batch.unionByName(replaced), lambda stored: replace_by_key(stored, batch, POSITION))
 
 
 def upsert_batches_in_order(table: KeyedTable, rows: DataFrame, batch_column: str) -> None:
     """Upsert ``rows`` batch by batch, in the order of a date or number column, with one commit for each.
 
     One pass precombines all batches and stores each in a folder of its own, so the input is not scanned
-    again for every batch.
+    again for every batch. A second call goes on after the last batch that was committed.
     """
-    folder = scratch_folder(table.spark, "batches")
-    insert(latest_by_key(rows, [batch_column, *table.rule.keys], table.rule.ordering), folder, batch_column)
-    batches = read_inserted(table.spark, folder, rows.schema, batch_column)
-    labels = sorted(collect_metadata(batches.select(batch_column).distinct(), "batches"))
-    for (label,) in labels or [(None,)]:
-        table.upsert(batches.where(F.col(batch_column).eqNullSafe(label)))
+    with temporary_folder(table.spark) as folder:
+        insert(latest_by_key(rows, [batch_column, *table.rule.keys], table.rule.ordering), folder, batch_column)
+        batches = read_inserted(table.spark, folder, rows.schema, batch_column)
+        found = sorted(collect_metadata(batches.select(batch_column).distinct(), "batches"))
+        labels, last = [str(label) for (label,) in found], table.progress.get(batch_column)
+        for label in labels[labels.index(last) + 1 :] if last in labels else labels:
+            table.upsert(batches.where(F.col(batch_column) == label), {batch_column: label})
+        if not table.commit.version:
+            table.upsert(batches)
 
 
 def replace_day(
@@ -69,9 +73,9 @@ def replace_day(
     start = datetime.combine(day, time(), UTC)
     of_day = (F.col("topic") == topic) & (F.col("msg_timestamp") >= start) & (F.col("msg_timestamp") < start + DAY)
     records = log.read_topic(topic).where(of_day)
-    fresh = materialize(_decoded_afresh(records, topic, payloads, quarantine, fields).distinct(), "backfill")
-    replaced = table.read().where(of_day)
-    table.rewrite(fresh.unionByName(replaced), lambda stored: stored.where(~of_day).unionByName(fresh))
+    with materialized(_decoded_afresh(records, topic, payloads, quarantine, fields)) as fresh:
+        replaced = table.read().where(of_day)
+        table.rewrite(fresh.unionByName(replaced), lambda stored: stored.where(~of_day).unionByName(fresh))
 
 
 def erase_visitors(table: Table, profile_records: DataFrame) -> None:
@@ -79,8 +83,8 @@ def erase_visitors(table: Table, profile_records: DataFrame) -> None:
 
     The files that held them stay on disk, unread, until the table's ``stale_folders`` are removed.
     """
-    deleted = materialize(deleted_visitors(profile_records), "deleted_visitors")
-    table.rewrite(views_of(table.read(), deleted), lambda stored: views_except(stored, deleted))
+    with materialized(deleted_visitors(profile_records)) as deleted:
+        table.rewrite(views_of(table.read(), deleted), lambda stored: views_except(stored, deleted))
 
 
 def reload_table(target: CatalogTable, log: Log, topic: str, payloads: Payloads, quarantine: str | None = None) -> None:
@@ -125,4 +129,5 @@ def merge_files(table: Table | KeyedTable, target_bytes: int = 256 << 20) -> Non
 def _decoded_afresh(
     records: DataFrame, topic: str, payloads: Payloads, quarantine: str | None, fields: Sequence[str] | None
 ) -> DataFrame:
-    return as_landed(value_to_json(screen(payloads.decode(records, topic), quarantine), fields))
+    """One landed row for each position whose value decodes or is null."""
+    return as_landed(value_to_json(screen(payloads.decode(records, topic), quarantine), fields)).distinct()

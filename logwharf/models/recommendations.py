@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logwharf.models.clusters import cluster_visitors
 from logwharf.operators.ordered import top_per_group, with_row_number
-from logwharf.session import materialize
+from logwharf.scratch import materialize
 
 
 def recommend_pages(views: DataFrame, count: int = 5, cohorts: int = 12, seed: int = 1) -> DataFrame:

@@ -38,8 +38,13 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], ordering: S
 
     ``ordering`` only decides within the batch; an incoming row wins even if it is older.
     """
-    incoming = latest_by_key(batch, keys, ordering)
-    return stored.join(incoming.select(*keys), list(keys), "left_anti").select(*stored.columns).unionByName(incoming)
+    return replace_by_key(stored, latest_by_key(batch, keys, ordering), keys)
+
+
+def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``upsert`` for a batch that already has one row per key."""
+    kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
+    return kept.select(*stored.columns).unionByName(incoming)
 
 
 def with_key(records: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from logwharf.models.recommendations import recommend_pages
 from logwharf.operators.counting import hourly_page_counts
 from logwharf.operators.visits import moves
 from logwharf.plans.inputs import Inputs
-from logwharf.session import broadcast_if_small, materialize
+from logwharf.scratch import materialize
+from logwharf.session import broadcast_if_small
 
 HOLDOUT_START = datetime(2025, 2, 24, tzinfo=UTC)
 

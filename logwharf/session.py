@@ -1,9 +1,7 @@
-"""Session set-up, shared scratch space and guards around caching and collecting."""
+"""Session set-up, and guards around settings, caching, collecting and broadcasting."""
 
-import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -17,40 +15,6 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``, which every executor can reach and which outlives them.
-
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        folder = tempfile.mkdtemp(prefix="logwharf-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def unique_name(label: str) -> str:
-    """``label`` with a random suffix, usable as a folder or table name."""
-    return f"{label}_{uuid.uuid4().hex[:16]}"
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to shared storage, so losing executors loses nothing."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. The lineage stays, so lost blocks are recomputed."""
@@ -77,6 +41,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep a small write that is gathered by folder from being coalesced into one task.
+
+    Such a write spends its time creating files, and more tasks create the same files side by side.
+    """
+    return overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All of ``rows`` if there are at most ``limit``, else None."""
     head = rows.take(limit + 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from logwharf.session import writing_many_folders
 from logwharf.sinks.folders import protect_partition_values, restore_partition_values, stored_schema
 from logwharf.streaming.runs import StreamSettings
 
@@ -53,13 +54,15 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append a batch, matching columns by name."""
-        self._arranged(rows, self._partition_column()).write.insertInto(self.name)
+        with writing_many_folders(self.spark):
+            self._arranged(rows, self._partition_column()).write.insertInto(self.name)
 
     def stream_append(self, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start appending a stream. The sink logs each batch, so one that is replayed lands only once."""
         partition_by = self._partition_column()
         writer = settings.writer(self._arranged(rows, partition_by)).format(self.provider)
-        return writer.toTable(self.name, outputMode="append", partitionBy=partition_by)
+        with writing_many_folders(self.spark):
+            return writer.toTable(self.name, outputMode="append", partitionBy=partition_by)
 
     def read(self) -> DataFrame:
         """All rows committed so far, with partition values exactly as they were written."""

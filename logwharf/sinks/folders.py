@@ -1,10 +1,10 @@
 """Appends to plain Parquet or ORC folders, which any engine can read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from logwharf.session import overridden
+from logwharf.session import writing_many_folders
 
 # Text that survives as a folder name everywhere: short, printable ASCII, and without outer spaces.
 # It must not open like a stand-in or like the name that Spark gives the folder of nulls.
@@ -52,7 +52,7 @@ def restore_partition_values(stored: DataFrame, partition_by: str | None) -> Dat
     """
     if partition_by is None or _exact(partition_by) not in stored.columns:
         return stored
-    stands_in: Column = F.col(partition_by).startswith(_STAND_IN).eqNullSafe(True)
+    stands_in = F.col(partition_by).startswith(_STAND_IN).eqNullSafe(True)
     restored = stored.where(stands_in).withColumn(partition_by, F.col(_exact(partition_by)))
     return stored.where(~stands_in).unionByName(restored).drop(_exact(partition_by))
 
@@ -62,20 +62,21 @@ def bulk_append(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
     rows.write.mode("append").format(file_format).save(path)
 
 
-def insert(rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet") -> None:
-    """Append rows, equal keys and all, optionally into one subfolder per value of ``partition_by``.
+def write_partitioned(rows: DataFrame, path: str, partition_by: str, file_format: str = "parquet") -> None:
+    """Append to one subfolder per value. Rebalancing gives each few files, yet splits a hot value over tasks."""
+    with writing_many_folders(rows.sparkSession):
+        rows.hint("rebalance", partition_by).write.save(path, file_format, "append", partition_by)
 
-    Rebalancing gives each folder few files, yet splits a hot value over as many tasks as it needs.
-    """
+
+def insert(rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet") -> None:
+    """Append rows, equal keys and all, optionally partitioned by a column that may hold any value."""
     if partition_by is None:
         bulk_append(rows, path, file_format)
-        return
-    gathered = protect_partition_values(rows, partition_by).hint("rebalance", partition_by)
-    gathered.write.mode("append").partitionBy(partition_by).format(file_format).save(path)
+    else:
+        write_partitioned(protect_partition_values(rows, partition_by), path, partition_by, file_format)
 
 
 def read_inserted(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> DataFrame:
     """Read back a Parquet folder that ``insert`` wrote, with every partition value exactly as it was."""
-    with overridden(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        stored = spark.read.schema(stored_schema(schema, partition_by)).parquet(path)
+    stored = spark.read.schema(stored_schema(schema, partition_by)).parquet(path)
     return restore_partition_values(stored, partition_by).select(*schema.names)

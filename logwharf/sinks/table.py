@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logwharf.session import collect_metadata, unique_name
+from logwharf.session import collect_metadata
+from logwharf.sinks.folders import write_partitioned
 from logwharf.sources.files import from_rows
-from logwharf.storage import Folder
+from logwharf.storage import Folder, unique_name
 
 # Subfolders of a table by the label of their slice.
 Subfolders = Mapping[str, Collection[str]]
@@ -149,12 +150,13 @@ class CommittedTable:
         self.commit = commit
 
     def _write(self, rows: DataFrame, version: int) -> dict[str, list[str]]:
-        """Write one subfolder per slice. Rebalancing keeps files few and still splits a hot slice."""
+        """Write one subfolder per slice. A table with a single slice needs no shuffle for that."""
         write, prefix = unique_name(f"_data/{version:010d}"), f"/{_SLICE}="
         labelled = rows.withColumn(_SLICE, self._label())
         if self.commit.slice_by:
-            labelled = labelled.hint("rebalance", _SLICE)
-        labelled.write.partitionBy(_SLICE).parquet(self.folder.path_of(write))
+            write_partitioned(labelled, self.folder.path_of(write), _SLICE)
+        else:
+            labelled.write.partitionBy(_SLICE).parquet(self.folder.path_of(write))
         return {unquote(name.partition(prefix)[2]): [name] for name in self.folder.subfolders(write) if prefix in name}
 
     def _widened(self, incoming: StructType) -> StructType:

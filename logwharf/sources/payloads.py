@@ -3,9 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from logwharf.functions.avro_schema import RecordSchema
 from logwharf.operators.decoding import decode_avro, decode_framed, framed_to_latest_json, value_to_json
 from logwharf.schemas import PAGEVIEW_AVRO
 from logwharf.sources.registry import read_registry
@@ -19,7 +17,7 @@ class PlainAvro:
 
     def decode(self, records: DataFrame, topic: str | None = None) -> DataFrame:
         """Add ``record`` and ``reason``. The topic plays no part."""
-        return _with_defaults(decode_avro(records, self.schema_json), RecordSchema.parse(self.schema_json))
+        return decode_avro(records, self.schema_json)
 
     def to_json(self, records: DataFrame) -> DataFrame:
         """Add ``value_json`` and ``reason``."""
@@ -38,8 +36,7 @@ class FramedAvro:
     def decode(self, records: DataFrame, topic: str, version: int | None = None) -> DataFrame:
         """Add ``schema_id``, ``reason`` and ``record``, read as one version of ``topic``, by default the latest."""
         registry = read_registry(records.sparkSession, self.registry_path)
-        reader = registry.schema(topic, version)
-        return _with_defaults(decode_framed(records, registry, reader), reader)
+        return decode_framed(records, registry, registry.schema(topic, version))
 
     def to_json(self, records: DataFrame) -> DataFrame:
         """Add ``schema_id``, ``reason`` and ``value_json``, read as the latest version of each record's topic."""
@@ -47,8 +44,3 @@ class FramedAvro:
 
 
 Payloads = PlainAvro | FramedAvro
-
-
-def _with_defaults(decoded: DataFrame, reader: RecordSchema) -> DataFrame:
-    """Note the reader's defaults on the fields of ``record``, for tables that gain them as new columns."""
-    return decoded.withColumn("record", F.col("record").cast(reader.table_schema()))

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,12 +51,17 @@ class FileLog(Log):
         return _of_topics(self.spark.read.schema(self._schema).parquet(self.path, recursiveFileLookup=True), topics)
 
     def stream_topic(self, *topics: str) -> DataFrame:
-        return _of_topics(stream_files(self.spark, self.path, ENVELOPE, batch_bytes=self.batch_bytes), topics)
+        return _of_topics(stream_files(self.spark, self.path, self._schema, batch_bytes=self.batch_bytes), topics)
 
     @cached_property
     def _schema(self) -> StructType:
-        """The envelope, once the files' own schema has been checked against it."""
-        return as_envelope(self.spark.read.parquet(self.path, recursiveFileLookup=True)).schema
+        """The files' own schema if there are any yet. Imposing the envelope would read missing columns as null."""
+        try:
+            return self.spark.read.parquet(self.path, recursiveFileLookup=True).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return ENVELOPE
 
 
 @dataclass(frozen=True)
@@ -101,5 +107,6 @@ class KafkaLog(Log):
         return json.dumps({topic: {partition: start.get(partition, earliest) for partition in partitions}})
 
 
-def _of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+def _of_topics(rows: DataFrame, topics: Sequence[str]) -> DataFrame:
+    records = as_envelope(rows)
     return records.where(F.col("topic").isin(*topics)) if topics else records

@@ -1,18 +1,23 @@
 """Small-file access through Hadoop's file system API, so any path that Spark can write works."""
 
 import json
+import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from logwharf.session import unique_name
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published under the same name first."""
 
 
+def unique_name(label: str) -> str:
+    """``label`` with a random suffix, usable as a folder or table name."""
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
 class Folder:
     """A folder on shared storage. All names are relative to it."""
 
@@ -48,6 +53,15 @@ class Folder:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda number: not self.exists(name_of(number)))
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make up the path of a new subfolder, and remove that subfolder when the block ends."""
+        name = unique_name("temporary")
+        try:
+            yield self.path_of(name)
+        finally:
+            self._fs.delete(self._locate(name), True)
+
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._locate(name))
         try:

@@ -112,6 +112,11 @@ def test_every_type_agrees_with_the_java_library(spark):
     assert by_offset(decode_avro(values_frame(spark, bodies), EVERY_TYPE), "record") == rows
 
 
+def test_a_nested_schema_is_refused_without_the_avro_module(spark):
+    with pytest.raises(UnsupportedSchemaError, match="'tags' is neither .* Avro module"):
+        decode_avro(values_frame(spark, [avro(0)]), schema(("tags", {"type": "array", "items": "string"})))
+
+
 def test_frames_split_without_decoding(spark):
     frames = unframe(values_frame(spark, [frame(-2) + b"xy", frame(2**31 - 1), b"", b"\1\0\0\0", b"\1\0\0\0\1", None]))
     assert by_offset(frames, "schema_id") == [-2, 2**31 - 1, None, None, None, None]

@@ -3,10 +3,10 @@
 import pytest
 
 from logwharf.cli import build_parser
-from logwharf.session import unique_name
 from logwharf.sinks.keyed_table import open_table
 from logwharf.sinks.quarantine import read_quarantine
 from logwharf.sources.topics import FileLog
+from logwharf.storage import unique_name
 from tests.support import avro, bag, by_offset, frame, record, schema
 
 

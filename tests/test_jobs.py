@@ -7,18 +7,18 @@ import pytest
 
 from logwharf.jobs import archive
 from logwharf.jobs.incremental import IncrementalIngest, start_page_counts, update_page_counts
-from logwharf.jobs.maintenance import erase_visitors, merge_topic, reload_table, replace_day
+from logwharf.jobs.maintenance import erase_visitors, merge_topic, reload_table, replace_day, upsert_batches_in_order
 from logwharf.jobs.topics import migrate_to_latest_schema
 from logwharf.schemas import LANDED_RECORD, SAVED_OFFSET
-from logwharf.session import unique_name
 from logwharf.sinks.catalog import CatalogTable
+from logwharf.sinks.keyed_table import KeyedTable, MergeRule
 from logwharf.sinks.quarantine import read_quarantine
 from logwharf.sinks.table import Table, by_day
 from logwharf.sources.files import from_rows, read_table
 from logwharf.sources.payloads import FramedAvro
 from logwharf.sources.registry import SchemaRegistry
 from logwharf.sources.topics import FileLog
-from logwharf.storage import Folder
+from logwharf.storage import Folder, unique_name
 from tests.support import MIDNIGHT, REGISTRY_ROWS, bag, by_offset, frame, minute, record, views_frame, write_rows
 
 REGISTRY = SchemaRegistry(REGISTRY_ROWS)
@@ -99,7 +99,7 @@ def test_catching_up_can_stop_and_resume(log, path, framed):
     assert first.largest_backlog() == 5
     first.catch_up(records_per_run=2, max_runs=1)
     resumed = IncrementalIngest(log, "pageviews", path, framed)
-    resumed.catch_up(records_per_run=2)
+    resumed.catch_up()
     assert bag(resumed.history()) == bag(
         [
             (1, 0, 2, 0, 2, 3, 3),
@@ -159,6 +159,14 @@ def test_repairs_are_atomic_and_repeatable(spark, log, path, framed, repair, kep
         assert bag(repaired.where("msg_value IS DISTINCT FROM 'old'")) == bag(fresh)
 
 
+def test_batches_are_applied_in_numeric_order_and_resumed_after_the_last(spark, path):
+    rows = from_rows(spark, [("a", 5, 9), ("a", 1, 10), ("b", 1, 10), ("b", 0, 11)], "key string, rank int, batch int")
+    table = KeyedTable(spark, path, MergeRule(["key"], ["rank"], later_batch_wins=True))
+    upsert_batches_in_order(table, rows.where("batch < 11"), "batch")
+    upsert_batches_in_order(table, rows, "batch")
+    assert (bag(table.read()), table.commit.version) == (bag([("a", 1, 10), ("b", 0, 11)]), 3)
+
+
 def test_erasing_again_rewrites_nothing(spark, log, path):
     table = Table(spark, path)
     table.append(views_frame(spark, [(user, "p", 0) for user in ("gone", "back", "blank", "unknown", None)]))

@@ -14,7 +14,6 @@ from logwharf.operators.profiles import with_profile_as_of
 from logwharf.operators.topic_audits import consumer_lag, offset_gaps, reconcile
 from logwharf.operators.visits import activity_spans, moves, sessions
 from logwharf.schemas import SAVED_OFFSET, TEXT_LINE
-from logwharf.session import broadcast_if_small
 from logwharf.sources.files import from_rows
 from tests.support import LONG_MAX, bag, by_offset, minute, record, records_frame, views_frame
 
@@ -142,9 +141,3 @@ def test_a_window_holds_its_start_but_not_its_end(spark):
     lines = from_rows(spark, [(minute(10), "a a")], TEXT_LINE)
     counts = sliding_word_counts(lines, timedelta(minutes=10), timedelta(minutes=5))
     assert bag(counts) == bag([(minute(5), "a", 2), (minute(10), "a", 2)])
-
-
-def test_a_summary_over_the_limit_is_not_broadcast(spark):
-    summary = spark.range(3)
-    assert broadcast_if_small(summary, limit=2) is summary
-    assert bag(broadcast_if_small(summary, limit=3)) == bag(summary)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from logwharf.jobs.maintenance import merge_files
 from logwharf.schemas import PAGEVIEW_ROW
-from logwharf.session import unique_name
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.folders import folder_label, insert, read_inserted
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule, open_table
@@ -17,7 +16,7 @@ from logwharf.sinks.table import Table, by_day
 from logwharf.sinks.topic_log import TopicLog
 from logwharf.sources.files import from_rows
 from logwharf.sources.topics import FileLog
-from logwharf.storage import ConcurrentWriteError, Folder
+from logwharf.storage import ConcurrentWriteError, Folder, unique_name
 from tests.support import AWKWARD_PAGES, MIDNIGHT, bag, physical_plan, views_frame
 
 DAY = 24 * 60

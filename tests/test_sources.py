@@ -1,11 +1,9 @@
 """Sources, and the options handed to connectors that are not installed with stock Spark."""
 
 import json
-from unittest.mock import MagicMock
 
 import pytest
 
-from logwharf.session import shared_folder
 from logwharf.sinks.folders import insert
 from logwharf.sinks.hudi import hudi_options
 from logwharf.sources.files import from_rows, read_table
@@ -73,10 +71,3 @@ def test_lines_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.txt").write_text("four\n")
     with pytest.raises(ValueError, match="no common order"):
         read_numbered_lines(spark, str(tmp_path))
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)

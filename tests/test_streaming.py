@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from logwharf.operators.records import as_pageviews, as_text
 from logwharf.schemas import PAGEVIEW_ROW
-from logwharf.session import unique_name
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.console import to_console
 from logwharf.sinks.keyed_table import open_table
@@ -20,7 +19,7 @@ from logwharf.sources.files import stream_files
 from logwharf.sources.lines import stream_lines
 from logwharf.sources.payloads import PlainAvro
 from logwharf.sources.topics import FileLog
-from logwharf.storage import Folder
+from logwharf.storage import Folder, unique_name
 from logwharf.streaming import landing, publishing, traffic, word_counts
 from logwharf.streaming.runs import StreamSettings
 from tests.support import avro, bag, by_offset, frame, minute, record, records_frame, write_rows
