@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from logwharf.cli import options
 from logwharf.cli.options import QUARANTINE, TABLE_PATH, TOPIC, argument, command, log_from, payloads_from
 from logwharf.jobs import maintenance
+from logwharf.operators.records import as_text
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.console import to_console
 from logwharf.sinks.keyed_table import open_table
@@ -18,13 +19,17 @@ from logwharf.sources.files import read_table
 _FROM_TOPIC = (options.log_options, options.payload_options, QUARANTINE)
 
 
-@command(argument("path"), argument("--format", choices=["parquet", "orc", "committed"], default="parquet"))
+@command(
+    argument("path"),
+    argument("--format", choices=["parquet", "orc", "committed"], default="parquet"),
+    argument("--text", action="store_true", help="show the keys and values of records as text"),
+)
 def scan(spark: SparkSession, args: Namespace) -> None:
     """Print the schema and the first rows of a folder."""
     committed = args.format == "committed"
     rows = open_table(spark, args.path).read() if committed else read_table(spark, args.path, args.format)
     rows.printSchema()
-    to_console(rows)
+    to_console(as_text(rows) if args.text else rows)
 
 
 @command(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logwharf.functions.times import DAY
 from logwharf.operators.decoding import value_to_json
+from logwharf.operators.joins import look_up
 from logwharf.operators.json_values import parse_json_pageviews
 from logwharf.operators.keyed import latest_by_key, replace_by_key
 from logwharf.operators.profiles import deleted_visitors, views_except, views_of
@@ -39,7 +40,7 @@ def merge_topic(
     the JSON values to the members that the table's other rows have.
     """
     with materialized(_decoded_afresh(log.read_topic(topic), topic, payloads, quarantine, fields)) as batch:
-        replaced = table.read().join(batch, POSITION, "left_semi")
+        replaced = look_up(table.read(), batch.select(*POSITION), POSITION, "left_semi")
         table.rewrite(batch.unionByName(replaced), lambda stored: replace_by_key(stored, batch, POSITION))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logwharf.models.clusters import cluster_visitors
 from logwharf.operators.ordered import top_per_group, with_row_number
 from logwharf.scratch import materialize
+from logwharf.session import broadcast_if_small
 
 
 def recommend_pages(views: DataFrame, count: int = 5, cohorts: int = 12, seed: int = 1) -> DataFrame:
@@ -16,13 +17,14 @@ def recommend_pages(views: DataFrame, count: int = 5, cohorts: int = 12, seed: i
     work grows with the views instead of with visitors times pages.
     """
     seen = materialize(views.select("userid", "pageid").dropna().distinct(), "seen_pages")
-    reach = seen.groupBy("pageid").agg(F.count("*").alias("reach"))
+    reach = broadcast_if_small(seen.groupBy("pageid").agg(F.count("*").alias("reach")))
     members = _cohorts(seen, reach, cohorts, seed)
     depth = seen.groupBy("userid").agg((F.count("*") + count).alias("depth"))
+    rankings = broadcast_if_small(_rankings(seen.join(members, "userid"), reach, cohorts))
     candidates = (
         members.join(depth, "userid")
         .selectExpr("userid", "cohort", "explode(sequence(0L, depth - 1)) AS rank")
-        .join(_rankings(seen.join(members, "userid"), reach, cohorts), ["cohort", "rank"])
+        .join(rankings, ["cohort", "rank"])
     )
     unseen = candidates.join(seen, ["userid", "pageid"], "left_anti")
     return top_per_group(unseen, ["userid"], ["rank"], count).select("userid", "place", "pageid")

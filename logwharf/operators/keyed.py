@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.functions.sql_text import first_case, quoted
+from logwharf.operators.joins import look_up
 from logwharf.operators.ordered import number_block, with_previous
 from logwharf.schemas import POSITION, REASON, TOPIC_PARTITION
 
@@ -43,7 +44,7 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], ordering: S
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``upsert`` for a batch that already has one row per key."""
-    kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
+    kept = look_up(stored, incoming.select(*keys), keys, "left_anti")
     return kept.select(*stored.columns).unionByName(incoming)
 
 

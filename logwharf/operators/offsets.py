@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.operators.ordered import number_block, with_row_number
+from logwharf.operators.ordered import number_block, with_row_number, with_row_number_of_copies
 from logwharf.schemas import TOPIC_PARTITION
 from logwharf.session import broadcast_if_small
 from logwharf.sources.files import from_rows
@@ -80,15 +80,17 @@ def replay_from(records: DataFrame, moment: datetime) -> DataFrame:
     return rewound.where("msg_offset >= start_offset").select(*records.columns, "start_offset").distinct()
 
 
-def with_new_positions(records: DataFrame, partitions: int, order: Sequence[str]) -> DataFrame:
+def with_new_positions(records: DataFrame, partitions: int, order: Sequence[str], repeated: bool = False) -> DataFrame:
     """Add the ``new_partition`` and ``new_offset`` that records get in a topic with ``partitions`` partitions.
 
     The CRC-32 of ``msg_key`` picks the partition, so a key's records stay together. Offsets count from 0
-    along ``order``, whose first column is an integer that also spreads the records without a key.
+    along ``order``, whose first column is an integer that also spreads the records without a key. Say
+    ``repeated`` if ``order`` is not unique because records occur several times.
     """
     if partitions < 1:
         raise ValueError("a topic needs at least one partition")
     sequence = F.col(order[0])
     spread = F.coalesce(F.crc32(F.col("msg_key").cast("binary")), sequence)
     placed = records.withColumn("new_partition", F.pmod(spread, F.lit(partitions)).cast("int"))
-    return with_row_number(placed, ["new_partition"], order, number_block(sequence), "new_offset")
+    number = with_row_number_of_copies if repeated else with_row_number
+    return number(placed, ["new_partition"], order, number_block(sequence), "new_offset")

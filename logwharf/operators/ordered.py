@@ -56,6 +56,26 @@ def with_row_number(
     return both.withColumn(name, number).drop("_in_block", "_carried")
 
 
+def with_row_number_of_copies(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], block: Column, name: str
+) -> DataFrame:
+    """``with_row_number`` for rows of which any number may be identical, and so would overfill a block.
+
+    Copies are counted, numbered as one run, and unpacked again. Those beyond a block's worth get blocks
+    of their own at the start of the group, which leaves each row's last copy in its place.
+    """
+    most = 1 << BLOCK_BITS
+    runs = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_skipped", F.expr(f"explode(sequence(0L, _copies - 1, {most}))"))
+        .withColumn("_copies", F.expr(f"least(_copies - _skipped, {most})"))
+    )
+    both = _aggregate_before(runs, group, order, F.struct(-F.col("_skipped"), block), F.col("_copies"), F.sum)
+    first = F.zeroifnull("_in_block") + F.zeroifnull("_carried")
+    return both.select(*rows.columns, F.explode(F.sequence(first, first + F.col("_copies") - 1)).alias(name))
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group with their ``place``, from 1.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logwharf.functions.text import utf8_text
 from logwharf.functions.times import HOUR, floor_time
+from logwharf.operators.joins import look_up
 from logwharf.operators.keyed import latest_by_key, with_key
 from logwharf.operators.ordered import with_max_before
 
@@ -36,17 +37,17 @@ def deleted_visitors(records: DataFrame) -> DataFrame:
 
 def views_of(views: DataFrame, visitors: DataFrame) -> DataFrame:
     """The views of the given ``visitor_key`` values."""
-    return _keyed_by_visitor(views).join(visitors, "visitor_key", "left_semi").drop("visitor_key")
+    return look_up(_keyed_by_visitor(views), visitors, ["visitor_key"], "left_semi").drop("visitor_key")
 
 
 def views_except(views: DataFrame, visitors: DataFrame) -> DataFrame:
     """All other views, those without a userid included."""
-    return _keyed_by_visitor(views).join(visitors, "visitor_key", "left_anti").drop("visitor_key")
+    return look_up(_keyed_by_visitor(views), visitors, ["visitor_key"], "left_anti").drop("visitor_key")
 
 
 def with_profile(views: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each view's ``profile`` from ``current_profiles``. Adaptive execution splits hot visitors."""
-    return _keyed_by_visitor(views).join(profiles, "visitor_key", "left").drop("visitor_key")
+    """Add each view's ``profile`` from ``current_profiles``."""
+    return look_up(_keyed_by_visitor(views), profiles, ["visitor_key"], "left").drop("visitor_key")
 
 
 def with_profile_as_of(views: DataFrame, records: DataFrame) -> DataFrame:
@@ -71,4 +72,4 @@ def with_profile_as_of(views: DataFrame, records: DataFrame) -> DataFrame:
     hour = floor_time(F.col("ts"), HOUR)
     carried = with_max_before(timeline, ["visitor_key"], ["ts"], hour, "earlier", F.col("update"))
     profiles = carried.select(*moment, utf8_text(F.coalesce("update", "earlier").msg_value).alias("profile"))
-    return keyed_views.join(profiles.dropna(), moment, "left").select(*views.columns, "profile")
+    return look_up(keyed_views, profiles.dropna(), moment, "left").select(*views.columns, "profile")

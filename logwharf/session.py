@@ -49,6 +49,11 @@ def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``, from file sizes. Where it has none, it is huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All of ``rows`` if there are at most ``limit``, else None."""
     head = rows.take(limit + 1)

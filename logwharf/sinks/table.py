@@ -94,7 +94,8 @@ class CommittedTable:
     def consolidate(self, folders: Subfolders) -> None:
         """Rewrite some of each slice's subfolders into one, leaving what ``read`` returns unchanged."""
         if folders:
-            self._swap(folders, self._combined(self._scan(folders)).hint("rebalance"))
+            rows = self._combined(self._scan(folders))
+            self._swap(folders, rows if self.commit.slice_by else rows.hint("rebalance"))
 
     def history(self, entries: str) -> DataFrame:
         """Each commit's ``version`` and, of the progress ``entries`` (in DDL), those ``noted`` with it."""

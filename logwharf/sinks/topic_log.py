@@ -32,7 +32,13 @@ class TopicLog:
             raise ValueError(f"topic {topic} does not have {partitions} partitions")
 
     def publish(
-        self, records: DataFrame, order: Sequence[str], progress: Mapping | None = None, keep: Sequence[str] = ()
+        self,
+        records: DataFrame,
+        order: Sequence[str],
+        progress: Mapping | None = None,
+        *,
+        keep: Sequence[str] = (),
+        repeated: bool = False,
     ) -> None:
         """Append rows with ``msg_key``, ``msg_value`` and ``msg_timestamp`` in the given ``order``.
 
@@ -40,7 +46,7 @@ class TopicLog:
         record headers, to tell where each record came from.
         """
         ends = list(self.progress["end_offsets"])
-        placed = with_new_positions(records, len(ends), order)
+        placed = with_new_positions(records, len(ends), order, repeated)
         first_free = F.expr(f"array({', '.join(f'{end}L' for end in ends)})[new_partition]")
         segment = placed.select(
             F.col("msg_key").cast("binary"),

@@ -39,6 +39,6 @@ def republish_as_json(
 
     def publish(batch: DataFrame, progress: dict) -> None:
         good = screen(payloads.to_json(batch.where(F.col("msg_value").isNotNull())), quarantine)
-        target.publish(as_landed(good), ["msg_offset", "msg_partition", "topic"], progress)
+        target.publish(as_landed(good), ["msg_offset", "msg_partition", "topic"], progress, repeated=True)
 
     return StreamJob(commit_each_batch(records, target, publish, settings))

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logwharf.session import overridden
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # State that grows with the data belongs on the executors' disks, not on their heaps.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -87,7 +89,9 @@ def commit_each_batch(
     def write_unless_replayed(batch: DataFrame, batch_id: int) -> None:
         entry = "last_batch_of_" + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if batch_id > sink.progress.get(entry, -1):
-            write(batch, {entry: batch_id})
+            # Spark turns adaptive execution off for a stateful stream, but writing its output is plain batch work.
+            with overridden(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+                write(batch, {entry: batch_id})
         else:
             # Stateful operators only save their state once their output has been consumed.
             batch.write.format("noop").mode("append").save()

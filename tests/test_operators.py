@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from logwharf.operators import offsets
+from logwharf.operators import joins, offsets, ordered
 from logwharf.operators.counting import sliding_word_counts
 from logwharf.operators.keyed import change_history, compact, latest_by_key, upsert
 from logwharf.operators.ordered import with_max_before, with_previous, with_row_number
@@ -15,7 +15,7 @@ from logwharf.operators.topic_audits import consumer_lag, offset_gaps, reconcile
 from logwharf.operators.visits import activity_spans, moves, sessions
 from logwharf.schemas import SAVED_OFFSET, TEXT_LINE
 from logwharf.sources.files import from_rows
-from tests.support import LONG_MAX, bag, by_offset, minute, record, records_frame, views_frame
+from tests.support import LONG_MAX, bag, by_offset, minute, physical_plan, record, records_frame, views_frame
 
 
 @pytest.mark.parametrize("block_bits", [0, 3, 20])
@@ -37,6 +37,27 @@ def test_blocked_windows_equal_one_pass_over_each_group(spark, block_bits):
     assert bag(with_row_number(result, *shape, "number")) == bag(expected)
 
 
+def test_copies_are_numbered_without_gaps_and_their_last_ones_in_order(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
+    places = [1, 2, 2] + [5] * 11 + [6, 9, 9, 9, 9]
+    rows = from_rows(spark, [("g", place) for place in places], "group string, place long")
+    numbered = ordered.with_row_number_of_copies(rows, ["group"], ["place"], ordered.number_block(F.col("place")), "n")
+    in_order = numbered.orderBy("n").collect()
+    assert [row.n for row in in_order] == list(range(len(places)))
+    assert [row.place for row in in_order] == [5] * 7 + [1, 2, 2] + [5] * 4 + [6, 9, 9, 9, 9]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_hot_keys_does_not_change_a_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+    key = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN -1 WHEN 2 THEN id ELSE 4 END AS key"
+    rows = spark.range(3000).selectExpr(key, "id")
+    table = spark.range(0, 3000, 4).selectExpr("id AS key", "-id AS value")
+    joined = joins.look_up(rows, table, ["key"], how)
+    assert "_salt" in physical_plan(joined)
+    assert bag(joined) == bag(rows.join(table, "key", how))
+
+
 def test_compaction_picks_the_latest_before_it_drops_tombstones(spark):
     writes = [(b"a", b"1"), (b"b", b""), (b"c", b"3"), (b"c", None), (None, b"keyless"), (b"c", b"again")]
     records = records_frame(spark, [record(offset, value, key) for offset, (key, value) in enumerate(writes)])
