@@ -13,9 +13,9 @@ from logwharf.jobs.incremental import IncrementalIngest
 from logwharf.jobs.topics import copy_with_partitions, migrate_to_latest_schema, produce_lines
 from logwharf.operators.decoding import framed_to_json
 from logwharf.operators.records import inspect_records
+from logwharf.registry import read_registry
 from logwharf.sources.files import read_table
 from logwharf.sources.lines import read_numbered_lines
-from logwharf.sources.registry import read_registry
 
 
 @command(TOPIC, BASE_PATH, log_options, argument("--output", choices=["table", "hudi", "console"], default="table"))

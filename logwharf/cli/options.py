@@ -8,10 +8,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from logwharf.sinks.catalog import CatalogTable
+from logwharf.sinks.micro_batches import StreamSettings
 from logwharf.sinks.table import Table, by_day
 from logwharf.sources.payloads import FramedAvro, Payloads, PlainAvro
 from logwharf.sources.topics import FileLog, KafkaLog, Log
-from logwharf.streaming.runs import StreamSettings
 
 Option = Callable[[ArgumentParser], object]
 Action = Callable[[SparkSession, Namespace], None]

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from logwharf.functions.avro_schema import RecordSchema
 
@@ -21,18 +22,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZED_KINDS = ("string", "bytes")
 _FIXED_WIDTH = {"boolean": "i1", "float": "<f4", "double": "<f8"}
-_FOUND_TYPES = {"boolean": "tinyint", "float": "float", "double": "double", "string": "int", "bytes": "int"}
-_NUMPY_TYPES = {"tinyint": "i1", "float": "f4", "double": "f8", "int": "i4", "bigint": "i8"}
 
 
 class _Cursors:
-    """One read position per payload. Each method advances those where ``present`` holds by one value."""
+    """One read position per payload. Each method advances those where ``present`` holds by one value.
+
+    A cut payload reads on into its neighbour, harmlessly: it then does not stop at its own ``end``.
+    """
 
     def __init__(self, data: np.ndarray, at: np.ndarray, end: np.ndarray):
         self.data, self.at, self.end = data, at, end
         self.malformed = np.zeros(len(at), bool)
 
     def varint(self, present: np.ndarray) -> np.ndarray:
+        """Read a zig-zag number of up to ten bytes, seven bits in each."""
         byte = self.data.take(self.at, mode="clip")
         self.at += present
         bits = (byte & 127).astype(np.uint64)
@@ -91,40 +94,55 @@ def find_fields(
         for writer_id, writer in writers.items()
     }
     slots = {pair: slot for slot, pair in enumerate(wanted)}
-    types = {f"_value_{slot}": _FOUND_TYPES.get(kind, "bigint") for (_, kind), slot in slots.items()}
-    types |= {f"_start_{slot}": "int" for (_, kind), slot in slots.items() if kind in SIZED_KINDS}
+    members = {"_whole": "bool"}
+    for (_, kind), slot in slots.items():
+        if kind in SIZED_KINDS:
+            members[f"_value_{slot}"] = members[f"_start_{slot}"] = "int32"
+        else:
+            members[f"_value_{slot}"] = _FIXED_WIDTH.get(kind, "int64")
+    result_type = pa.struct({name: pa.from_numpy_dtype(dtype) for name, dtype in members.items()})
 
-    @F.arrow_udf(", ".join(["_whole boolean", *map(" ".join, types.items())]))
+    @F.arrow_udf(from_arrow_type(result_type))
     def find_avro_fields(payloads: pa.Array, schema_ids: pa.Array) -> pa.Array:
-        size, payloads = len(payloads), payloads.cast(pa.large_binary())
-        _, offsets, data = payloads.buffers()
-        bounds = np.frombuffer(offsets, np.int64, size + 1, payloads.offset * 8)
+        data, bounds = _flat_bytes(payloads)
         ids = schema_ids.to_numpy(zero_copy_only=False)
-        found = {"_whole": np.zeros(size, bool)} | {name: np.zeros(size, _NUMPY_TYPES[types[name]]) for name in types}
-        absent = {f"_value_{slot}": np.ones(size, bool) for slot in slots.values()}
+        found = {name: np.zeros(len(ids), dtype) for name, dtype in members.items()}
+        absent = {f"_value_{slot}": np.ones(len(ids), bool) for slot in slots.values()}
         for writer_id in layouts.keys() & set(schema_ids.unique().to_pylist()):
             rows = np.flatnonzero(ids == writer_id)
             begin = bounds[rows]
-            cursors = _Cursors(np.frombuffer(data or b"\0", np.uint8), begin + skip, bounds[rows + 1])
+            cursors = _Cursors(data, begin + skip, bounds[rows + 1])
             for name, kind, branches in layouts[writer_id]:
                 present = cursors.has_value(kind, branches)
                 value = cursors.value(kind, present)
-                if (slot := slots.get((name, kind))) is not None:
-                    found[f"_value_{slot}"][rows], absent[f"_value_{slot}"][rows] = value, ~present
-                    if kind in SIZED_KINDS:
-                        found[f"_start_{slot}"][rows] = cursors.at - value - begin + 1
+                if (slot := slots.get((name, kind))) is None:
+                    continue
+                found[f"_value_{slot}"][rows] = value
+                absent[f"_value_{slot}"][rows] = ~present
+                if kind in SIZED_KINDS:
+                    found[f"_start_{slot}"][rows] = cursors.at - value - begin + 1
             found["_whole"][rows] = (cursors.at == cursors.end) & ~cursors.malformed
-        return pa.StructArray.from_arrays([pa.array(found[name], mask=absent.get(name)) for name in found], list(found))
+        columns = [pa.array(values, mask=absent.get(name)) for name, values in found.items()]
+        return pa.StructArray.from_arrays(columns, list(found))
 
     return find_avro_fields(payload, schema_id)
 
 
+def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in one array, not copied, and the positions at which values begin and end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    return np.frombuffer(data or b"\0", np.uint8), np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
+
+
 def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The reverse of ``_flat_bytes``."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *map(pa.py_buffer, (offsets, data))])
 
 
 def _varints(numbers: np.ndarray, present: np.ndarray) -> pa.Array:
+    """Each number in its shortest zig-zag form, and no bytes where it is not ``present``."""
     zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
     shifts = np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
     rest = zigzag[:, None] >> shifts
@@ -135,6 +153,7 @@ def _varints(numbers: np.ndarray, present: np.ndarray) -> pa.Array:
 
 
 def _packed(values: pa.Array, kind: str, branches: tuple[str, ...]) -> list[pa.Array]:
+    """The parts of one field in every row: union branch, length and value, as far as it has them."""
     present = values.is_valid().to_numpy(zero_copy_only=False)
     parts = []
     if branches:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from logwharf.operators.decoding import decode_framed, framed_to_latest_json
 from logwharf.operators.records import as_envelope, with_source_position
+from logwharf.registry import SchemaRegistry
 from logwharf.schemas import POSITION, table_path_of
 from logwharf.scratch import temporary_folder
-from logwharf.session import collect_metadata
 from logwharf.sinks.console import to_console
 from logwharf.sinks.folders import bulk_append, insert, read_inserted
 from logwharf.sinks.hudi import hudi_options, write_hudi
-from logwharf.sinks.quarantine import fail_on_bad, rejected, store_rejected
-from logwharf.sources.registry import SchemaRegistry
+from logwharf.sinks.quarantine import screen_now
+from logwharf.small_tables import collect_metadata
 from logwharf.sources.topics import Log
 
 # With more topics than this, sorting the log by topic once costs less than scanning it for each.
@@ -37,11 +37,7 @@ def copy_topic(log: Log, topic: str, base_path: str, output: str = "table") -> N
 
 def validate_payloads(records: DataFrame, registry: SchemaRegistry, quarantine: str | None = None) -> None:
     """Check each framed value against its own topic's latest schema; store the bad ones, or fail on one."""
-    bad = rejected(framed_to_latest_json(records, registry))
-    if quarantine is None:
-        fail_on_bad(bad).count()
-    else:
-        store_rejected(bad, quarantine)
+    screen_now(framed_to_latest_json(records, registry), quarantine)
 
 
 def land_all_topics(

@@ -12,10 +12,10 @@ from logwharf.operators.offsets import Offsets, between_offsets, distinct_offset
 from logwharf.operators.ordered import number_block, with_row_number
 from logwharf.operators.records import as_envelope, with_source_position
 from logwharf.schemas import consumer_group_of, table_path_of
-from logwharf.session import collect_metadata
 from logwharf.sinks.folders import folder_label
 from logwharf.sinks.quarantine import read_quarantine, screen
 from logwharf.sinks.table import Table
+from logwharf.small_tables import collect_metadata
 from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
 

@@ -15,12 +15,13 @@ from logwharf.operators.profiles import deleted_visitors, views_except, views_of
 from logwharf.operators.records import as_landed, as_pageviews
 from logwharf.schemas import LANDED_RECORD, PAGEVIEW_ROW, POSITION
 from logwharf.scratch import materialized, temporary_folder
-from logwharf.session import collect_metadata, overridden
+from logwharf.session import overridden
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.folders import insert, read_inserted
 from logwharf.sinks.keyed_table import KeyedTable
-from logwharf.sinks.quarantine import screen
+from logwharf.sinks.quarantine import accepted, screen, screen_now
 from logwharf.sinks.table import Table
+from logwharf.small_tables import collect_metadata
 from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
 from logwharf.storage import Folder
@@ -91,14 +92,16 @@ def erase_visitors(table: Table, profile_records: DataFrame) -> None:
 def reload_table(target: CatalogTable, log: Log, topic: str, payloads: Payloads, quarantine: str | None = None) -> None:
     """Drop a landed catalog table, create it anew and load it with all that its topic still holds.
 
-    Dropping keeps the files of a table with a location, so ``target`` must name an unused one.
+    The old files stay where they are, so ``target`` must name an unused location. The topic is checked
+    before the table is dropped, so that a bad value cannot leave it empty.
     """
-    if target.location and any(Folder(target.spark, target.location).files_and_bytes()):
-        raise ValueError(f"{target.location} is not empty; rebuild the table at a new location")
-    rows = as_landed(screen(payloads.to_json(log.read_topic(topic)), quarantine))
+    if target.folder and any(Folder(target.spark, target.folder).files_and_bytes()):
+        raise ValueError(f"{target.folder} is not empty; rebuild the table at a new location")
+    decoded = payloads.to_json(log.read_topic(topic))
+    screen_now(decoded, quarantine)
     target.drop()
     target.create(LANDED_RECORD, partition_by="msg_partition")
-    target.append(rows)
+    target.append(as_landed(accepted(decoded)))
 
 
 def promote_landed_json(landed: DataFrame, target: CatalogTable, quarantine: str | None = None) -> None:
@@ -110,8 +113,8 @@ def promote_landed_json(landed: DataFrame, target: CatalogTable, quarantine: str
 def merge_files(table: Table | KeyedTable, target_bytes: int = 256 << 20) -> None:
     """Rewrite each slice's small files into few large ones, in one commit that changes no row.
 
-    Subfolders whose files average an eighth of ``target_bytes`` or more are left alone, so a second run
-    finds nothing to do. The target is a size before Parquet's compression.
+    Subfolders whose files average an eighth of ``target_bytes`` or more are left alone. The target is
+    a size before Parquet's compression.
     """
     fragmented = {}
     for label, names in table.commit.folders.items():

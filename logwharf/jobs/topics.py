@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from logwharf.operators.decoding import decode_framed
 from logwharf.operators.encoding import framed_value
 from logwharf.operators.records import parse_keyed_lines
+from logwharf.registry import SchemaRegistry
 from logwharf.schemas import ENVELOPE
 from logwharf.sinks.quarantine import screen
 from logwharf.sinks.topic_log import TopicLog
-from logwharf.sources.registry import SchemaRegistry
 from logwharf.sources.topics import Log
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from logwharf.operators.visits import distinct_views
 from logwharf.scratch import scratch_folder
-from logwharf.session import collect_if_small
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import collect_if_small, from_rows
 
 # Up to this many pages each get a dimension of their own; more are hashed into this many.
 MAX_DIMENSIONS = 1 << 16

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from logwharf.operators.visits import arrivals, count_moves
 from logwharf.scratch import materialize
-from logwharf.session import collect_if_small
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import collect_if_small, from_rows
 
 # A graph this small is solved in less time than one distributed iteration takes to schedule.
 MAX_LOCAL_EDGES = 100_000

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logwharf.models.clusters import cluster_visitors
 from logwharf.operators.ordered import top_per_group, with_row_number
 from logwharf.scratch import materialize
-from logwharf.session import broadcast_if_small
+from logwharf.small_tables import broadcast_if_small
 
 
 def recommend_pages(views: DataFrame, count: int = 5, cohorts: int = 12, seed: int = 1) -> DataFrame:

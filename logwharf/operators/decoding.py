@@ -16,8 +16,8 @@ from logwharf.functions.avro_resolution import Resolution
 from logwharf.functions.avro_schema import RecordSchema, UnsupportedSchemaError
 from logwharf.functions.frames import HEADER_BYTES, frame_body, frame_fault, frame_schema_id
 from logwharf.functions.sql_text import first_case, is_in
+from logwharf.registry import SchemaRegistry
 from logwharf.schemas import REASON
-from logwharf.sources.registry import SchemaRegistry
 
 
 def unframe(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.sketches import frequent_values
-from logwharf.session import collect_metadata, estimated_bytes
+from logwharf.small_tables import collect_metadata, estimated_bytes
 
 # Spark's own limit for broadcasting. Rows this few also fit any one task.
 SMALL_BYTES = 10 << 20

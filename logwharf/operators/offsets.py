@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from logwharf.operators.ordered import number_block, with_row_number, with_row_number_of_copies
 from logwharf.schemas import TOPIC_PARTITION
-from logwharf.session import broadcast_if_small
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import broadcast_if_small, from_rows
 
 # An offset for each of some partitions of one topic.
 Offsets = Mapping[int, int]

@@ -7,9 +7,9 @@ from logwharf.functions.frames import frame_schema_id
 from logwharf.functions.times import utc_date
 from logwharf.operators.decoding import with_readable_as
 from logwharf.operators.offsets import distinct_offsets, offset_words
+from logwharf.registry import SchemaRegistry
 from logwharf.schemas import POSITION, TOPIC_PARTITION
-from logwharf.sources.files import from_rows
-from logwharf.sources.registry import SchemaRegistry
+from logwharf.small_tables import from_rows
 
 
 def schema_version_usage(records: DataFrame, registry: SchemaRegistry) -> DataFrame:

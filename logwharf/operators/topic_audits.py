@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwharf.functions.text import utf8_text
@@ -11,7 +11,7 @@ from logwharf.operators.keyed import LOG_KEY, with_key
 from logwharf.operators.offsets import WORD_BITS, distinct_offsets, offset_words
 from logwharf.operators.ordered import number_block, top_per_group, with_max_before, with_previous
 from logwharf.schemas import POSITION, TOPIC_PARTITION
-from logwharf.session import broadcast_if_small
+from logwharf.small_tables import broadcast_if_small
 
 
 def partition_coverage(records: DataFrame, declared: DataFrame) -> DataFrame:
@@ -25,20 +25,24 @@ def partition_coverage(records: DataFrame, declared: DataFrame) -> DataFrame:
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """The ranges of offsets that are absent between a partition's first and last record."""
+    """The ranges of offsets that are absent between a partition's first and last record.
+
+    A gap ends where a run of set bits begins. It starts after the highest bit below that run, which is in
+    the same word or else in the previous one.
+    """
     word, bits = F.col("word"), F.col("bits")
-    marked = F.filter(F.sequence(F.lit(0), F.lit(2**WORD_BITS - 1)), lambda bit: F.bit_get(bits, bit) == 1)
     words = offset_words(records, TOPIC_PARTITION)
-    linked = with_previous(words, TOPIC_PARTITION, [word], number_block(word), "before", F.struct(word, bits))
-    last_before = F.shiftleft("before.word", WORD_BITS) + F.length(F.bin("before.bits")) - 1
-    listed = linked.select(
-        *TOPIC_PARTITION,
-        F.array_prepend(F.transform(marked, lambda bit: F.shiftleft(word, WORD_BITS) + bit), last_before).alias("run"),
+    runs = (
+        with_previous(words, TOPIC_PARTITION, [word], number_block(word), "before", F.struct(word, bits))
+        .withColumn("bit", F.expr(f"explode(sequence(0, {2**WORD_BITS - 1}))"))
+        .where("bit_get(bits & ~shiftleft(bits, 1), bit) = 1")
     )
-    neighbours = listed.selectExpr("*", "posexplode(run) AS (place, offset)").selectExpr(
-        *TOPIC_PARTITION, "get(run, place - 1) + 1 AS gap_start", "offset - 1 AS gap_end"
+    below = F.expr("bits & ~shiftleft(-1L, bit)")
+    start = F.when(below != 0, _end_of(word, below)).otherwise(_end_of(F.col("before.word"), F.col("before.bits")))
+    resumed = F.shiftleft(word, WORD_BITS) + F.col("bit")
+    return runs.where(start < resumed).select(
+        *TOPIC_PARTITION, start.alias("gap_start"), (resumed - 1).alias("gap_end"), (resumed - start).alias("missing")
     )
-    return neighbours.where("gap_start <= gap_end").withColumn("missing", F.expr("gap_end - gap_start + 1"))
 
 
 def consumer_lag(records: DataFrame, saved_offsets: DataFrame) -> DataFrame:
@@ -219,6 +223,11 @@ def reconcile(records: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def _end_of(word: Column, bits: Column) -> Column:
+    """The offset after the highest one that ``bits`` marks in ``word``."""
+    return F.shiftleft(word, WORD_BITS) + F.length(F.bin(bits))
+
+
 def _sizes(records: DataFrame) -> DataFrame:
     """Records with the size of the value in its place, so that no payload is shuffled."""
     return records.select(*POSITION, "msg_key", F.octet_length("msg_value").alias("value_bytes"))

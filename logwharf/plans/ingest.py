@@ -13,7 +13,8 @@ from logwharf.plans.sql_parts import ENVELOPE_TAIL, PAST_SAVED_OFFSET, WITH_FRAM
 from logwharf.schemas import PAGEVIEW_ROW, table_name_of, table_path_of
 from logwharf.sinks.folders import insert, read_inserted
 from logwharf.sinks.quarantine import screen
-from logwharf.sources.files import from_rows, read_table
+from logwharf.small_tables import from_rows
+from logwharf.sources.files import read_table
 from logwharf.sources.payloads import PlainAvro
 
 CATCH_UP_RUNS = 4

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf import schemas
+from logwharf.registry import SchemaRegistry, read_registry
 from logwharf.scratch import scratch_folder
 from logwharf.sinks.catalog import CatalogTable
+from logwharf.sinks.micro_batches import StreamSettings
 from logwharf.sources.files import stream_files
 from logwharf.sources.payloads import FramedAvro
-from logwharf.sources.registry import SchemaRegistry, read_registry
 from logwharf.sources.topics import FileLog
 from logwharf.storage import unique_name
-from logwharf.streaming.runs import StreamSettings
 
 PAGEVIEWS = "pageviews"
 PLAIN_PAGEVIEWS = "pageviews-plain"

@@ -14,7 +14,7 @@ from logwharf.operators.counting import hourly_page_counts
 from logwharf.operators.visits import moves
 from logwharf.plans.inputs import Inputs
 from logwharf.scratch import materialize
-from logwharf.session import broadcast_if_small
+from logwharf.small_tables import broadcast_if_small
 
 HOLDOUT_START = datetime(2025, 2, 24, tzinfo=UTC)
 

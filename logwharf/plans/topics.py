@@ -12,7 +12,7 @@ from logwharf.plans.basics import PARSED_LINES_SQL
 from logwharf.plans.inputs import PAGEVIEWS, PROFILES, Inputs, Workspace
 from logwharf.plans.sql_parts import ENVELOPE_TAIL, crc32, text
 from logwharf.schemas import DECLARED_TOPICS
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import from_rows
 
 REPLAY_FROM = datetime(2025, 3, 10, 12, tzinfo=UTC)
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from logwharf.functions.avro_schema import RecordSchema, UnsupportedSchemaError
 from logwharf.schemas import REGISTERED_SCHEMA, VALUE_SUBJECT_SUFFIX, subject_of
-from logwharf.session import collect_metadata
+from logwharf.small_tables import collect_metadata
 
 
 class SchemaRegistry:

@@ -1,12 +1,9 @@
-"""Session set-up, and guards around settings, caching, collecting and broadcasting."""
+"""Session set-up, and settings and caches that last for one block."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-# Schemas, topic names and per-partition offsets are collected; nothing that grows with the records is.
-MAX_METADATA_ROWS = 200_000
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,34 +44,3 @@ def writing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     Such a write spends its time creating files, and more tasks create the same files side by side.
     """
     return overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``, from file sizes. Where it has none, it is huge."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
-    """All of ``rows`` if there are at most ``limit``, else None."""
-    head = rows.take(limit + 1)
-    return head if len(head) <= limit else None
-
-
-def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
-    """Collect a table that describes the data, failing if it is too large to be such a table."""
-    collected = collect_if_small(rows, MAX_METADATA_ROWS)
-    if collected is None:
-        raise ValueError(f"more than {MAX_METADATA_ROWS} {what}")
-    return collected
-
-
-def broadcast_if_small(summary: DataFrame, limit: int = MAX_METADATA_ROWS) -> DataFrame:
-    """Compute a narrow ``summary`` now and broadcast it if it has at most ``limit`` rows.
-
-    Spark cannot know that an aggregate of a huge table is tiny until it has begun to shuffle the other
-    side of the join as well. Beyond the limit the summary is returned as it is, for an ordinary join.
-    """
-    head = summary.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return summary
-    return summary.sparkSession.createDataFrame(head, summary.schema).hint("broadcast")

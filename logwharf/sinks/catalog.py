@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from logwharf.session import writing_many_folders
 from logwharf.sinks.folders import protect_partition_values, restore_partition_values, stored_schema
-from logwharf.streaming.runs import StreamSettings
+from logwharf.sinks.micro_batches import StreamSettings
 
 # These keep partition values only in folder names.
 _FOLDER_PROVIDERS = ("parquet", "orc")
@@ -16,10 +16,10 @@ _FOLDER_PROVIDERS = ("parquet", "orc")
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table's name, and where and how it is stored. With a ``location``, dropping it keeps the files.
+    """A table's name, and where and how it is stored.
 
-    On Parquet, feed a table either by ``append`` or by ``stream_append``: once a stream has written to
-    it, Spark only reads the files in that stream's log.
+    A Parquet table is external, by default in a folder of its name in the warehouse. Feed it either by
+    ``append`` or by ``stream_append``: once a stream has written to it, Spark only reads that stream's files.
     """
 
     spark: SparkSession
@@ -27,6 +27,13 @@ class CatalogTable:
     location: str | None = None
     provider: str = "parquet"
 
+    @property
+    def folder(self) -> str | None:
+        """Where a new table's files go, unless that is left to a provider that manages them itself."""
+        if self.location or self.provider not in _FOLDER_PROVIDERS:
+            return self.location
+        return f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}"
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -37,7 +44,7 @@ class CatalogTable:
         clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({_columns_sql(schema)}) USING {self.provider}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY (`{partition_by}`)")
-        if self.location:
+        if self.folder:
             clauses.append("LOCATION :location")
         self._run(" ".join(clauses))
 
@@ -49,7 +56,10 @@ class CatalogTable:
             self._run(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({_columns_sql(added)})")
 
     def drop(self) -> None:
-        """Remove the table from the catalog, if it is there."""
+        """Remove the table from the catalog, if it is there. Its files are never deleted."""
+        in_folder = self.provider in _FOLDER_PROVIDERS
+        if in_folder and self.exists() and self.spark.catalog.getTable(self.name).tableType == "MANAGED":
+            raise ValueError(f"{self.name} is a managed table, whose files Spark would delete")
         self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
 
     def append(self, rows: DataFrame) -> None:
@@ -81,7 +91,7 @@ class CatalogTable:
         return rows if partition_by in (None, "msg_partition") else rows.hint("rebalance", partition_by)
 
     def _run(self, statement: str) -> DataFrame:
-        return self.spark.sql(statement, {"name": self.name, "location": self.location})
+        return self.spark.sql(statement, {"name": self.name, "location": self.folder})
 
 
 def _columns_sql(schema: StructType) -> str:

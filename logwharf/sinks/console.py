@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logwharf.streaming.runs import StreamSettings
+from logwharf.sinks.micro_batches import StreamSettings
 
 
 def to_console(

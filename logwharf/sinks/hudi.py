@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logwharf.streaming.runs import StreamSettings
+from logwharf.sinks.micro_batches import StreamSettings
 
 
 def hudi_options(
@@ -26,9 +26,9 @@ def hudi_options(
 
 def write_hudi(rows: DataFrame, options: dict[str, str]) -> None:
     """Apply one batch with ``hudi_options``."""
-    rows.write.format("hudi").options(**options).mode("append").save()
+    rows.write.save(format="hudi", mode="append", **options)
 
 
 def stream_to_hudi(rows: DataFrame, options: dict[str, str], settings: StreamSettings) -> StreamingQuery:
     """Start applying each micro-batch with ``hudi_options``."""
-    return settings.writer(rows).format("hudi").options(**options).start()
+    return settings.writer(rows).start(format="hudi", **options)

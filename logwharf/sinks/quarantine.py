@@ -41,6 +41,14 @@ def screen(checked: DataFrame, quarantine: str | None = None) -> DataFrame:
     return accepted(checked)
 
 
+def screen_now(checked: DataFrame, quarantine: str | None = None) -> None:
+    """Deal with the bad rows as ``screen`` does, but fail at once instead of when the good ones are read."""
+    if quarantine is None:
+        fail_on_bad(rejected(checked)).count()
+    else:
+        store_rejected(rejected(checked), quarantine)
+
+
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """The quarantined rows. A topic record is listed once, however often it was delivered or retried."""
     rows = spark.read.parquet(quarantine)

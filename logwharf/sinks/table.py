@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logwharf.session import collect_metadata
 from logwharf.sinks.folders import write_partitioned
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import collect_metadata, from_rows
 from logwharf.storage import Folder, unique_name
 
 # Subfolders of a table by the label of their slice.

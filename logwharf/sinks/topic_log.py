@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logwharf.operators.offsets import with_new_positions
 from logwharf.schemas import ENVELOPE, table_path_of
-from logwharf.session import collect_metadata
+from logwharf.small_tables import collect_metadata
 from logwharf.storage import Folder, unique_name
 
 PRODUCER_TIME = 0

@@ -1,8 +1,5 @@
-"""Tables from folders of files and from literal rows."""
+"""Tables from folders of files."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,15 +22,3 @@ def stream_files(
     """Stream one file, or all files that appear anywhere below a folder, oldest first."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
-
-
-def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str | Sequence[str]) -> DataFrame:
-    """A literal table from tuples and either a schema or column names, whose types are then inferred.
-
-    Going through Arrow makes it a local relation of known size, which needs no Python worker to scan.
-    """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    names = schema.names if isinstance(schema, StructType) else list(schema)
-    columns = list(zip(*rows)) or [()] * len(names)
-    return spark.createDataFrame(pa.table([pa.array(column) for column in columns], names), schema)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from logwharf.operators.decoding import decode_avro, decode_framed, framed_to_latest_json, value_to_json
+from logwharf.registry import read_registry
 from logwharf.schemas import PAGEVIEW_AVRO
-from logwharf.sources.registry import read_registry
 
 
 @dataclass(frozen=True)

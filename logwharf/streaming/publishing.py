@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from logwharf.operators.counting import count_by
 from logwharf.operators.records import as_landed
 from logwharf.session import cached
+from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_batch
 from logwharf.sinks.quarantine import screen
 from logwharf.sinks.topic_log import TopicLog
 from logwharf.sources.payloads import Payloads
-from logwharf.streaming.runs import StreamJob, StreamSettings, commit_each_batch
 
 
 def publish_page_counts(views: DataFrame, target: TopicLog, settings: StreamSettings) -> StreamJob:

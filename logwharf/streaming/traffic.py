@@ -14,8 +14,8 @@ from logwharf.operators.counting import hourly_page_counts
 from logwharf.operators.visits import IDLE_LIMIT, activity_spans, sessions
 from logwharf.session import cached
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule, open_table
+from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_batch
 from logwharf.sinks.table import Table, by_day
-from logwharf.streaming.runs import StreamJob, StreamSettings, commit_each_batch
 
 _HOURLY = MergeRule(["hour_start", "pageid"], totals={"count": "sum"})
 _SPANS = MergeRule(["userid", "period"], totals={"first_ts": "min", "last_ts": "max", "views": "sum"})

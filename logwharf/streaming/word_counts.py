@@ -13,8 +13,8 @@ from logwharf.operators.counting import count_by, sliding_word_counts, tumbling_
 from logwharf.operators.ordered import top_per_group
 from logwharf.sinks.console import to_console
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule
+from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_batch
 from logwharf.sinks.table import by_day
-from logwharf.streaming.runs import StreamJob, StreamSettings, commit_each_batch
 
 PREVIEW_COUNTS = 10
 

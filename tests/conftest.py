@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from logwharf.sinks.micro_batches import StreamSettings
 from logwharf.sources.payloads import FramedAvro
-from logwharf.streaming.runs import StreamSettings
 from tests.odd_tables import write_odd_tables
 from tests.support import REGISTRY_ROWS, GrowingLog, write_rows
 

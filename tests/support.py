@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from logwharf.plans.inputs import TABLES
 from logwharf.schemas import ENVELOPE, PAGEVIEW_ROW
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import from_rows
 from logwharf.sources.topics import FileLog
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
@@ -88,11 +88,12 @@ def views_frame(spark, views) -> DataFrame:
 
 
 def write_rows(folder: Path | str, table: str, content) -> None:
-    """Add one Parquet file with the schema of a captured table to a folder."""
+    """Add one Parquet file with the schema of a captured table to a folder, which a stream may be watching."""
     folder, columns = Path(folder), to_arrow_schema(TABLES[table])
     folder.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in content], columns)
-    pq.write_table(data, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(data, folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 class GrowingLog(FileLog):

@@ -13,10 +13,10 @@ from pyspark.errors import PySparkException
 from logwharf.functions.avro_schema import RecordSchema, UnsupportedSchemaError
 from logwharf.operators.decoding import decode_avro, decode_framed, framed_to_json, unframe
 from logwharf.operators.encoding import encode_framed, flag_unencodable
+from logwharf.registry import SchemaRegistry
 from logwharf.schemas import PAGEVIEW_AVRO
 from logwharf.sinks.quarantine import read_quarantine, screen
-from logwharf.sources.files import from_rows
-from logwharf.sources.registry import SchemaRegistry
+from logwharf.small_tables import from_rows
 from tests.support import LONG_MAX, LONG_MIN, REGISTRY_ROWS, avro, bag, by_offset, frame, record, schema, values_frame
 
 REGISTRY = SchemaRegistry(REGISTRY_ROWS)

@@ -66,12 +66,12 @@ def test_land_repair_and_tidy_a_committed_table(spark, run, source, path, capsys
     assert len(capsys.readouterr().out.split()) == 4
 
 
-def test_catalog_commands(spark, run, source):
+def test_catalog_commands(spark, run, source, path):
     typed, landed = unique_name("typed"), unique_name("landed")
     run(f"stream-typed pageviews --table {typed} --reader-version 2 {source}")
     assert by_offset(spark.table(typed), "referrer") == ["direct", "r"]
-    for _ in range(2):
-        run(f"rebuild pageviews --table {landed} {source}")
+    for attempt in range(2):
+        run(f"rebuild pageviews --table {landed} --location {path}/{attempt} {source}")
     assert spark.table(landed).count() == 2
     run(f"drop-table {landed}")
     assert not spark.catalog.tableExists(landed)

@@ -13,7 +13,7 @@ from logwharf.functions.times import HOUR, floor_time, utc_date, utc_monday
 from logwharf.operators.counting import hit_rate
 from logwharf.operators.records import CONNECTOR_COLUMNS, as_envelope, parse_keyed_lines, with_constant
 from logwharf.schemas import ENVELOPE, NUMBERED_LINE, table_path_of
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import from_rows
 from tests.support import LONG_MAX, LONG_MIN, MIDNIGHT, bag, record, records_frame
 
 UTF8_EDGE_BYTES = b"a\x00\x80\x90\xa0\xbf\xc0\xc3\xe0\xed\xf0\xf4\xff"

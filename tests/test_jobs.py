@@ -9,14 +9,15 @@ from logwharf.jobs import archive
 from logwharf.jobs.incremental import IncrementalIngest, start_page_counts, update_page_counts
 from logwharf.jobs.maintenance import erase_visitors, merge_topic, reload_table, replace_day, upsert_batches_in_order
 from logwharf.jobs.topics import migrate_to_latest_schema
+from logwharf.registry import SchemaRegistry
 from logwharf.schemas import LANDED_RECORD, SAVED_OFFSET
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule
 from logwharf.sinks.quarantine import read_quarantine
 from logwharf.sinks.table import Table, by_day
-from logwharf.sources.files import from_rows, read_table
+from logwharf.small_tables import from_rows
+from logwharf.sources.files import read_table
 from logwharf.sources.payloads import FramedAvro
-from logwharf.sources.registry import SchemaRegistry
 from logwharf.sources.topics import FileLog
 from logwharf.storage import Folder, unique_name
 from tests.support import MIDNIGHT, REGISTRY_ROWS, bag, by_offset, frame, minute, record, views_frame, write_rows
@@ -177,12 +178,15 @@ def test_erasing_again_rewrites_nothing(spark, log, path):
     assert table.commit.version == 2
 
 
-def test_a_table_is_not_rebuilt_on_top_of_its_old_files(spark, log, path, framed):
+def test_a_rebuild_that_cannot_succeed_leaves_the_table_alone(spark, log, path, framed):
     log.deliver(record(0, VIEW))
     table = CatalogTable(spark, unique_name("landed"), path)
     reload_table(table, log, "pageviews", framed)
     with pytest.raises(ValueError, match="not empty"):
         reload_table(table, log, "pageviews", framed)
+    log.deliver(record(1, b"bad"))
+    with pytest.raises(Exception, match="bad row: too_short"):
+        reload_table(CatalogTable(spark, table.name, f"{path}_anew"), log, "pageviews", framed)
     assert table.read().count() == 1
 
 

@@ -14,7 +14,7 @@ from logwharf.models.page_rank import rank_pages
 from logwharf.models.recommendations import recommend_pages
 from logwharf.plans import models, traffic
 from logwharf.plans.models import HOLDOUT_START
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import from_rows
 from tests.support import MIDNIGHT, bag, minute, run_sql, views_frame
 
 

@@ -14,7 +14,7 @@ from logwharf.operators.profiles import with_profile_as_of
 from logwharf.operators.topic_audits import consumer_lag, offset_gaps, reconcile
 from logwharf.operators.visits import activity_spans, moves, sessions
 from logwharf.schemas import SAVED_OFFSET, TEXT_LINE
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import from_rows
 from tests.support import LONG_MAX, bag, by_offset, minute, physical_plan, record, records_frame, views_frame
 
 

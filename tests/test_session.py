@@ -5,9 +5,10 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from logwharf import session
+from logwharf import small_tables
 from logwharf.scratch import materialized, shared_folder
-from logwharf.session import broadcast_if_small, collect_metadata, overridden
+from logwharf.session import overridden
+from logwharf.small_tables import broadcast_if_small, collect_metadata
 from tests.support import bag
 
 
@@ -45,6 +46,6 @@ def test_a_summary_over_the_limit_is_not_broadcast(spark):
 
 
 def test_too_much_metadata_is_an_error_and_not_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(session, "MAX_METADATA_ROWS", 2)
+    monkeypatch.setattr(small_tables, "MAX_METADATA_ROWS", 2)
     with pytest.raises(ValueError, match="more than 2 topics"):
         collect_metadata(spark.range(3), "topics")

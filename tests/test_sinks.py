@@ -14,7 +14,7 @@ from logwharf.sinks.folders import folder_label, insert, read_inserted
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule, open_table
 from logwharf.sinks.table import Table, by_day
 from logwharf.sinks.topic_log import TopicLog
-from logwharf.sources.files import from_rows
+from logwharf.small_tables import from_rows
 from logwharf.sources.topics import FileLog
 from logwharf.storage import ConcurrentWriteError, Folder, unique_name
 from tests.support import AWKWARD_PAGES, MIDNIGHT, bag, physical_plan, views_frame
@@ -39,7 +39,7 @@ def test_inserts_keep_duplicates_and_every_partition_value(spark, path, awkward_
     assert bag(read_inserted(spark, path, PAGEVIEW_ROW, "pageid")) == bag(awkward_views.union(awkward_views))
 
 
-def test_a_catalog_table_is_created_once_and_dropped(spark, awkward_views):
+def test_a_catalog_table_is_created_once_and_dropped(spark, path, awkward_views):
     table = CatalogTable(spark, unique_name("views"))
     table.create(PAGEVIEW_ROW, partition_by="pageid")
     table.append(awkward_views)
@@ -50,8 +50,17 @@ def test_a_catalog_table_is_created_once_and_dropped(spark, awkward_views):
 
     table.drop()
     assert not table.exists()
-    table.create(PAGEVIEW_ROW, partition_by="pageid")
-    assert table.read().isEmpty()
+    assert all(Folder(spark, table.folder).files_and_bytes())
+    anew = CatalogTable(spark, table.name, path)
+    anew.create(PAGEVIEW_ROW, partition_by="pageid")
+    assert anew.read().isEmpty()
+
+
+def test_a_managed_table_is_not_dropped(spark):
+    table = CatalogTable(spark, unique_name("managed"))
+    spark.range(1).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="managed table"):
+        table.drop()
 
 
 def test_a_table_can_be_sliced_by_awkward_text(spark, path, awkward_views):

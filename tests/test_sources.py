@@ -1,15 +1,19 @@
 """Sources, and the options handed to connectors that are not installed with stock Spark."""
 
 import json
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from logwharf.jobs.archive import copy_topic
+from logwharf.operators.records import CONNECTOR_COLUMNS
 from logwharf.sinks.folders import insert
-from logwharf.sinks.hudi import hudi_options
-from logwharf.sources.files import from_rows, read_table
+from logwharf.small_tables import from_rows
+from logwharf.sources.files import read_table
 from logwharf.sources.lines import read_numbered_lines, stream_lines
 from logwharf.sources.topics import FileLog, KafkaLog
-from tests.support import MIDNIGHT, bag, by_offset, record
+from tests.support import MIDNIGHT, bag, by_offset, record, records_frame
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
@@ -48,11 +52,18 @@ def test_kafka_is_read_committed_and_from_the_earliest_or_the_saved_offsets(spar
     assert kafka.options(["unknown"], {1: 40})["startingOffsets"] == "earliest"
 
 
-def test_hudi_tables_are_named_after_their_folder():
-    options = hudi_options("base/page_views/", "bulk_insert", ["a", "b"], "c")
-    assert options["hoodie.table.name"] == "page_views"
-    assert options["hoodie.datasource.write.recordkey.field"] == "a,b"
-    assert options["hoodie.datasource.write.operation"] == "bulk_insert"
+def test_a_kafka_topic_is_archived_to_hudi_through_the_connectors(spark):
+    from_broker = records_frame(spark, [record(0, b"v", topic="a-b")]).toDF(*CONNECTOR_COLUMNS)
+    with (
+        patch.object(DataFrameReader, "load", return_value=from_broker) as load,
+        patch.object(DataFrameWriter, "save", autospec=True) as save,
+    ):
+        copy_topic(KafkaLog(spark, "broker.invalid:9092"), "a-b", "base", output="hudi")
+    assert {"format": "kafka", "subscribe": "a-b"}.items() <= load.call_args.kwargs.items()
+    expected = {"format": "hudi", "path": "base/a_b", "hoodie.table.name": "a_b"}
+    assert expected.items() <= save.call_args.kwargs.items()
+    assert save.call_args.kwargs["hoodie.datasource.write.operation"] == "bulk_insert"
+    assert bag(save.call_args.args[0]._df) == bag([record(0, b"v", topic="a-b")])
 
 
 def test_a_socket_feed_has_the_same_columns_as_a_recorded_one(spark):

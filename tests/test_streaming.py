@@ -12,17 +12,17 @@ from logwharf.schemas import PAGEVIEW_ROW
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.console import to_console
 from logwharf.sinks.keyed_table import open_table
+from logwharf.sinks.micro_batches import StreamSettings
 from logwharf.sinks.quarantine import read_quarantine
 from logwharf.sinks.table import Table
 from logwharf.sinks.topic_log import TopicLog
 from logwharf.sources.files import stream_files
 from logwharf.sources.lines import stream_lines
-from logwharf.sources.payloads import PlainAvro
+from logwharf.sources.payloads import FramedAvro, PlainAvro
 from logwharf.sources.topics import FileLog
 from logwharf.storage import Folder, unique_name
 from logwharf.streaming import landing, publishing, traffic, word_counts
-from logwharf.streaming.runs import StreamSettings
-from tests.support import avro, bag, by_offset, frame, minute, record, records_frame, write_rows
+from tests.support import REGISTRY_ROWS, avro, bag, by_offset, frame, minute, record, records_frame, write_rows
 
 
 def crash_after_commit(start, last_name=".json"):
@@ -132,6 +132,22 @@ def test_appends_fail_on_a_bad_value_and_resume_exactly(spark, log, path, framed
     assert by_offset(read_quarantine(spark, quarantine), "msg_offset") == [2]
 
 
+def test_a_running_stream_picks_up_a_new_schema(spark, log, path, tmp_path):
+    payloads = FramedAvro(str(tmp_path / "growing registry"))
+    write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[:1])
+    log.deliver(record(0, frame(1, 5, "u", "p")))
+    settings = StreamSettings(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    job = landing.ingest_pageviews(log, "pageviews", Table(spark, path), payloads, settings)
+    try:
+        job.queries[0].processAllAvailable()
+        write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[1:2])
+        log.deliver(record(1, frame(2, 6, "u", "p", "search")))
+        job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert bag(Table(spark, path).read().select("viewtime")) == bag([(5,), (6,)])
+
+
 def test_appends_are_triggered_each_minute_by_default(spark, log, path, tmp_path):
     log.deliver()
     job = landing.ingest_append(log, [], Table(spark, path), PlainAvro(), StreamSettings(str(tmp_path / "checkpoint")))
