@@ -4,14 +4,18 @@ Offsets are saved in the same commit as the rows they stand for. A run that cras
 were, so its retry loses and doubles nothing.
 """
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.counting import count_by
+from logwharf.operators.joins import look_up
 from logwharf.operators.offsets import Offsets, between_offsets, distinct_offsets, offset_words
 from logwharf.operators.ordered import number_block, with_row_number
 from logwharf.operators.records import as_envelope, with_source_position
 from logwharf.schemas import consumer_group_of, table_path_of
+from logwharf.scratch import materialized
 from logwharf.sinks.folders import folder_label
 from logwharf.sinks.quarantine import read_quarantine, screen
 from logwharf.sinks.table import Table
@@ -59,22 +63,15 @@ class IncrementalIngest:
         self._payloads = payloads
         self._quarantine = quarantine
 
-    def run(self, stop: Offsets | None = None, **notes: object) -> None:
-        """Ingest all that is new, or only what lies before ``stop``, in one commit that also saves ``notes``.
+    def run(self, stop: Offsets | None = None) -> None:
+        """Ingest all that is new, or only what lies before ``stop``, in one commit.
 
         A scan of the offsets alone first fixes the run's range, so a growing topic cannot move it.
         """
-        taken = _offset_ranges(self._backlog(stop))
-        reached = {partition["msg_partition"]: partition["next_offset"] for partition in taken}
-
-        def progress(written: DataFrame) -> dict:
-            landed = dict(collect_metadata(count_by(written, "msg_partition"), "partitions"))
-            report = [{**partition, "rows_landed": landed.get(partition["msg_partition"], 0)} for partition in taken]
-            return {**notes, **_advanced(self.offsets, reached), "run": report}
-
-        decoded = self._payloads.decode(self._backlog(reached), self._topic)
-        self.table.append(with_source_position(screen(decoded, self._quarantine)), progress)
-        self.offsets.update(reached)
+        ends = [F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")]
+        words = offset_words(self._backlog(stop), ["msg_partition"], *ends, F.count("*").alias("rows"))
+        ranges = words.groupBy("msg_partition").agg(*_range_of(distinct_offsets(), "first", "last", "rows"))
+        self._land([row.asDict() for row in collect_metadata(ranges, "partitions")], {})
 
     def largest_backlog(self) -> int:
         """The most records that any one partition has waiting."""
@@ -92,17 +89,17 @@ class IncrementalIngest:
         if records_per_run < 1:
             raise ValueError("a run must take at least one record")
         offset = F.col("msg_offset")
-        waiting = self._backlog().select("msg_partition", offset).distinct()
-        ends = (
+        waiting = count_by(self._backlog(), "msg_partition", offset)
+        ranges = (
             with_row_number(waiting, ["msg_partition"], [offset], number_block(offset), "rank")
-            .groupBy(F.expr(f"rank DIV {records_per_run:d}"), "msg_partition")
-            .agg(F.max(offset) + 1)
+            .groupBy(F.expr(f"rank DIV {records_per_run:d} AS run"), "msg_partition")
+            .agg(*_range_of(F.count("*"), "msg_offset", "msg_offset", "count"))
         )
-        stops: dict[int, dict[int, int]] = {}
-        for run, partition, end in collect_metadata(ends, "partition runs; allow more records per run"):
-            stops.setdefault(run, {})[partition] = end
-        for run in sorted(stops)[:max_runs]:
-            self.run(stops[run], records_per_run=records_per_run)
+        runs = defaultdict(list)
+        for row in collect_metadata(ranges, "partition runs; allow more records per run"):
+            runs[row.run].append(row.asDict())
+        for run in sorted(runs)[:max_runs]:
+            self._land(runs[run], {"records_per_run": records_per_run})
 
     def replay_quarantine(self) -> None:
         """Land the quarantined records that decode now, for example because their schema was registered late.
@@ -114,16 +111,29 @@ class IncrementalIngest:
             raise ValueError("this ingest has no quarantine to replay")
         waiting = read_quarantine(self._log.spark, self._quarantine).where(F.col("topic") == self._topic)
         passed = between_offsets(as_envelope(waiting), {}, self.offsets)
-        rows = with_source_position(self._payloads.decode(passed, self._topic))
         position = ["msg_partition", "msg_offset"]
-        landed = self.table.read().join(rows, position, "left_semi").select(*position).distinct()
-        self.table.append(rows.join(landed, position, "left_anti").select(*rows.columns))
+        with materialized(with_source_position(self._payloads.decode(passed, self._topic))) as rows:
+            landed = look_up(self.table.read().select(*position), rows.select(*position), position, "left_semi")
+            self.table.append(rows.join(landed.distinct(), position, "left_anti"))
 
     def history(self) -> DataFrame:
         """What each committed run took from each partition; ``run_no`` is the table version it wrote."""
         commits = self.table.history(f"run array<struct<{_RUN_REPORT}>>")
         return commits.selectExpr("version AS run_no", "inline(noted.run)")
 
+    def _land(self, ranges: list[dict], notes: dict) -> None:
+        """Commit the records in one range per partition together with the new offsets, a report and ``notes``."""
+        reached = {taken["msg_partition"]: taken["next_offset"] for taken in ranges}
+
+        def progress(written: DataFrame) -> dict:
+            landed = dict(collect_metadata(count_by(written, "msg_partition"), "partitions"))
+            report = [{**taken, "rows_landed": landed.get(taken["msg_partition"], 0)} for taken in ranges]
+            return {**notes, **_advanced(self.offsets, reached), "run": report}
+
+        decoded = self._payloads.decode(self._backlog(reached), self._topic)
+        self.table.append(with_source_position(screen(decoded, self._quarantine)), progress)
+        self.offsets.update(reached)
+
     def _backlog(self, stop: Offsets | None = None) -> DataFrame:
         return self._log.read_topic_since(self._topic, self.offsets, stop)
 
@@ -150,13 +160,11 @@ def _advanced(start: Offsets, reached: Offsets) -> dict:
     return {"next_offsets": sorted({**start, **reached}.items())}
 
 
-def _offset_ranges(records: DataFrame) -> list[dict]:
-    ends = [F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")]
-    words = offset_words(records, ["msg_partition"], *ends, F.count("*").alias("rows"))
-    ranges = words.groupBy("msg_partition").agg(
-        distinct_offsets().alias("records"),
-        F.min("first").alias("first_offset"),
-        (F.max("last") + 1).alias("next_offset"),
-        F.sum("rows").alias("rows_read"),
-    )
-    return [row.asDict() for row in collect_metadata(ranges, "partitions")]
+def _range_of(records: Column, first: str, last: str, rows: str) -> list[Column]:
+    """The aggregates that describe what a run takes from a partition."""
+    return [
+        records.alias("records"),
+        F.min(first).alias("first_offset"),
+        (F.max(last) + 1).alias("next_offset"),
+        F.sum(rows).alias("rows_read"),
+    ]

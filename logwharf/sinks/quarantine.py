@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logwharf.schemas import POSITION, REASON
+from logwharf.functions.times import utc_date
+from logwharf.schemas import ENVELOPE, POSITION, REASON
+from logwharf.sources.files import read_files, schema_of_files
 
 # What decoders derive from a value. The quarantine keeps the original row, from which these follow.
 _DERIVED = ["schema_id", "body", "record", "value_json"]
 
+_REJECTED_RECORD = StructType(list(ENVELOPE)).add(REASON, "string")
+
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows without a ``reason``, for reports that only count what can be read."""
@@ -29,8 +34,9 @@ def fail_on_bad(checked: DataFrame) -> DataFrame:
 
 
 def store_rejected(bad_rows: DataFrame, quarantine: str) -> None:
-    """Append to the quarantine folder. Bad rows are thinly spread, so they are gathered into few files."""
-    bad_rows.hint("rebalance").write.mode("append").parquet(quarantine)
+    """Append to today's subfolder of the quarantine. Bad rows are thinly spread, so they are gathered first."""
+    dated = bad_rows.hint("rebalance").withColumn("rejected_on", utc_date(F.current_timestamp()))
+    dated.write.partitionBy("rejected_on").mode("append").parquet(quarantine)
 
 
 def screen(checked: DataFrame, quarantine: str | None = None) -> DataFrame:
@@ -51,5 +57,5 @@ def screen_now(checked: DataFrame, quarantine: str | None = None) -> None:
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """The quarantined rows. A topic record is listed once, however often it was delivered or retried."""
-    rows = spark.read.parquet(quarantine)
+    rows = read_files(spark, quarantine, schema_of_files(spark, quarantine, if_none=_REJECTED_RECORD))
     return rows.distinct() if set(POSITION) <= set(rows.columns) else rows

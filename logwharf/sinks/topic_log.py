@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logwharf.operators.offsets import with_new_positions
 from logwharf.schemas import ENVELOPE, table_path_of
 from logwharf.small_tables import collect_metadata
+from logwharf.sources.files import read_files, schema_of_files
 from logwharf.storage import Folder, unique_name
 
 PRODUCER_TIME = 0
@@ -61,7 +62,7 @@ class TopicLog:
         draft = unique_name("_drafts/segment")
         segment.write.parquet(self.folder.path_of(draft))
 
-        written = self.spark.read.schema(ENVELOPE).parquet(self.folder.path_of(draft))
+        written = read_files(self.spark, self.folder.path_of(draft), ENVELOPE)
         for partition, added in collect_metadata(written.groupBy("msg_partition").count(), "partitions"):
             ends[partition] += added
         new_progress = {**self.progress, **(progress or {}), "end_offsets": ends}
@@ -71,7 +72,7 @@ class TopicLog:
 
     def read(self) -> DataFrame:
         """All published records, with the columns kept beside the envelope."""
-        return self.spark.read.parquet(self.folder.path, recursiveFileLookup=True)
+        return read_files(self.spark, self.folder.path, schema_of_files(self.spark, self.folder.path, ENVELOPE))
 
 
 def _segment_name(number: int) -> str:

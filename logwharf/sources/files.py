@@ -1,5 +1,6 @@
 """Tables from folders of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,21 @@ def read_table(spark: SparkSession, path: str, file_format: str = "parquet") ->
     return spark.read.format(file_format).load(path)
 
 
+def schema_of_files(spark: SparkSession, path: str, if_none: StructType) -> StructType:
+    """The schema of the Parquet files anywhere below ``path``, or ``if_none`` while there are none."""
+    try:
+        return spark.read.parquet(path, recursiveFileLookup=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return if_none
+
+
+def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read one Parquet file, or all that lie anywhere below a folder. Folder names add no columns."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

@@ -2,11 +2,10 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +13,10 @@ from pyspark.sql.types import StructType
 from logwharf.operators.offsets import Offsets, between_offsets
 from logwharf.operators.records import as_envelope
 from logwharf.schemas import ENVELOPE
-from logwharf.sources.files import DEFAULT_BATCH_BYTES, stream_files
+from logwharf.sources.files import DEFAULT_BATCH_BYTES, read_files, schema_of_files, stream_files
+
+# The Kafka connector's name for a partition's first offset.
+_EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,10 @@ class Log(ABC):
 
     def read_topic_since(self, topic: str, start: Offsets, stop: Offsets | None = None) -> DataFrame:
         """The records at or past ``start`` and before ``stop``; see ``between_offsets``."""
-        return between_offsets(self._seek(topic, start), start, stop)
+        return between_offsets(self._seek(topic, start, stop), start, stop)
 
-    def _seek(self, topic: str, start: Offsets) -> DataFrame:
-        """A scan that may leave out records before ``start``."""
+    def _seek(self, topic: str, start: Offsets, stop: Offsets | None) -> DataFrame:
+        """A scan that may leave out records outside the bounds."""
         return self.read_topic(topic)
 
 
@@ -48,7 +50,7 @@ class FileLog(Log):
     batch_bytes: int = DEFAULT_BATCH_BYTES
 
     def read_topic(self, *topics: str) -> DataFrame:
-        return _of_topics(self.spark.read.schema(self._schema).parquet(self.path, recursiveFileLookup=True), topics)
+        return _of_topics(read_files(self.spark, self.path, self._schema), topics)
 
     def stream_topic(self, *topics: str) -> DataFrame:
         return _of_topics(stream_files(self.spark, self.path, self._schema, batch_bytes=self.batch_bytes), topics)
@@ -56,12 +58,7 @@ class FileLog(Log):
     @cached_property
     def _schema(self) -> StructType:
         """The files' own schema if there are any yet. Imposing the envelope would read missing columns as null."""
-        try:
-            return self.spark.read.parquet(self.path, recursiveFileLookup=True).schema
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return ENVELOPE
+        return schema_of_files(self.spark, self.path, ENVELOPE)
 
 
 @dataclass(frozen=True)
@@ -76,17 +73,16 @@ class KafkaLog(Log):
     partition_counts: Mapping[str, int] = field(default_factory=dict)
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
-    def options(self, topics: Sequence[str], start: Offsets | None = None) -> dict[str, str]:
+    def options(self, topics: Sequence[str], start: Offsets | None = None, stop: Offsets | None = None) -> dict:
         """The connector's options. Aborted transactions stay hidden, and hot partitions are split."""
-        subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
             "groupIdPrefix": "-".join(["logwharf", *topics]),
-            "startingOffsets": self._starting_offsets(topics[0], start) if start else "earliest",
             "maxRecordsPerPartition": "5000000",
             "maxOffsetsPerTrigger": "1000000000",
-            **subscription,
+            "startingOffsets": "earliest",
+            **self._selection(topics, start or {}, stop),
             **self.extra_options,
         }
 
@@ -96,15 +92,24 @@ class KafkaLog(Log):
     def stream_topic(self, *topics: str) -> DataFrame:
         return as_envelope(self.spark.readStream.load(format="kafka", **self.options(topics)))
 
-    def _seek(self, topic: str, start: Offsets) -> DataFrame:
-        return as_envelope(self.spark.read.load(format="kafka", **self.options([topic], start)))
+    def _seek(self, topic: str, start: Offsets, stop: Offsets | None) -> DataFrame:
+        return as_envelope(self.spark.read.load(format="kafka", **self.options([topic], start, stop)))
+
+    def _selection(self, topics: Sequence[str], start: Offsets, stop: Offsets | None) -> dict[str, str]:
+        """Which partitions and offsets to read. Bounds only come with a single topic."""
+        if not topics:
+            return {"subscribePattern": "[^_].*"}
+        topic = topics[0]
+
+        def starting(partitions: Iterable[int]) -> str:
+            return json.dumps({topic: {partition: start.get(partition, _EARLIEST) for partition in partitions}})
 
-    def _starting_offsets(self, topic: str, start: Offsets) -> str:
-        if topic not in self.partition_counts:
-            return "earliest"
-        earliest = -2
-        partitions = range(self.partition_counts[topic])
-        return json.dumps({topic: {partition: start.get(partition, earliest) for partition in partitions}})
+        if stop:
+            assigned, ending = json.dumps({topic: list(stop)}), json.dumps({topic: dict(stop)})
+            return {"assign": assigned, "startingOffsets": starting(stop), "endingOffsets": ending}
+        if start and topic in self.partition_counts:
+            return {"subscribe": topic, "startingOffsets": starting(range(self.partition_counts[topic]))}
+        return {"subscribe": ",".join(topics)}
 
 
 def _of_topics(rows: DataFrame, topics: Sequence[str]) -> DataFrame:

@@ -205,6 +205,11 @@ def test_quarantine_keeps_the_whole_record_once(spark, quarantine):
     assert bag(read_quarantine(spark, quarantine)) == bag([(*record(1, b"\2"), "bad_body")])
 
 
+def test_clean_input_leaves_no_file_in_the_quarantine(spark, quarantine):
+    screen(decode_avro(values_frame(spark, [avro(1, "u", "p")]), PAGEVIEW_AVRO), quarantine)
+    assert read_quarantine(spark, quarantine).inputFiles() == []
+
+
 def test_a_null_required_field_is_never_encoded(spark):
     rows = from_rows(spark, [(1, "u", None)], PAGEVIEW.table_schema())
     assert flag_unencodable(rows, PAGEVIEW).first().reason == "null_pageid"

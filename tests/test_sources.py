@@ -51,6 +51,14 @@ def test_kafka_is_read_committed_and_from_the_earliest_or_the_saved_offsets(spar
     assert json.loads(resumed["startingOffsets"]) == {"known": {"0": -2, "1": 40, "2": -2}}
     assert kafka.options(["unknown"], {1: 40})["startingOffsets"] == "earliest"
 
+    bounded = kafka.options(["t"], start={1: 40}, stop={1: 50, 2: 9})
+    assert "subscribe" not in bounded
+    assert [json.loads(bounded[name])["t"] for name in ("assign", "startingOffsets", "endingOffsets")] == [
+        [1, 2],
+        {"1": 40, "2": -2},
+        {"1": 50, "2": 9},
+    ]
+
 
 def test_a_kafka_topic_is_archived_to_hudi_through_the_connectors(spark):
     from_broker = records_frame(spark, [record(0, b"v", topic="a-b")]).toDF(*CONNECTOR_COLUMNS)
