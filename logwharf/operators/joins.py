@@ -11,7 +11,8 @@ from logwharf.small_tables import collect_metadata, estimated_bytes
 # Spark's own limit for broadcasting. Rows this few also fit any one task.
 SMALL_BYTES = 10 << 20
 
-HOT_SHARE = 0.005
+# A key is hot if it alone would fill a reducer, but rarer keys than this are left to adaptive execution.
+MIN_HOT_SHARE = 0.0001
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -24,12 +25,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     if estimated_bytes(table) <= SMALL_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = F.xxhash64(*keys).alias("value")
+    reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = []
     if estimated_bytes(rows) > SMALL_BYTES:
-        hot = [value for value, _ in collect_metadata(frequent_values(rows.select(key_hash), HOT_SHARE), "hot keys")]
+        frequent = frequent_values(rows.select(key_hash), max(1 / reducers, MIN_HOT_SHARE))
+        hot = [value for value, _ in collect_metadata(frequent, "hot keys")]
     if not hot:
         return rows.join(table, list(keys), how)
-    ways = F.when(key_hash.isin(hot), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    ways = F.when(key_hash.isin(hot), reducers).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
