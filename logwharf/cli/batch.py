@@ -2,21 +2,24 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwharf.cli import options
 from logwharf.cli.options import BASE_PATH, QUARANTINE, REGISTRY, TOPIC, argument, command, log_options
 from logwharf.functions.text import utf8_text
 from logwharf.jobs.archive import copy_topic, land_all_topics, validate_payloads
-from logwharf.jobs.incremental import IncrementalIngest
+from logwharf.jobs.incremental import IncrementalIngest, update_page_counts
 from logwharf.jobs.topics import copy_with_partitions, migrate_to_latest_schema, produce_lines
 from logwharf.operators.decoding import framed_to_json
 from logwharf.operators.records import inspect_records
 from logwharf.registry import read_registry
+from logwharf.sinks.table import Table
 from logwharf.sources.files import read_table
 from logwharf.sources.lines import read_numbered_lines
 
+_SAVED_OFFSETS = argument("--saved-offsets", help="table of consumer offsets to take over from")
+
 
 @command(TOPIC, BASE_PATH, log_options, argument("--output", choices=["table", "hudi", "console"], default="table"))
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -30,7 +33,7 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     log_options,
     options.payload_options,
     QUARANTINE,
-    argument("--saved-offsets", help="table of consumer offsets to take over from"),
+    _SAVED_OFFSETS,
     argument("--partition-by", help="column by which to slice a new table"),
     argument("--records-per-run", type=int, help="commit after this many records per partition"),
     argument("--replay-quarantine", action="store_true", help="afterwards land quarantined records that decode now"),
@@ -42,7 +45,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         args.topic,
         args.base_path,
         options.payloads_from(args),
-        saved_offsets=read_table(spark, args.saved_offsets) if args.saved_offsets else None,
+        saved_offsets=_saved_offsets(spark, args),
         partition_by=args.partition_by,
         quarantine=args.quarantine,
     )
@@ -54,6 +57,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         job.replay_quarantine()
 
 
+@command(TOPIC, options.TABLE_PATH, log_options, options.payload_options, _SAVED_OFFSETS)
+def count_pages(spark: SparkSession, args: Namespace) -> None:
+    """Add a topic's new views to a table of counts per page."""
+    table, log = Table(spark, args.table_path), options.log_from(spark, args)
+    update_page_counts(table, log, args.topic, options.payloads_from(args), _saved_offsets(spark, args))
+
+
 @command(BASE_PATH, log_options, REGISTRY, QUARANTINE)
 def ingest_all(spark: SparkSession, args: Namespace) -> None:
     """Append every topic of a log to a typed table of its own."""
@@ -109,4 +119,8 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
     migrate_to_latest_schema(options.log_from(spark, args), args.topic, registry, args.path, args.quarantine)
 
 
-COMMANDS = [archive, ingest, ingest_all, validate, inspect, produce, repartition, migrate]
+def _saved_offsets(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_table(spark, args.saved_offsets) if args.saved_offsets else None
+
+
+COMMANDS = [archive, ingest, count_pages, ingest_all, validate, inspect, produce, repartition, migrate]

@@ -44,6 +44,7 @@ _NEW_TOPIC = (argument("new_topic"), BASE_PATH, argument("--partitions", type=in
     QUARANTINE,
     argument("--keys", nargs="+", default=POSITION),
     argument("--ordering", nargs="+", default=landing.LOG_ORDER),
+    argument("--later-batch-wins", action="store_true", help="let the ordering decide only within a batch"),
     argument("--format", choices=["parquet", "hudi"], default="parquet"),
 )
 def stream_upsert(spark: SparkSession, args: Namespace) -> None:
@@ -56,6 +57,7 @@ def stream_upsert(spark: SparkSession, args: Namespace) -> None:
         settings_from(args),
         keys=args.keys,
         ordering=args.ordering,
+        later_batch_wins=args.later_batch_wins,
         quarantine=args.quarantine,
         table_format=args.format,
     ).wait()
@@ -116,6 +118,27 @@ def stream_hourly_counts(spark: SparkSession, args: Namespace) -> None:
     traffic.count_pages_hourly(as_pageviews(_decoded(spark, args)), args.table_path, settings_from(args)).wait()
 
 
+@command(TOPIC, TABLE_PATH, *_DECODED, argument("--grace-minutes", type=float, default=10))
+def stream_final_counts(spark: SparkSession, args: Namespace) -> None:
+    """Publish each hour's views per page once and for all, diverting views that come too late."""
+    counts = traffic.FinalHourlyCounts(spark, args.table_path, timedelta(minutes=args.grace_minutes))
+    counts.start(as_pageviews(_decoded(spark, args)), settings_from(args)).wait()
+
+
+@command(TOPIC, TABLE_PATH, *_DECODED, argument("--idle-minutes", type=float, default=30))
+def stream_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Track visitors' activity, from which their sessions can be read."""
+    views, idle_limit = as_pageviews(_decoded(spark, args)), timedelta(minutes=args.idle_minutes)
+    traffic.track_sessions(views, args.table_path, settings_from(args), idle_limit).wait()
+
+
+@command(TOPIC, argument("profile_topic"), TABLE_PATH, *_DECODED)
+def stream_enriched(spark: SparkSession, args: Namespace) -> None:
+    """Append each pageview with its visitor's profile from a keyed topic."""
+    profiles = log_from(spark, args).read_topic(args.profile_topic)
+    landing.enrich_views(as_pageviews(_decoded(spark, args)), profiles, args.table_path, settings_from(args)).wait()
+
+
 @command(*_LINES, _QUIET)
 def count_words(spark: SparkSession, args: Namespace) -> None:
     """Keep cumulative counts of the words in a stream of lines."""
@@ -130,6 +153,14 @@ def count_words_per_batch(spark: SparkSession, args: Namespace) -> None:
     word_counts.count_words_per_batch(lines, args.table_path, settings_from(args), interval, not args.quiet).wait()
 
 
+@command(*_LINES, argument("--minutes", type=float, default=10), argument("--slide-minutes", type=float, default=5))
+def count_words_per_window(spark: SparkSession, args: Namespace) -> None:
+    """Count words over sliding windows."""
+    lines = stream_lines(spark, args.source, args.format)
+    length, slide = timedelta(minutes=args.minutes), timedelta(minutes=args.slide_minutes)
+    word_counts.count_words_per_window(lines, args.table_path, settings_from(args), length, slide).wait()
+
+
 def _decoded(spark: SparkSession, args: Namespace) -> DataFrame:
     return payloads_from(args).decode(log_from(spark, args).stream_topic(args.topic), args.topic)
 
@@ -148,6 +179,10 @@ COMMANDS = [
     stream_republish,
     stream_page_counts,
     stream_hourly_counts,
+    stream_final_counts,
+    stream_sessions,
+    stream_enriched,
     count_words,
     count_words_per_batch,
+    count_words_per_window,
 ]

@@ -13,7 +13,7 @@ from logwharf.operators.records import as_text
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.console import to_console
 from logwharf.sinks.keyed_table import open_table
-from logwharf.sinks.table import Table
+from logwharf.sinks.table import Table, by_day
 from logwharf.sources.files import read_table
 
 _FROM_TOPIC = (options.log_options, options.payload_options, QUARANTINE)
@@ -73,6 +73,19 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     maintenance.reload_table(target, log_from(spark, args), args.topic, payloads_from(args), args.quarantine)
 
 
+@command(argument("landed", help="Parquet folder of landed records"), options.catalog_options, QUARANTINE)
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Append the pageviews in landed JSON values to the typed pageview table."""
+    target = options.catalog_table_from(spark, args)
+    maintenance.promote_landed_json(read_table(spark, args.landed), target, args.quarantine)
+
+
+@command(argument("path", help="Parquet folder"), TABLE_PATH, argument("--by-day", metavar="COLUMN"))
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Append a folder's rows to a committed table, so that they can be repaired there."""
+    Table(spark, args.table_path, args.by_day and by_day(args.by_day)).append(read_table(spark, args.path))
+
+
 @command(argument("table"))
 def drop_table(spark: SparkSession, args: Namespace) -> None:
     """Remove a table from the catalog."""
@@ -92,4 +105,4 @@ def stale_folders(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-COMMANDS = [scan, plan, merge, backfill, erase, rebuild, drop_table, merge_files, stale_folders]
+COMMANDS = [scan, plan, merge, backfill, erase, rebuild, promote, load, drop_table, merge_files, stale_folders]

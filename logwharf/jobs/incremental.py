@@ -152,8 +152,10 @@ def update_page_counts(
     reached = dict(collect_metadata(ends, "partitions"))
     if reached:
         views = with_source_position(payloads.decode(log.read_topic_since(topic, start, reached), topic))
-        both = table.read().unionByName(count_by(views, "pageid"))
-        table.overwrite(both.groupBy("pageid").agg(F.sum("count").alias("count")), _advanced(start, reached))
+        counts = count_by(views, "pageid")
+        if table.exists():
+            counts = counts.unionByName(table.read()).groupBy("pageid").agg(F.sum("count").alias("count"))
+        table.overwrite(counts, _advanced(start, reached))
 
 
 def _advanced(start: Offsets, reached: Offsets) -> dict:

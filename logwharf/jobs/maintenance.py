@@ -24,7 +24,6 @@ from logwharf.sinks.table import Table
 from logwharf.small_tables import collect_metadata
 from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
-from logwharf.storage import Folder
 
 
 def merge_topic(
@@ -58,7 +57,7 @@ def upsert_batches_in_order(table: KeyedTable, rows: DataFrame, batch_column: st
         labels, last = [str(label) for (label,) in found], table.progress.get(batch_column)
         for label in labels[labels.index(last) + 1 :] if last in labels else labels:
             table.upsert(batches.where(F.col(batch_column) == label), {batch_column: label})
-        if not table.commit.version:
+        if not table.exists():
             table.upsert(batches)
 
 
@@ -95,8 +94,8 @@ def reload_table(target: CatalogTable, log: Log, topic: str, payloads: Payloads,
     The old files stay where they are, so ``target`` must name an unused location. The topic is checked
     before the table is dropped, so that a bad value cannot leave it empty.
     """
-    if target.folder and any(Folder(target.spark, target.folder).files_and_bytes()):
-        raise ValueError(f"{target.folder} is not empty; rebuild the table at a new location")
+    if target.folder and any(target.folder.files_and_bytes()):
+        raise ValueError(f"{target.folder.path} is not empty; rebuild the table at a new location")
     decoded = payloads.to_json(log.read_topic(topic))
     screen_now(decoded, quarantine)
     target.drop()

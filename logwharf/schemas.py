@@ -70,6 +70,22 @@ DECLARED_TOPICS = {
 
 VALUE_SUBJECT_SUFFIX = "-value"
 
+# Spark's Parquet reader widens the first type of each pair to the second as it reads.
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
+
+
+def widened(stored: StructType, incoming: StructType) -> StructType:
+    """The stored columns followed by new ones. A type may only change in a way that stored files allow."""
+    columns = {column.name: column for column in stored.toNullable()}
+    for column in incoming.toNullable():
+        kept = columns.setdefault(column.name, column)
+        old, new = kept.dataType.simpleString(), column.dataType.simpleString()
+        if (old, new) in _WIDENINGS:
+            kept.dataType = column.dataType
+        elif old != new and (new, old) not in _WIDENINGS:
+            raise TypeError(f"column {column.name} is stored as {old} and cannot take {new}")
+    return StructType(list(columns.values()))
+
 
 def subject_of(topic: str) -> str:
     """The registry subject under which a topic's value schemas are versioned."""

@@ -1,17 +1,18 @@
 """Partitioned catalog tables, on Parquet or on any provider that the session has, such as Iceberg."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from logwharf.functions.sql_text import quoted
+from logwharf.schemas import widened
 from logwharf.session import writing_many_folders
 from logwharf.sinks.folders import protect_partition_values, restore_partition_values, stored_schema
 from logwharf.sinks.micro_batches import StreamSettings
-
-# These keep partition values only in folder names.
-_FOLDER_PROVIDERS = ("parquet", "orc")
+from logwharf.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -28,37 +29,47 @@ class CatalogTable:
     provider: str = "parquet"
 
     @property
-    def folder(self) -> str | None:
+    def folder(self) -> Folder | None:
         """Where a new table's files go, unless that is left to a provider that manages them itself."""
-        if self.location or self.provider not in _FOLDER_PROVIDERS:
-            return self.location
-        return f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}"
+        in_warehouse = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}"
+        return Folder(self.spark, self.location or in_warehouse) if self.location or self._is_plain else None
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
-        """Create the table unless it exists, in which case it is left untouched."""
-        if self.provider in _FOLDER_PROVIDERS:
-            schema = stored_schema(schema, partition_by)
-        clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({_columns_sql(schema)}) USING {self.provider}"]
+        """Create the table, over any files already in its folder. If it exists, it is left untouched."""
+        if self.exists():
+            return
+        columns = _columns_sql(stored_schema(schema, partition_by) if self._is_plain else schema)
+        clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING {self.provider}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY (`{partition_by}`)")
-        if self.folder:
-            clauses.append("LOCATION :location")
+        if folder := self.folder:
+            clauses.append(f"LOCATION {quoted(folder.path)}")
         self._run(" ".join(clauses))
+        if partition_by and self._is_plain and folder.subfolders("."):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def widen(self, schema: StructType) -> None:
-        """Add the columns that the table lacks. Stored rows are not rewritten; they read as the defaults."""
-        present = self.spark.table(self.name).columns
-        added = StructType([column for column in schema if column.name not in present])
-        if added:
+        """Make room for rows of ``schema``. Stored rows are not rewritten; new columns read as their defaults."""
+        stored = self.spark.table(self.name).schema
+        wider = widened(stored, schema)
+        retyped = [new for old, new in zip(stored, wider) if old.dataType != new.dataType]
+        if retyped and self._is_plain:
+            # Spark cannot alter a type here, but the table is only a definition over files.
+            partition_by, location = self._partition_column(), self._details()["location"]
+            self.drop()
+            replace(self, location=location).create(wider, partition_by)
+            return
+        for column in retyped:
+            self._run(f"ALTER TABLE IDENTIFIER(:name) ALTER `{column.name}` TYPE {column.dataType.simpleString()}")
+        if added := wider[len(stored) :]:
             self._run(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({_columns_sql(added)})")
 
     def drop(self) -> None:
         """Remove the table from the catalog, if it is there. Its files are never deleted."""
-        in_folder = self.provider in _FOLDER_PROVIDERS
-        if in_folder and self.exists() and self.spark.catalog.getTable(self.name).tableType == "MANAGED":
+        if self._is_plain and self.exists() and self._details()["type"] == "MANAGED":
             raise ValueError(f"{self.name} is a managed table, whose files Spark would delete")
         self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
 
@@ -69,6 +80,8 @@ class CatalogTable:
 
     def stream_append(self, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start appending a stream. The sink logs each batch, so one that is replayed lands only once."""
+        if not Folder(self.spark, settings.checkpoint).exists("offsets") and self._has_logged_batches():
+            raise ValueError(f"{self.name} was fed from another checkpoint; new batches would pass for replays")
         partition_by = self._partition_column()
         writer = settings.writer(self._arranged(rows, partition_by)).format(self.provider)
         with writing_many_folders(self.spark):
@@ -79,19 +92,35 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return restore_partition_values(self.spark.table(self.name), self._partition_column())
 
+    @property
+    def _is_plain(self) -> bool:
+        """Whether the table is a plain folder of files, with partition values only in the subfolders' names."""
+        return self.provider in ("parquet", "orc")
+
+    def _details(self) -> dict:
+        return json.loads(self._run("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON").first()[0])
+
+    def _has_logged_batches(self) -> bool:
+        if not self._is_plain:
+            return False
+        return any(Folder(self.spark, self._details()["location"]).files_and_bytes("_spark_metadata"))
+
     def _partition_column(self) -> str | None:
         lines = [line.col_name for line in self._run("DESCRIBE TABLE IDENTIFIER(:name)").collect()]
         return lines[lines.index("# col_name") + 1] if "# Partition Information" in lines else None
 
     def _arranged(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
-        """Rows in the table's column order, gathered by partition unless tasks already read that way."""
-        if self.provider in _FOLDER_PROVIDERS:
+        """Rows in the table's columns, gathered by partition unless tasks already read them that way."""
+        if self._is_plain:
             rows = protect_partition_values(rows, partition_by)
-        rows = rows.select(*self.spark.table(self.name).columns)
+        stored = self.spark.table(self.name).schema
+        if unknown := set(rows.columns) - set(stored.names):
+            raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
+        rows = rows.to(stored)
         return rows if partition_by in (None, "msg_partition") else rows.hint("rebalance", partition_by)
 
     def _run(self, statement: str) -> DataFrame:
-        return self.spark.sql(statement, {"name": self.name, "location": self.folder})
+        return self.spark.sql(statement, {"name": self.name})
 
 
 def _columns_sql(schema: StructType) -> str:

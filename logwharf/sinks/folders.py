@@ -27,7 +27,7 @@ def _is_text(schema: StructType, column: str | None) -> bool:
 
 def stored_schema(schema: StructType, partition_by: str | None) -> StructType:
     """``schema`` as ``protect_partition_values`` leaves it."""
-    if not _is_text(schema, partition_by):
+    if not _is_text(schema, partition_by) or _exact(partition_by) in schema.names:
         return schema
     return StructType(list(schema)).add(_exact(partition_by), "string")
 

@@ -5,8 +5,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwharf.operators.keyed import flag_nulls, latest_by_key
-from logwharf.sinks.quarantine import fail_on_bad
+from logwharf.operators.keyed import latest_by_key
 from logwharf.sinks.table import Commit, CommittedTable, Progress, Table, written_in
 from logwharf.storage import Folder
 
@@ -29,6 +28,7 @@ class MergeRule:
     deleted_if_null: str | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key. Applying the rule to parts first, in any order, gives the same result."""
         if self.totals:
             combined = [F.call_function(function, F.col(name)).alias(name) for name, function in self.totals.items()]
             return rows.groupBy(*self.keys).agg(*combined).select(*rows.columns)
@@ -55,7 +55,7 @@ class KeyedTable(CommittedTable):
     def upsert(self, batch: DataFrame, progress: Progress = None) -> None:
         """Merge a batch into the table in one commit. A null key fails the job."""
         self._check_slicing(batch)
-        keyed = fail_on_bad(flag_nulls(batch, self.rule.keys))
+        keyed = batch.withColumns({key: F.coalesce(key, F.raise_error(f"key {key} is null")) for key in self.rule.keys})
         if self.rule.later_batch_wins:
             keyed = keyed.withColumn(_BATCH, F.lit(self.commit.version + 1))
         self._swap({}, self.rule.apply(keyed), progress)

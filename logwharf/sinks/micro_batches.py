@@ -33,12 +33,14 @@ class StreamSettings:
     drain: bool = False
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer of ``rows`` with this checkpoint and trigger."""
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
         if self.drain:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.interval) if self.interval else writer
 
     def by_default_every(self, interval: str) -> "StreamSettings":
+        """The same settings, with a job's own interval if the caller chose none."""
         return replace(self, interval=self.interval or interval)
 
     def for_branch(self, name: str) -> "StreamSettings":
@@ -55,12 +57,14 @@ class StreamJob:
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
 
     def stop(self) -> None:
+        """Stop all queries. A batch under way is abandoned, and replayed by the next start."""
         for query in self.queries:
             query.stop()
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logwharf.schemas import widened
 from logwharf.sinks.folders import write_partitioned
 from logwharf.small_tables import collect_metadata, from_rows
 from logwharf.storage import Folder, unique_name
@@ -30,9 +31,6 @@ Progress = Mapping | Callable[[DataFrame], Mapping] | None
 
 _SLICE = "_slice"
 
-# Spark's Parquet reader widens the first type of each pair to the second as it reads.
-_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
-
 
 def by_day(column: str) -> str:
     """Slice by the UTC date of a timestamp, so that a batch of recent rows touches few slices."""
@@ -84,8 +82,13 @@ class CommittedTable:
 
     @property
     def progress(self) -> dict:
+        """The latest value of every entry that was saved with a change."""
         return self.commit.progress
 
+    def exists(self) -> bool:
+        """Whether anything has been committed yet."""
+        return self.commit.version > 0
+
     def read(self) -> DataFrame:
         """All rows. The result stays the same whatever is committed afterwards."""
         return self._scan(self.commit.folders)
@@ -99,7 +102,7 @@ class CommittedTable:
     def history(self, entries: str) -> DataFrame:
         """Each commit's ``version`` and, of the progress ``entries`` (in DDL), those ``noted`` with it."""
         schema = f"version int, noted struct<{entries}>"
-        if not self.commit.version:
+        if not self.exists():
             return from_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).json(self.folder.path_of("_commits/*.json"))
 
@@ -122,7 +125,7 @@ class CommittedTable:
         return F.expr(f"coalesce(string({self.commit.slice_by or 0}), '~null')").alias(_SLICE)
 
     def _scan(self, folders: Subfolders, schema: StructType | None = None) -> DataFrame:
-        if schema is None and not self.commit.version:
+        if schema is None and not self.exists():
             raise FileNotFoundError(f"no table has been committed at {self.folder.path}")
         schema = schema or StructType.fromJson(self.commit.schema)
         paths = [self.folder.path_of(name) for names in folders.values() for name in names]
@@ -130,7 +133,8 @@ class CommittedTable:
 
     def _swap(self, old: Subfolders, rows: DataFrame, progress: Progress = None) -> None:
         """Write ``rows`` and commit them in place of the ``old`` subfolders."""
-        version, schema = self.commit.version + 1, self._widened(rows.schema)
+        version = self.commit.version + 1
+        schema = widened(StructType.fromJson(self.commit.schema or {"fields": []}), rows.schema)
         new = self._write(rows, version)
         noted = dict((progress(self._scan(new, schema)) if callable(progress) else progress) or {})
         folders = {}
@@ -159,18 +163,6 @@ class CommittedTable:
             labelled.write.partitionBy(_SLICE).parquet(self.folder.path_of(write))
         return {unquote(name.partition(prefix)[2]): [name] for name in self.folder.subfolders(write) if prefix in name}
 
-    def _widened(self, incoming: StructType) -> StructType:
-        """The stored columns followed by new ones. A type may only change in a way that old files allow."""
-        columns = {column.name: column for column in StructType.fromJson(self.commit.schema or {"fields": []})}
-        for column in incoming.toNullable():
-            stored = columns.setdefault(column.name, column)
-            old, new = stored.dataType.simpleString(), column.dataType.simpleString()
-            if (old, new) in _WIDENINGS:
-                stored.dataType = column.dataType
-            elif old != new and (new, old) not in _WIDENINGS:
-                raise TypeError(f"column {column.name} is stored as {old} and cannot take {new}")
-        return StructType(list(columns.values()))
-
 
 class Table(CommittedTable):
     """A committed table that keeps every row it is given."""

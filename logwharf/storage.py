@@ -22,9 +22,10 @@ class Folder:
     """A folder on shared storage. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(given).toString()
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -65,6 +65,7 @@ class FinalHourlyCounts:
         self._grace = grace
 
     def start(self, views: DataFrame, settings: StreamSettings) -> StreamJob:
+        """Start counting a stream of views. Only the open hours and the cutoff carry over between batches."""
         return StreamJob(commit_each_batch(views, self._counts, self._take, settings))
 
     def published(self) -> DataFrame:

@@ -7,7 +7,8 @@ from logwharf.sinks.keyed_table import open_table
 from logwharf.sinks.quarantine import read_quarantine
 from logwharf.sources.topics import FileLog
 from logwharf.storage import unique_name
-from tests.support import avro, bag, by_offset, frame, record, schema
+from logwharf.streaming.traffic import FinalHourlyCounts, read_sessions
+from tests.support import avro, bag, by_offset, frame, minute, record, schema, write_rows
 
 
 @pytest.fixture
@@ -95,10 +96,34 @@ def test_streams_of_unframed_records(spark, run, log, path, tmp_path):
     assert bag(published.groupBy("topic").count()) == bag([("json", 2), ("counts", 1)])
 
 
-@pytest.mark.parametrize("command", ["count-words", "count-words-per-batch"])
+def test_traffic_commands(spark, run, log, path):
+    views = [record(offset, avro(5, "u", "p"), at=minute(at)) for offset, at in enumerate((58, 61))]
+    log.deliver(*views, record(0, b"member", b"u", topic="profiles"))
+    run(f"count-pages pageviews {path}/counts --log {log.path}")
+    run(f"stream-final-counts pageviews {path}/final --grace-minutes 1 --log {log.path}")
+    run(f"stream-sessions pageviews {path}/sessions --idle-minutes 2 --log {log.path}")
+    run(f"stream-enriched pageviews profiles {path}/enriched --log {log.path}")
+    assert bag(open_table(spark, f"{path}/counts").read()) == bag([("p", 2)])
+    assert bag(FinalHourlyCounts(spark, f"{path}/final").published()) == bag([(minute(0), "p", 1)])
+    assert read_sessions(spark, f"{path}/sessions").count() == 2
+    assert bag(open_table(spark, f"{path}/enriched").read().select("profile")) == bag([("member",)] * 2)
+
+
+def test_landed_files_can_be_loaded_and_promoted(spark, run, path, tmp_path):
+    write_rows(tmp_path / "landed", "landed_records", [record(0, '{"viewtime":5,"userid":"u","pageid":"p"}', "k")])
+    views = unique_name("views")
+    run(f"load {tmp_path}/landed {path} --by-day msg_timestamp")
+    run(f"promote {tmp_path}/landed --table {views}")
+    assert list(open_table(spark, path).commit.folders) == ["2025-03-03"]
+    assert spark.table(views).first().viewtime == 5
+
+
+@pytest.mark.parametrize(
+    "command", ["count-words --quiet", "count-words-per-batch --quiet", "count-words-per-window --slide-minutes 10"]
+)
 def test_word_counts_of_text_files(spark, run, path, tmp_path, command):
     (tmp_path / "lines.txt").write_text("a b a\n")
-    run(f"{command} {tmp_path}/lines.txt {path} --quiet")
+    run(f"{command} {tmp_path}/lines.txt {path}")
     assert bag(open_table(spark, path).read().select("value", "count")) == bag([("a", 2), ("b", 1)])
 
 

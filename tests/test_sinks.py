@@ -50,12 +50,24 @@ def test_a_catalog_table_is_created_once_and_dropped(spark, path, awkward_views)
 
     table.drop()
     assert not table.exists()
-    assert all(Folder(spark, table.folder).files_and_bytes())
+    assert all(table.folder.files_and_bytes())
     anew = CatalogTable(spark, table.name, path)
     anew.create(PAGEVIEW_ROW, partition_by="pageid")
     assert anew.read().isEmpty()
 
 
+def test_a_catalog_table_keeps_its_files_when_a_type_widens(spark, path):
+    table, narrow = CatalogTable(spark, unique_name("numbers")), from_rows(spark, [(1, "")], "n int, part string")
+    CatalogTable(spark, table.name, f"{path} with spaces").create(narrow.schema, partition_by="part")
+    table.append(narrow)
+    wide = from_rows(spark, [("b", 2**40, True)], "part string, n long, new boolean")
+    with pytest.raises(ValueError, match="has no columns"):
+        table.append(wide)
+    table.widen(wide.schema)
+    table.append(wide)
+    assert bag(table.read().select(*wide.columns)) == bag([("", 1, None), ("b", 2**40, True)])
+
+
 def test_a_managed_table_is_not_dropped(spark):
     table = CatalogTable(spark, unique_name("managed"))
     spark.range(1).write.saveAsTable(table.name)
@@ -78,7 +90,7 @@ def test_a_rewrite_leaves_other_slices_and_earlier_readers_alone(spark, path):
     assert bag(Table(spark, path).read().select("pageid")) == bag([("a",), ("c",), ("d",)])
     assert before.count() == 4
     (replaced,) = set(before.inputFiles()) - set(table.read().inputFiles())
-    assert [folder in replaced for folder in table.stale_folders()] == [True]
+    assert [folder.removeprefix("file:") in replaced for folder in table.stale_folders()] == [True]
     assert table.stale_folders(keep_commits=1) == []
 
 
@@ -167,7 +179,7 @@ def test_a_delete_outranks_late_rows_even_after_a_fold(spark, path, keyed):
 def test_a_keyed_table_guards_its_rule(spark, path, keyed):
     with pytest.raises(AnalysisException, match="value"):
         KeyedTable(spark, path, BY_RANK, slice_by="value").upsert(keyed(("a", 1, "x")))
-    with pytest.raises(Exception, match="bad row: null_key"):
+    with pytest.raises(Exception, match="key key is null"):
         KeyedTable(spark, path, BY_RANK).upsert(keyed((None, 1, "x")))
     KeyedTable(spark, path, BY_RANK).upsert(keyed(("a", 1, "x")))
     for reopen in (lambda: Table(spark, path), lambda: KeyedTable(spark, path, MergeRule(["value"]))):

@@ -172,6 +172,23 @@ def test_an_upgraded_reader_widens_the_table_without_rewriting_it(spark, log, pa
     assert first_files < set(upgraded.inputFiles())
 
 
+def test_an_upgrade_may_drop_and_widen_fields(spark, log, path, framed, drain):
+    target = CatalogTable(spark, unique_name("typed"), path)
+    for version, view in ((3, frame(-7, "p", 0, 1, 30, "u", 5)), (4, frame(300, 5, "u", "p", "search", 1, 2**40))):
+        log.deliver(record(version, view))
+        landing.ingest_versioned(log, "pageviews", target, framed, drain, version).wait()
+    expected = [(False, 30, "direct"), (None, 2**40, "search")]
+    assert bag(target.read().select("seen", "dwell_ms", "referrer")) == bag(expected)
+
+
+def test_a_catalog_table_refuses_a_stream_with_a_new_checkpoint(spark, log, path, drain, tmp_path):
+    target, other = CatalogTable(spark, unique_name("landed"), path), StreamSettings(str(tmp_path / "other"))
+    log.deliver(record(0, None))
+    landing.ingest_append(log, [], target, PlainAvro(), drain).wait()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        landing.ingest_append(log, [], target, PlainAvro(), other)
+
+
 def test_a_late_lower_offset_does_not_revive_a_deleted_key(spark, log, path, drain):
     late = [record(1, b"old", b"a"), record(2, None, b"b")]
     for delivery in ([record(5, None, b"a"), record(6, b"new", b"b")], late):
