@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from logwharf.sinks.catalog import CatalogTable
+from logwharf.sinks.hudi import HudiTable
 from logwharf.sinks.micro_batches import StreamSettings
 from logwharf.sinks.table import Table, by_day
 from logwharf.sources.payloads import FramedAvro, Payloads, PlainAvro
 from logwharf.sources.topics import FileLog, KafkaLog, Log
+from logwharf.streaming.landing import AppendTarget
 
 Option = Callable[[ArgumentParser], object]
 Action = Callable[[SparkSession, Namespace], None]
@@ -99,10 +101,13 @@ def target_options(parser: ArgumentParser) -> None:
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--table", help="name of a catalog table")
     target.add_argument("--table-path", help="folder of a committed table, sliced by day")
+    target.add_argument("--hudi-path", help="folder of a Hudi table")
     _storage_options(parser)
 
 
-def target_from(spark: SparkSession, args: Namespace, time_column: str) -> CatalogTable | Table:
+def target_from(spark: SparkSession, args: Namespace, time_column: str) -> AppendTarget:
+    if args.hudi_path:
+        return HudiTable(args.hudi_path, [time_column], time_column)
     return catalog_table_from(spark, args) if args.table else Table(spark, args.table_path, by_day(time_column))
 
 

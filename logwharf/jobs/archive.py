@@ -10,7 +10,7 @@ from logwharf.schemas import POSITION, table_path_of
 from logwharf.scratch import temporary_folder
 from logwharf.sinks.console import to_console
 from logwharf.sinks.folders import bulk_append, insert, read_inserted
-from logwharf.sinks.hudi import hudi_options, write_hudi
+from logwharf.sinks.hudi import HudiTable
 from logwharf.sinks.quarantine import screen_now
 from logwharf.small_tables import collect_metadata
 from logwharf.sources.topics import Log
@@ -28,7 +28,7 @@ def copy_topic(log: Log, topic: str, base_path: str, output: str = "table") -> N
     if output == "table":
         bulk_append(records, path)
     elif output == "hudi":
-        write_hudi(records, hudi_options(path, "bulk_insert", POSITION, "msg_timestamp"))
+        HudiTable(path, POSITION, "msg_timestamp").write(records, "bulk_insert")
     elif output == "console":
         to_console(records)
     else:

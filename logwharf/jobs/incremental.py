@@ -130,6 +130,9 @@ class IncrementalIngest:
             report = [{**taken, "rows_landed": landed.get(taken["msg_partition"], 0)} for taken in ranges]
             return {**notes, **_advanced(self.offsets, reached), "run": report}
 
+        if not ranges and self.table.exists():
+            self.table.append(self.table.read().limit(0), {"run": []})
+            return
         decoded = self._payloads.decode(self._backlog(reached), self._topic)
         self.table.append(with_source_position(screen(decoded, self._quarantine)), progress)
         self.offsets.update(reached)

@@ -7,13 +7,11 @@ fails the job or sets those rows aside. A null value is a tombstone: it has no r
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.avro.functions import from_avro
 
 from logwharf.functions.avro_resolution import Resolution
-from logwharf.functions.avro_schema import RecordSchema, UnsupportedSchemaError
+from logwharf.functions.avro_schema import RecordSchema
 from logwharf.functions.frames import HEADER_BYTES, frame_body, frame_fault, frame_schema_id
 from logwharf.functions.sql_text import first_case, is_in
 from logwharf.registry import SchemaRegistry
@@ -29,12 +27,9 @@ def decode_avro(records: DataFrame, schema_json: str) -> DataFrame:
     """Add ``record``, the unframed value decoded with one fixed schema.
 
     Bytes left over make a value bad. Otherwise the zeros that open a frame sent by mistake would pass
-    for a blank record. A schema that is not flat needs Spark's Avro module, which fails on a bad value.
+    for a blank record.
     """
-    try:
-        schema = RecordSchema.parse(schema_json)
-    except UnsupportedSchemaError as error:
-        return _decode_with_avro_module(records, schema_json, error)
+    schema = RecordSchema.parse(schema_json)
     resolution = Resolution({0: schema}, [schema])
     good = f"_whole AND {resolution.resolves(schema)}"
     columns = {
@@ -109,13 +104,6 @@ def value_to_json(decoded: DataFrame, fields: Iterable[str] | None = None) -> Da
     return decoded.withColumn("value_json", F.to_json(record, {"ignoreNullFields": "true"})).drop("record")
 
 
-def _decode_with_avro_module(records: DataFrame, schema_json: str, why: UnsupportedSchemaError) -> DataFrame:
-    try:
-        return records.withColumns({"record": from_avro("msg_value", schema_json), REASON: F.expr("string(NULL)")})
-    except AnalysisException as error:
-        raise UnsupportedSchemaError(f"{why}, and Spark's Avro module cannot take over") from error
-
-
 def _with_defaults(decoded: DataFrame, reader: RecordSchema) -> DataFrame:
     """Note the reader's defaults on the fields of ``record``, for tables that gain them as new columns."""
     return decoded.withColumn("record", F.col("record").cast(reader.table_schema()))

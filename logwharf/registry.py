@@ -12,16 +12,18 @@ from logwharf.small_tables import collect_metadata
 class SchemaRegistry:
     """The registry at one moment.
 
-    ``writers`` holds the schema of each id, and ``versions`` the id of each version of each topic.
-    Schemas that cannot be decoded are only noted in ``unsupported``: a registry is shared, and one
-    team's nested schema must not stop the jobs of another.
+    ``texts`` holds the JSON of each id, ``writers`` its fields, and ``versions`` the id of each version of
+    each topic. A schema that is not flat is noted in ``unsupported`` instead of ``writers``: a registry is
+    shared, and one team's nested schema must not stop the jobs of another.
     """
 
     def __init__(self, rows: Iterable[tuple[int, str, int, str]]):
+        self.texts: dict[int, str] = {}
         self.writers: dict[int, RecordSchema] = {}
         self.unsupported: dict[int, str] = {}
         self.versions: dict[str, dict[int, int]] = {}
         for schema_id, subject, version, schema_json in sorted(rows):
+            self.texts[schema_id] = schema_json
             if subject.endswith(VALUE_SUBJECT_SUFFIX):
                 self.versions.setdefault(subject.removesuffix(VALUE_SUBJECT_SUFFIX), {})[version] = schema_id
             try:
@@ -32,9 +34,10 @@ class SchemaRegistry:
     @property
     def ids(self) -> list[int]:
         """Every registered id, under whichever subject."""
-        return [*self.writers, *self.unsupported]
+        return list(self.texts)
 
     def latest_version(self, topic: str) -> int:
+        """The highest version under a topic's subject."""
         if topic not in self.versions:
             raise LookupError(f"subject {subject_of(topic)!r} is not registered")
         return max(self.versions[topic])

@@ -1,6 +1,7 @@
-"""Writes to Hudi copy-on-write tables, for clusters that have the Hudi connector on the class path."""
+"""Hudi copy-on-write tables, for clusters that have the Hudi connector on the class path."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,27 +9,31 @@ from pyspark.sql.streaming import StreamingQuery
 from logwharf.sinks.micro_batches import StreamSettings
 
 
-def hudi_options(
-    path: str, operation: str, keys: Sequence[str], ordering: str, partition_by: str | None = None
-) -> dict[str, str]:
-    """The connector's options for ``bulk_insert``, ``insert`` or ``upsert``. Only upserts merge equal keys."""
-    return {
-        "path": path,
-        "hoodie.table.name": path.rstrip("/").rpartition("/")[2],
-        "hoodie.datasource.write.table.type": "COPY_ON_WRITE",
-        "hoodie.datasource.write.operation": operation,
-        "hoodie.datasource.write.recordkey.field": ",".join(keys),
-        "hoodie.datasource.write.precombine.field": ordering,
-        "hoodie.datasource.write.partitionpath.field": partition_by or "",
-        "hoodie.merge.allow.duplicate.on.inserts": "true",
-    }
-
-
-def write_hudi(rows: DataFrame, options: dict[str, str]) -> None:
-    """Apply one batch with ``hudi_options``."""
-    rows.write.save(format="hudi", mode="append", **options)
-
-
-def stream_to_hudi(rows: DataFrame, options: dict[str, str], settings: StreamSettings) -> StreamingQuery:
-    """Start applying each micro-batch with ``hudi_options``."""
-    return settings.writer(rows).start(format="hudi", **options)
+@dataclass(frozen=True)
+class HudiTable:
+    """A table named after its folder. Of the operations bulk_insert, insert and upsert, only the last merges keys."""
+
+    path: str
+    keys: Sequence[str]
+    ordering: str
+    partition_by: str | None = None
+
+    def write(self, rows: DataFrame, operation: str) -> None:
+        """Apply one batch."""
+        rows.write.save(format="hudi", mode="append", **self._options(operation))
+
+    def stream(self, rows: DataFrame, operation: str, settings: StreamSettings) -> StreamingQuery:
+        """Start applying each micro-batch."""
+        return settings.writer(rows).start(format="hudi", **self._options(operation))
+
+    def _options(self, operation: str) -> dict[str, str]:
+        return {
+            "path": self.path,
+            "hoodie.table.name": self.path.rstrip("/").rpartition("/")[2],
+            "hoodie.datasource.write.table.type": "COPY_ON_WRITE",
+            "hoodie.datasource.write.operation": operation,
+            "hoodie.datasource.write.recordkey.field": ",".join(self.keys),
+            "hoodie.datasource.write.precombine.field": self.ordering,
+            "hoodie.datasource.write.partitionpath.field": self.partition_by or "",
+            "hoodie.merge.allow.duplicate.on.inserts": "true",
+        }

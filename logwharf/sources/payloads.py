@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from logwharf.functions.avro_schema import UnsupportedSchemaError
 from logwharf.operators.decoding import decode_avro, decode_framed, framed_to_latest_json, value_to_json
+from logwharf.operators.nested_avro import decode_nested, decode_nested_frames
 from logwharf.registry import read_registry
 from logwharf.schemas import PAGEVIEW_AVRO
 
@@ -17,11 +19,14 @@ class PlainAvro:
 
     def decode(self, records: DataFrame, topic: str | None = None) -> DataFrame:
         """Add ``record`` and ``reason``. The topic plays no part."""
-        return decode_avro(records, self.schema_json)
+        try:
+            return decode_avro(records, self.schema_json)
+        except UnsupportedSchemaError:
+            return decode_nested(records, self.schema_json)
 
     def to_json(self, records: DataFrame) -> DataFrame:
         """Add ``value_json`` and ``reason``."""
-        return value_to_json(decode_avro(records, self.schema_json))
+        return value_to_json(self.decode(records))
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,11 @@ class FramedAvro:
     def decode(self, records: DataFrame, topic: str, version: int | None = None) -> DataFrame:
         """Add ``schema_id``, ``reason`` and ``record``, read as one version of ``topic``, by default the latest."""
         registry = read_registry(records.sparkSession, self.registry_path)
-        return decode_framed(records, registry, registry.schema(topic, version))
+        reader_id = registry.schema_id(topic, version)
+        if reader_id in registry.writers:
+            return decode_framed(records, registry, registry.writers[reader_id])
+        writers = {writer_id: registry.texts[writer_id] for writer_id in registry.versions[topic].values()}
+        return decode_nested_frames(records, writers, registry.texts[reader_id])
 
     def to_json(self, records: DataFrame) -> DataFrame:
         """Add ``schema_id``, ``reason`` and ``value_json``, read as the latest version of each record's topic."""

@@ -3,12 +3,15 @@
 The damaged payloads here are made up for the tests.
 """
 
+import io
 import json
 import random
 import struct
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from logwharf.functions.avro_schema import RecordSchema, UnsupportedSchemaError
 from logwharf.operators.decoding import decode_avro, decode_framed, framed_to_json, unframe
@@ -17,7 +20,20 @@ from logwharf.registry import SchemaRegistry
 from logwharf.schemas import PAGEVIEW_AVRO
 from logwharf.sinks.quarantine import read_quarantine, screen
 from logwharf.small_tables import from_rows
-from tests.support import LONG_MAX, LONG_MIN, REGISTRY_ROWS, avro, bag, by_offset, frame, record, schema, values_frame
+from logwharf.sources.payloads import PlainAvro
+from tests.support import (
+    LONG_MAX,
+    LONG_MIN,
+    REGISTRY_ROWS,
+    avro,
+    bag,
+    by_offset,
+    frame,
+    record,
+    schema,
+    values_frame,
+    write_rows,
+)
 
 REGISTRY = SchemaRegistry(REGISTRY_ROWS)
 PAGEVIEW = RecordSchema.parse(PAGEVIEW_AVRO)
@@ -30,6 +46,7 @@ KNOWN_BODIES = {
     "ffffffffffffffffff01 00 00": (LONG_MIN, "", ""),
 }
 
+NESTED = schema(("lines", {"type": "array", "items": "long"}))
 EVERY_TYPE = schema(
     ("flag", "boolean"),
     ("small", "int"),
@@ -44,6 +61,31 @@ EVERY_TYPE = schema(
 )
 
 
+def read_pageview(body):
+    """One unframed pageview, read a byte at a time, or None if it is malformed."""
+    stream = io.BytesIO(body)
+
+    def take(count):
+        if not 0 <= count <= len(body) - stream.tell():
+            raise EOFError
+        return stream.read(count)
+
+    def number():
+        bits = 0
+        for shift in range(0, 70, 7):
+            (byte,) = take(1)
+            bits = (bits | byte % 128 << shift) % 2**64
+            if byte < 128:
+                return -(bits + 1) // 2 if bits % 2 else bits // 2
+        raise EOFError
+
+    try:
+        view = number(), take(number()).decode(errors="replace"), take(number()).decode(errors="replace")
+    except EOFError:
+        return None
+    return None if stream.read() else view
+
+
 def read_as(spark, writer_fields, reader_fields, bodies):
     """Each body's record in the reader's schema, or else the reason why there is none."""
     registry = SchemaRegistry([(1, "t-value", 1, schema(*writer_fields))])
@@ -112,9 +154,35 @@ def test_every_type_agrees_with_the_java_library(spark):
     assert by_offset(decode_avro(values_frame(spark, bodies), EVERY_TYPE), "record") == rows
 
 
+def test_damaged_bodies_are_read_as_a_byte_by_byte_reader_would(spark):
+    chance = random.Random(2)
+    bodies = []
+    for _ in range(25_000):
+        body = bytearray(avro(chance.choice([0, LONG_MIN, 10**12]), "u" * chance.choice([0, 3, 70]), "page"))
+        place = chance.randrange(len(body))
+        body[place : place + chance.randrange(2)] = chance.choices(b"\0\1\2\x7f\x80\x86\xff", k=chance.randrange(3))
+        bodies.append(bytes(body))
+    expected = [read_pageview(body) for body in bodies]
+    assert 5000 < expected.count(None) < 20_000
+    assert by_offset(decode_avro(values_frame(spark, bodies).coalesce(1), PAGEVIEW_AVRO), "record") == expected
+
+
 def test_a_nested_schema_is_refused_without_the_avro_module(spark):
-    with pytest.raises(UnsupportedSchemaError, match="'tags' is neither .* Avro module"):
-        decode_avro(values_frame(spark, [avro(0)]), schema(("tags", {"type": "array", "items": "string"})))
+    with pytest.raises(UnsupportedSchemaError, match="Avro module"):
+        PlainAvro(NESTED).decode(values_frame(spark, [avro(0)]))
+
+
+def test_nested_frames_reach_the_avro_module_with_their_writer_and_reader(spark, framed):
+    def stand_in(body, writer, options):
+        return F.array(F.hex(body), F.lit(writer), F.lit(options["avroSchema"]))
+
+    flat = schema(("id", "long"))
+    versions = [(76, "orders-value", 1, flat), (77, "orders-value", 2, NESTED)]
+    write_rows(framed.registry_path, "schema_registry", versions)
+    with patch("logwharf.operators.nested_avro.from_avro", stand_in):
+        decoded = framed.decode(values_frame(spark, [frame(76, 1), frame(77, 0), frame(1), b"", None]), "orders")
+    assert by_offset(decoded, "record") == [["02", flat, NESTED], ["00", NESTED, NESTED], None, None, None]
+    assert by_offset(decoded, "reason") == [None, None, "unknown_schema", "too_short", None]
 
 
 def test_frames_split_without_decoding(spark):
@@ -132,8 +200,7 @@ def test_all_versions_resolve_to_the_latest(spark):
 
 
 def test_the_first_fault_is_the_reason(spark):
-    nested = (77, "orders-value", 1, schema(("lines", {"type": "array", "items": "long"})))
-    registry = SchemaRegistry([*REGISTRY_ROWS, nested])
+    registry = SchemaRegistry([*REGISTRY_ROWS, (77, "orders-value", 1, NESTED)])
     faults = {
         b"\1": "too_short",
         b"\1\0\0\0\1": "bad_magic",
