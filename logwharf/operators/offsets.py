@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.functions.sql_text import quoted
 from logwharf.operators.ordered import number_block, with_row_number, with_row_number_of_copies
 from logwharf.schemas import TOPIC_PARTITION
-from logwharf.small_tables import broadcast_if_small, from_rows
+from logwharf.small_tables import broadcast_if_small, collect_if_small, from_rows
 
 # An offset for each of some partitions of one topic.
 Offsets = Mapping[int, int]
@@ -44,6 +45,11 @@ def between_offsets(records: DataFrame, start: Offsets, stop: Offsets | None = N
 
 
 def _join_bounds(records: DataFrame, partitions: list[int], start: Offsets, stop: Offsets | None) -> DataFrame:
+    """Apply the bounds by a join. The scan can still skip what lies outside all of them."""
+    if stop:
+        records = records.where(F.col("msg_offset") < max(stop.values()))
+    if stop and stop.keys() <= start.keys():
+        records = records.where(F.col("msg_offset") >= min(start[partition] for partition in stop))
     rows = [(partition, start.get(partition), stop and stop[partition]) for partition in partitions]
     bounds = from_rows(records.sparkSession, rows, "msg_partition int, _start bigint, _stop bigint")
     bounded = records.join(bounds, "msg_partition", "left" if stop is None else "inner")
@@ -75,8 +81,15 @@ def offsets_at_time(records: DataFrame, moment: datetime) -> DataFrame:
 
 def replay_from(records: DataFrame, moment: datetime) -> DataFrame:
     """Each record once from its partition's offset for ``moment`` on, even if it is stamped earlier."""
-    rewound = records.join(broadcast_if_small(offsets_at_time(records, moment)), TOPIC_PARTITION)
-    return rewound.where("msg_offset >= start_offset").select(*records.columns, "start_offset").distinct()
+    starts = broadcast_if_small(offsets_at_time(records, moment))
+    if few_starts := collect_if_small(starts, MAX_SPELLED_OUT):
+        ranges = [
+            f"topic = {quoted(topic)} AND msg_partition = {partition} AND msg_offset >= {offset}"
+            for topic, partition, offset in few_starts
+        ]
+        records = records.where(" OR ".join(ranges))
+    rewound = records.join(starts, TOPIC_PARTITION).where("msg_offset >= start_offset")
+    return rewound.select(*records.columns, "start_offset").distinct()
 
 
 def with_new_positions(records: DataFrame, partitions: int, order: Sequence[str], repeated: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ A window over a topic partition or a visitor sorts that group in one task, and o
 of the data. These operators cut each group into blocks of neighbouring rows, work on the blocks in
 parallel, and pass only one or two rows per block through a window over the group.
 
-``block`` must not decrease along ``order``, and neither it nor the group columns may be null.
+The rows of a ``block`` must be neighbours in ``order``, and neither it nor the group columns may be null.
 """
 
 from collections.abc import Callable, Sequence

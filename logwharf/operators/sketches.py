@@ -17,7 +17,7 @@ MERGE_GROUPS = 256
 
 def _visitor_sketch() -> Column:
     # The sketch ignores empty strings, so it is fed the id's hash.
-    return F.hll_sketch_agg(F.xxhash64("userid"), HLL_PRECISION)
+    return F.hll_sketch_agg(F.when(F.isnotnull("userid"), F.xxhash64("userid")), HLL_PRECISION)
 
 
 def visitors_per_page(views: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def stream_hourly_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_PAGE_COUNTS_SQL = f"""{WITH_FRAMED_LOG}
-SELECT to_timestamp(epoch_ms(msg_timestamp) // 3600000 * 3600) AS hour_start, pageid, count(*) AS count
+SELECT to_timestamp(floor(epoch(msg_timestamp) / 3600) * 3600) AS hour_start, pageid, count(*) AS count
 FROM views GROUP BY ALL
 """
 

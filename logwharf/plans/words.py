@@ -51,7 +51,7 @@ def stream_sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORDS_PER_WINDOW_SQL = f"""{_WITH_WORDS},
 windowed AS (
-    SELECT to_timestamp(300 * (epoch_ms(received_at) // 300000 - unnest([0, 1]))) AS window_start, value FROM words
+    SELECT to_timestamp(300 * (floor(epoch(received_at) / 300) - unnest([0, 1]))) AS window_start, value FROM words
 )
 SELECT window_start, value, count(*) AS count FROM windowed GROUP BY ALL
 """

@@ -5,10 +5,13 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's default, INT96, keeps no statistics, so a filter on time could skip nothing in the files it writes.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC with the web UI off. Master and resources are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **SKIPPABLE_TIMESTAMPS}
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

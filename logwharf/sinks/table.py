@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logwharf.schemas import widened
+from logwharf.session import SKIPPABLE_TIMESTAMPS, overridden
 from logwharf.sinks.folders import write_partitioned
 from logwharf.small_tables import collect_metadata, from_rows
 from logwharf.storage import Folder, unique_name
@@ -157,10 +158,11 @@ class CommittedTable:
         """Write one subfolder per slice. A table with a single slice needs no shuffle for that."""
         write, prefix = unique_name(f"_data/{version:010d}"), f"/{_SLICE}="
         labelled = rows.withColumn(_SLICE, self._label())
-        if self.commit.slice_by:
-            write_partitioned(labelled, self.folder.path_of(write), _SLICE)
-        else:
-            labelled.write.partitionBy(_SLICE).parquet(self.folder.path_of(write))
+        with overridden(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
+            if self.commit.slice_by:
+                write_partitioned(labelled, self.folder.path_of(write), _SLICE)
+            else:
+                labelled.write.partitionBy(_SLICE).parquet(self.folder.path_of(write))
         return {unquote(name.partition(prefix)[2]): [name] for name in self.folder.subfolders(write) if prefix in name}
 
 

@@ -4,8 +4,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Bounds a micro-batch, so that a long backlog is worked off in steps that each commit.
-DEFAULT_BATCH_BYTES = 64 << 30
+BATCH_BYTES_PER_CORE = 1 << 30
+MIN_BATCH_BYTES = 64 << 30
 
 
 def read_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -33,8 +33,13 @@ def stream_files(
     path: str,
     schema: StructType | str,
     file_format: str = "parquet",
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Stream one file, or all files that appear anywhere below a folder, oldest first."""
+    """Stream one file, or all files that appear anywhere below a folder, oldest first.
+
+    A long backlog is worked off in micro-batches of ``batch_bytes``, by default enough to fill the cluster.
+    """
+    if batch_bytes is None:
+        batch_bytes = max(MIN_BATCH_BYTES, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from logwharf.operators.offsets import Offsets, between_offsets
 from logwharf.operators.records import as_envelope
 from logwharf.schemas import ENVELOPE
-from logwharf.sources.files import DEFAULT_BATCH_BYTES, read_files, schema_of_files, stream_files
+from logwharf.sources.files import read_files, schema_of_files, stream_files
 
 # The Kafka connector's name for a partition's first offset.
 _EARLIEST = -2
@@ -47,7 +47,7 @@ class FileLog(Log):
     """Records captured in a Parquet file, or in the Parquet files anywhere below a folder."""
 
     path: str
-    batch_bytes: int = DEFAULT_BATCH_BYTES
+    batch_bytes: int | None = None
 
     def read_topic(self, *topics: str) -> DataFrame:
         return _of_topics(read_files(self.spark, self.path, self._schema), topics)

@@ -89,7 +89,7 @@ def test_change_history_reaches_across_offset_blocks(spark):
 
 
 @pytest.mark.parametrize("max_spelled_out", [0, 64])
-@pytest.mark.parametrize("stop", [None, {}, {0: 3, 2: 1, 9: 5}])
+@pytest.mark.parametrize("stop", [None, {}, {0: 3, 1: 4}, {0: 3, 2: 1, 9: 5}])
 def test_offset_bounds_as_a_filter_and_as_a_join(spark, monkeypatch, max_spelled_out, stop):
     monkeypatch.setattr(offsets, "MAX_SPELLED_OUT", max_spelled_out)
     start, positions = {0: 1, 1: 3, 7: 0}, [(partition, offset) for partition in range(3) for offset in range(5)]
