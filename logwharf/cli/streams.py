@@ -101,8 +101,8 @@ def stream_compacted(spark: SparkSession, args: Namespace) -> None:
 @command(TOPIC, *_NEW_TOPIC, *_DECODED, QUARANTINE)
 def stream_republish(spark: SparkSession, args: Namespace) -> None:
     """Publish a topic's records to another topic as JSON."""
-    records, target = log_from(spark, args).stream_topic(args.topic), _new_topic(spark, args)
-    publishing.republish_as_json(records, target, payloads_from(args), settings_from(args), args.quarantine).wait()
+    log, target, payloads = log_from(spark, args), _new_topic(spark, args), payloads_from(args)
+    publishing.republish_as_json(log, args.topic, target, payloads, settings_from(args), args.quarantine).wait()
 
 
 @command(TOPIC, *_NEW_TOPIC, *_DECODED)

@@ -54,7 +54,7 @@ def land_all_topics(
     if len(set(paths.values())) < len(paths):
         raise ValueError(f"two of these topics would share a table: {list(paths)}")
 
-    validate_payloads(records, registry, quarantine)
+    screen_now(framed_to_latest_json(records, registry, found), quarantine)
     with temporary_folder(log.spark) as by_topic:
         if len(paths) > MAX_SCANS_OF_LOG:
             insert(records, by_topic, partition_by="topic")

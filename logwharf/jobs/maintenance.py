@@ -96,7 +96,7 @@ def reload_table(target: CatalogTable, log: Log, topic: str, payloads: Payloads,
     """
     if target.folder and any(target.folder.files_and_bytes()):
         raise ValueError(f"{target.folder.path} is not empty; rebuild the table at a new location")
-    decoded = payloads.to_json(log.read_topic(topic))
+    decoded = payloads.to_json(log.read_topic(topic), [topic])
     screen_now(decoded, quarantine)
     target.drop()
     target.create(LANDED_RECORD, partition_by="msg_partition")

@@ -5,7 +5,7 @@ fails the job or sets those rows aside. A null value is a tombstone: it has no r
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +47,13 @@ def decode_framed(records: DataFrame, registry: SchemaRegistry, reader: RecordSc
     return _with_defaults(decoded, reader)
 
 
-def framed_to_latest_json(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
+def framed_to_latest_json(records: DataFrame, registry: SchemaRegistry, topics: Collection[str] = ()) -> DataFrame:
     """Add ``schema_id`` and ``value_json``: each record in the latest schema of its own topic.
 
-    Any mix of topics takes one pass. Null fields are omitted.
+    Any mix of topics takes one pass. Null fields are omitted. Naming the ``topics`` that occur keeps the
+    other subjects of a large registry out of the plan.
     """
-    readers = _conditions("topic", registry.latest_schemas())
+    readers = _conditions("topic", registry.latest_schemas(topics))
     resolution = Resolution(registry.writers, readers)
     resolves = first_case([(applies, resolution.resolves(reader)) for reader, applies in readers.items()], "false")
     texts = [(applies, _json(resolution.as_read(reader), keep_nulls=False)) for reader, applies in readers.items()]

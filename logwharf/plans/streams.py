@@ -121,8 +121,8 @@ def stream_processed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pageview topic republished with text keys and JSON values, for readers without Avro."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark, "processed")
     target = TopicLog(spark, work.base_path, PROCESSED, DECLARED_TOPICS[PROCESSED])
-    records = inputs.log("framed_log").stream_topic(PAGEVIEWS)
-    republish_as_json(records, target, inputs.framed_avro(), work.until_drained, work.quarantine).wait()
+    log, payloads = inputs.log("framed_log"), inputs.framed_avro()
+    republish_as_json(log, PAGEVIEWS, target, payloads, work.until_drained, work.quarantine).wait()
     return as_text(target.read()).selectExpr("msg_key AS key", "msg_value AS value", "msg_partition")
 
 

@@ -1,6 +1,6 @@
 """The schema registry, kept as a table with one row per subject and version."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -56,9 +56,9 @@ class SchemaRegistry:
             raise UnsupportedSchemaError(f"schema {schema_id}: {self.unsupported[schema_id]}")
         return self.writers[schema_id]
 
-    def latest_schemas(self) -> dict[str, RecordSchema]:
-        """The latest schema of every topic for which it can be decoded."""
-        latest_ids = {topic: self.schema_id(topic) for topic in self.versions}
+    def latest_schemas(self, topics: Collection[str] = ()) -> dict[str, RecordSchema]:
+        """The latest schema of each of ``topics``, by default all, that is registered and flat."""
+        latest_ids = {topic: self.schema_id(topic) for topic in topics or self.versions if topic in self.versions}
         return {topic: self.writers[latest] for topic, latest in latest_ids.items() if latest in self.writers}
 
 

@@ -1,5 +1,6 @@
 """How a topic's values are encoded. Jobs take one of these, so each works with either encoding."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ class PlainAvro:
         except UnsupportedSchemaError:
             return decode_nested(records, self.schema_json)
 
-    def to_json(self, records: DataFrame) -> DataFrame:
+    def to_json(self, records: DataFrame, topics: Collection[str] = ()) -> DataFrame:
         """Add ``value_json`` and ``reason``."""
         return value_to_json(self.decode(records))
 
@@ -47,9 +48,9 @@ class FramedAvro:
         writers = {writer_id: registry.texts[writer_id] for writer_id in registry.versions[topic].values()}
         return decode_nested_frames(records, writers, registry.texts[reader_id])
 
-    def to_json(self, records: DataFrame) -> DataFrame:
+    def to_json(self, records: DataFrame, topics: Collection[str] = ()) -> DataFrame:
         """Add ``schema_id``, ``reason`` and ``value_json``, read as the latest version of each record's topic."""
-        return framed_to_latest_json(records, read_registry(records.sparkSession, self.registry_path))
+        return framed_to_latest_json(records, read_registry(records.sparkSession, self.registry_path), topics)
 
 
 Payloads = PlainAvro | FramedAvro

@@ -10,6 +10,7 @@ from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_
 from logwharf.sinks.quarantine import screen
 from logwharf.sinks.topic_log import TopicLog
 from logwharf.sources.payloads import Payloads
+from logwharf.sources.topics import Log
 
 
 def publish_page_counts(views: DataFrame, target: TopicLog, settings: StreamSettings) -> StreamJob:
@@ -33,12 +34,12 @@ def publish_page_counts(views: DataFrame, target: TopicLog, settings: StreamSett
 
 
 def republish_as_json(
-    records: DataFrame, target: TopicLog, payloads: Payloads, settings: StreamSettings, quarantine: str | None = None
+    log: Log, topic: str, target: TopicLog, payloads: Payloads, settings: StreamSettings, quarantine: str | None = None
 ) -> StreamJob:
     """Publish each decoded record with a text key and a JSON value, in source order. Tombstones are skipped."""
 
     def publish(batch: DataFrame, progress: dict) -> None:
-        good = screen(payloads.to_json(batch.where(F.col("msg_value").isNotNull())), quarantine)
+        good = screen(payloads.to_json(batch.where(F.col("msg_value").isNotNull()), [topic]), quarantine)
         target.publish(as_landed(good), ["msg_offset", "msg_partition", "topic"], progress, repeated=True)
 
-    return StreamJob(commit_each_batch(records, target, publish, settings))
+    return StreamJob(commit_each_batch(log.stream_topic(topic), target, publish, settings))

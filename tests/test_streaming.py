@@ -238,7 +238,7 @@ def test_a_republished_topic_can_be_streamed_in_turn(spark, log, path, drain, tm
     mirror, mirror_settings = str(tmp_path / "mirror"), StreamSettings(str(tmp_path / "second"), drain=True)
     for offset, page in enumerate("ab"):
         log.deliver(record(2 * offset, avro(1, "u", page)), record(2 * offset + 1, None))
-        publishing.republish_as_json(log.stream_topic(), TopicLog(spark, path, "json", 5), PlainAvro(), drain).wait()
+        publishing.republish_as_json(log, "pageviews", TopicLog(spark, path, "json", 5), PlainAvro(), drain).wait()
         landing.mirror_compacted(FileLog(spark, path).stream_topic("json"), mirror, mirror_settings).wait()
     latest = open_table(spark, mirror).read().select("msg_offset", "msg_value")
     assert bag(latest) == bag([(1, b'{"viewtime":1,"userid":"u","pageid":"b"}')])
