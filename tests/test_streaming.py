@@ -6,11 +6,13 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from logwharf.operators.records import as_pageviews, as_text
 from logwharf.schemas import PAGEVIEW_ROW
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.console import to_console
+from logwharf.sinks.hudi import HudiTable
 from logwharf.sinks.keyed_table import open_table
 from logwharf.sinks.micro_batches import StreamSettings
 from logwharf.sinks.quarantine import read_quarantine
@@ -156,6 +158,18 @@ def test_appends_are_triggered_each_minute_by_default(spark, log, path, tmp_path
     assert trigger.intervalMs() == 60_000
 
 
+def test_streams_to_hudi_ask_the_connector_for_the_right_operation(log, drain):
+    log.deliver()
+    with patch.object(DataStreamWriter, "start") as start:
+        landing.ingest_upsert(log, "a-b", "base", PlainAvro(), drain, keys=["msg_timestamp"], table_format="hudi")
+        landing.ingest_pageviews(log, "a-b", HudiTable("base/views", ["viewtime"], "viewtime"), PlainAvro(), drain)
+    asked = ["format", "path", "hoodie.datasource.write.operation", "hoodie.datasource.write.recordkey.field"]
+    assert [[call.kwargs[name] for name in asked] for call in start.call_args_list] == [
+        ["hudi", "base/a_b", "upsert", "msg_timestamp"],
+        ["hudi", "base/views", "insert", "viewtime"],
+    ]
+
+
 def test_an_upgraded_reader_widens_the_table_without_rewriting_it(spark, log, path, framed, drain):
     target, view = CatalogTable(spark, unique_name("typed"), path), frame(300, 5, "u", "p", "search", 1, 40)
     log.deliver(record(0, view))
