@@ -94,6 +94,29 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH worded AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+),
+widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0),
+windows AS (
+    SELECT id, is_item, width, unnest(range(1, len(words) - width + 2)) AS start,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    FROM worded, widths WHERE NOT is_item OR width = least(len(words), 10)
+),
+hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + doc.width)) AS word
+    FROM windows AS doc JOIN windows AS item USING (phrase) WHERE item.is_item AND NOT doc.is_item
+)
+SELECT id AS doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT id, len(words) AS n_words FROM worded WHERE NOT is_item) LEFT JOIN hits USING (id) GROUP BY id, n_words
+"""
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its ids."""
     docs = read_corpus_table(spark, sf_dir, "documents")
@@ -108,6 +131,23 @@ def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+TEXTS_WITHOUT_REPEATS_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(listed) AS word, unnest(range(len(listed))) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS listed FROM documents)
+),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead = 20 AS whole FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+),
+judged AS (SELECT *, whole AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS seen FROM windows),
+marked AS (SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product in steps of 1/1024."""
     embeddings = read_corpus_table(spark, sf_dir, "embeddings")
@@ -115,6 +155,20 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, 10)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and with how many documents it shares 80% of its 5-grams."""
     return JaccardJoin().classes(read_corpus_table(spark, sf_dir, "documents"))
