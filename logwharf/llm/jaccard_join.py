@@ -1,8 +1,11 @@
 """A self-join on the Jaccard similarity of word n-grams: MinHash bands propose, full n-gram sets decide.
 
-Equal texts are joined once, through their least id. Candidate pairs never become rows. Instead, texts that share
-a band are gathered into blocks of bounded size, and each two blocks that share a band form a tile, which one task
-verifies. A pair lies in exactly one tile, and a crowded band is spread over many.
+Equal texts are joined once, through their least id. Candidate pairs never become rows. Instead, texts that share a
+band are gathered into teams, and teams are cut into blocks of bounded size. Each two blocks whose teams share a band
+form a tile, which one task verifies. A pair lies in exactly one tile, and a crowded band is spread over many.
+
+A crowd of close copies needs no tiles at all. Jaccard distance obeys the triangle inequality, so all texts within
+half the allowed distance of one centre are linked with each other, and their links are simply counted.
 """
 
 from collections.abc import Callable
@@ -10,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.llm.minhash import band_hashes, choose_banding, shingles, similarities
+from logwharf.llm.minhash import around_centre, band_hashes, choose_banding, shingles, similarities
 from logwharf.llm.segments import as_lists
 from logwharf.llm.tables import Store, component_roots, dealt, join_groups, one_row_per_id, text_digest, working_tables
 from logwharf.llm.texts import Columns, Texts, readable, text_column
@@ -50,7 +53,8 @@ class JaccardJoin:
         with working_tables() as store:
             members = store(self._members(docs, store))
             fields = "doc_id long, other_id long, similarity double"
-            verified = self._verify(docs, members, self._list_links, fields, store)
+            placed = store(self._blocks(self._candidates(docs, members, store), store))
+            verified = self._verify(placed, self._list_links, fields, store)
             copies = members.where("doc_id != text_id").select("doc_id", "text_id", F.lit(1.0))
             return materialize(verified.union(copies), "similar_pairs")
 
@@ -64,7 +68,10 @@ class JaccardJoin:
     def _classes(self, docs: DataFrame) -> DataFrame:
         with working_tables() as store:
             members = store(self._members(docs, store))
-            found = store(self._verify(docs, members, self._sum_links, "child long, parent long, links long", store))
+            placed = store(self._blocks(self._with_cliques(self._candidates(docs, members, store), store), store))
+            verified = self._verify(placed, self._sum_links, "child long, parent long, links long", store)
+            counted = placed.where("in_clique").selectExpr("doc_id", "least_id", "team_copies - copies")
+            found = store(verified.union(counted))
             roots = component_roots(found.where("child != parent").select("child", "parent"), store)
             linked = found.groupBy("child").agg(F.sum("links").alias("links")).join(roots, "child", "left")
             sizes = members.where("doc_id = text_id").select("text_id", F.col("copies").alias("size"))
@@ -99,30 +106,57 @@ class JaccardJoin:
             F.when(compared & (text_id == F.col("doc_id")), F.col("buckets")).alias("buckets"),
         )
 
-    def _blocks(self, members: DataFrame, store: Store) -> DataFrame:
-        """The texts that share ``buckets`` with others, each in a ``block`` of those with the same least candidate."""
+    def _candidates(self, docs: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+        """The texts that share ``buckets`` with others. Those with the same least id in their buckets are a ``team``."""
         postings = members.select("doc_id", "grams", "copies", F.explode("buckets").alias("bucket"))
-        buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+        buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
         shared = join_groups(postings, store(buckets.where("size > 1")), "bucket", ["doc_id"])
         by_text = shared.groupBy("doc_id", "grams", "copies")
-        texts = store(by_text.agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets")))
+        teamed = store(by_text.agg(F.collect_list("bucket").alias("buckets"), F.min("first").alias("team")))
+        fetched = docs.join(teamed.hint("shuffle_hash"), "doc_id")
+        return store(fetched.withColumns({"text": readable("text"), "in_clique": F.lit(False)}))
+
+    def _with_cliques(self, texts: DataFrame, store: Store) -> DataFrame:
+        """In teams of several blocks, move the texts near their block's centre to a team named after that centre.
+
+        Blocks are random samples of their team, so those of one crowd of copies find the same centre.
+        """
+        crowds = store(self._teams(texts).where("blocks > 1"))
+        if crowds.isEmpty():
+            return texts
+        gram_words, halfway = self.gram_words, (1 + self.threshold) / 2
+
+        def find_clique(block: pa.Table) -> pa.Table:
+            centre, similarity = around_centre(*shingles(block["text"].combine_chunks(), gram_words))
+            close = block["doc_id"].filter(similarity > halfway)
+            return pa.table({"doc_id": close, "centre": np.full(len(close), centre)})
+
+        by_block = join_groups(texts, crowds, "team", ["doc_id"]).select("doc_id", "text", _own_block()).groupBy("block")
+        moved = texts.join(by_block.applyInArrow(find_clique, "doc_id long, centre long"), "doc_id", "left")
+        return store(moved.withColumns({"team": F.coalesce("centre", "team"), "in_clique": F.isnotnull("centre")}))
+
+    def _teams(self, texts: DataFrame) -> DataFrame:
         needed = F.ceil(F.greatest(F.count("*") / self.block_texts, F.sum("grams") / self.block_grams))
-        crowds = texts.groupBy("leader").agg(needed.alias("blocks"), F.count("*").alias("size")).where("blocks > 1")
-        block = F.xxhash64("leader", dealt(F.coalesce("blocks", F.lit(1)), "doc_id")).alias("block")
-        placed = join_groups(texts, store(crowds), "leader", ["doc_id"], "left")
-        return placed.select("doc_id", "copies", "buckets", block)
-
-    def _verify(
-        self, docs: DataFrame, members: DataFrame, report: Callable[..., dict], fields: str, store: Store
-    ) -> DataFrame:
-        """Send each text to the tiles in which it has a candidate, and ``report`` the links within each tile."""
-        placed = store(self._blocks(members, store))
-        postings = placed.select("doc_id", "copies", "block", F.explode("buckets").alias("bucket"))
-        reach = postings.groupBy("bucket").agg(F.collect_set("block").alias("blocks"), F.count("*").alias("size"))
-        by_text = join_groups(postings, store(reach), "bucket", ["doc_id"]).groupBy("doc_id", "copies", "block")
-        routes = by_text.agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("others"))
-        routed = docs.withColumn("text", readable("text")).join(routes.hint("shuffle_hash"), "doc_id")
-        sent = routed.select("doc_id", "text", "copies", "block", F.explode("others").alias("other"))
+        return texts.groupBy("team").agg(
+            F.least(needed, F.count("*")).alias("blocks"),
+            F.count("*").alias("size"),
+            F.sum("copies").alias("team_copies"),
+            F.min("doc_id").alias("least_id"),
+        )
+
+    def _blocks(self, texts: DataFrame, store: Store) -> DataFrame:
+        return join_groups(texts, store(self._teams(texts)), "team", ["doc_id"]).select("*", _own_block())
+
+    def _verify(self, placed: DataFrame, report: Callable[..., dict], fields: str, store: Store) -> DataFrame:
+        """Send each text to the blocks of the teams with which it shares a band, and ``report`` each tile's links."""
+        own_team = F.struct("team", "blocks").alias("own_team")
+        postings = placed.select("doc_id", own_team, F.explode("buckets").alias("bucket"))
+        reach = postings.groupBy("bucket").agg(F.collect_set("own_team").alias("teams"), F.count("*").alias("size"))
+        by_text = join_groups(postings, store(reach), "bucket", ["doc_id"]).groupBy("doc_id")
+        routes = by_text.agg(F.array_distinct(F.flatten(F.collect_list("teams"))).alias("teams"))
+        met = placed.join(routes, "doc_id").withColumn("met", F.explode("teams")).where("met.team != team OR NOT in_clique")
+        other = F.explode(F.transform(F.expr("sequence(0L, met.blocks - 1)"), lambda part: F.xxhash64("met.team", part)))
+        sent = met.select("doc_id", "text", "copies", "block", other.alias("other"))
         tiled = sent.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         gram_words, threshold = self.gram_words, self.threshold
 
@@ -150,3 +184,7 @@ class JaccardJoin:
             roots = roots[roots]
         links = linked @ copies
         return {"child": ids[links > 0], "parent": ids[roots[links > 0]], "links": links[links > 0]}
+
+
+def _own_block() -> Column:
+    return F.xxhash64("team", dealt(F.col("blocks"), "doc_id")).alias("block")

@@ -56,6 +56,15 @@ def test_crowds_and_chains_that_span_many_blocks(spark, small_groups_are_hot):
     assert bag(JaccardJoin(block_texts=8).classes(docs_frame(spark, docs))) == brute_force_classes(docs)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_any_tile(spark, monkeypatch):
+    def refuse(*tile):
+        raise AssertionError("a tile was verified")
+
+    monkeypatch.setattr(JaccardJoin, "_sum_links", staticmethod(refuse))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} visit ', id % 15000) AS text")
+    assert bag(JaccardJoin().classes(docs).groupBy("class_id", "n_links").count()) == bag([(0, 19_999, 20_000)])
+
+
 def test_pairs_include_the_threshold_itself_and_link_copies_once(spark):
     words = prose(1, 104).split()
     docs = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[:83]))]
