@@ -5,24 +5,21 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.operators.joins import look_up
+from logwharf.operators.ordered import BLOCK_BITS, with_row_number
 from logwharf.operators.visits import distinct_views
-from logwharf.scratch import scratch_folder
-from logwharf.small_tables import collect_if_small, from_rows
+from logwharf.scratch import materialize, scratch_folder
 
-# Up to this many pages each get a dimension of their own; more are hashed into this many.
-MAX_DIMENSIONS = 1 << 16
 
-
-def cluster_visitors(
-    weights: DataFrame, scale: Column, clusters: int, seed: int, max_dimensions: int = MAX_DIMENSIONS
-) -> DataFrame:
+def cluster_visitors(weights: DataFrame, scale: Column, clusters: int, seed: int) -> DataFrame:
     """Each ``userid`` with its ``scale`` and ``cluster``, from one row per ``(userid, pageid, weight)``.
 
     A visitor's vector holds their weights divided by ``scale``, an aggregate of them. The vectors are
     stored once in the layout of MLlib's sparse type and read back as that type, so no UDF builds them
     and the iterations never recompute them.
     """
-    entries, size = _by_dimension(weights, max_dimensions)
+    dimensions = materialize(page_dimensions(weights), "page_dimensions")
+    entries, size = look_up(weights, dimensions, ["pageid"], "inner"), dimensions.count()
     listed = entries.groupBy("userid").agg(
         scale.alias("scale"), F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries")
     )
@@ -45,11 +42,8 @@ def segment_visitors(views: DataFrame, segments: int = 6, seed: int = 1) -> Data
     return cluster_visitors(per_page, F.sum("weight"), segments, seed).toDF("userid", "views", "segment")
 
 
-def _by_dimension(weights: DataFrame, max_dimensions: int) -> tuple[DataFrame, int]:
-    """The weights per visitor and ``dimension``, and how many dimensions there are."""
-    pages = collect_if_small(weights.select("pageid").distinct(), max_dimensions)
-    if pages is None:
-        hashed = F.pmod(F.hash("pageid"), F.lit(max_dimensions)).alias("dimension")
-        return weights.groupBy("userid", hashed).agg(F.sum("weight").alias("weight")), max_dimensions
-    numbered = enumerate(sorted(page for (page,) in pages))
-    return weights.join(from_rows(weights.sparkSession, numbered, "dimension int, pageid string"), "pageid"), len(pages)
+def page_dimensions(weights: DataFrame) -> DataFrame:
+    """Give each ``pageid`` a ``dimension`` of its own, counting from 0, however many pages there are."""
+    pages, block = weights.select("pageid").distinct(), F.shiftright(F.hash("pageid"), BLOCK_BITS)
+    numbered = with_row_number(pages, [], [block, "pageid"], block, "dimension")
+    return numbered.withColumn("dimension", F.col("dimension").cast("int"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.operators.joins import look_up
 from logwharf.operators.ordered import top_per_group
 from logwharf.operators.visits import count_moves
+from logwharf.scratch import materialize
 
 
 def fit_next_page(training_moves: DataFrame) -> DataFrame:
@@ -18,11 +20,11 @@ def fit_next_page(training_moves: DataFrame) -> DataFrame:
         .agg(F.sum("moves").alias("moves"))
     )
     best = top_per_group(counted, ["from_page"], [F.desc("moves"), "to_page"], 1)
-    return best.select("from_page", F.col("to_page").alias("predicted_page"))
+    return materialize(best.select("from_page", F.col("to_page").alias("predicted_page")), "next_page")
 
 
 def predict_next_page(moves: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_page`` to rows with a ``from_page``. It is null only if the model is empty."""
     fallback = model.where(F.col("from_page").isNull()).select("predicted_page").scalar()
-    predicted = moves.join(model, "from_page", "left")
+    predicted = look_up(moves, model, ["from_page"], "left")
     return predicted.withColumn("predicted_page", F.coalesce("predicted_page", fallback))

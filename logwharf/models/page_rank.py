@@ -1,70 +1,53 @@
 """Weighted PageRank over the graph of visitors' moves."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.operators.joins import look_up
 from logwharf.operators.visits import arrivals, count_moves
 from logwharf.scratch import materialize
-from logwharf.small_tables import collect_if_small, from_rows
+from logwharf.session import cached, overridden
+from logwharf.small_tables import estimated_bytes
 
-# A graph this small is solved in less time than one distributed iteration takes to schedule.
-MAX_LOCAL_EDGES = 100_000
+# This many iterations form one job, after which the scores are stored and checked.
+ITERATIONS_PER_CHECK = 12
+GRAPH_BYTES_PER_TASK = 16 << 20
 
 
-def rank_pages(
-    views: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_local_edges: int = MAX_LOCAL_EDGES
-) -> DataFrame:
+def rank_pages(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each page's ``score``: the share of time that a random walker along the moves spends there.
 
-    The walker jumps to any page with probability ``1 - damping``, and always from a dead end. Iteration
-    ends when the scores together change by less than ``tolerance``. The cluster reduces the views to one
-    row per pair of pages, and iterates too unless there are at most ``max_local_edges`` such rows.
+    The walker jumps to any page with probability ``1 - damping``, and always from a dead end. Iteration ends
+    when the scores together change by less than ``tolerance`` between two checks. The links are partitioned
+    and cached once, so an iteration only shuffles partial sums of scores.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(count_moves(arrivals(views)), "page_graph")
-    few_edges = collect_if_small(edges, max_local_edges)
-    if few_edges is None:
-        return _iterate_with_joins(edges, damping, tolerance)
-    scores = _iterate_in_memory(few_edges, damping, tolerance) if few_edges else []
-    return from_rows(views.sparkSession, scores, "pageid string, score double")
-
-
-def _iterate_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """One join and one aggregate per iteration, each written to shared storage to keep the plan short."""
-    outgoing = edges.groupBy("from_page").agg(F.sum("moves").alias("outgoing"))
-    links = materialize(edges.join(outgoing, "from_page").withColumn("share", F.expr("moves / outgoing")), "links")
-    pages = edges.select(F.col("to_page").alias("pageid")).distinct()
-    pages = pages.join(outgoing, F.col("pageid") == F.col("from_page"), "left")
-    page_count = pages.count()
-    scores = pages.select("pageid", F.isnull("outgoing").alias("dead_end"), F.lit(1 / page_count).alias("score"))
-    scores = scores.withColumn("previous", F.lit(0.0))
-    while True:
-        change, stranded = scores.selectExpr("sum(abs(score - previous))", "sum(IF(dead_end, score, 0))").first()
-        if change < tolerance:
-            return scores.select("pageid", "score")
-        jump = (1 - damping + damping * stranded) / page_count
-        flows = links.join(scores, F.col("from_page") == F.col("pageid"))
-        updated = (
-            scores.unionByName(flows.selectExpr("to_page AS pageid", "score * share AS inflow"), True)
-            .groupBy("pageid")
-            .agg(
-                F.bool_or("dead_end").alias("dead_end"),
-                (jump + damping * F.zeroifnull(F.sum("inflow"))).alias("score"),
-                F.max("score").alias("previous"),
-            )
-        )
-        scores = materialize(updated, "scores")
-
-
-def _iterate_in_memory(edges: list[Row], damping: float, tolerance: float) -> list[tuple[str, float]]:
-    index = {page: number for number, page in enumerate(sorted({edge.to_page for edge in edges}))}
-    links = sorted((index[source], index[target], moves) for source, target, moves in edges if source is not None)
-    sources, targets, moves = np.array(links, np.int64).reshape(-1, 3).T
-    share = moves / np.bincount(sources, moves, len(index))[sources]
-    previous, scores = np.zeros(len(index)), np.full(len(index), 1 / len(index))
-    while np.abs(scores - previous).sum() >= tolerance:
-        followed = damping * np.bincount(targets, scores[sources] * share, len(index))
-        previous, scores = scores, followed + (1 - followed.sum()) / len(index)
-    return list(zip(index, scores.tolist()))
+    ends = edges.selectExpr("stack(2, from_page, moves, to_page, 0L) AS (pageid, moves)").dropna()
+    pages = materialize(ends.groupBy("pageid").agg(F.sum("moves").alias("outgoing")), "pages")
+    followed = look_up(edges.withColumnRenamed("from_page", "pageid"), pages, ["pageid"], "inner")
+    # A link without weight from each page to itself keeps those that no move leads to.
+    links = followed.selectExpr("pageid", "to_page", "moves / outgoing AS share")
+    links = links.union(pages.selectExpr("pageid", "pageid AS to_page", "0D"))
+
+    tasks = estimated_bytes(edges) // GRAPH_BYTES_PER_TASK + 1
+    fixed_layout = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+    with overridden(views.sparkSession, fixed_layout), cached(links.repartition(tasks, "pageid")) as by_source:
+        return _iterate(pages, by_source, damping, tolerance)
+
+
+def _iterate(pages: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """What jumps from dead ends is held fixed between checks, and each check scales the scores back to sum to 1."""
+    page_count, dead_ends = pages.selectExpr("count(*)", "count_if(outgoing = 0)").first()
+    scores, total, stranded, change = pages.withColumn("score", F.lit(1.0)), page_count, dead_ends, page_count
+    while change >= tolerance:
+        previous = scores = scores.select("pageid", "outgoing", (F.col("score") / total).alias("score"))
+        jump = (1 - damping + damping * stranded / total) / page_count
+        for _ in range(ITERATIONS_PER_CHECK):
+            flows = links.join(scores.hint("shuffle_hash"), "pageid").groupBy(F.col("to_page").alias("pageid"))
+            scores = flows.agg(F.expr(f"{jump}D + {damping}D * sum(score * share) AS score"))
+        scores = materialize(scores.join(previous.withColumnRenamed("score", "previous"), "pageid"), "page_scores")
+        sums = ["sum(score)", "sum(IF(outgoing = 0, score, 0))", "sum(abs(score - previous))"]
+        total, stranded, change = scores.selectExpr(*sums).first()
+    return scores.select("pageid", F.try_divide("score", F.lit(total)).alias("score"))

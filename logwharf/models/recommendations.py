@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.models.clusters import cluster_visitors
+from logwharf.operators.joins import look_up
 from logwharf.operators.ordered import top_per_group, with_row_number
 from logwharf.scratch import materialize
-from logwharf.small_tables import broadcast_if_small
 
 
 def recommend_pages(views: DataFrame, count: int = 5, cohorts: int = 12, seed: int = 1) -> DataFrame:
@@ -17,22 +17,19 @@ def recommend_pages(views: DataFrame, count: int = 5, cohorts: int = 12, seed: i
     work grows with the views instead of with visitors times pages.
     """
     seen = materialize(views.select("userid", "pageid").dropna().distinct(), "seen_pages")
-    reach = broadcast_if_small(seen.groupBy("pageid").agg(F.count("*").alias("reach")))
+    reach = materialize(seen.groupBy("pageid").agg(F.count("*").alias("reach")), "page_reach")
     members = _cohorts(seen, reach, cohorts, seed)
     depth = seen.groupBy("userid").agg((F.count("*") + count).alias("depth"))
-    rankings = broadcast_if_small(_rankings(seen.join(members, "userid"), reach, cohorts))
-    candidates = (
-        members.join(depth, "userid")
-        .selectExpr("userid", "cohort", "explode(sequence(0L, depth - 1)) AS rank")
-        .join(rankings, ["cohort", "rank"])
-    )
+    rankings = materialize(_rankings(seen.join(members, "userid"), reach, cohorts), "page_rankings")
+    wanted = members.join(depth, "userid").selectExpr("userid", "cohort", "explode(sequence(0L, depth - 1)) AS rank")
+    candidates = look_up(wanted, rankings, ["cohort", "rank"], "inner")
     unseen = candidates.join(seen, ["userid", "pageid"], "left_anti")
     return top_per_group(unseen, ["userid"], ["rank"], count).select("userid", "place", "pageid")
 
 
 def _cohorts(seen: DataFrame, reach: DataFrame, cohorts: int, seed: int) -> DataFrame:
     """Cluster by direction, not volume, and let pages that everyone views say little about taste."""
-    weights = seen.join(reach, "pageid").withColumn("weight", 1 / F.sqrt("reach"))
+    weights = look_up(seen, reach, ["pageid"], "inner").withColumn("weight", 1 / F.sqrt("reach"))
     length = F.sqrt(F.sum(F.col("weight") ** 2))
     return cluster_visitors(weights, length, cohorts, seed).selectExpr("userid", "cluster AS cohort")
 

@@ -61,19 +61,19 @@ def with_row_number_of_copies(
 ) -> DataFrame:
     """``with_row_number`` for rows of which any number may be identical, and so would overfill a block.
 
-    Copies are counted, numbered as one run, and unpacked again. Those beyond a block's worth get blocks
-    of their own at the start of the group, which leaves each row's last copy in its place.
+    Copies are counted, numbered as one run, and unpacked again. A run of more than a block's worth is cut into
+    chunks that carry their own first number, and those are spread over all tasks.
     """
-    most = 1 << BLOCK_BITS
-    runs = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_skipped", F.expr(f"explode(sequence(0L, _copies - 1, {most}))"))
-        .withColumn("_copies", F.expr(f"least(_copies - _skipped, {most})"))
-    )
-    both = _aggregate_before(runs, group, order, F.struct(-F.col("_skipped"), block), F.col("_copies"), F.sum)
+    most, tasks = 1 << BLOCK_BITS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     first = F.zeroifnull("_in_block") + F.zeroifnull("_carried")
-    return both.select(*rows.columns, F.explode(F.sequence(first, first + F.col("_copies") - 1)).alias(name))
+    placed = _aggregate_before(runs, group, order, block, F.col("_copies"), F.sum).select(
+        *rows.columns, first.alias("_first"), (first + F.col("_copies") - 1).alias("_last")
+    )
+    later_starts = F.expr(f"explode(sequence(_first + {most}, _last, {most}))")
+    later_chunks = placed.where(f"_last >= _first + {most}").withColumn("_first", later_starts)
+    chunks = placed.unionByName(later_chunks.repartition(tasks, "_first"))
+    return chunks.select(*rows.columns, F.expr(f"explode(sequence(_first, least(_first + {most - 1}, _last)))").alias(name))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

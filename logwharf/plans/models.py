@@ -14,7 +14,6 @@ from logwharf.operators.counting import hourly_page_counts
 from logwharf.operators.visits import moves
 from logwharf.plans.inputs import Inputs
 from logwharf.scratch import materialize
-from logwharf.small_tables import broadcast_if_small
 
 HOLDOUT_START = datetime(2025, 2, 24, tzinfo=UTC)
 
@@ -27,7 +26,7 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out move, with the page that the visitor went to and the page that the model expected."""
     views = Inputs(spark, data_dir).table("pageview_history")
-    model = broadcast_if_small(fit_next_page(moves(views.where(F.col("ts") < HOLDOUT_START))))
+    model = fit_next_page(moves(views.where(F.col("ts") < HOLDOUT_START)))
     return predict_next_page(moves(views.where(F.col("ts") >= HOLDOUT_START)), model).selectExpr(
         "userid", "from_ts AS ts", "from_page AS pageid", "to_page AS actual_page", "predicted_page"
     )

@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logwharf.models.clusters import cluster_visitors, segment_visitors
+from logwharf.models.clusters import cluster_visitors, page_dimensions, segment_visitors
 from logwharf.models.forecast import forecast_hourly
 from logwharf.models.next_page import fit_next_page, predict_next_page
 from logwharf.models.page_rank import rank_pages
 from logwharf.models.recommendations import recommend_pages
+from logwharf.operators import joins
 from logwharf.plans import models, traffic
 from logwharf.plans.models import HOLDOUT_START
 from logwharf.small_tables import from_rows
@@ -28,6 +29,12 @@ def history(data_dir):
     return pd.read_parquet(f"{data_dir}/pageview_history.parquet", columns=["userid", "pageid", "ts"])
 
 
+@pytest.fixture(params=["small tables", "large tables"])
+def any_size(request, monkeypatch):
+    if request.param == "large tables":
+        monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+
+
 def solve_page_rank(pages, moves, damping):
     """The stationary scores, from a linear system instead of by iteration."""
     steps = np.array([[moves.get((source, target), 0) for target in pages] for source in pages], float)
@@ -37,13 +44,12 @@ def solve_page_rank(pages, moves, damping):
     return dict(zip(pages, np.linalg.solve(np.eye(len(pages)) - damping * steps.T, jumps)))
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 1000])
-def test_page_rank_with_a_dead_end_a_loop_and_an_island(spark, max_local_edges):
+def test_page_rank_with_a_dead_end_a_loop_and_an_island(spark):
     path = [("u", page, at) for at, page in enumerate(["a", "a", "b", "a", "b", ""])]
     views = views_frame(spark, [*path, ("u", "island", 100), (None, "unseen", 0)])
     moves = {("a", "a"): 1, ("a", "b"): 2, ("b", "a"): 1, ("b", ""): 1}
-    scores = dict(rank_pages(views, 0.5, tolerance=1e-5, max_local_edges=max_local_edges).collect())
-    assert scores == pytest.approx(solve_page_rank(["a", "b", "", "island"], moves, 0.5), abs=1e-5)
+    scores = dict(rank_pages(views).collect())
+    assert scores == pytest.approx(solve_page_rank(["a", "b", "", "island"], moves, 0.85), abs=1e-12)
 
 
 def test_page_rank_converges_on_odd_tables(spark, odd_tables):
@@ -54,7 +60,7 @@ def test_page_rank_converges_on_odd_tables(spark, odd_tables):
     assert scores == pytest.approx(solve_page_rank(pages, moves, 0.85), abs=1e-10)
 
 
-def test_next_page_breaks_ties_low_and_falls_back_to_the_commonest_page(spark):
+def test_next_page_breaks_ties_low_and_falls_back_to_the_commonest_page(spark, any_size):
     columns = "from_page string, to_page string"
     training = from_rows(spark, [("a", "y"), ("a", "x"), ("", "z"), ("", "z")], columns)
     asked = from_rows(spark, [("a", "?"), ("", "?"), ("new", "?")], columns)
@@ -95,7 +101,7 @@ def test_the_forecast_beats_a_flat_one_on_the_held_out_week(spark, data_dir, his
     assert ((result.forecast - result.actual) ** 2).sum() < 0.7 * ((result.pageid.map(flat) - result.actual) ** 2).sum()
 
 
-def test_visitors_with_few_unseen_pages_get_all_of_them(spark):
+def test_visitors_with_few_unseen_pages_get_all_of_them(spark, any_size):
     seen = {"crawler": "abcdefg", "busy": "abcde", "new": "a", "": "g"}
     views = [(user, page, 0) for user, pages in seen.items() for page in pages] + [(None, "h", 0), ("new", None, 0)]
     suggested = defaultdict(dict)
@@ -132,11 +138,12 @@ def test_equal_mixes_share_a_segment(spark):
     assert segment["u"] == segment["twice u"] != segment[""] == segment["w"]
 
 
-def test_clustering_still_works_when_pages_are_hashed(spark):
+def test_clustering_keeps_seventy_thousand_pages_apart(spark):
     users = ["a1", "a2", "a3", "b1", "b2", "b3"]
-    rows = [(user, f"{user[0]}{page}", 1 if page else 50) for user in users for page in range(9)]
+    rows = [(user, f"{user[0]}{page}", 1) for user in users for page in range(35_000)]
     weights = from_rows(spark, rows, "userid string, pageid string, weight long")
-    clustered = cluster_visitors(weights, F.sum("weight"), clusters=2, seed=1, max_dimensions=16)
+    assert sorted(page_dimensions(weights).toArrow()["dimension"].to_pylist()) == list(range(70_000))
+    clustered = cluster_visitors(weights, F.sum("weight"), clusters=2, seed=1)
     assert sorted(bag(clustered.selectExpr("left(userid, 1)", "cluster")).values()) == [3, 3]
     assert clustered.select("cluster").distinct().count() == 2
 
