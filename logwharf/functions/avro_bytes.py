@@ -24,7 +24,7 @@ SIZED_KINDS = ("string", "bytes")
 _FIXED_WIDTH = {"boolean": "i1", "float": "<f4", "double": "<f8"}
 
 
-class _Cursors:
+class Cursors:
     """One read position per payload. Each method advances those where ``present`` holds by one value.
 
     A cut payload reads on into its neighbour, harmlessly: it then does not stop at its own ``end``.
@@ -104,14 +104,14 @@ def find_fields(
 
     @F.arrow_udf(from_arrow_type(result_type))
     def find_avro_fields(payloads: pa.Array, schema_ids: pa.Array) -> pa.Array:
-        data, bounds = _flat_bytes(payloads)
+        data, bounds = flat_bytes(payloads)
         ids = schema_ids.to_numpy(zero_copy_only=False)
         found = {name: np.zeros(len(ids), dtype) for name, dtype in members.items()}
         absent = {f"_value_{slot}": np.ones(len(ids), bool) for slot in slots.values()}
         for writer_id in layouts.keys() & set(schema_ids.unique().to_pylist()):
             rows = np.flatnonzero(ids == writer_id)
             begin = bounds[rows]
-            cursors = _Cursors(data, begin + skip, bounds[rows + 1])
+            cursors = Cursors(data, begin + skip, bounds[rows + 1])
             for name, kind, branches in layouts[writer_id]:
                 present = cursors.has_value(kind, branches)
                 value = cursors.value(kind, present)
@@ -128,15 +128,15 @@ def find_fields(
     return find_avro_fields(payload, schema_id)
 
 
-def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in one array, not copied, and the positions at which values begin and end."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     return np.frombuffer(data or b"\0", np.uint8), np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
 
 
-def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The reverse of ``_flat_bytes``."""
+def as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *map(pa.py_buffer, (offsets, data))])
 
@@ -149,7 +149,7 @@ def _varints(numbers: np.ndarray, present: np.ndarray) -> pa.Array:
     used = rest > 0
     used[:, 0] = present
     groups = rest[used]
-    return _binary(np.where(groups > 127, groups | 128, groups).astype(np.uint8), used.sum(axis=1))
+    return as_binary(np.where(groups > 127, groups | 128, groups).astype(np.uint8), used.sum(axis=1))
 
 
 def _packed(values: pa.Array, kind: str, branches: tuple[str, ...]) -> list[pa.Array]:
@@ -164,7 +164,7 @@ def _packed(values: pa.Array, kind: str, branches: tuple[str, ...]) -> list[pa.A
         parts += [_varints(pc.binary_length(data).to_numpy(), present), data]
     elif kind in _FIXED_WIDTH:
         raw = values.drop_null().to_numpy(zero_copy_only=False).astype(_FIXED_WIDTH[kind])
-        parts.append(_binary(raw, present * raw.itemsize))
+        parts.append(as_binary(raw, present * raw.itemsize))
     elif kind != "null":
         parts.append(_varints(values.cast(pa.int64()).fill_null(0).to_numpy(), present))
     return parts

@@ -5,33 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
+from logwharf.functions.avro_types import LOGICAL_TYPES, PROMOTIONS, SPARK_TYPES, UnsupportedSchemaError
 from logwharf.functions.sql_text import quoted
 
-# Avro's primitive types and the Spark types they are read as.
-SPARK_TYPES = {
-    "null": "string",
-    "boolean": "boolean",
-    "int": "integer",
-    "long": "long",
-    "float": "float",
-    "double": "double",
-    "bytes": "binary",
-    "string": "string",
-}
-
-# Avro's promotions: the other types as which a written value may be read.
-PROMOTIONS = {
-    "int": ("long", "float", "double"),
-    "long": ("float", "double"),
-    "float": ("double",),
-    "bytes": ("string",),
-    "string": ("bytes",),
-}
-
-
-class UnsupportedSchemaError(ValueError):
-    """The schema is not a flat record of primitives and their unions with null."""
-
 
 @dataclass(frozen=True)
 class Field:
@@ -74,7 +50,7 @@ class RecordSchema:
 
     @classmethod
     def parse(cls, schema_json: str) -> "RecordSchema":
-        """Read a schema's JSON. Extra attributes of a type, logical types included, are ignored."""
+        """Read a schema's JSON. Dates, timestamps and decimals are no primitives; ``avro_types`` reads those."""
         schema = json.loads(schema_json)
         if not isinstance(schema, dict) or schema.get("type") != "record":
             raise UnsupportedSchemaError("the schema is not a record")
@@ -112,4 +88,7 @@ def _parse_field(field: dict) -> Field:
 
 
 def _type_name(declared: str | dict | list) -> str:
-    return _type_name(declared["type"]) if isinstance(declared, dict) else str(declared)
+    if not isinstance(declared, dict):
+        return str(declared)
+    base, logical = _type_name(declared["type"]), declared.get("logicalType")
+    return logical if base in LOGICAL_TYPES.get(logical, ()) else base

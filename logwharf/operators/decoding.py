@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from logwharf.functions.avro_resolution import Resolution
 from logwharf.functions.avro_schema import RecordSchema
+from logwharf.functions.avro_types import parse_record
 from logwharf.functions.frames import HEADER_BYTES, frame_body, frame_fault, frame_schema_id
 from logwharf.functions.sql_text import first_case, is_in
+from logwharf.operators.nested_avro import Reading, decode_nested_frames
 from logwharf.registry import SchemaRegistry
 from logwharf.schemas import REASON
 
@@ -47,12 +49,25 @@ def decode_framed(records: DataFrame, registry: SchemaRegistry, reader: RecordSc
     return _with_defaults(decoded, reader)
 
 
+def decode_topic(records: DataFrame, registry: SchemaRegistry, topic: str, version: int | None = None) -> DataFrame:
+    """``decode_framed`` to one version of ``topic``, by default the latest, whatever shape its schemas have."""
+    reader_id = registry.schema_id(topic, version)
+    if registry.is_flat([topic]):
+        return decode_framed(records, registry, registry.writers[reader_id])
+    reading = Reading(parse_record(registry.texts[reader_id]), list(registry.types))
+    return decode_nested_frames(records, registry, [reading])
+
+
 def framed_to_latest_json(records: DataFrame, registry: SchemaRegistry, topics: Collection[str] = ()) -> DataFrame:
     """Add ``schema_id`` and ``value_json``: each record in the latest schema of its own topic.
 
     Any mix of topics takes one pass. Null fields are omitted. Naming the ``topics`` that occur keeps the
     other subjects of a large registry out of the plan.
     """
+    if not registry.is_flat(topics):
+        latest = {topic: each for topic, each in registry.latest_ids(topics).items() if each in registry.types}
+        readings = [Reading(registry.types[latest[topic]], list(registry.types), is_in("topic", [topic])) for topic in latest]
+        return decode_nested_frames(records, registry, readings, as_json=True)
     readers = _conditions("topic", registry.latest_schemas(topics))
     resolution = Resolution(registry.writers, readers)
     resolves = first_case([(applies, resolution.resolves(reader)) for reader, applies in readers.items()], "false")
@@ -60,12 +75,18 @@ def framed_to_latest_json(records: DataFrame, registry: SchemaRegistry, topics:
     return _framed(records, registry, resolution, resolves, value_json=first_case(texts, "string(NULL)"))
 
 
-def framed_to_json(records: DataFrame, registry: SchemaRegistry, tombstone: str | None = "") -> DataFrame:
-    """Add ``schema_id`` and ``value_json``: each record as it was written, null fields included."""
-    writers = _conditions("schema_id", registry.writers)
-    resolution = Resolution(registry.writers, writers)
-    texts = [(applies, _json(resolution.as_written(writer), keep_nulls=True)) for writer, applies in writers.items()]
-    rendered = _framed(records, registry, resolution, "true", value_json=first_case(texts, "string(NULL)"))
+def framed_to_json(
+    records: DataFrame, registry: SchemaRegistry, tombstone: str | None = "", keep_nulls: bool = True
+) -> DataFrame:
+    """Add ``schema_id`` and ``value_json``: each record as it was written, by default with its null fields."""
+    if registry.types.keys() - registry.writers.keys():
+        readings = [Reading(writer, [writer_id]) for writer_id, writer in registry.types.items()]
+        rendered = decode_nested_frames(records, registry, readings, as_json=True, keep_nulls=keep_nulls)
+    else:
+        writers = _conditions("schema_id", registry.writers)
+        resolution = Resolution(registry.writers, writers)
+        texts = [(applies, _json(resolution.as_written(writer), keep_nulls)) for writer, applies in writers.items()]
+        rendered = _framed(records, registry, resolution, "true", value_json=first_case(texts, "string(NULL)"))
     return rendered.withColumn("value_json", F.nvl2("msg_value", "value_json", F.lit(tombstone)))
 
 
@@ -83,10 +104,12 @@ def with_readable_as(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
 def decode_either_framing(records: DataFrame, registry: SchemaRegistry, schema_json: str) -> DataFrame:
     """Add ``record`` and ``framing`` (plain, framed, tombstone or broken) for a topic that mixes both.
 
-    A value that is a whole plain record is taken as one, even if it could also be read as a frame.
+    A value that is a whole plain record is taken as one, even if it could also be read as a frame. Only the
+    other values are tried as frames.
     """
     plain = decode_avro(records, schema_json).withColumnRenamed("record", "_plain")
-    both = decode_framed(plain, registry, RecordSchema.parse(schema_json))
+    undecided = plain.withColumns({"_given": F.col("msg_value"), "msg_value": F.expr("nvl2(_plain, NULL, msg_value)")})
+    both = decode_framed(undecided, registry, RecordSchema.parse(schema_json)).withColumn("msg_value", F.col("_given"))
     framing = (
         F.when(F.col("msg_value").isNull(), "tombstone")
         .when(F.col("_plain").isNotNull(), "plain")
@@ -94,7 +117,7 @@ def decode_either_framing(records: DataFrame, registry: SchemaRegistry, schema_j
         .otherwise("broken")
     )
     sorted_out = both.withColumns({"framing": framing, "record": F.coalesce("_plain", "record")})
-    return sorted_out.drop("_plain", "schema_id", REASON)
+    return sorted_out.drop("_plain", "_given", "schema_id", REASON)
 
 
 def value_to_json(decoded: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
@@ -124,7 +147,7 @@ def _framed(
         ("schema_id IS NULL", REASON),
         ("_whole", "'incompatible'"),
         (is_in("schema_id", registry.writers), "'bad_body'"),
-        (is_in("schema_id", registry.unsupported), "'unsupported_schema'"),
+        (is_in("schema_id", registry.not_flat), "'unsupported_schema'"),
     ]
     columns = {name: f"IF({good}, {value}, NULL)" for name, value in decoded.items()}
     columns[REASON] = first_case(faults, "'unknown_schema'")

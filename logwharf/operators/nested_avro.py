@@ -1,40 +1,76 @@
-"""Decoding of schemas that are not flat, on clusters that have Spark's optional Avro module.
+"""Decoding of Avro records that are not flat. ``decoding`` hands such schemas over, and gets the same columns back."""
 
-That module cannot tell which body is malformed, so such a body fails the job even with a quarantine.
-"""
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from collections.abc import Mapping
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.avro.functions import from_avro
 
-from logwharf.functions.avro_schema import UnsupportedSchemaError
-from logwharf.operators.decoding import unframe
+from logwharf.functions.avro_sql import json_text, resolve
+from logwharf.functions.avro_trees import read_trees
+from logwharf.functions.avro_types import AvroType
+from logwharf.functions.frames import HEADER_BYTES, frame_fault, frame_schema_id
+from logwharf.functions.sql_text import first_case, is_in
+from logwharf.registry import SchemaRegistry
 from logwharf.schemas import REASON
 
 
-def decode_nested(records: DataFrame, schema_json: str) -> DataFrame:
-    """Add ``record`` and ``reason`` to unframed values, as ``decode_avro`` does."""
-    return _with_record(records, from_avro("msg_value", schema_json), F.lit(None).cast("string"))
+class Reading(NamedTuple):
+    """Where the condition ``applies``, what one of ``writer_ids`` wrote is read as ``reader``."""
 
+    reader: AvroType
+    writer_ids: Sequence[int]
+    applies: str = "true"
 
-def decode_nested_frames(records: DataFrame, writers: Mapping[int, str], reader: str) -> DataFrame:
-    """Add ``schema_id``, ``record`` and ``reason``, as ``decode_framed`` does. Schemas are given as JSON."""
-    schema_id = F.col("schema_id")
-    by_writer = [
-        F.when(schema_id == writer_id, from_avro("body", writer, {"avroSchema": reader}))
-        for writer_id, writer in writers.items()
-    ]
-    reason = F.coalesce(REASON, F.when(~schema_id.isin(list(writers)), "unknown_schema"))
-    return _with_record(unframe(records), F.coalesce(*by_writer), reason).drop("body")
+
+def decode_nested(records: DataFrame, schema: AvroType, as_json: bool = False) -> DataFrame:
+    """Add ``record``, or else ``value_json``, and ``reason`` to unframed values."""
+    keyed = records.withColumns({"schema_id": F.expr("IF(msg_value IS NULL, NULL, 0)"), REASON: F.expr("string(NULL)")})
+    return _decode(keyed, {0: schema}, [], 0, [Reading(schema, [0])], as_json, False).drop("schema_id")
 
 
-def _with_record(records: DataFrame, record: Column, reason: Column) -> DataFrame:
-    try:
-        return records.withColumns({"record": record, REASON: reason})
-    except AnalysisException as error:
-        if error.getCondition() != "AVRO_NOT_LOADED_SQL_FUNCTIONS_UNUSABLE":
-            raise
-        raise UnsupportedSchemaError("a schema that is not a flat record needs Spark's Avro module") from error
+def decode_nested_frames(
+    records: DataFrame,
+    registry: SchemaRegistry,
+    readings: Sequence[Reading],
+    as_json: bool = False,
+    keep_nulls: bool = False,
+) -> DataFrame:
+    """Add ``schema_id``, ``reason``, and ``record`` or else ``value_json`` by the first of ``readings`` that fits."""
+    framed = records.withColumns({"schema_id": frame_schema_id("msg_value"), REASON: frame_fault("msg_value")})
+    return _decode(framed, registry.types, registry.ids, HEADER_BYTES, readings, as_json, keep_nulls)
+
+
+def _decode(
+    records: DataFrame,
+    writers: Mapping[int, AvroType],
+    registered: Sequence[int],
+    skip: int,
+    readings: Sequence[Reading],
+    as_json: bool,
+    keep_nulls: bool,
+) -> DataFrame:
+    slots, cases = {}, []
+    for reader, writer_ids, applies in readings:
+        for writer_id in writer_ids:
+            value, holds = resolve(writers[writer_id], reader, f"_tree_{slots.get(writer_id, len(slots))}")
+            if holds != "false":
+                slots.setdefault(writer_id, len(slots))
+                good = f"_whole AND schema_id = {writer_id} AND {applies} AND {holds}"
+                cases.append((good, json_text(reader, value, keep_nulls) if as_json else value))
+    faults = [
+        *((good, "NULL") for good, _ in cases),
+        ("schema_id IS NULL", REASON),
+        ("_whole", "'incompatible'"),
+        (is_in("schema_id", writers), "'bad_body'"),
+        (is_in("schema_id", registered), "'unsupported_schema'"),
+    ]
+    name, spark_type = ("value_json", "string") if as_json else ("record", readings[0].reader.spark_type)
+    decoded = F.struct(
+        F.expr(first_case(faults, "'unknown_schema'")).alias("_reason"),
+        F.expr(first_case(cases, f"cast(NULL AS {spark_type})")).alias(name),
+    )
+    # Behind generators the walk and the result are computed once, instead of again in every filter on them.
+    walked = records.select("*", F.inline_outer(F.array(read_trees("msg_value", "schema_id", writers, list(slots), skip))))
+    kept = [column for column in records.columns if column not in (name, REASON)]
+    return walked.select(*kept, F.inline_outer(F.array(decoded))).withColumnRenamed("_reason", REASON)

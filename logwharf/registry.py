@@ -1,10 +1,13 @@
 """The schema registry, kept as a table with one row per subject and version."""
 
 from collections.abc import Collection, Iterable
+from contextlib import suppress
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from logwharf.functions.avro_schema import RecordSchema, UnsupportedSchemaError
+from logwharf.functions.avro_schema import RecordSchema
+from logwharf.functions.avro_types import AvroType, UnsupportedSchemaError, parse_record
 from logwharf.schemas import REGISTERED_SCHEMA, VALUE_SUBJECT_SUFFIX, subject_of
 from logwharf.small_tables import collect_metadata
 
@@ -12,15 +15,14 @@ from logwharf.small_tables import collect_metadata
 class SchemaRegistry:
     """The registry at one moment.
 
-    ``texts`` holds the JSON of each id, ``writers`` its fields, and ``versions`` the id of each version of
-    each topic. A schema that is not flat is noted in ``unsupported`` instead of ``writers``: a registry is
-    shared, and one team's nested schema must not stop the jobs of another.
+    ``texts`` holds the JSON of each id and ``versions`` the id of each version of each topic. ``writers`` has the
+    schemas that are flat, for which there is a faster decoder and an encoder; ``not_flat`` says why the others are not.
     """
 
     def __init__(self, rows: Iterable[tuple[int, str, int, str]]):
         self.texts: dict[int, str] = {}
         self.writers: dict[int, RecordSchema] = {}
-        self.unsupported: dict[int, str] = {}
+        self.not_flat: dict[int, str] = {}
         self.versions: dict[str, dict[int, int]] = {}
         for schema_id, subject, version, schema_json in sorted(rows):
             self.texts[schema_id] = schema_json
@@ -29,13 +31,30 @@ class SchemaRegistry:
             try:
                 self.writers[schema_id] = RecordSchema.parse(schema_json)
             except UnsupportedSchemaError as error:
-                self.unsupported[schema_id] = str(error)
+                self.not_flat[schema_id] = str(error)
 
     @property
     def ids(self) -> list[int]:
         """Every registered id, under whichever subject."""
         return list(self.texts)
 
+    @cached_property
+    def types(self) -> dict[int, AvroType]:
+        """Every schema that can be read. A registry is shared, so one team's odd schema must not stop another's job."""
+        parsed = {}
+        for schema_id, schema_json in self.texts.items():
+            with suppress(UnsupportedSchemaError):
+                parsed[schema_id] = parse_record(schema_json)
+        return parsed
+
+    def is_flat(self, topics: Collection[str] = ()) -> bool:
+        """Whether every version of each of ``topics``, by default all, is flat."""
+        return all(self.not_flat.keys().isdisjoint(self.versions[topic].values()) for topic in self.latest_ids(topics))
+
+    def latest_ids(self, topics: Collection[str] = ()) -> dict[str, int]:
+        """The id of the latest schema of each of ``topics``, by default all, that is registered."""
+        return {topic: self.schema_id(topic) for topic in topics or self.versions if topic in self.versions}
+
     def latest_version(self, topic: str) -> int:
         """The highest version under a topic's subject."""
         if topic not in self.versions:
@@ -52,13 +71,13 @@ class SchemaRegistry:
     def schema(self, topic: str, version: int | None = None) -> RecordSchema:
         """One version of a topic's schema, by default the latest."""
         schema_id = self.schema_id(topic, version)
-        if schema_id in self.unsupported:
-            raise UnsupportedSchemaError(f"schema {schema_id}: {self.unsupported[schema_id]}")
+        if schema_id in self.not_flat:
+            raise UnsupportedSchemaError(f"schema {schema_id}: {self.not_flat[schema_id]}")
         return self.writers[schema_id]
 
     def latest_schemas(self, topics: Collection[str] = ()) -> dict[str, RecordSchema]:
         """The latest schema of each of ``topics``, by default all, that is registered and flat."""
-        latest_ids = {topic: self.schema_id(topic) for topic in topics or self.versions if topic in self.versions}
+        latest_ids = self.latest_ids(topics)
         return {topic: self.writers[latest] for topic, latest in latest_ids.items() if latest in self.writers}
 
 

@@ -3,7 +3,7 @@
 import json
 import re
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 TOPIC_PARTITION = ["topic", "msg_partition"]
 POSITION = [*TOPIC_PARTITION, "msg_offset"]
@@ -27,6 +27,7 @@ def _envelope(payload_type: str) -> StructType:
 
 ENVELOPE = _envelope("binary")
 LANDED_RECORD = _envelope("string")
+DELIVERED_RECORD = _envelope("binary").add("arrived_at", "timestamp").add("delivery_no", "long")
 PAGEVIEW_ROW = (
     StructType().add("viewtime", "long").add("userid", "string").add("pageid", "string").add("ts", "timestamp")
 )
@@ -79,14 +80,26 @@ def widened(stored: StructType, incoming: StructType) -> StructType:
     columns = {column.name: column for column in stored.toNullable()}
     for column in incoming.toNullable():
         kept = columns.setdefault(column.name, column)
-        old, new = kept.dataType.simpleString(), column.dataType.simpleString()
-        if (old, new) in _WIDENINGS:
-            kept.dataType = column.dataType
-        elif old != new and (new, old) not in _WIDENINGS:
-            raise TypeError(f"column {column.name} is stored as {old} and cannot take {new}")
+        kept.dataType = _wider(kept.dataType, column.dataType, column.name)
     return StructType(list(columns.values()))
 
 
+def _wider(stored: DataType, incoming: DataType, name: str) -> DataType:
+    match stored, incoming:
+        case StructType(), StructType():
+            return widened(stored, incoming)
+        case ArrayType(), ArrayType():
+            return ArrayType(_wider(stored.elementType, incoming.elementType, name))
+        case MapType(), MapType() if stored.keyType == incoming.keyType:
+            return MapType(stored.keyType, _wider(stored.valueType, incoming.valueType, name))
+    old, new = stored.simpleString(), incoming.simpleString()
+    if (old, new) in _WIDENINGS:
+        return incoming
+    if old != new and (new, old) not in _WIDENINGS:
+        raise TypeError(f"column {name} is stored as {old} and cannot take {new}")
+    return stored
+
+
 def subject_of(topic: str) -> str:
     """The registry subject under which a topic's value schemas are versioned."""
     return topic + VALUE_SUBJECT_SUFFIX

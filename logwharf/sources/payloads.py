@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from logwharf.functions.avro_schema import UnsupportedSchemaError
-from logwharf.operators.decoding import decode_avro, decode_framed, framed_to_latest_json, value_to_json
-from logwharf.operators.nested_avro import decode_nested, decode_nested_frames
+from logwharf.functions.avro_types import UnsupportedSchemaError, parse_record
+from logwharf.operators.decoding import decode_avro, decode_topic, framed_to_json, framed_to_latest_json, value_to_json
+from logwharf.operators.nested_avro import decode_nested
 from logwharf.registry import read_registry
 from logwharf.schemas import PAGEVIEW_AVRO
 
@@ -23,11 +23,14 @@ class PlainAvro:
         try:
             return decode_avro(records, self.schema_json)
         except UnsupportedSchemaError:
-            return decode_nested(records, self.schema_json)
+            return decode_nested(records, parse_record(self.schema_json))
 
     def to_json(self, records: DataFrame, topics: Collection[str] = ()) -> DataFrame:
         """Add ``value_json`` and ``reason``."""
-        return value_to_json(self.decode(records))
+        try:
+            return value_to_json(decode_avro(records, self.schema_json))
+        except UnsupportedSchemaError:
+            return decode_nested(records, parse_record(self.schema_json), as_json=True)
 
 
 @dataclass(frozen=True)
@@ -35,22 +38,22 @@ class FramedAvro:
     """Frames that name their writer schema in the registry table at ``registry_path``.
 
     Every call reads the registry anew, so a job that decodes batch by batch sees new schemas at once.
+    With ``as_written``, JSON shows each record in its writer's schema, whatever its topic.
     """
 
     registry_path: str
+    as_written: bool = False
 
     def decode(self, records: DataFrame, topic: str, version: int | None = None) -> DataFrame:
         """Add ``schema_id``, ``reason`` and ``record``, read as one version of ``topic``, by default the latest."""
-        registry = read_registry(records.sparkSession, self.registry_path)
-        reader_id = registry.schema_id(topic, version)
-        if reader_id in registry.writers:
-            return decode_framed(records, registry, registry.writers[reader_id])
-        writers = {writer_id: registry.texts[writer_id] for writer_id in registry.versions[topic].values()}
-        return decode_nested_frames(records, writers, registry.texts[reader_id])
+        return decode_topic(records, read_registry(records.sparkSession, self.registry_path), topic, version)
 
     def to_json(self, records: DataFrame, topics: Collection[str] = ()) -> DataFrame:
         """Add ``schema_id``, ``reason`` and ``value_json``, read as the latest version of each record's topic."""
-        return framed_to_latest_json(records, read_registry(records.sparkSession, self.registry_path), topics)
+        registry = read_registry(records.sparkSession, self.registry_path)
+        if self.as_written:
+            return framed_to_json(records, registry, tombstone=None, keep_nulls=False)
+        return framed_to_latest_json(records, registry, topics)
 
 
 Payloads = PlainAvro | FramedAvro

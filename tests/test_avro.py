@@ -7,13 +7,12 @@ import io
 import json
 import random
 import struct
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
-from logwharf.functions.avro_schema import RecordSchema, UnsupportedSchemaError
+from logwharf.functions.avro_schema import RecordSchema
+from logwharf.functions.avro_types import UnsupportedSchemaError
 from logwharf.operators.decoding import decode_avro, decode_framed, framed_to_json, unframe
 from logwharf.operators.encoding import encode_framed, flag_unencodable
 from logwharf.registry import SchemaRegistry
@@ -30,6 +29,7 @@ from tests.support import (
     by_offset,
     frame,
     record,
+    records_frame,
     schema,
     values_frame,
     write_rows,
@@ -167,22 +167,23 @@ def test_damaged_bodies_are_read_as_a_byte_by_byte_reader_would(spark):
     assert by_offset(decode_avro(values_frame(spark, bodies).coalesce(1), PAGEVIEW_AVRO), "record") == expected
 
 
-def test_a_nested_schema_is_refused_without_the_avro_module(spark):
-    with pytest.raises(UnsupportedSchemaError, match="Avro module"):
-        PlainAvro(NESTED).decode(values_frame(spark, [avro(0)]))
+def test_unframed_values_may_be_nested(spark):
+    values = values_frame(spark, [avro(2, 7, 8, 0), avro(2, 7), None])
+    assert by_offset(PlainAvro(NESTED).decode(values), "record") == [([7, 8],), None, None]
+    assert by_offset(PlainAvro(NESTED).to_json(values), "value_json") == ['{"lines":[7,8]}', None, None]
 
 
-def test_nested_frames_reach_the_avro_module_with_their_writer_and_reader(spark, framed):
-    def stand_in(body, writer, options):
-        return F.array(F.hex(body), F.lit(writer), F.lit(options["avroSchema"]))
-
-    flat = schema(("id", "long"))
-    versions = [(76, "orders-value", 1, flat), (77, "orders-value", 2, NESTED)]
+def test_a_flat_topic_may_gain_a_nested_field(spark, framed):
+    nested = schema(("id", "long"), ("lines", {"type": "array", "items": "long"}, [3]))
+    versions = [(76, "orders-value", 1, schema(("id", "int"))), (77, "orders-value", 2, nested)]
     write_rows(framed.registry_path, "schema_registry", versions)
-    with patch("logwharf.operators.nested_avro.from_avro", stand_in):
-        decoded = framed.decode(values_frame(spark, [frame(76, 1), frame(77, 0), frame(1), b"", None]), "orders")
-    assert by_offset(decoded, "record") == [["02", flat, NESTED], ["00", NESTED, NESTED], None, None, None]
-    assert by_offset(decoded, "reason") == [None, None, "unknown_schema", "too_short", None]
+    values = [frame(76, 1), frame(77, 2, 0), frame(77, 2), frame(1, 5, "u", "p"), frame(9001), b"", None]
+    decoded = framed.decode(values_frame(spark, values), "orders")
+    assert by_offset(decoded, "record") == [(1, [3]), (2, [])] + [None] * 5
+    assert by_offset(decoded, "reason") == [None, None, "bad_body", "incompatible", "unknown_schema", "too_short", None]
+    mixed = records_frame(spark, [record(0, values[0], topic="orders"), record(1, values[3])])
+    texts = ['{"id":1,"lines":[3]}', '{"viewtime":5,"userid":"u","pageid":"p","referrer":"direct"}']
+    assert by_offset(framed.to_json(mixed), "value_json") == texts
 
 
 def test_frames_split_without_decoding(spark):
