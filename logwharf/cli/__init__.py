@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from logwharf.cli import batch, streams, tables
 from logwharf.session import build_session
+from logwharf.sinks.hudi import HUDI_SETTINGS
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -18,4 +19,4 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, ask for."""
     args = build_parser().parse_args(arguments)
-    args.run(build_session(f"logwharf {args.command}"), args)
+    args.run(build_session(f"logwharf {args.command}", HUDI_SETTINGS), args)

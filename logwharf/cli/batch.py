@@ -9,7 +9,7 @@ from logwharf.cli import options
 from logwharf.cli.options import BASE_PATH, QUARANTINE, REGISTRY, TOPIC, argument, command, log_options
 from logwharf.functions.text import utf8_text
 from logwharf.jobs.archive import copy_topic, land_all_topics, validate_payloads
-from logwharf.jobs.incremental import IncrementalIngest, update_page_counts
+from logwharf.jobs.incremental import TABLE_FORMATS, IncrementalIngest, update_page_counts
 from logwharf.jobs.topics import copy_with_partitions, migrate_to_latest_schema, produce_lines
 from logwharf.operators.decoding import framed_to_json
 from logwharf.operators.records import inspect_records
@@ -34,6 +34,7 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     options.payload_options,
     QUARANTINE,
     _SAVED_OFFSETS,
+    argument("--format", choices=TABLE_FORMATS, default="committed", help="all but the default are catalog tables"),
     argument("--partition-by", help="column by which to slice a new table"),
     argument("--records-per-run", type=int, help="commit after this many records per partition"),
     argument("--replay-quarantine", action="store_true", help="afterwards land quarantined records that decode now"),
@@ -48,6 +49,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         saved_offsets=_saved_offsets(spark, args),
         partition_by=args.partition_by,
         quarantine=args.quarantine,
+        table_format=args.format,
     )
     if args.records_per_run is None:
         job.run()

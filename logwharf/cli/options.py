@@ -11,9 +11,9 @@ from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.hudi import HudiTable
 from logwharf.sinks.micro_batches import StreamSettings
 from logwharf.sinks.table import Table, by_day
+from logwharf.sinks.targets import AppendTarget
 from logwharf.sources.payloads import FramedAvro, Payloads, PlainAvro
 from logwharf.sources.topics import FileLog, KafkaLog, Log
-from logwharf.streaming.landing import AppendTarget
 
 Option = Callable[[ArgumentParser], object]
 Action = Callable[[SparkSession, Namespace], None]
@@ -70,11 +70,12 @@ def payload_options(parser: ArgumentParser) -> None:
     encoding = parser.add_mutually_exclusive_group()
     encoding.add_argument("--registry", help="values are framed, with their schemas in this table")
     encoding.add_argument("--schema", type=Path, help="values are unframed, in this Avro schema (default: pageview)")
+    parser.add_argument("--as-written", action="store_true", help="write frames as JSON in their own schemas")
 
 
 def payloads_from(args: Namespace) -> Payloads:
     if args.registry:
-        return FramedAvro(args.registry)
+        return FramedAvro(args.registry, args.as_written)
     return PlainAvro(args.schema.read_text(encoding="utf-8")) if args.schema else PlainAvro()
 
 
@@ -107,7 +108,7 @@ def target_options(parser: ArgumentParser) -> None:
 
 def target_from(spark: SparkSession, args: Namespace, time_column: str) -> AppendTarget:
     if args.hudi_path:
-        return HudiTable(args.hudi_path, [time_column], time_column)
+        return HudiTable(spark, args.hudi_path, [time_column], [time_column])
     return catalog_table_from(spark, args) if args.table else Table(spark, args.table_path, by_day(time_column))
 
 

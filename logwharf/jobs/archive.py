@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.operators.decoding import decode_framed, framed_to_latest_json
+from logwharf.operators.decoding import decode_topic, framed_to_latest_json
 from logwharf.operators.records import as_envelope, with_source_position
 from logwharf.registry import SchemaRegistry
 from logwharf.schemas import POSITION, table_path_of
@@ -28,7 +28,7 @@ def copy_topic(log: Log, topic: str, base_path: str, output: str = "table") -> N
     if output == "table":
         bulk_append(records, path)
     elif output == "hudi":
-        HudiTable(path, POSITION, "msg_timestamp").write(records, "bulk_insert")
+        HudiTable(log.spark, path, POSITION, ["msg_timestamp"]).write(records, "bulk_insert")
     elif output == "console":
         to_console(records)
     else:
@@ -49,8 +49,8 @@ def land_all_topics(
     """
     records = log.read_topic()
     found = sorted(topic for (topic,) in collect_metadata(records.select("topic").distinct(), "topics"))
-    readers = registry.latest_schemas()
-    paths = {topic: table_path_of(base_path, topic) for topic in found if topic in readers}
+    readable = [topic for topic, latest in registry.latest_ids().items() if latest in registry.types]
+    paths = {topic: table_path_of(base_path, topic) for topic in found if topic in readable}
     if len(set(paths.values())) < len(paths):
         raise ValueError(f"two of these topics would share a table: {list(paths)}")
 
@@ -60,6 +60,6 @@ def land_all_topics(
             insert(records, by_topic, partition_by="topic")
             records = read_inserted(log.spark, by_topic, records.schema, partition_by="topic")
         for topic, path in paths.items():
-            decoded = decode_framed(records.where(F.col("topic") == topic), registry, readers[topic])
+            decoded = decode_topic(records.where(F.col("topic") == topic), registry, topic)
             bulk_append(with_source_position(decoded), path)
     return paths

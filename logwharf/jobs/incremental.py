@@ -6,29 +6,35 @@ were, so its retry loses and doubles nothing.
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwharf.operators.counting import count_by
 from logwharf.operators.joins import look_up
-from logwharf.operators.offsets import Offsets, between_offsets, distinct_offsets, offset_words
+from logwharf.operators.offsets import Offsets, distinct_offsets, offset_words
 from logwharf.operators.ordered import number_block, with_row_number
-from logwharf.operators.records import as_envelope, with_source_position
-from logwharf.schemas import consumer_group_of, table_path_of
+from logwharf.operators.records import with_source_position
+from logwharf.schemas import consumer_group_of, table_name_of, table_path_of
 from logwharf.scratch import materialized
+from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.folders import folder_label
-from logwharf.sinks.quarantine import read_quarantine, screen
+from logwharf.sinks.hudi import HudiTable
+from logwharf.sinks.quarantine import RECEIPT, read_rejected_by, release_rejected, screened
 from logwharf.sinks.table import Table
+from logwharf.sinks.targets import AppendTarget, append_to
 from logwharf.small_tables import collect_metadata
 from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
 
+TABLE_FORMATS = ("committed", "parquet", "orc", "iceberg", "hudi")
+
+_POSITION = ["msg_partition", "msg_offset"]
 _RUN_REPORT = (
     "msg_partition int, records bigint, first_offset bigint, next_offset bigint, rows_read bigint, rows_landed bigint"
 )
 
 
-def resume_offsets(table: Table, topic: str, saved_offsets: DataFrame | None = None) -> dict[int, int]:
+def resume_offsets(table: AppendTarget, topic: str, saved_offsets: DataFrame | None = None) -> dict[int, int]:
     """Where to go on in each partition: the later of the table's own offset and its consumer group's."""
     offsets = dict(table.progress.get("next_offsets", []))
     if saved_offsets is not None:
@@ -42,7 +48,8 @@ class IncrementalIngest:
     """Inserts a topic's new records, as typed columns with their positions, into the table named after it.
 
     Nothing is deduplicated. Offsets also move past tombstones and quarantined records. ``saved_offsets``
-    lets the job take over from where its consumer group stopped.
+    lets the job take over from where its consumer group stopped. Every ``table_format`` but "committed", the
+    library's own, gives a table in ``database``, by default the current one, that plain SQL can query by name.
     """
 
     def __init__(
@@ -55,12 +62,16 @@ class IncrementalIngest:
         saved_offsets: DataFrame | None = None,
         partition_by: str | None = None,
         quarantine: str | None = None,
+        table_format: str = "committed",
+        database: str | None = None,
     ):
-        self.table = Table(log.spark, table_path_of(base_path, topic), partition_by and folder_label(partition_by))
+        self.table = _topic_table(log.spark, topic, base_path, table_format, partition_by, database)
+        release_rejected(log.spark, self.table.progress)
         self.offsets = resume_offsets(self.table, topic, saved_offsets)
         self._log = log
         self._topic = topic
         self._payloads = payloads
+        self._partition_by = partition_by
         self._quarantine = quarantine
 
     def run(self, stop: Offsets | None = None) -> None:
@@ -104,37 +115,39 @@ class IncrementalIngest:
     def replay_quarantine(self) -> None:
         """Land the quarantined records that decode now, for example because their schema was registered late.
 
-        Each lands once, however often this is called. Records past the saved offsets were quarantined by
-        a run that then crashed, and are left to the next run.
+        Each lands as often as the run that set it aside had read it, however often this is called.
         """
         if self._quarantine is None:
             raise ValueError("this ingest has no quarantine to replay")
-        waiting = read_quarantine(self._log.spark, self._quarantine).where(F.col("topic") == self._topic)
-        passed = between_offsets(as_envelope(waiting), {}, self.offsets)
-        position = ["msg_partition", "msg_offset"]
-        with materialized(with_source_position(self._payloads.decode(passed, self._topic))) as rows:
-            landed = look_up(self.table.read().select(*position), rows.select(*position), position, "left_semi")
-            self.table.append(rows.join(landed.distinct(), position, "left_anti"))
+        noted = self._commits(f"{RECEIPT} array<string>").select(f"noted.{RECEIPT}").dropna()
+        waiting = read_rejected_by(self._log.spark, [receipt for (receipt,) in collect_metadata(noted, "runs")])
+        with materialized(with_source_position(self._payloads.decode(waiting, self._topic))) as rows:
+            landed = look_up(self.table.read().select(*_POSITION), rows.select(*_POSITION), _POSITION, "left_semi")
+            append_to(self.table, rows.join(landed.distinct(), _POSITION, "left_anti"), None, self._partition_by)
 
     def history(self) -> DataFrame:
         """What each committed run took from each partition; ``run_no`` is the table version it wrote."""
-        commits = self.table.history(f"run array<struct<{_RUN_REPORT}>>")
-        return commits.selectExpr("version AS run_no", "inline(noted.run)")
+        return self._commits(f"run array<struct<{_RUN_REPORT}>>").selectExpr("version AS run_no", "inline(noted.run)")
+
+    def _commits(self, entries: str) -> DataFrame:
+        if isinstance(self.table, HudiTable):
+            raise ValueError("the history of a Hudi table is in its own timeline")
+        return self.table.history(entries)
 
     def _land(self, ranges: list[dict], notes: dict) -> None:
         """Commit the records in one range per partition together with the new offsets, a report and ``notes``."""
         reached = {taken["msg_partition"]: taken["next_offset"] for taken in ranges}
 
-        def progress(written: DataFrame) -> dict:
+        def report(written: DataFrame) -> dict:
             landed = dict(collect_metadata(count_by(written, "msg_partition"), "partitions"))
-            report = [{**taken, "rows_landed": landed.get(taken["msg_partition"], 0)} for taken in ranges]
-            return {**notes, **_advanced(self.offsets, reached), "run": report}
+            run = [{**taken, "rows_landed": landed.get(taken["msg_partition"], 0)} for taken in ranges]
+            return {**notes, **_advanced(self.offsets, reached), "run": run}
 
         if not ranges and self.table.exists():
-            self.table.append(self.table.read().limit(0), {"run": []})
             return
-        decoded = self._payloads.decode(self._backlog(reached), self._topic)
-        self.table.append(with_source_position(screen(decoded, self._quarantine)), progress)
+        with screened(self._payloads.decode(self._backlog(reached), self._topic), self._quarantine) as (good, receipt):
+            rows = with_source_position(good)
+            append_to(self.table, rows, lambda written: report(written) | receipt, self._partition_by)
         self.offsets.update(reached)
 
     def _backlog(self, stop: Offsets | None = None) -> DataFrame:
@@ -161,6 +174,23 @@ def update_page_counts(
         table.overwrite(counts, _advanced(start, reached))
 
 
+def _topic_table(
+    spark: SparkSession, topic: str, base_path: str, table_format: str, partition_by: str | None, database: str | None
+) -> AppendTarget:
+    path = table_path_of(base_path, topic)
+    if table_format not in TABLE_FORMATS:
+        raise ValueError(f"the table format must be one of {TABLE_FORMATS}")
+    if table_format == "committed":
+        return Table(spark, path, partition_by and folder_label(partition_by))
+    database = database or spark.catalog.currentDatabase()
+    if table_format == "hudi":
+        return HudiTable(spark, path, _POSITION, ["msg_offset"], partition_by, database)
+    catalog = f"spark.sql.catalog.{spark.catalog.currentCatalog()}"
+    if table_format == "iceberg" and "iceberg" not in spark.conf.get(catalog, ""):
+        raise ValueError(f"an Iceberg table needs a session in which {catalog} names Iceberg's catalog")
+    return CatalogTable(spark, f"`{database}`.`{table_name_of(topic).replace('.', '_')}`", path, table_format)
+
+
 def _advanced(start: Offsets, reached: Offsets) -> dict:
     return {"next_offsets": sorted({**start, **reached}.items())}
 

@@ -48,15 +48,23 @@ def upsert_batches_in_order(table: KeyedTable, rows: DataFrame, batch_column: st
     """Upsert ``rows`` batch by batch, in the order of a date or number column, with one commit for each.
 
     One pass precombines all batches and stores each in a folder of its own, so the input is not scanned
-    again for every batch. A second call goes on after the last batch that was committed.
+    again for every batch. A later call applies the last committed batch again, which may have grown, and goes on
+    from there. It skips older batches that were applied as they are, and refuses any other before it changes anything.
     """
     with temporary_folder(table.spark) as folder:
         insert(latest_by_key(rows, [batch_column, *table.rule.keys], table.rule.ordering), folder, batch_column)
-        batches = read_inserted(table.spark, folder, rows.schema, batch_column)
-        found = sorted(collect_metadata(batches.select(batch_column).distinct(), "batches"))
-        labels, last = [str(label) for (label,) in found], table.progress.get(batch_column)
-        for label in labels[labels.index(last) + 1 :] if last in labels else labels:
-            table.upsert(batches.where(F.col(batch_column) == label), {batch_column: label})
+        batches, label = read_inserted(table.spark, folder, rows.schema, batch_column), F.col(batch_column)
+        last = F.lit(table.progress.get(batch_column)).cast(rows.schema[batch_column].dataType)
+        summed = batches.groupBy(label).agg(F.bit_xor(F.xxhash64(*rows.columns)).alias("checksum"))
+        described = summed.select(label, (label < last).alias("is_older"), "checksum")
+        found = sorted(collect_metadata(described, "batches"))
+        checksums = table.history("batch_checksum bigint").select("noted.batch_checksum").distinct()
+        applied = {checksum for (checksum,) in collect_metadata(checksums, "batches")}
+        if refused := [str(batch[0]) for batch in found if batch.is_older and batch.checksum not in applied]:
+            raise ValueError(f"batches {refused} are older than {table.progress[batch_column]}, which has been applied")
+        for value, _, checksum in found:
+            if checksum not in applied:
+                table.upsert(batches.where(label == value), {batch_column: str(value), "batch_checksum": checksum})
         if not table.exists():
             table.upsert(batches)
 
@@ -91,11 +99,9 @@ def erase_visitors(table: Table, profile_records: DataFrame) -> None:
 def reload_table(target: CatalogTable, log: Log, topic: str, payloads: Payloads, quarantine: str | None = None) -> None:
     """Drop a landed catalog table, create it anew and load it with all that its topic still holds.
 
-    The old files stay where they are, so ``target`` must name an unused location. The topic is checked
+    The old files stay where they are, and the new table gets a folder beside theirs. The topic is checked
     before the table is dropped, so that a bad value cannot leave it empty.
     """
-    if target.folder and any(target.folder.files_and_bytes()):
-        raise ValueError(f"{target.folder.path} is not empty; rebuild the table at a new location")
     decoded = payloads.to_json(log.read_topic(topic), [topic])
     screen_now(decoded, quarantine)
     target.drop()

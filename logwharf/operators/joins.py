@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.sketches import frequent_values
-from logwharf.small_tables import collect_metadata, estimated_bytes
-
-# Spark's own limit for broadcasting. Rows this few also fit any one task.
-SMALL_BYTES = 10 << 20
+from logwharf.small_tables import SMALL_BYTES, collect_metadata, estimated_bytes
 
 # A key is hot if it alone would fill a reducer, but rarer keys than this are left to adaptive execution.
 MIN_HOT_SHARE = 0.0001

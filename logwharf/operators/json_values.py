@@ -1,10 +1,15 @@
-"""Strict validation of the JSON values in landed tables."""
+"""Strict validation and profiling of the JSON values in landed tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.functions.times import utc_date
+from logwharf.operators.joins import look_up
 from logwharf.schemas import REASON
+from logwharf.scratch import materialize
+from logwharf.session import overridden
 
+_DAY = ["topic", "record_date"]
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Read as a string, any JSON value would pass; a variant remembers what it was.
@@ -16,14 +21,9 @@ def parse_json_pageviews(landed: DataFrame) -> DataFrame:
 
     It must be one whole object with a 64-bit integer ``viewtime`` and string ``userid`` and ``pageid``.
     Nothing is coerced. A null value has neither record nor reason.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first
-    element of an array whose second carries the text's hash: only a text that is one whole value lets
-    the parser reach that marker in second place.
     """
     text = F.col("msg_value")
-    marker = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":'), marker.cast("string"), F.lit("}]"))
+    wrapped, marker = _followed_by_marker(text)
     members, after = F.get("_parsed", 0), F.get("_parsed", 1)
     valid = (after["_marker"] == marker) & members.viewtime.isNotNull()
     valid &= _is_string(members.userid) & _is_string(members.pageid)
@@ -41,5 +41,53 @@ def parse_json_pageviews(landed: DataFrame) -> DataFrame:
     )
 
 
+def profile_json(landed: DataFrame) -> DataFrame:
+    """Per topic and UTC day, how often each top-level ``member`` of the JSON values has each ``kind`` of value.
+
+    Of repeated names the last counts. A row that is no whole object counts under the empty member, as a tombstone
+    or as invalid. ``share`` is of all the day's rows, and ``distinct_values`` is given for integers and strings.
+    """
+    dated = landed.withColumn("record_date", utc_date(F.col("msg_timestamp")))
+    with overridden(landed.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        counted = materialize(_count_members(dated), "json_members")
+    shares = look_up(counted, materialize(dated.groupBy(*_DAY).count(), "daily_rows"), _DAY, "inner")
+    return shares.selectExpr(*_DAY, "member", "kind", "row_count", "row_count / count AS share", "distinct_values")
+
+
+def _count_members(dated: DataFrame) -> DataFrame:
+    text, value = F.col("msg_value"), F.col("value")
+    wrapped, marker = _followed_by_marker(text)
+    # Behind a generator the text is parsed once.
+    parsed = dated.withColumn("parsed", F.explode_outer(F.array(F.try_parse_json(wrapped))))
+    is_whole = F.try_variant_get("parsed", "$[1]._marker", "bigint") == marker
+    objects = parsed.withColumn("members", F.when(is_whole, F.try_variant_get("parsed", "$[0]", "map<string, variant>")))
+    type_name = F.lower(F.regexp_substr(F.schema_of_variant(value), F.lit("[A-Z]+")))
+    kind = (
+        F.when(text.isNull(), "tombstone")
+        .when(F.isnull("members"), "invalid")
+        .when(value.isNull() | (type_name == "void"), "null")
+        .when(type_name == "bigint", "integer")
+        .when(type_name.isin("decimal", "double"), "number")
+        .otherwise(type_name)
+    )
+    members = objects.where("members IS NULL OR size(members) > 0").select("*", F.explode_outer("members"))
+    observed = members.select(*_DAY, F.coalesce("key", F.lit("")).alias("member"), kind.alias("kind"), value)
+    is_compared = F.col("kind").isin("integer", "string")
+    return observed.groupBy(*_DAY, "member", "kind").agg(
+        F.count("*").alias("row_count"),
+        F.when(is_compared, F.count_distinct(F.when(is_compared, value.cast("string")))).alias("distinct_values"),
+    )
+
+
+def _followed_by_marker(text: Column) -> tuple[Column, Column]:
+    """``text`` as the first element of a JSON array whose second carries the text's hash, and that hash.
+
+    Spark's parsers stop after the first value and ignore the rest. Only a text that is one whole value lets them
+    reach the marker in second place.
+    """
+    marker = F.xxhash64(text)
+    return F.concat(F.lit("["), text, F.lit(',{"_marker":'), marker.cast("string"), F.lit("}]")), marker
+
+
 def _is_string(variant: Column) -> Column:
     return F.schema_of_variant(variant) == "STRING"

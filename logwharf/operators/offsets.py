@@ -4,21 +4,22 @@ Offsets have gaps and records are redelivered, so neither an offset range nor a
 records there are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.sql_text import quoted
+from logwharf.functions.sql_text import is_in, quoted
 from logwharf.operators.ordered import number_block, with_row_number, with_row_number_of_copies
 from logwharf.schemas import TOPIC_PARTITION
-from logwharf.small_tables import broadcast_if_small, collect_if_small, from_rows
+from logwharf.small_tables import collect_metadata, from_rows
 
 # An offset for each of some partitions of one topic.
 Offsets = Mapping[int, int]
 
-# Up to this many partitions, offset bounds are spelled out as a filter that Parquet scans can use.
+# The filter that reaches Parquet scans has at most this many offset ranges; more partitions share them.
 MAX_SPELLED_OUT = 64
 
 WORD_BITS = 6
@@ -30,31 +31,34 @@ def between_offsets(records: DataFrame, start: Offsets, stop: Offsets | None = N
     A partition missing from ``start`` is read from its beginning. If ``stop`` is given, a partition
     missing from it is not read at all.
     """
-    partitions = sorted(start if stop is None else stop)
-    if len(partitions) > MAX_SPELLED_OUT:
-        return _join_bounds(records, partitions, start, stop)
-    ranges = []
-    for partition in partitions:
-        bounds = [f"msg_partition = {partition:d}"]
-        bounds += [f"msg_offset >= {start[partition]:d}"] if partition in start else []
-        bounds += [f"msg_offset < {stop[partition]:d}"] if stop else []
+    partitions = list(start if stop is None else stop)
+    near = records.where(_scan_filter(start, stop))
+    if len(partitions) <= MAX_SPELLED_OUT:
+        return near
+    rows = [(partition, start.get(partition), stop and stop[partition]) for partition in partitions]
+    bounds = F.broadcast(from_rows(records.sparkSession, rows, "msg_partition int, _start bigint, _stop bigint"))
+    inside = "(_start IS NULL OR msg_offset >= _start) AND (_stop IS NULL OR msg_offset < _stop)"
+    return near.join(bounds, "msg_partition", "left").where(inside).select(*records.columns)
+
+
+def _scan_filter(start: Offsets, stop: Offsets | None) -> str:
+    """The bounds as a filter. Partitions that share a range have similar offsets, and get the widest of their bounds."""
+    by_start = sorted(start if stop is None else stop, key=lambda partition: (partition in start, start.get(partition)))
+    size, ranges = -(-len(by_start) // MAX_SPELLED_OUT) or 1, []
+    for group in (by_start[first : first + size] for first in range(0, len(by_start), size)):
+        bounds = [is_in("msg_partition", group)]
+        bounds += [f"msg_offset >= {start[group[0]]:d}"] if group[0] in start else []
+        bounds += [f"msg_offset < {max(stop[partition] for partition in group):d}"] if stop else []
         ranges.append(" AND ".join(bounds))
-    if stop is None:
-        ranges.append(" AND ".join(f"msg_partition != {partition:d}" for partition in partitions) or "true")
-    return records.where(" OR ".join(ranges) or "false")
+    return " OR ".join(ranges if stop is not None else [*ranges, _other_than(start)]) or "false"
 
 
-def _join_bounds(records: DataFrame, partitions: list[int], start: Offsets, stop: Offsets | None) -> DataFrame:
-    """Apply the bounds by a join. The scan can still skip what lies outside all of them."""
-    if stop:
-        records = records.where(F.col("msg_offset") < max(stop.values()))
-    if stop and stop.keys() <= start.keys():
-        records = records.where(F.col("msg_offset") >= min(start[partition] for partition in stop))
-    rows = [(partition, start.get(partition), stop and stop[partition]) for partition in partitions]
-    bounds = from_rows(records.sparkSession, rows, "msg_partition int, _start bigint, _stop bigint")
-    bounded = records.join(bounds, "msg_partition", "left" if stop is None else "inner")
-    inside = "(_start IS NULL OR msg_offset >= _start) AND (_stop IS NULL OR msg_offset < _stop)"
-    return bounded.where(inside).select(*records.columns)
+def _other_than(partitions: Collection[int]) -> str:
+    """The other partitions, as ranges: Parquet's statistics can rule those out, but not a NOT IN."""
+    firsts = sorted(partition for partition in partitions if partition - 1 not in partitions)
+    lasts = sorted(partition for partition in partitions if partition + 1 not in partitions)
+    outside = [f"(msg_partition < {first:d} OR msg_partition > {last:d})" for first, last in zip(firsts, lasts)]
+    return " AND ".join(outside) or "true"
 
 
 def offset_words(records: DataFrame, group: Sequence[Column | str], *aggregates: Column) -> DataFrame:
@@ -81,14 +85,17 @@ def offsets_at_time(records: DataFrame, moment: datetime) -> DataFrame:
 
 def replay_from(records: DataFrame, moment: datetime) -> DataFrame:
     """Each record once from its partition's offset for ``moment`` on, even if it is stamped earlier."""
-    starts = broadcast_if_small(offsets_at_time(records, moment))
-    if few_starts := collect_if_small(starts, MAX_SPELLED_OUT):
-        ranges = [
-            f"topic = {quoted(topic)} AND msg_partition = {partition} AND msg_offset >= {offset}"
-            for topic, partition, offset in few_starts
-        ]
-        records = records.where(" OR ".join(ranges))
-    rewound = records.join(starts, TOPIC_PARTITION).where("msg_offset >= start_offset")
+    found, by_topic = offsets_at_time(records, moment), defaultdict(dict)
+    rows = collect_metadata(found, "partitions")
+    for topic, partition, offset in rows:
+        by_topic[topic][partition] = offset
+    ranges = [
+        f"topic = {quoted(topic)} AND {is_in('msg_partition', start)} AND ({_scan_filter(start, None)})"
+        for topic, start in by_topic.items()
+    ]
+    starts = F.broadcast(from_rows(records.sparkSession, rows, found.schema))
+    near = records.where(" OR ".join(ranges) or "false")
+    rewound = near.join(starts, TOPIC_PARTITION).where("msg_offset >= start_offset")
     return rewound.select(*records.columns, "start_offset").distinct()
 
 

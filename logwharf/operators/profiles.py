@@ -35,6 +35,16 @@ def deleted_visitors(records: DataFrame) -> DataFrame:
     return _latest_records(tombstones).where("msg_value").select(F.col("msg_key").alias("visitor_key"))
 
 
+def visitors_in(views: DataFrame) -> DataFrame:
+    """Each ``visitor_key`` that has a view."""
+    return _keyed_by_visitor(views).select("visitor_key").distinct()
+
+
+def profiles_of(profiles: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The ``current_profiles`` of the given ``visitor_key`` values."""
+    return look_up(profiles, visitors, ["visitor_key"], "left_semi")
+
+
 def views_of(views: DataFrame, visitors: DataFrame) -> DataFrame:
     """The views of the given ``visitor_key`` values."""
     return look_up(_keyed_by_visitor(views), visitors, ["visitor_key"], "left_semi").drop("visitor_key")

@@ -128,11 +128,11 @@ def out_of_order(records: DataFrame, tolerance: timedelta) -> DataFrame:
 def timestamp_collisions(records: DataFrame) -> DataFrame:
     """The timestamps that several records share, which an upsert keyed on time would reduce to one."""
     moment = ["topic", "msg_timestamp"]
-    payloads = records.select(*POSITION, "msg_timestamp", "msg_key", "msg_value").distinct()
+    payloads = records.select(*POSITION, "msg_timestamp", _payload_digest()).distinct()
     collisions = payloads.groupBy(*moment).agg(
         F.count("*").alias("records"),
         (F.count("*") - 1).alias("overwritten"),
-        F.count_distinct(F.struct("msg_key", "msg_value")).alias("distinct_payloads"),
+        F.count_distinct("payload").alias("distinct_payloads"),
     )
     return collisions.where("records > 1")
 
@@ -142,7 +142,7 @@ def producer_retries(records: DataFrame) -> DataFrame:
 
     Unlike redeliveries, these ``retries`` survive deduplication by position, and inflate every count.
     """
-    sent = records.where(F.col("msg_value").isNotNull()).groupBy(*TOPIC_PARTITION, "msg_key", "msg_value")
+    sent = records.where(F.col("msg_value").isNotNull()).groupBy(*TOPIC_PARTITION, _payload_digest())
     attempts = sent.agg(F.count_distinct("msg_offset").alias("attempts"))
     return attempts.groupBy(*TOPIC_PARTITION).agg(
         F.sum("attempts").alias("records"),
@@ -228,6 +228,13 @@ def _end_of(word: Column, bits: Column) -> Column:
     return F.shiftleft(word, WORD_BITS) + F.length(F.bin(bits))
 
 
+def _payload_digest() -> Column:
+    """A SHA-256 that is shuffled in place of key and value. Their sizes tell null from empty, and where one ends."""
+    sizes = F.format_string("%s,%s,", F.octet_length("msg_key"), F.octet_length("msg_value")).cast("binary")
+    content = F.concat(sizes, *(F.coalesce(name, F.lit(b"")) for name in ("msg_key", "msg_value")))
+    return F.unhex(F.sha2(content, 256)).alias("payload")
+
+
 def _sizes(records: DataFrame) -> DataFrame:
     """Records with the size of the value in its place, so that no payload is shuffled."""
     return records.select(*POSITION, "msg_key", F.octet_length("msg_value").alias("value_bytes"))

@@ -9,13 +9,15 @@ from logwharf.jobs.archive import copy_topic, land_all_topics
 from logwharf.jobs.incremental import IncrementalIngest
 from logwharf.operators.records import as_hex, as_pageviews
 from logwharf.plans.inputs import PAGEVIEWS, Inputs, Workspace
-from logwharf.plans.sql_parts import ENVELOPE_TAIL, PAST_SAVED_OFFSET, WITH_FRAMED_LOG, WITH_PLAIN_LOG
+from logwharf.plans.sql_parts import ENVELOPE_TAIL, PAST_SAVED_OFFSET, WITH_FRAMED_LOG, WITH_PLAIN_LOG, decoding
 from logwharf.schemas import PAGEVIEW_ROW, table_name_of, table_path_of
+from logwharf.scratch import materialize
 from logwharf.sinks.folders import insert, read_inserted
 from logwharf.sinks.quarantine import screen
-from logwharf.small_tables import from_rows
+from logwharf.small_tables import collect_metadata, from_rows
 from logwharf.sources.files import read_table
 from logwharf.sources.payloads import PlainAvro
+from logwharf.sources.topics import DeliveredLog
 
 CATCH_UP_RUNS = 4
 
@@ -85,6 +87,37 @@ FROM runs LEFT JOIN views USING (msg_partition, msg_offset) GROUP BY ALL
 """
 
 
+def ingest_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest each delivery of the pageview topic into a catalog table, and sum its pages up in SQL after each run."""
+    inputs, work = Inputs(spark, data_dir), Workspace(spark, "catalog_ingest")
+    deliveries = inputs.table("delivered_log").where(F.col("topic") == PAGEVIEWS).select("delivery_no").distinct()
+    target = {"quarantine": work.quarantine, "table_format": "parquet", "database": work.database()}
+    page_totals = """
+        SELECT bigint(:delivery) AS delivery_no, pageid, count(*) AS views, count(DISTINCT userid) AS visitors,
+            max(msg_timestamp) AS last_ts
+        FROM IDENTIFIER(:name) GROUP BY pageid"""
+    totals = from_rows(spark, [], "delivery_no bigint, pageid string, views bigint, visitors bigint, last_ts timestamp")
+    for (delivery,) in sorted(collect_metadata(deliveries, "deliveries")):
+        log = DeliveredLog(spark, inputs.path("delivered_log"), delivery)
+        ingest = IncrementalIngest(log, PAGEVIEWS, work.base_path, inputs.framed_avro(), **target)
+        ingest.run()
+        seen = spark.sql(page_totals, {"delivery": delivery, "name": ingest.table.name})
+        totals = totals.union(materialize(seen, "page_totals"))
+    return totals
+
+
+TOTALS_PER_DELIVERY_SQL = f"""{decoding("delivered_log")},
+ends AS (
+    SELECT msg_partition, delivery_no, max(max(msg_offset)) OVER (
+        PARTITION BY msg_partition ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS read_up_to
+    FROM delivered_log WHERE topic = 'pageviews' GROUP BY msg_partition, delivery_no
+),
+landed AS (FROM views JOIN ends USING (msg_partition, delivery_no) WHERE read_up_to IS NULL OR msg_offset > read_up_to)
+SELECT runs.delivery_no, pageid, count(*) AS views, count(DISTINCT userid) AS visitors, max(msg_timestamp) AS last_ts
+FROM (SELECT DISTINCT delivery_no FROM ends) AS runs JOIN landed ON landed.delivery_no <= runs.delivery_no GROUP BY ALL
+"""
+
+
 def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each topic of the framed log in its own typed table, and show all those tables together."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark, "all_topics")

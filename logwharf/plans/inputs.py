@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf import schemas
+from logwharf.functions.sql_text import quoted
 from logwharf.registry import SchemaRegistry, read_registry
 from logwharf.scratch import scratch_folder
 from logwharf.sinks.catalog import CatalogTable
@@ -15,6 +16,7 @@ from logwharf.storage import unique_name
 PAGEVIEWS = "pageviews"
 PLAIN_PAGEVIEWS = "pageviews-plain"
 PROFILES = "pageviews-compacted"
+CHECKOUTS = "checkouts"
 
 TABLES = {
     "framed_log": schemas.ENVELOPE,
@@ -26,6 +28,9 @@ TABLES = {
     "pageview_history": schemas.PAGEVIEW_ROW,
     "text_lines": schemas.TEXT_LINE,
     "keyed_lines": schemas.NUMBERED_LINE,
+    "delivered_log": schemas.DELIVERED_RECORD,
+    "shop_log": schemas.ENVELOPE,
+    "shop_registry": schemas.REGISTERED_SCHEMA,
 }
 
 
@@ -70,3 +75,9 @@ class Workspace:
     def catalog_table(self) -> CatalogTable:
         name = unique_name(self._label)
         return CatalogTable(self._spark, name, f"{self.base_path}/{name}")
+
+    def database(self) -> str:
+        """Create a database for tables whose names are given, and return its name."""
+        name = unique_name(self._label)
+        self._spark.sql(f"CREATE DATABASE {name} LOCATION {quoted(self.base_path)}")
+        return name

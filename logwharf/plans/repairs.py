@@ -1,12 +1,12 @@
 """Repairs of tables that have already landed. Each plan first stores the table as it stands."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwharf.jobs.maintenance import erase_visitors, merge_topic, promote_landed_json, reload_table, replace_day
+from logwharf.operators.json_values import profile_json
 from logwharf.plans.inputs import PAGEVIEWS, PROFILES, Inputs, Workspace
 from logwharf.plans.sql_parts import ENVELOPE_TAIL, LATEST_PROFILE_RECORDS, PAGEVIEW_MEMBERS, WITH_FRAMED_LOG, text
 from logwharf.schemas import LANDED_RECORD, PAGEVIEW_ROW
@@ -78,14 +78,13 @@ ANTI JOIN (FROM {LATEST_PROFILE_RECORDS} WHERE msg_value IS NULL) ON encode(user
 def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the damaged landed table, reload it from the pageview topic, and sum up each partition."""
     inputs, work = Inputs(spark, data_dir), Workspace(spark, "rebuilt")
-    damaged = work.catalog_table()
-    damaged.create(LANDED_RECORD, partition_by="msg_partition")
-    damaged.append(inputs.table("landed_records"))
+    table = work.catalog_table()
+    table.create(LANDED_RECORD, partition_by="msg_partition")
+    table.append(inputs.table("landed_records"))
 
-    rebuilt = replace(damaged, location=work.table_path)
-    reload_table(rebuilt, inputs.log("framed_log"), PAGEVIEWS, inputs.framed_avro(), work.quarantine)
+    reload_table(table, inputs.log("framed_log"), PAGEVIEWS, inputs.framed_avro(), work.quarantine)
     return (
-        rebuilt.read()
+        table.read()
         .groupBy("msg_partition")
         .agg(
             F.count("*").alias("row_count"),
@@ -117,3 +116,8 @@ FROM (SELECT try_cast(msg_value AS JSON) AS record, msg_timestamp FROM landed_re
 WHERE json_type(record, '$.viewtime') LIKE '%BIGINT' AND try_cast(record ->> 'viewtime' AS BIGINT) IS NOT NULL
     AND json_type(record, '$.userid') = 'VARCHAR' AND json_type(record, '$.pageid') = 'VARCHAR'
 """
+
+
+def profile_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which members and types the landed JSON values hold day by day, to spot drift and blanked days."""
+    return profile_json(Inputs(spark, data_dir).table("landed_records"))

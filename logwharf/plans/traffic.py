@@ -26,10 +26,6 @@ def _topic_views(inputs: Inputs) -> DataFrame:
     return as_pageviews(inputs.framed_avro().decode(inputs.log("framed_log").read_topic(PAGEVIEWS), PAGEVIEWS))
 
 
-def _streamed_views(inputs: Inputs) -> DataFrame:
-    return as_pageviews(inputs.framed_avro().decode(inputs.log("framed_log").stream_topic(PAGEVIEWS), PAGEVIEWS))
-
-
 def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views of each page, counted straight from the encoded topic."""
     return count_by(_topic_views(Inputs(spark, data_dir)), "pageid")
@@ -60,9 +56,9 @@ FROM (
 
 def stream_page_counts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish running page counts to the count topic, and show the last record of each page."""
-    work = Workspace(spark, "count_topic")
+    inputs, work = Inputs(spark, data_dir), Workspace(spark, "count_topic")
     target = TopicLog(spark, work.base_path, COUNTS, DECLARED_TOPICS[COUNTS])
-    publish_page_counts(_streamed_views(Inputs(spark, data_dir)), target, work.until_drained).wait()
+    publish_page_counts(inputs.log("framed_log"), PAGEVIEWS, target, inputs.framed_avro(), work.until_drained).wait()
     return as_text(compact(target.read())).selectExpr("msg_key AS key", "msg_value AS value", "msg_partition")
 
 
@@ -74,8 +70,9 @@ FROM (SELECT pageid AS key, count(*)::VARCHAR AS value FROM views GROUP BY ALL)
 
 def stream_hourly_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views per hour and page that a stream of the encoded topic leaves in its table."""
-    work = Workspace(spark, "hourly_counts")
-    count_pages_hourly(_streamed_views(Inputs(spark, data_dir)), work.table_path, work.until_drained).wait()
+    inputs, work = Inputs(spark, data_dir), Workspace(spark, "hourly_counts")
+    log, payloads = inputs.log("framed_log"), inputs.framed_avro()
+    count_pages_hourly(log, PAGEVIEWS, work.table_path, payloads, work.until_drained).wait()
     return open_table(spark, work.table_path).read()
 
 

@@ -20,20 +20,20 @@ def _recorded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_lines(spark, Inputs(spark, data_dir).path("text_lines"), "parquet")
 
 
-def running_word_count(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
+def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's cumulative count after the last line of the stream."""
     work = Workspace(spark, "running_words")
-    count_words_cumulatively(_recorded_lines(spark, data_dir), work.table_path, work.until_drained, preview).wait()
+    count_words_cumulatively(_recorded_lines(spark, data_dir), work.table_path, work.until_drained).wait()
     return open_table(spark, work.table_path).read()
 
 
 WORD_TOTALS_SQL = f"{_WITH_WORDS} SELECT value, count(*) AS count FROM words GROUP BY ALL"
 
 
-def per_second_word_count(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
+def per_second_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of each one-second batch of the stream."""
     lines, work = _recorded_lines(spark, data_dir), Workspace(spark, "words_per_second")
-    count_words_per_batch(lines, work.table_path, work.until_drained, preview=preview).wait()
+    count_words_per_batch(lines, work.table_path, work.until_drained).wait()
     return open_table(spark, work.table_path).read()
 
 

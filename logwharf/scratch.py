@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +26,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A scratch folder that is removed when the block ends."""
-    return Folder(spark, shared_folder(spark)).temporary()
+    shared = Folder(spark, shared_folder(spark))
+    with shared.draft("temporary") as name:
+        yield shared.path_of(name)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,26 +1,40 @@
-"""Partitioned catalog tables, on Parquet or on any provider that the session has, such as Iceberg."""
+"""Catalog tables that plain SQL reads by name, on Parquet, ORC or Iceberg.
+
+An append and its progress take effect together. On Iceberg the progress is a property of the snapshot. A plain
+table gets each append as a hidden draft, which one rename turns into the next numbered batch:
+
+    <table>/batch-0000000007/part-*.parquet, _progress.json
+
+That is all for a table without partitions. With them, the batch stays hidden and its files are then moved into
+the partitions' folders, which the next writer finishes if this one stops.
+"""
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from logwharf.functions.sql_text import quoted
 from logwharf.schemas import widened
-from logwharf.session import writing_many_folders
+from logwharf.session import SKIPPABLE_TIMESTAMPS, overridden, writing_many_folders
 from logwharf.sinks.folders import protect_partition_values, restore_partition_values, stored_schema
-from logwharf.sinks.micro_batches import StreamSettings
+from logwharf.sinks.table import Progress, entries_of
+from logwharf.small_tables import from_rows
 from logwharf.storage import Folder
 
+_PROGRESS, _SETTLED, _RETIRED = "_progress.json", "_settled.json", "_retired.json"
+_ANY_DEPTH = "recursiveFileLookup"
+_SNAPSHOT_PROPERTY = "logwharf-progress"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table's name, and where and how it is stored.
+    """A table's name, and where and how it is stored. It has one writer at a time.
 
-    A Parquet table is external, by default in a folder of its name in the warehouse. Feed it either by
-    ``append`` or by ``stream_append``: once a stream has written to it, Spark only reads that stream's files.
+    A Parquet or ORC table is external, by default in a folder of its name in the warehouse.
     """
 
     spark: SparkSession
@@ -30,37 +44,42 @@ class CatalogTable:
 
     @property
     def folder(self) -> Folder | None:
-        """Where a new table's files go, unless that is left to a provider that manages them itself."""
-        in_warehouse = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}"
-        return Folder(self.spark, self.location or in_warehouse) if self.location or self._is_plain else None
+        """Where a new table's files go: the location, or once that has been retired, the same with -2, -3..."""
+        if not self.location and not self._is_plain:
+            return None
+        base = (self.location or f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}").rstrip("/")
+        folders = (Folder(self.spark, f"{base}-{number}" if number > 1 else base) for number in count(1))
+        return next(folder for folder in folders if not folder.exists(_RETIRED))
+
+    @property
+    def progress(self) -> dict:
+        """The latest value of every entry that was saved with an append, whose files are then all in place."""
+        if self._is_plain:
+            return self._last_batch(self._stored_in())["progress"]
+        if not self.exists():
+            return {}
+        saved = F.try_element_at("summary", F.lit(_SNAPSHOT_PROPERTY))
+        snapshots = self.spark.table(f"{self.name}.snapshots").where(saved.isNotNull())
+        return json.loads(snapshots.agg(F.max_by(saved, "committed_at")).first()[0] or "{}")
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table, over any files already in its folder. If it exists, it is left untouched."""
-        if self.exists():
-            return
-        columns = _columns_sql(stored_schema(schema, partition_by) if self._is_plain else schema)
-        clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING {self.provider}"]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY (`{partition_by}`)")
-        if folder := self.folder:
-            clauses.append(f"LOCATION {quoted(folder.path)}")
-        self._run(" ".join(clauses))
-        if partition_by and self._is_plain and folder.subfolders("."):
-            self.spark.catalog.recoverPartitions(self.name)
+        if not self.exists():
+            self._define(schema, partition_by, self.folder)
 
     def widen(self, schema: StructType) -> None:
         """Make room for rows of ``schema``. Stored rows are not rewritten; new columns read as their defaults."""
         stored = self.spark.table(self.name).schema
         wider = widened(stored, schema)
-        retyped = [new for old, new in zip(stored, wider) if old.dataType != new.dataType]
+        retyped = [new for old, new in zip(stored, wider) if old.simpleString() != new.simpleString()]
         if retyped and self._is_plain:
             # Spark cannot alter a type here, but the table is only a definition over files.
-            partition_by, location = self._partition_column(), self._details()["location"]
-            self.drop()
-            replace(self, location=location).create(wider, partition_by)
+            partition_by, folder = self._partition_column(), self._stored_in()
+            self._forget()
+            self._define(wider, partition_by, folder)
             return
         for column in retyped:
             self._run(f"ALTER TABLE IDENTIFIER(:name) ALTER `{column.name}` TYPE {column.dataType.simpleString()}")
@@ -68,24 +87,43 @@ class CatalogTable:
             self._run(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({_columns_sql(added)})")
 
     def drop(self) -> None:
-        """Remove the table from the catalog, if it is there. Its files are never deleted."""
-        if self._is_plain and self.exists() and self._details()["type"] == "MANAGED":
-            raise ValueError(f"{self.name} is a managed table, whose files Spark would delete")
-        self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
-
-    def append(self, rows: DataFrame) -> None:
-        """Append a batch, matching columns by name."""
-        with writing_many_folders(self.spark):
-            self._arranged(rows, self._partition_column()).write.insertInto(self.name)
-
-    def stream_append(self, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        """Start appending a stream. The sink logs each batch, so one that is replayed lands only once."""
-        if not Folder(self.spark, settings.checkpoint).exists("offsets") and self._has_logged_batches():
-            raise ValueError(f"{self.name} was fed from another checkpoint; new batches would pass for replays")
+        """Remove the table from the catalog. Its files are not deleted, but the next ``create`` will not see them."""
+        folder = self._stored_in() if self._is_plain else None
+        self._forget()
+        if folder and folder.exists(".") and not folder.exists(_RETIRED):
+            folder.write_json(_RETIRED, {"table": self.name})
+
+    def append(self, rows: DataFrame, progress: Progress = None) -> None:
+        """Append a batch, matching columns by name, and save ``progress`` with it."""
         partition_by = self._partition_column()
-        writer = settings.writer(self._arranged(rows, partition_by)).format(self.provider)
-        with writing_many_folders(self.spark):
-            return writer.toTable(self.name, outputMode="append", partitionBy=partition_by)
+        rows = self._arranged(rows, partition_by)
+        if not self._is_plain:
+            saved = json.dumps(self.progress | entries_of(progress, lambda: rows))
+            rows.writeTo(self.name).option(f"snapshot-property.{_SNAPSHOT_PROPERTY}", saved).append()
+            return
+        folder = self._stored_in()
+        if folder.exists("_spark_metadata"):
+            raise ValueError(f"{self.name} is fed by Spark's file sink, which would hide all other files")
+        last = self._last_batch(folder)
+        with folder.draft() as draft:
+            with writing_many_folders(rows.sparkSession), overridden(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
+                rows.write.save(folder.path_of(draft), self.provider, partitionBy=partition_by)
+            noted = entries_of(progress, lambda: self.spark.read.load(folder.path_of(draft), self.provider, rows.schema))
+            batch = {"version": last["version"] + 1, "progress": last["progress"] | noted, "noted": noted}
+            folder.write_json(f"{draft}/{_PROGRESS}", batch)
+            in_place = not partition_by and _ANY_DEPTH in self._details().get("storage_properties", {})
+            folder.publish(draft, _batch_name(batch["version"], in_place))
+        if not in_place:
+            self._settle(folder, _batch_name(batch["version"], in_place), partition_by)
+        self.spark.catalog.refreshTable(self.name)
+
+    def history(self, entries: str) -> DataFrame:
+        """Each append's ``version`` and, of the progress ``entries`` (in DDL), those ``noted`` with it."""
+        if not self._is_plain:
+            raise ValueError(f"the history of {self.name} is in its snapshots")
+        folder, schema = self._stored_in(), f"version int, noted struct<{entries}>"
+        texts = [(json.dumps(folder.read_json(f"{name}/{_PROGRESS}")),) for name in _batch_names(folder)]
+        return from_rows(self.spark, texts, "text string").select(F.inline(F.array(F.from_json("text", schema))))
 
     def read(self) -> DataFrame:
         """All rows committed so far, with partition values exactly as they were written."""
@@ -97,13 +135,45 @@ class CatalogTable:
         """Whether the table is a plain folder of files, with partition values only in the subfolders' names."""
         return self.provider in ("parquet", "orc")
 
-    def _details(self) -> dict:
-        return json.loads(self._run("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON").first()[0])
+    def _define(self, schema: StructType, partition_by: str | None, folder: Folder | None) -> None:
+        columns = _columns_sql(stored_schema(schema, partition_by) if self._is_plain else schema)
+        clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING {self.provider}"]
+        if partition_by:
+            clauses.append(f"PARTITIONED BY (`{partition_by}`)")
+        elif self._is_plain:
+            clauses.append(f"OPTIONS ({_ANY_DEPTH} 'true')")
+        if folder:
+            clauses.append(f"LOCATION {quoted(folder.path)}")
+        self._run(" ".join(clauses))
+        if partition_by and self._is_plain and folder.subfolders("."):
+            self.spark.catalog.recoverPartitions(self.name)
 
-    def _has_logged_batches(self) -> bool:
-        if not self._is_plain:
-            return False
-        return any(Folder(self.spark, self._details()["location"]).files_and_bytes("_spark_metadata"))
+    def _forget(self) -> None:
+        if self._is_plain and self.exists() and self._details()["type"] == "MANAGED":
+            raise ValueError(f"{self.name} is a managed table, whose files Spark would delete")
+        self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
+
+    def _last_batch(self, folder: Folder) -> dict:
+        """What was saved with the last batch. If its writer stopped while moving its files, they are moved now."""
+        if not (names := _batch_names(folder)):
+            return {"version": 0, "progress": {}}
+        if names[-1].startswith("_") and not folder.exists(f"{names[-1]}/{_SETTLED}"):
+            self._settle(folder, names[-1], self._partition_column() if self.exists() else None)
+        return folder.read_json(f"{names[-1]}/{_PROGRESS}")
+
+    def _settle(self, folder: Folder, batch: str, partition_by: str | None) -> None:
+        for file in list(folder.files(batch)):
+            if file.rpartition("/")[2].startswith("part-"):
+                folder.publish(file, file.removeprefix(f"{batch}/"))
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        folder.write_json(f"{batch}/{_SETTLED}", {})
+
+    def _stored_in(self) -> Folder:
+        return Folder(self.spark, self._details()["location"]) if self.exists() else self.folder
+
+    def _details(self) -> dict:
+        return json.loads(self._run("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON").collect()[0][0])
 
     def _partition_column(self) -> str | None:
         lines = [line.col_name for line in self._run("DESCRIBE TABLE IDENTIFIER(:name)").collect()]
@@ -123,6 +193,16 @@ class CatalogTable:
         return self.spark.sql(statement, {"name": self.name})
 
 
+def _batch_name(version: int, in_place: bool) -> str:
+    return f"batch-{version:010d}" if in_place else f"_batches/{version:010d}"
+
+
+def _batch_names(folder: Folder) -> list[str]:
+    in_place = folder.exists(_batch_name(1, in_place=True))
+    last = folder.last_in_series(lambda version: _batch_name(version, in_place))
+    return [_batch_name(version + 1, in_place) for version in range(last)]
+
+
 def _columns_sql(schema: StructType) -> str:
     return ", ".join(map(_column_sql, schema))
 

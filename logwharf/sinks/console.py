@@ -1,6 +1,7 @@
 """Previews on standard output."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwharf.sinks.micro_batches import StreamSettings
@@ -15,3 +16,11 @@ def to_console(
         return None
     writer = settings.writer(rows) if settings else rows.writeStream
     return writer.format("console").outputMode(mode).option("numRows", limit).start()
+
+
+def print_all(rows: DataFrame) -> None:
+    """Print every row of a batch, in order. They are fetched one partition at a time, so there may be any number."""
+    print("", *rows.columns, "", sep="|")
+    cells = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in rows.columns]
+    for (line,) in rows.select(F.concat_ws("| ", *cells)).toLocalIterator(prefetchPartitions=True):
+        print(f"|{line}|")

@@ -3,37 +3,112 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logwharf.sinks.micro_batches import StreamSettings
+from logwharf.sinks.table import Progress, entries_of
+from logwharf.storage import Folder, unique_name
+
+# Hudi refuses any other serializer, which can only be chosen before the session starts.
+HUDI_SETTINGS = {"spark.serializer": "org.apache.spark.serializer.KryoSerializer"}
+
+_ORDERING, _WRITE_ID = "_ordering", "_write_id"
 
 
 @dataclass(frozen=True)
 class HudiTable:
-    """A table named after its folder. Of the operations bulk_insert, insert and upsert, only the last merges keys."""
+    """A table named after its folder, and entered in the metastore under that name if it has a ``database``.
 
+    Of the operations bulk_insert, insert and upsert, only the last merges keys. Progress is noted beside the table
+    before each write, whose rows carry the note's id. A note counts once it is confirmed or such rows are found.
+    """
+
+    spark: SparkSession
     path: str
     keys: Sequence[str]
-    ordering: str
+    ordering: Sequence[str]
     partition_by: str | None = None
+    database: str | None = None
+
+    def __post_init__(self):
+        for key, value in HUDI_SETTINGS.items():
+            if self.spark.sparkContext.getConf().get(key) != value:
+                raise ValueError(f"Hudi needs a session that was started with {key}={value}")
+
+    @property
+    def progress(self) -> dict:
+        """The latest value of every entry that was saved with a write that took effect."""
+        folder = Folder(self.spark, self.path)
+        if not (last := folder.last_in_series(_note_name)):
+            return {}
+        note = folder.read_json(_note_name(last))
+        landed = folder.exists(f"{_note_name(last)}.done") or self._has_rows_of(note["id"])
+        return note["before"] | note["noted"] if landed else note["before"]
+
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists(".hoodie")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(self.path, "hudi")
+
+    def append(self, rows: DataFrame, progress: Progress = None) -> None:
+        self._write_noted(rows, "insert", progress)
+
+    def upsert(self, rows: DataFrame, progress: Progress = None) -> None:
+        self._write_noted(rows, "upsert", progress)
 
     def write(self, rows: DataFrame, operation: str) -> None:
-        """Apply one batch."""
+        """Apply one batch. Hudi compares a single column, so an ``ordering`` of several is packed into one."""
+        if len(self.ordering) > 1:
+            rows = rows.withColumn(_ORDERING, sortable(rows, self.ordering))
         rows.write.save(format="hudi", mode="append", **self._options(operation))
 
-    def stream(self, rows: DataFrame, operation: str, settings: StreamSettings) -> StreamingQuery:
-        """Start applying each micro-batch."""
-        return settings.writer(rows).start(format="hudi", **self._options(operation))
+    def _write_noted(self, rows: DataFrame, operation: str, progress: Progress) -> None:
+        folder = Folder(self.spark, self.path)
+        name = _note_name(folder.last_in_series(_note_name) + 1)
+        note = {"id": unique_name("write"), "before": self.progress, "noted": entries_of(progress, lambda: rows)}
+        folder.write_json(name, note)
+        self.write(rows.withColumn(_WRITE_ID, F.lit(note["id"])), operation)
+        folder.write_json(f"{name}.done", {})
+
+    def _has_rows_of(self, write_id: str) -> bool:
+        if not self.exists() or _WRITE_ID not in (rows := self.read()).columns:
+            return False
+        return not rows.where(F.col(_WRITE_ID) == write_id).isEmpty()
 
     def _options(self, operation: str) -> dict[str, str]:
+        name = self.path.rstrip("/").rpartition("/")[2]
         return {
             "path": self.path,
-            "hoodie.table.name": self.path.rstrip("/").rpartition("/")[2],
+            "hoodie.table.name": name,
             "hoodie.datasource.write.table.type": "COPY_ON_WRITE",
             "hoodie.datasource.write.operation": operation,
             "hoodie.datasource.write.recordkey.field": ",".join(self.keys),
-            "hoodie.datasource.write.precombine.field": self.ordering,
+            "hoodie.datasource.write.precombine.field": _ORDERING if len(self.ordering) > 1 else self.ordering[0],
             "hoodie.datasource.write.partitionpath.field": self.partition_by or "",
             "hoodie.merge.allow.duplicate.on.inserts": "true",
+            "hoodie.datasource.hive_sync.enable": "true" if self.database else "false",
+            "hoodie.datasource.hive_sync.database": self.database or "default",
+            "hoodie.datasource.hive_sync.mode": "hms",
+            "hoodie.datasource.hive_sync.table": name,
         }
+
+
+def sortable(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """One text that sorts as ``columns`` of whole numbers, times, dates or text do in turn, with null lowest."""
+    types, parts = dict(rows.dtypes), []
+    numbers = {"timestamp": "unix_micros", "date": "unix_date", "bigint": "bigint", "int": "bigint"}
+    for name in columns:
+        if types[name] in numbers:
+            # Flipping the sign bit makes the hexadecimal digits of negative numbers sort first.
+            digits = f"lpad(hex({numbers[types[name]]}(`{name}`) ^ shiftleft(1L, 63)), 16, '0')"
+        elif types[name] in ("string", "binary"):
+            digits = f"hex(`{name}`)"
+        else:
+            raise TypeError(f"cannot order a Hudi table by {name}, which is a {types[name]}")
+        parts.append(f"coalesce(concat('+', {digits}), '')")
+    return F.expr(f"concat_ws(' ', {', '.join(parts)})")
+
+
+def _note_name(number: int) -> str:
+    return f".progress/{number:010d}.json"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwharf.operators.keyed import latest_by_key
-from logwharf.sinks.table import Commit, CommittedTable, Progress, Table, written_in
+from logwharf.sinks.table import FOLD_AFTER, Commit, CommittedTable, Progress, Table
 from logwharf.storage import Folder
 
 _BATCH = "_batch"
@@ -46,7 +46,7 @@ class KeyedTable(CommittedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, rule: MergeRule, slice_by: str | None = None, fold_after: int = 16
+        self, spark: SparkSession, path: str, rule: MergeRule, slice_by: str | None = None, fold_after: int = FOLD_AFTER
     ):
         super().__init__(spark, path, slice_by, asdict(rule))
         self.rule = rule
@@ -59,8 +59,7 @@ class KeyedTable(CommittedTable):
         if self.rule.later_batch_wins:
             keyed = keyed.withColumn(_BATCH, F.lit(self.commit.version + 1))
         self._swap({}, self.rule.apply(keyed), progress)
-        due = {label: self._due_for_folding(names) for label, names in self._unfolded().items()}
-        self.consolidate({label: names for label, names in due.items() if names})
+        self.fold(self.fold_after)
 
     def read(self) -> DataFrame:
         """One row per key. Folded slices are scanned without a shuffle."""
@@ -78,21 +77,6 @@ class KeyedTable(CommittedTable):
     def _unfolded(self) -> dict[str, list[str]]:
         return {label: names for label, names in self.commit.folders.items() if len(names) > 1}
 
-    def _due_for_folding(self, names: list[str]) -> list[str]:
-        """In a busy slice, an old subfolder is left alone while it is four times the size of all newer ones.
-
-        So each row is rewritten a logarithmic number of times, however large the slice grows.
-        """
-        if written_in(names[-1]) <= self.commit.version - self.fold_after:
-            return names
-        if len(names) <= self.fold_after:
-            return []
-        sizes = [self.folder.files_and_bytes(name)[1] for name in names]
-        first = 0
-        while first < len(names) - 2 and sizes[first] > 4 * sum(sizes[first + 1 :]):
-            first += 1
-        return names[first:]
-
     def _check_slicing(self, batch: DataFrame) -> None:
         """Fail, by analysis alone, if the slices depend on anything but the keys."""
         batch.groupBy(*self.rule.keys).count().select(self._label())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logwharf.session import overridden
+from logwharf.sinks.quarantine import release_rejected
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -43,30 +44,23 @@ class StreamSettings:
         """The same settings, with a job's own interval if the caller chose none."""
         return replace(self, interval=self.interval or interval)
 
-    def for_branch(self, name: str) -> "StreamSettings":
-        """The settings of a second query of the same job, which needs a checkpoint of its own."""
-        return replace(self, checkpoint=f"{self.checkpoint.rstrip('/')}/{name}")
-
 
 class StreamJob:
-    """The running queries of one job."""
+    """The running query of a job."""
 
-    def __init__(self, *queries: StreamingQuery):
-        self.queries = queries
+    def __init__(self, query: StreamingQuery):
+        self.query = query
 
     def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        """Block until the query has ended, and raise its error if it failed."""
         try:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
+            self.query.awaitTermination()
         finally:
             self.stop()
 
     def stop(self) -> None:
-        """Stop all queries. A batch under way is abandoned, and replayed by the next start."""
-        for query in self.queries:
-            query.stop()
+        """Stop the query. A batch under way is abandoned, and replayed by the next start."""
+        self.query.stop()
 
 
 class KeepsProgress(Protocol):
@@ -89,6 +83,7 @@ def commit_each_batch(
     saved under the query's id, so a stream with a new checkpoint is not mistaken for a replay.
     """
     spark = rows.sparkSession
+    release_rejected(spark, sink.progress)
 
     def write_unless_replayed(batch: DataFrame, batch_id: int) -> None:
         entry = "last_batch_of_" + spark.sparkContext.getLocalProperty("sql.streaming.queryId")

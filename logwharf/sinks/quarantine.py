@@ -1,4 +1,10 @@
-"""What happens to bad rows: by default they fail the job, on request they are stored and skipped."""
+"""What happens to bad rows: by default they fail the job, on request they are stored and skipped.
+
+Each run or micro-batch with bad rows adds one folder, ``<quarantine>/rejected_on=<date>/run_<id>``.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from logwharf.functions.times import utc_date
 from logwharf.schemas import ENVELOPE, POSITION, REASON
+from logwharf.session import cached
+from logwharf.small_tables import from_rows
 from logwharf.sources.files import read_files, schema_of_files
+from logwharf.storage import Folder, unique_name
+
+# The progress entry in which a commit names the quarantine, day and run that hold its bad rows.
+RECEIPT = "quarantined"
 
 # What decoders derive from a value. The quarantine keeps the original row, from which these follow.
 _DERIVED = ["schema_id", "body", "record", "value_json"]
@@ -34,9 +46,34 @@ def fail_on_bad(checked: DataFrame) -> DataFrame:
 
 
 def store_rejected(bad_rows: DataFrame, quarantine: str) -> None:
-    """Append to today's subfolder of the quarantine. Bad rows are thinly spread, so they are gathered first."""
-    dated = bad_rows.hint("rebalance").withColumn("rejected_on", utc_date(F.current_timestamp()))
-    dated.write.partitionBy("rejected_on").mode("append").parquet(quarantine)
+    """Add rows to the quarantine, all or none of them."""
+    release_rejected(bad_rows.sparkSession, _hold_back(bad_rows, quarantine))
+
+
+@contextmanager
+def screened(checked: DataFrame, quarantine: str | None) -> Iterator[tuple[DataFrame, dict]]:
+    """Decode a batch once, and give its good rows with a receipt that the block must commit along with them.
+
+    The bad rows are stored first, but stay hidden until that commit has happened. So a retry, which may judge
+    them by a newer registry, finds no trace of the failed attempt, and each row ends up in exactly one place.
+    A job that starts must call ``release_rejected``, in case it had stopped right after a commit.
+    """
+    if quarantine is None:
+        yield fail_on_bad(checked), {}
+        return
+    with cached(checked.withColumn("msg_value", F.when(F.col(REASON).isNotNull(), F.col("msg_value")))) as rows:
+        receipt = _hold_back(rejected(rows), quarantine)
+        yield accepted(rows), receipt
+    release_rejected(checked.sparkSession, receipt)
+
+
+def release_rejected(spark: SparkSession, progress: Mapping) -> None:
+    """Show the bad rows whose receipt has been committed in ``progress``, if they are still hidden."""
+    if RECEIPT in progress:
+        quarantine, day, run = progress[RECEIPT]
+        folder = Folder(spark, f"{quarantine}/{day}")
+        if folder.exists(f"_{run}"):
+            folder.publish(f"_{run}", run)
 
 
 def screen(checked: DataFrame, quarantine: str | None = None) -> DataFrame:
@@ -59,3 +96,23 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """The quarantined rows. A topic record is listed once, however often it was delivered or retried."""
     rows = read_files(spark, quarantine, schema_of_files(spark, quarantine, if_none=_REJECTED_RECORD))
     return rows.distinct() if set(POSITION) <= set(rows.columns) else rows
+
+
+def read_rejected_by(spark: SparkSession, receipts: Sequence[Sequence[str]]) -> DataFrame:
+    """The records that the commits with these receipts set aside, once for each time they were delivered."""
+    paths = ["/".join(receipt) for receipt in receipts]
+    kept = [path for path in paths if Folder(spark, path).exists(".")]
+    return spark.read.schema(ENVELOPE).parquet(*kept) if kept else from_rows(spark, [], ENVELOPE)
+
+
+def _hold_back(bad_rows: DataFrame, quarantine: str) -> dict:
+    """Store the rows, if any, under a hidden name. Bad rows are thinly spread, so they are gathered first."""
+    folder, run = Folder(bad_rows.sparkSession, quarantine), unique_name("run")
+    dated = bad_rows.hint("rebalance").withColumn("rejected_on", utc_date(F.current_timestamp()))
+    with folder.draft() as draft:
+        dated.write.partitionBy("rejected_on").parquet(folder.path_of(draft))
+        if not (written := folder.subfolders(draft)):
+            return {}
+        day = written[0].removeprefix(f"{draft}/")
+        folder.publish(written[0], f"{day}/_{run}")
+    return {RECEIPT: [folder.path, day, run]}

@@ -30,9 +30,17 @@ Subfolders = Mapping[str, Collection[str]]
 # Entries to save with a change, or a function that derives them from the rows as they were written.
 Progress = Mapping | Callable[[DataFrame], Mapping] | None
 
+# A slice's subfolders are folded together once it has more than this many, or has been quiet for as many commits.
+FOLD_AFTER = 16
+
 _SLICE = "_slice"
 
 
+def entries_of(progress: Progress, written: Callable[[], DataFrame]) -> dict:
+    """The entries that ``progress`` stands for. The ``written`` rows are only read if it depends on them."""
+    return dict((progress(written()) if callable(progress) else progress) or {})
+
+
 def by_day(column: str) -> str:
     """Slice by the UTC date of a timestamp, so that a batch of recent rows touches few slices."""
     return f"date_from_unix_date(int(floor(unix_seconds(`{column}`) / 86400)))"
@@ -100,6 +108,12 @@ class CommittedTable:
             rows = self._combined(self._scan(folders))
             self._swap(folders, rows if self.commit.slice_by else rows.hint("rebalance"))
 
+    def fold(self, fold_after: int = FOLD_AFTER) -> None:
+        """Keep the subfolders few, and with them the commit files small, however many changes there are."""
+        split = {label: names for label, names in self.commit.folders.items() if len(names) > 1}
+        due = {label: self._due_for_folding(names, fold_after) for label, names in split.items()}
+        self.consolidate({label: names for label, names in due.items() if names})
+
     def history(self, entries: str) -> DataFrame:
         """Each commit's ``version`` and, of the progress ``entries`` (in DDL), those ``noted`` with it."""
         schema = f"version int, noted struct<{entries}>"
@@ -122,6 +136,21 @@ class CommittedTable:
         """What the rows of several subfolders of a slice amount to."""
         return rows
 
+    def _due_for_folding(self, names: list[str], fold_after: int) -> list[str]:
+        """In a busy slice, an old subfolder is left alone while it is four times the size of all newer ones.
+
+        So each row is rewritten a logarithmic number of times, however large the slice grows.
+        """
+        if self.commit.slice_by and written_in(names[-1]) <= self.commit.version - fold_after or not fold_after:
+            return names
+        if len(names) <= fold_after:
+            return []
+        sizes = [self.folder.files_and_bytes(name)[1] for name in names]
+        first = 0
+        while first < len(names) - 2 and sizes[first] > 4 * sum(sizes[first + 1 :]):
+            first += 1
+        return names[first:]
+
     def _label(self) -> Column:
         return F.expr(f"coalesce(string({self.commit.slice_by or 0}), '~null')").alias(_SLICE)
 
@@ -137,7 +166,7 @@ class CommittedTable:
         version = self.commit.version + 1
         schema = widened(StructType.fromJson(self.commit.schema or {"fields": []}), rows.schema)
         new = self._write(rows, version)
-        noted = dict((progress(self._scan(new, schema)) if callable(progress) else progress) or {})
+        noted = entries_of(progress, lambda: self._scan(new, schema))
         folders = {}
         for label in {**self.commit.folders, **new}:
             kept = [name for name in self.commit.folders.get(label, []) if name not in old.get(label, ())]

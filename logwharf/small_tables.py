@@ -6,6 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from logwharf.scratch import materialize
+
+# Spark's own limit for broadcasting. Rows this few also fit any one task.
+SMALL_BYTES = 10 << 20
+
 # Schemas, topic names and per-partition offsets are collected; nothing that grows with the records is.
 MAX_METADATA_ROWS = 200_000
 
@@ -27,27 +32,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
-    """All of ``rows`` if there are at most ``limit``, else None."""
-    head = rows.take(limit + 1)
-    return head if len(head) <= limit else None
-
-
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     """Collect a table that describes the data, failing if it is too large to be such a table."""
-    collected = collect_if_small(rows, MAX_METADATA_ROWS)
-    if collected is None:
+    collected = rows.take(MAX_METADATA_ROWS + 1)
+    if len(collected) > MAX_METADATA_ROWS:
         raise ValueError(f"more than {MAX_METADATA_ROWS} {what}")
     return collected
 
 
-def broadcast_if_small(summary: DataFrame, limit: int = MAX_METADATA_ROWS) -> DataFrame:
-    """Compute a narrow ``summary`` now and broadcast it if it has at most ``limit`` rows.
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute ``summary`` once, now, and broadcast it if its files take at most ``SMALL_BYTES``.
 
     Spark cannot know that an aggregate of a huge table is tiny until it has begun to shuffle the other
-    side of the join as well. Beyond the limit the summary is returned as it is, for an ordinary join.
+    side of the join as well. A larger summary is left to an ordinary join.
     """
-    head = summary.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return summary
-    return summary.sparkSession.createDataFrame(head, summary.schema).hint("broadcast")
+    stored = materialize(summary, "summary")
+    return stored.hint("broadcast") if estimated_bytes(stored) <= SMALL_BYTES else stored

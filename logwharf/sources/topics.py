@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from logwharf.operators.offsets import Offsets, between_offsets
 from logwharf.operators.records import as_envelope
-from logwharf.schemas import ENVELOPE
+from logwharf.schemas import DELIVERED_RECORD, ENVELOPE
+from logwharf.small_tables import from_rows
 from logwharf.sources.files import read_files, schema_of_files, stream_files
 
 # The Kafka connector's name for a partition's first offset.
@@ -61,12 +62,29 @@ class FileLog(Log):
         return schema_of_files(self.spark, self.path, ENVELOPE)
 
 
+@dataclass(frozen=True)
+class DeliveredLog(Log):
+    """A capture that notes in which ``delivery_no`` each record came, as it stood after the delivery ``until``."""
+
+    path: str
+    until: int
+
+    def read_topic(self, *topics: str) -> DataFrame:
+        return self._delivered(read_files(self.spark, self.path, DELIVERED_RECORD), topics)
+
+    def stream_topic(self, *topics: str) -> DataFrame:
+        return self._delivered(stream_files(self.spark, self.path, DELIVERED_RECORD), topics)
+
+    def _delivered(self, rows: DataFrame, topics: Sequence[str]) -> DataFrame:
+        return _of_topics(rows.where(F.col("delivery_no") <= self.until), topics)
+
+
 @dataclass(frozen=True)
 class KafkaLog(Log):
     """A Kafka cluster, read through Spark's Kafka connector, which must be on the class path.
 
-    The connector can only seek if it is given an offset for every partition, so incremental reads skip
-    old records at the broker for the topics in ``partition_counts`` and filter them out for the others.
+    The connector can only seek if it is given an offset for every partition. So an incremental read asks the
+    brokers which partitions there are, unless the topic is in ``partition_counts``.
     """
 
     servers: str
@@ -93,6 +111,8 @@ class KafkaLog(Log):
         return as_envelope(self.spark.readStream.load(format="kafka", **self.options(topics)))
 
     def _seek(self, topic: str, start: Offsets, stop: Offsets | None) -> DataFrame:
+        if stop is not None and not stop:
+            return from_rows(self.spark, [], ENVELOPE)
         return as_envelope(self.spark.read.load(format="kafka", **self.options([topic], start, stop)))
 
     def _selection(self, topics: Sequence[str], start: Offsets, stop: Offsets | None) -> dict[str, str]:
@@ -107,10 +127,32 @@ class KafkaLog(Log):
         if stop:
             assigned, ending = json.dumps({topic: list(stop)}), json.dumps({topic: dict(stop)})
             return {"assign": assigned, "startingOffsets": starting(stop), "endingOffsets": ending}
-        if start and topic in self.partition_counts:
-            return {"subscribe": topic, "startingOffsets": starting(range(self.partition_counts[topic]))}
+        if start:
+            return {"subscribe": topic, "startingOffsets": starting(self._partitions(topic))}
         return {"subscribe": ",".join(topics)}
 
+    def _partitions(self, topic: str) -> Iterable[int]:
+        if topic in self.partition_counts:
+            return range(self.partition_counts[topic])
+        consumer = self._consumer()
+        try:
+            return sorted(info.partition() for info in consumer.partitionsFor(topic))
+        finally:
+            consumer.close()
+
+    def _consumer(self):
+        """A consumer of the Java client that comes with the connector, with the connector's own settings."""
+        settings = self.spark._jvm.java.util.Properties()
+        for part in ("key", "value"):
+            settings.put(f"{part}.deserializer", "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+        for name, value in self.options([]).items():
+            if name.startswith("kafka."):
+                settings.put(name.removeprefix("kafka."), value)
+        try:
+            return self.spark._jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+        except TypeError as error:
+            raise RuntimeError("cannot list partitions without Kafka's client; give the partition counts") from error
+
 
 def _of_topics(rows: DataFrame, topics: Sequence[str]) -> DataFrame:
     records = as_envelope(rows)

@@ -54,12 +54,18 @@ class Folder:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda number: not self.exists(name_of(number)))
 
+    def files(self, name: str) -> Iterator[str]:
+        """The files anywhere below a subfolder."""
+        for entry in self._fs.listStatus(self._locate(name)):
+            child = f"{name}/{entry.getPath().getName()}"
+            yield from self.files(child) if entry.isDirectory() else [child]
+
     @contextmanager
-    def temporary(self) -> Iterator[str]:
-        """Make up the path of a new subfolder, and remove that subfolder when the block ends."""
-        name = unique_name("temporary")
+    def draft(self, label: str = "_draft") -> Iterator[str]:
+        """Make up the name of a new subfolder, and remove what is still under that name when the block ends."""
+        name = unique_name(label)
         try:
-            yield self.path_of(name)
+            yield name
         finally:
             self._fs.delete(self._locate(name), True)
 
@@ -82,5 +88,6 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
+        self._fs.mkdirs(self._locate(name).getParent())
         if self.exists(name) or not self._fs.rename(self._locate(draft), self._locate(name)):
             raise ConcurrentWriteError(f"{self.path_of(name)} was written by someone else")

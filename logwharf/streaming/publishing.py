@@ -4,33 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.counting import count_by
-from logwharf.operators.records import as_landed
+from logwharf.operators.joins import look_up
+from logwharf.operators.records import as_landed, as_pageviews
+from logwharf.scratch import materialized
 from logwharf.session import cached
+from logwharf.sinks.keyed_table import KeyedTable, MergeRule
 from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_batch
-from logwharf.sinks.quarantine import screen
+from logwharf.sinks.quarantine import screened
 from logwharf.sinks.topic_log import TopicLog
 from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
 
 
-def publish_page_counts(views: DataFrame, target: TopicLog, settings: StreamSettings) -> StreamJob:
+def publish_page_counts(log: Log, topic: str, target: TopicLog, payloads: Payloads, settings: StreamSettings) -> StreamJob:
     """After each batch, publish the new total of every page that was viewed, keyed by page.
 
-    A page always goes to the same partition, so its highest offset there holds its current count.
+    A page always goes to the same partition, so its highest offset there holds its current count. The totals
+    are kept in a table beside the topic, so that each batch can be decoded by the registry as it then is.
     """
+    totals = KeyedTable(log.spark, target.folder.path_of("_totals"), MergeRule(["pageid"], totals={"count": "sum"}))
 
-    def publish(changed: DataFrame, progress: dict) -> None:
-        records = changed.select(
-            F.col("pageid").alias("msg_key"),
-            F.col("count").cast("string").alias("msg_value"),
-            F.date_trunc("millisecond", F.current_timestamp()).alias("msg_timestamp"),
-            F.crc32(F.col("pageid").cast("binary")).alias("key_hash"),
-        )
-        with cached(changed):
-            target.publish(records, ["key_hash", "msg_key"], progress)
+    def publish(batch: DataFrame, progress: dict) -> None:
+        views = as_pageviews(payloads.decode(batch, topic)).where(F.col("pageid").isNotNull())
+        with materialized(count_by(views, "pageid")) as added:
+            if not progress.items() <= totals.progress.items():
+                totals.upsert(added, progress)
+            with cached(look_up(totals.read(), added.select("pageid"), ["pageid"], "left_semi")) as changed:
+                records = changed.select(
+                    F.col("pageid").alias("msg_key"),
+                    F.col("count").cast("string").alias("msg_value"),
+                    F.date_trunc("millisecond", F.current_timestamp()).alias("msg_timestamp"),
+                    F.crc32(F.col("pageid").cast("binary")).alias("key_hash"),
+                )
+                target.publish(records, ["key_hash", "msg_key"], progress)
 
-    totals = count_by(views.where(F.col("pageid").isNotNull()), "pageid")
-    return StreamJob(commit_each_batch(totals, target, publish, settings, "update"))
+    return StreamJob(commit_each_batch(log.stream_topic(topic), target, publish, settings))
 
 
 def republish_as_json(
@@ -39,7 +47,8 @@ def republish_as_json(
     """Publish each decoded record with a text key and a JSON value, in source order. Tombstones are skipped."""
 
     def publish(batch: DataFrame, progress: dict) -> None:
-        good = screen(payloads.to_json(batch.where(F.col("msg_value").isNotNull()), [topic]), quarantine)
-        target.publish(as_landed(good), ["msg_offset", "msg_partition", "topic"], progress, repeated=True)
+        decoded = payloads.to_json(batch.where(F.col("msg_value").isNotNull()), [topic])
+        with screened(decoded, quarantine) as (good, receipt):
+            target.publish(as_landed(good), ["msg_offset", "msg_partition", "topic"], progress | receipt, repeated=True)
 
     return StreamJob(commit_each_batch(log.stream_topic(topic), target, publish, settings))

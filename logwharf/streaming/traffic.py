@@ -4,31 +4,38 @@ A watermark would silently drop late views, and a state store without one never
 sum up each batch and merge it into a table sliced by day, where only the days it touches are rewritten.
 """
 
-from datetime import UTC, datetime, timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwharf.functions.times import HOUR, floor_time, micros
+from logwharf.functions.times import HOUR
 from logwharf.operators.counting import hourly_page_counts
+from logwharf.operators.records import as_pageviews
 from logwharf.operators.visits import IDLE_LIMIT, activity_spans, sessions
+from logwharf.schemas import PAGEVIEW_ROW
 from logwharf.session import cached
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule, open_table
 from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_batch
 from logwharf.sinks.table import Table, by_day
+from logwharf.sinks.targets import append_to
+from logwharf.small_tables import from_rows
+from logwharf.sources.payloads import Payloads
+from logwharf.sources.topics import Log
 
 _HOURLY = MergeRule(["hour_start", "pageid"], totals={"count": "sum"})
 _SPANS = MergeRule(["userid", "period"], totals={"first_ts": "min", "last_ts": "max", "views": "sum"})
 
 
-def count_pages_hourly(views: DataFrame, path: str, settings: StreamSettings) -> StreamJob:
-    """Keep the views per hour and page in a table, correcting past hours when views come late."""
-    table = KeyedTable(views.sparkSession, path, _HOURLY, by_day("hour_start"))
+def count_pages_hourly(log: Log, topic: str, path: str, payloads: Payloads, settings: StreamSettings) -> StreamJob:
+    """Keep a topic's views per hour and page in a table, correcting past hours when views come late."""
+    table = KeyedTable(log.spark, path, _HOURLY, by_day("hour_start"))
 
     def count(batch: DataFrame, progress: dict) -> None:
-        table.upsert(hourly_page_counts(batch), progress)
+        table.upsert(hourly_page_counts(as_pageviews(payloads.decode(batch, topic))), progress)
 
-    return StreamJob(commit_each_batch(views.select("pageid", "ts"), table, count, settings))
+    return StreamJob(commit_each_batch(log.stream_topic(topic), table, count, settings))
 
 
 def track_sessions(
@@ -53,49 +60,60 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
 
 
 class FinalHourlyCounts:
-    """Views per hour and page that never change once they are published.
+    """Views per hour and page that are appended once to the table ``<path>/published`` and never change.
 
-    An hour closes when the stream has shown a view stamped ``grace`` or more after its end. Views of a
-    closed hour go to a table of their own, so every view is counted or diverted, and none is lost.
+    The topic is taken in deliveries, each of all that has arrived by a stated time. An hour closes with the first
+    delivery ``grace`` or more after its end, so neither files, micro-batches nor producers' clocks decide what is
+    late. Later views of a closed hour go to ``<path>/late``. Only the open hours are kept as state.
     """
 
     def __init__(self, spark: SparkSession, path: str, grace: timedelta = timedelta(minutes=10)):
-        self._counts = KeyedTable(spark, f"{path}/counts", _HOURLY, by_day("hour_start"))
+        self._published = Table(spark, f"{path}/published", by_day("hour_start"))
+        self._open = Table(spark, f"{path}/open")
         self._late = Table(spark, f"{path}/late")
+        self._no_views = from_rows(spark, [], PAGEVIEW_ROW)
         self._grace = grace
 
-    def start(self, views: DataFrame, settings: StreamSettings) -> StreamJob:
-        """Start counting a stream of views. Only the open hours and the cutoff carry over between batches."""
-        return StreamJob(commit_each_batch(views, self._counts, self._take, settings))
+    def take_delivery(
+        self, log: Log, topic: str, payloads: Payloads, settings: StreamSettings, delivered_at: datetime
+    ) -> None:
+        """Stream all that is new in the topic, then publish the hours that are over. After a crash, call it again."""
+
+        def take(batch: DataFrame, progress: dict) -> None:
+            with cached(as_pageviews(payloads.decode(batch, topic))) as views:
+                if not progress.items() <= self._late.progress.items():
+                    append_to(self._late, views.where(self._is_closed("ts")).hint("rebalance"), progress)
+                append_to(self._open, hourly_page_counts(views.where(~self._is_closed("ts"))), progress)
+
+        StreamJob(commit_each_batch(log.stream_topic(topic), self._open, take, replace(settings, drain=True))).wait()
+        self._close_before(int((delivered_at - self._grace).timestamp() // HOUR.seconds) * HOUR.seconds)
 
     def published(self) -> DataFrame:
         """The counts of the closed hours."""
-        return self._counts.read().where(self._is_closed("hour_start"))
+        return self._published.read() if self._published.exists() else hourly_page_counts(self._no_views)
+
+    def pending(self) -> DataFrame:
+        """The counts so far of the hours that are still open."""
+        parts = self._open.read() if self._open.exists() else hourly_page_counts(self._no_views)
+        return _HOURLY.apply(parts.where(~self._is_closed("hour_start")))
 
     def late(self) -> DataFrame:
         """The views that came after their hour had closed."""
-        return self._late.read()
+        return self._late.read() if self._late.exists() else self._no_views
 
     def by_outcome(self) -> DataFrame:
         """All views so far per hour, page and ``outcome``: published, pending in an open hour, or late."""
-        state = F.when(self._is_closed("hour_start"), "published").otherwise("pending")
-        late = hourly_page_counts(self.late()).withColumn("outcome", F.lit("late"))
-        return self._counts.read().withColumn("outcome", state).unionByName(late)
+        parts = {"published": self.published(), "pending": self.pending(), "late": hourly_page_counts(self.late())}
+        published, pending, late = (counts.withColumn("outcome", F.lit(name)) for name, counts in parts.items())
+        return published.union(pending).union(late)
 
     def _is_closed(self, column: str) -> Column:
-        closed_before = self._counts.progress.get("closed_before")
-        return F.lit(False) if closed_before is None else F.col(column) < F.timestamp_micros(F.lit(closed_before))
-
-    def _take(self, batch: DataFrame, progress: dict) -> None:
-        """Commit the late views first: a replay then finds the same hours closed, and skips what landed."""
-        with cached(batch):
-            if not progress.items() <= self._late.progress.items():
-                self._late.append(batch.where(self._is_closed("ts")).hint("rebalance"), progress)
-            on_time = hourly_page_counts(batch.where(~self._is_closed("ts")))
-            self._counts.upsert(on_time, {**progress, "closed_before": self._cutoff_after(batch)})
-
-    def _cutoff_after(self, batch: DataFrame) -> int | None:
-        """Views from the future are ignored, or one wrong clock would close every hour up to it."""
-        newest = F.max(F.when(F.col("ts") <= datetime.now(UTC), F.col("ts")))
-        cutoff = F.unix_micros(floor_time(F.timestamp_micros(F.unix_micros(newest) - micros(self._grace)), HOUR))
-        return batch.agg(F.greatest(cutoff, F.lit(self._counts.progress.get("closed_before")))).first()[0]
+        closed_before = self._published.progress.get("closed_before")
+        return F.lit(False) if closed_before is None else F.unix_seconds(column) < closed_before
+
+    def _close_before(self, epoch_seconds: int) -> None:
+        """The cutoff is saved with the published rows, so a crash before the state is trimmed repeats nothing."""
+        if epoch_seconds > self._published.progress.get("closed_before", epoch_seconds - 1):
+            over = self.pending().where(F.unix_seconds("hour_start") < epoch_seconds)
+            append_to(self._published, over, {"closed_before": epoch_seconds})
+            self._open.overwrite(self.pending())

@@ -11,29 +11,37 @@ from pyspark.sql import functions as F
 from logwharf.functions.times import micros
 from logwharf.operators.counting import count_by, sliding_word_counts, tumbling_word_counts, words
 from logwharf.operators.ordered import top_per_group
-from logwharf.sinks.console import to_console
+from logwharf.session import cached
+from logwharf.sinks.console import print_all, to_console
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule
 from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_batch
 from logwharf.sinks.table import by_day
+from logwharf.small_tables import from_rows
 
+# How many counts a preview shows of each batch, and of the running totals.
 PREVIEW_COUNTS = 10
-
-# A micro-batch that catches up can span hours of batches; only the newest are previewed.
-PREVIEW_BATCHES = 60
+PREVIEW_TOTALS = 20
 
 
 def count_words_cumulatively(lines: DataFrame, path: str, settings: StreamSettings, preview: bool = True) -> StreamJob:
     """Keep each word's count since the stream began.
 
     Only the counts that a batch changed leave the state store, so a batch costs no more as the
-    vocabulary grows, and the table still holds the whole result after each one.
+    vocabulary grows, and the table still holds the whole result after each one. Counts only rise, so the
+    preview ranks the changed words with the previous leaders alone.
     """
     table = KeyedTable(lines.sparkSession, path, MergeRule(["value"], totals={"count": "max"}))
 
     def publish(changed: DataFrame, progress: dict) -> None:
-        table.upsert(changed, progress)
+        def with_leaders(written: DataFrame) -> dict:
+            risen = written.orderBy(F.desc("count"), "value").take(PREVIEW_TOTALS)
+            contenders = dict(table.progress.get("leaders", [])) | dict(risen)
+            ranked = sorted(contenders.items(), key=lambda entry: (-entry[1], entry[0]))
+            return {**progress, "leaders": ranked[:PREVIEW_TOTALS]}
+
+        table.upsert(changed, with_leaders)
         if preview:
-            to_console(table.read().orderBy(F.desc("count"), "value"))
+            to_console(from_rows(table.spark, table.progress["leaders"], changed.schema), limit=PREVIEW_TOTALS)
 
     return StreamJob(commit_each_batch(count_by(words(lines), "value"), table, publish, settings, "update"))
 
@@ -54,11 +62,11 @@ def count_words_per_batch(
     table = KeyedTable(lines.sparkSession, path, rule, by_day("batch_start"))
 
     def count(batch: DataFrame, progress: dict) -> None:
-        counts = tumbling_word_counts(batch, interval, "batch_start")
-        table.upsert(counts, progress)
-        if preview:
-            commonest = top_per_group(counts, ["batch_start"], [F.desc("count"), "value"], PREVIEW_COUNTS)
-            to_console(commonest.orderBy(F.desc("batch_start"), "place"), limit=PREVIEW_COUNTS * PREVIEW_BATCHES)
+        with cached(tumbling_word_counts(batch, interval, "batch_start")) as counts:
+            table.upsert(counts, progress)
+            if preview:
+                commonest = top_per_group(counts, ["batch_start"], [F.desc("count"), "value"], PREVIEW_COUNTS)
+                print_all(commonest.orderBy("batch_start", "place").drop("place"))
 
     settings = settings.by_default_every(f"{micros(interval)} microseconds")
     return StreamJob(commit_each_batch(lines, table, count, settings))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from logwharf.sinks.hudi import HUDI_SETTINGS
 from logwharf.sinks.micro_batches import StreamSettings
 from logwharf.sources.payloads import FramedAvro
 from tests.odd_tables import write_odd_tables
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
+        **HUDI_SETTINGS,
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     if session.conf.get("spark.checkpoint.dir", None) is None:
@@ -35,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -120,6 +120,8 @@ def write_odd_tables(folder: Path) -> None:
         "keyed_lines": [(number * 9001 - 100_000, pick(KEYED_LINES)) for number in range(80)],
     }
     tables["pageview_history"] += tables["pageview_history"][:40]
+    deliveries = [(*row, row[5], (2, 2, 5, 9)[place % 4]) for place, row in enumerate(tables["framed_log"])]
+    tables["delivered_log"] = [row for row in deliveries if row[5].month == 2 or row[5].day <= row[8] * 2]
     for name, rows in tables.items():
         shuffled = chance.sample(rows, len(rows))
         for half in (shuffled[::2], shuffled[1::2]):

@@ -1,13 +1,17 @@
 """Builders of small inputs, and comparison of results. All records built here are made up for the tests."""
 
 import json
+import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -15,6 +19,7 @@ from logwharf.plans.inputs import TABLES
 from logwharf.schemas import ENVELOPE, PAGEVIEW_ROW
 from logwharf.small_tables import from_rows
 from logwharf.sources.topics import FileLog
+from logwharf.storage import Folder
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 MIDNIGHT = datetime(2025, 3, 3, tzinfo=UTC)
@@ -103,6 +108,22 @@ class GrowingLog(FileLog):
         write_rows(self.path, "framed_log", records)
 
 
+@contextmanager
+def killed(when: str, path_pattern: str):
+    """Expect the block to die just "before" or "after" it publishes a file or folder whose path fits the pattern."""
+    publish = Folder.publish
+
+    def publish_or_die(folder, draft, name):
+        fatal = re.search(path_pattern, folder.path_of(name))
+        if not fatal or when == "after":
+            publish(folder, draft, name)
+        if fatal:
+            raise OSError("killed")
+
+    with patch.object(Folder, "publish", publish_or_die), pytest.raises(Exception, match="killed"):
+        yield
+
+
 def bag(rows: DataFrame | pa.Table | list) -> Counter:
     """Rows as a multiset of tuples, with timestamps as instants and doubles to nine places."""
     if not isinstance(rows, list):
@@ -123,7 +144,8 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
         database.sql("SET timezone = 'UTC'")
         for name in TABLES:
             source = data_dir / f"{name}.parquet"
-            database.read_parquet(str(source / "*.parquet" if source.is_dir() else source)).create_view(name)
+            if source.exists():
+                database.read_parquet(str(source / "*.parquet" if source.is_dir() else source)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

@@ -100,7 +100,8 @@ def test_traffic_commands(spark, run, log, path):
     views = [record(offset, avro(5, "u", "p"), at=minute(at)) for offset, at in enumerate((58, 61))]
     log.deliver(*views, record(0, b"member", b"u", topic="profiles"))
     run(f"count-pages pageviews {path}/counts --log {log.path}")
-    run(f"stream-final-counts pageviews {path}/final --grace-minutes 1 --log {log.path}")
+    delivery = f"--grace-minutes 1 --delivered-at {minute(61).isoformat()}"
+    run(f"stream-final-counts pageviews {path}/final {delivery} --log {log.path}")
     run(f"stream-sessions pageviews {path}/sessions --idle-minutes 2 --log {log.path}")
     run(f"stream-enriched pageviews profiles {path}/enriched --log {log.path}")
     assert bag(open_table(spark, f"{path}/counts").read()) == bag([("p", 2)])

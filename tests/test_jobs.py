@@ -9,6 +9,7 @@ from logwharf.jobs import archive
 from logwharf.jobs.incremental import IncrementalIngest, start_page_counts, update_page_counts
 from logwharf.jobs.maintenance import erase_visitors, merge_topic, reload_table, replace_day, upsert_batches_in_order
 from logwharf.jobs.topics import migrate_to_latest_schema
+from logwharf.plans.inputs import Workspace
 from logwharf.registry import SchemaRegistry
 from logwharf.schemas import LANDED_RECORD, SAVED_OFFSET
 from logwharf.sinks.catalog import CatalogTable
@@ -20,7 +21,18 @@ from logwharf.sources.files import read_table
 from logwharf.sources.payloads import FramedAvro
 from logwharf.sources.topics import FileLog
 from logwharf.storage import Folder, unique_name
-from tests.support import MIDNIGHT, REGISTRY_ROWS, bag, by_offset, frame, minute, record, views_frame, write_rows
+from tests.support import (
+    MIDNIGHT,
+    REGISTRY_ROWS,
+    bag,
+    by_offset,
+    frame,
+    killed,
+    minute,
+    record,
+    views_frame,
+    write_rows,
+)
 
 REGISTRY = SchemaRegistry(REGISTRY_ROWS)
 VIEW = frame(1, 5, "u", "p")
@@ -31,6 +43,12 @@ def crash_before_commit(job):
         job()
 
 
+@pytest.fixture(params=["committed", "parquet"])
+def target(spark, request):
+    """The options of an incremental ingest into each kind of table."""
+    return {"table_format": request.param, "database": Workspace(spark, "ingest").database()}
+
+
 def test_archiving_twice_doubles_every_row(spark, log, path):
     records = [record(0, b"\xff", topic="a-b"), record(0, b"\xff", topic="a-b"), record(7, None, None, topic="a-b")]
     log.deliver(*records, record(1, b"other topic"))
@@ -78,6 +96,28 @@ def test_incremental_runs_land_every_record_once_through_a_crash(spark, log, pat
     assert by_offset(read_quarantine(spark, quarantine), "msg_offset") == [4]
 
 
+def test_plain_sql_sees_each_committed_run_and_nothing_else(spark, log, path, framed):
+    def run():
+        IncrementalIngest(log, "pageviews-mobile", path, framed, table_format="parquet", database=database).run()
+
+    def offsets():
+        spark.catalog.refreshTable(f"{database}.pageviews_mobile")
+        return by_offset(spark.sql(f"SELECT * FROM {database}.pageviews_mobile"), "msg_offset")
+
+    database = Workspace(spark, "ingest").database()
+    log.deliver(record(0, VIEW, topic="pageviews-mobile"))
+    run()
+    log.deliver(record(0, VIEW, topic="pageviews-mobile"), record(1, VIEW, topic="pageviews-mobile"))
+    with killed("before", "batch-"):
+        run()
+    assert offsets() == [0]
+    with killed("after", "batch-"):
+        run()
+    assert offsets() == [0, 1]
+    run()
+    assert offsets() == [0, 1]
+
+
 def test_a_bad_value_fails_an_incremental_run_without_moving_its_offsets(log, path, framed):
     log.deliver(record(0, VIEW), record(1, b"bad"))
     with pytest.raises(Exception, match="bad row: too_short"):
@@ -111,16 +151,18 @@ def test_catching_up_can_stop_and_resume(log, path, framed):
     )
 
 
-def test_a_late_schema_is_replayed_from_quarantine_and_widens_the_table(log, path, quarantine, tmp_path):
+def test_a_late_schema_is_replayed_from_quarantine_and_widens_the_table(log, path, quarantine, tmp_path, target):
     payloads = FramedAvro(str(tmp_path / "growing registry"))
     write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[:1])
-    log.deliver(record(0, VIEW), record(1, frame(2, 6, "u", "p", "search")), record(2, b"bad"))
-    ingest = IncrementalIngest(log, "pageviews", path, payloads, quarantine=quarantine)
+    log.deliver(record(0, VIEW), *[record(1, frame(2, 6, "u", "p", "search"))] * 2, record(2, b"bad"))
+    ingest = IncrementalIngest(log, "pageviews", path, payloads, quarantine=quarantine, **target)
+    with killed("before", "_commits|batch-"):
+        ingest.run()
     ingest.run()
     write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[1:2])
     for _ in range(2):
         ingest.replay_quarantine()
-    assert by_offset(ingest.table.read(), "referrer") == ["direct", "search"]
+    assert by_offset(ingest.table.read(), "referrer") == ["direct", "search", "search"]
     assert ingest.table.read().where("referrer = 'direct'").count() == 1
 
 
@@ -168,6 +210,18 @@ def test_batches_are_applied_in_numeric_order_and_resumed_after_the_last(spark,
     assert (bag(table.read()), table.commit.version) == (bag([("a", 1, 10), ("b", 0, 11)]), 3)
 
 
+def test_the_last_batch_may_grow_but_an_older_one_is_refused(spark, path):
+    def apply(*rows):
+        upsert_batches_in_order(table, from_rows(spark, rows, "key string, rank int, batch int"), "batch")
+
+    table = KeyedTable(spark, path, MergeRule(["key"], ["rank"], later_batch_wins=True))
+    apply(("a", 1, 10))
+    apply(("a", 1, 10), ("b", 1, 10))
+    with pytest.raises(ValueError, match=r"\['9'\] are older than 10"):
+        apply(("a", 5, 9), ("c", 1, 11))
+    assert bag(table.read()) == bag([("a", 1, 10), ("b", 1, 10)])
+
+
 def test_erasing_again_rewrites_nothing(spark, log, path):
     table = Table(spark, path)
     table.append(views_frame(spark, [(user, "p", 0) for user in ("gone", "back", "blank", "unknown", None)]))
@@ -182,11 +236,10 @@ def test_a_rebuild_that_cannot_succeed_leaves_the_table_alone(spark, log, path,
     log.deliver(record(0, VIEW))
     table = CatalogTable(spark, unique_name("landed"), path)
     reload_table(table, log, "pageviews", framed)
-    with pytest.raises(ValueError, match="not empty"):
-        reload_table(table, log, "pageviews", framed)
+    reload_table(table, log, "pageviews", framed)
     log.deliver(record(1, b"bad"))
     with pytest.raises(Exception, match="bad row: too_short"):
-        reload_table(CatalogTable(spark, table.name, f"{path}_anew"), log, "pageviews", framed)
+        reload_table(table, log, "pageviews", framed)
     assert table.read().count() == 1
 
 

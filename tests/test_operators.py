@@ -37,14 +37,21 @@ def test_blocked_windows_equal_one_pass_over_each_group(spark, block_bits):
     assert bag(with_row_number(result, *shape, "number")) == bag(expected)
 
 
-def test_copies_are_numbered_without_gaps_and_their_last_ones_in_order(spark, monkeypatch):
+def test_copies_are_numbered_without_gaps_and_in_order(spark, monkeypatch):
     monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
     places = [1, 2, 2] + [5] * 11 + [6, 9, 9, 9, 9]
     rows = from_rows(spark, [("g", place) for place in places], "group string, place long")
     numbered = ordered.with_row_number_of_copies(rows, ["group"], ["place"], ordered.number_block(F.col("place")), "n")
     in_order = numbered.orderBy("n").collect()
     assert [row.n for row in in_order] == list(range(len(places)))
-    assert [row.place for row in in_order] == [5] * 7 + [1, 2, 2] + [5] * 4 + [6, 9, 9, 9, 9]
+    assert [row.place for row in in_order] == places
+
+
+def test_more_copies_than_fit_a_block_keep_their_source_order(spark):
+    source = spark.range(70_003).selectExpr("'k' AS msg_key", "IF(id < 70002, least(id, 2), 3) AS msg_offset")
+    placed = offsets.with_new_positions(source, 3, ["msg_offset"], repeated=True).groupBy("msg_offset")
+    spans = placed.agg(F.min("new_offset"), F.max("new_offset"), F.count_distinct("new_offset"))
+    assert bag(spans) == bag([(0, 0, 0, 1), (1, 1, 1, 1), (2, 2, 70_001, 70_000), (3, 70_002, 70_002, 1)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -88,7 +95,7 @@ def test_change_history_reaches_across_offset_blocks(spark):
     assert bag(changes.select("msg_offset", "change", "until_offset")) == bag([*expected, (240_000, "insert", None)])
 
 
-@pytest.mark.parametrize("max_spelled_out", [0, 64])
+@pytest.mark.parametrize("max_spelled_out", [1, 2, 64])
 @pytest.mark.parametrize("stop", [None, {}, {0: 3, 1: 4}, {0: 3, 2: 1, 9: 5}])
 def test_offset_bounds_as_a_filter_and_as_a_join(spark, monkeypatch, max_spelled_out, stop):
     monkeypatch.setattr(offsets, "MAX_SPELLED_OUT", max_spelled_out)

@@ -32,6 +32,7 @@ EXPECTED = {
     ingest.archive_topic: ingest.ARCHIVED_RECORDS_SQL,
     ingest.ingest_incremental: ingest.NEW_PAGEVIEWS_SQL,
     ingest.ingest_catch_up: ingest.CATCH_UP_RUNS_SQL,
+    ingest.ingest_catalog_table: ingest.TOTALS_PER_DELIVERY_SQL,
     ingest.ingest_all_topics: ingest.ALL_TOPICS_SQL,
     ingest.insert_keep_duplicates: ingest.HISTORY_WITH_INSERTS_SQL,
     repairs.upsert_merge: repairs.MERGED_RECORDS_SQL,

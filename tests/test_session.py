@@ -9,7 +9,7 @@ from logwharf import small_tables
 from logwharf.scratch import materialized, shared_folder
 from logwharf.session import overridden
 from logwharf.small_tables import broadcast_if_small, collect_metadata
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 
 def session_on(master, checkpoint_dir):
@@ -39,10 +39,14 @@ def test_settings_are_restored_even_after_an_error(spark):
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
 
 
-def test_a_summary_over_the_limit_is_not_broadcast(spark):
+def test_a_summary_is_computed_once_and_only_broadcast_within_the_limit(spark, monkeypatch):
     summary = spark.range(3)
-    assert broadcast_if_small(summary, limit=2) is summary
-    assert bag(broadcast_if_small(summary, limit=3)) == bag(summary)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for limit, is_broadcast in ((1, False), (1 << 20, True)):
+            monkeypatch.setattr(small_tables, "SMALL_BYTES", limit)
+            joined = spark.range(9).join(broadcast_if_small(summary), "id")
+            assert ("Broadcast" in physical_plan(joined), bool(joined.inputFiles())) == (is_broadcast, True)
+            assert bag(joined) == bag(summary)
 
 
 def test_too_much_metadata_is_an_error_and_not_cut_short(spark, monkeypatch):

@@ -1,23 +1,26 @@
 """Folders, catalog tables, committed tables and topic logs."""
 
 import zlib
-from unittest.mock import patch
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logwharf.jobs.maintenance import merge_files
 from logwharf.schemas import PAGEVIEW_ROW
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.folders import folder_label, insert, read_inserted
+from logwharf.sinks.hudi import HudiTable, sortable
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule, open_table
-from logwharf.sinks.table import Table, by_day
+from logwharf.sinks.table import FOLD_AFTER, Table, by_day
+from logwharf.sinks.targets import append_to
 from logwharf.sinks.topic_log import TopicLog
 from logwharf.small_tables import from_rows
 from logwharf.sources.topics import FileLog
 from logwharf.storage import ConcurrentWriteError, Folder, unique_name
-from tests.support import AWKWARD_PAGES, MIDNIGHT, bag, physical_plan, views_frame
+from tests.support import AWKWARD_PAGES, MIDNIGHT, bag, killed, physical_plan, views_frame
 
 DAY = 24 * 60
 BY_RANK = MergeRule(["key"], ["rank"])
@@ -39,7 +42,7 @@ def test_inserts_keep_duplicates_and_every_partition_value(spark, path, awkward_
     assert bag(read_inserted(spark, path, PAGEVIEW_ROW, "pageid")) == bag(awkward_views.union(awkward_views))
 
 
-def test_a_catalog_table_is_created_once_and_dropped(spark, path, awkward_views):
+def test_a_catalog_table_is_created_once_and_dropped(spark, awkward_views):
     table = CatalogTable(spark, unique_name("views"))
     table.create(PAGEVIEW_ROW, partition_by="pageid")
     table.append(awkward_views)
@@ -48,12 +51,47 @@ def test_a_catalog_table_is_created_once_and_dropped(spark, path, awkward_views)
     assert bag(table.read().select(*PAGEVIEW_ROW.names)) == bag(awkward_views)
     assert [table.read().where(F.col("pageid") == page).count() for page in ("a", "")] == [1, 1]
 
+    old_folder = table.folder
     table.drop()
     assert not table.exists()
-    assert all(table.folder.files_and_bytes())
-    anew = CatalogTable(spark, table.name, path)
-    anew.create(PAGEVIEW_ROW, partition_by="pageid")
-    assert anew.read().isEmpty()
+    assert all(old_folder.files_and_bytes())
+    table.create(PAGEVIEW_ROW, partition_by="pageid")
+    assert table.read().isEmpty()
+
+
+def test_a_batch_whose_files_were_half_moved_is_finished_by_the_next_writer(spark, path):
+    table, rows = CatalogTable(spark, unique_name("numbers"), path), spark.range(3).selectExpr("id", "id AS part")
+    table.create(rows.schema, partition_by="part")
+    with killed("before", "_batches/"):
+        table.append(rows, {"step": 1})
+    assert (table.progress, table.read().count()) == ({}, 0)
+    with killed("after", "part=1"):
+        table.append(rows, {"step": 2})
+    assert (table.progress, bag(table.read())) == ({"step": 2}, bag(rows))
+
+
+def test_hudi_gets_one_column_that_sorts_like_the_whole_ordering(spark):
+    ordered = [(None, "z"), (-(2**63), None), (-1, ""), (-1, "a"), (-1, "a\0"), (-1, "b"), (0, ""), (16, ""), (2**62, "")]
+    rows = from_rows(spark, [(*row, MIDNIGHT) for row in ordered[::-1]], "n long, text string, at timestamp")
+    assert [row[:2] for row in rows.orderBy(sortable(rows, rows.columns)).collect()] == ordered
+
+
+def test_hudi_needs_kryo_and_counts_only_progress_that_landed(spark, path):
+    with pytest.raises(ValueError, match="KryoSerializer"):
+        HudiTable(MagicMock(), path, ["id"], ["id"])
+    table = HudiTable(spark, path, ["id"], ["id"])
+    with patch.object(DataFrameWriter, "save", side_effect=[None, OSError]), pytest.raises(OSError):
+        table.append(spark.range(1), {"step": 1})
+        table.append(spark.range(1), {"step": 2})
+    assert table.progress == {"step": 1}
+
+
+def test_the_commits_of_an_append_stream_stay_small(spark, path):
+    table = Table(spark, path)
+    for batch in range(FOLD_AFTER + 4):
+        append_to(table, spark.range(batch, batch + 1, 1, 1), {"batch": batch})
+        assert len(table.commit.folders["0"]) <= FOLD_AFTER
+    assert bag(table.read()) == bag(spark.range(FOLD_AFTER + 4))
 
 
 def test_a_catalog_table_keeps_its_files_when_a_type_widens(spark, path):

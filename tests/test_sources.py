@@ -1,7 +1,7 @@
 """Sources, and the options handed to connectors that are not installed with stock Spark."""
 
 import json
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -49,7 +49,11 @@ def test_kafka_is_read_committed_and_from_the_earliest_or_the_saved_offsets(spar
     assert (whole["kafka.isolation.level"], whole["failOnDataLoss"]) == ("read_committed", "false")
     resumed = kafka.options(["known"], {1: 40, 7: 5})
     assert json.loads(resumed["startingOffsets"]) == {"known": {"0": -2, "1": 40, "2": -2}}
-    assert kafka.options(["unknown"], {1: 40})["startingOffsets"] == "earliest"
+    with pytest.raises(RuntimeError, match="give the partition counts"):
+        kafka.options(["unknown"], {1: 40})
+    with patch.object(KafkaLog, "_consumer") as consumer:
+        consumer().partitionsFor.return_value = [Mock(**{"partition.return_value": number}) for number in (1, 0)]
+        assert json.loads(kafka.options(["unknown"], {1: 40})["startingOffsets"]) == {"unknown": {"0": -2, "1": 40}}
 
     bounded = kafka.options(["t"], start={1: 40}, stop={1: 50, 2: 9})
     assert "subscribe" not in bounded

@@ -6,9 +6,10 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrameWriter
 
-from logwharf.operators.records import as_pageviews, as_text
+from logwharf.operators.records import as_text
+from logwharf.plans import words
 from logwharf.schemas import PAGEVIEW_ROW
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.console import to_console
@@ -22,21 +23,14 @@ from logwharf.sources.files import stream_files
 from logwharf.sources.lines import stream_lines
 from logwharf.sources.payloads import FramedAvro, PlainAvro
 from logwharf.sources.topics import FileLog
-from logwharf.storage import Folder, unique_name
+from logwharf.storage import unique_name
 from logwharf.streaming import landing, publishing, traffic, word_counts
-from tests.support import REGISTRY_ROWS, avro, bag, by_offset, frame, minute, record, records_frame, write_rows
+from tests.support import REGISTRY_ROWS, avro, bag, by_offset, frame, killed, minute, record, records_frame, write_rows
 
 
 def crash_after_commit(start, last_name=".json"):
     """Kill a job after its sink has committed a batch and before Spark has noted that, which forces a replay."""
-    publish = Folder.publish
-
-    def publish_and_die(folder, draft, name):
-        publish(folder, draft, name)
-        if name.endswith(last_name):
-            raise OSError("killed")
-
-    with patch.object(Folder, "publish", publish_and_die), pytest.raises(StreamingQueryException, match="killed"):
+    with killed("after", f"{last_name}$"):
         start().wait()
 
 
@@ -141,10 +135,10 @@ def test_a_running_stream_picks_up_a_new_schema(spark, log, path, tmp_path):
     settings = StreamSettings(str(tmp_path / "checkpoint"), interval="100 milliseconds")
     job = landing.ingest_pageviews(log, "pageviews", Table(spark, path), payloads, settings)
     try:
-        job.queries[0].processAllAvailable()
+        job.query.processAllAvailable()
         write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[1:2])
         log.deliver(record(1, frame(2, 6, "u", "p", "search")))
-        job.queries[0].processAllAvailable()
+        job.query.processAllAvailable()
     finally:
         job.stop()
     assert bag(Table(spark, path).read().select("viewtime")) == bag([(5,), (6,)])
@@ -153,20 +147,22 @@ def test_a_running_stream_picks_up_a_new_schema(spark, log, path, tmp_path):
 def test_appends_are_triggered_each_minute_by_default(spark, log, path, tmp_path):
     log.deliver()
     job = landing.ingest_append(log, [], Table(spark, path), PlainAvro(), StreamSettings(str(tmp_path / "checkpoint")))
-    trigger = job.queries[0]._jsq.streamingQuery().trigger()
+    trigger = job.query._jsq.streamingQuery().trigger()
     job.stop()
     assert trigger.intervalMs() == 60_000
 
 
-def test_streams_to_hudi_ask_the_connector_for_the_right_operation(log, drain):
-    log.deliver()
-    with patch.object(DataStreamWriter, "start") as start:
-        landing.ingest_upsert(log, "a-b", "base", PlainAvro(), drain, keys=["msg_timestamp"], table_format="hudi")
-        landing.ingest_pageviews(log, "a-b", HudiTable("base/views", ["viewtime"], "viewtime"), PlainAvro(), drain)
+def test_streams_to_hudi_ask_the_connector_for_the_right_operation(spark, log, path, tmp_path):
+    log.deliver(record(0, avro(1, "u", "p"), topic="a-b"))
+    first, second = (StreamSettings(str(tmp_path / name), drain=True) for name in ("first", "second"))
+    views = HudiTable(spark, f"{path}/views", ["viewtime"], ["viewtime"])
+    with patch.object(DataFrameWriter, "save") as save:
+        landing.ingest_upsert(log, "a-b", path, PlainAvro(), first, keys=["msg_timestamp"], table_format="hudi").wait()
+        landing.ingest_pageviews(log, "a-b", views, PlainAvro(), second).wait()
     asked = ["format", "path", "hoodie.datasource.write.operation", "hoodie.datasource.write.recordkey.field"]
-    assert [[call.kwargs[name] for name in asked] for call in start.call_args_list] == [
-        ["hudi", "base/a_b", "upsert", "msg_timestamp"],
-        ["hudi", "base/views", "insert", "viewtime"],
+    assert [[call.kwargs[name] for name in asked] for call in save.call_args_list] == [
+        ["hudi", f"{path}/a_b", "upsert", "msg_timestamp"],
+        ["hudi", f"{path}/views", "insert", "viewtime"],
     ]
 
 
@@ -195,12 +191,31 @@ def test_an_upgrade_may_drop_and_widen_fields(spark, log, path, framed, drain):
     assert bag(target.read().select("seen", "dwell_ms", "referrer")) == bag(expected)
 
 
-def test_a_catalog_table_refuses_a_stream_with_a_new_checkpoint(spark, log, path, drain, tmp_path):
-    target, other = CatalogTable(spark, unique_name("landed"), path), StreamSettings(str(tmp_path / "other"))
+@pytest.mark.parametrize("in_catalog", [True, False])
+@pytest.mark.parametrize("when, landed, set_aside", [("before", [0, 1, 1], [2]), ("after", [0], [1, 1, 2])])
+def test_a_stop_between_the_two_writes_leaves_each_record_in_one_place(
+    spark, log, path, drain, quarantine, tmp_path, in_catalog, when, landed, set_aside
+):
+    def target():
+        return CatalogTable(spark, name, path) if in_catalog else Table(spark, path)
+
+    name, payloads = unique_name("landed"), FramedAvro(str(tmp_path / "growing registry"))
+    write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[:1])
+    log.deliver(record(0, frame(1, 5, "u", "p")), *[record(1, frame(2, 5, "u", "p", "r"))] * 2, record(2, b"bad"))
+    with killed(when, "_commits|_batches"):
+        landing.ingest_append(log, [], target(), payloads, drain, quarantine).wait()
+    write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[1:2])
+    landing.ingest_append(log, [], target(), payloads, drain, quarantine).wait()
+    assert by_offset(target().read(), "msg_offset") == landed
+    assert by_offset(spark.read.parquet(quarantine, recursiveFileLookup=True), "msg_offset") == set_aside
+
+
+def test_a_catalog_table_takes_a_stream_with_a_new_checkpoint(spark, log, path, tmp_path):
+    target = CatalogTable(spark, unique_name("landed"), path)
     log.deliver(record(0, None))
-    landing.ingest_append(log, [], target, PlainAvro(), drain).wait()
-    with pytest.raises(ValueError, match="another checkpoint"):
-        landing.ingest_append(log, [], target, PlainAvro(), other)
+    for name in ("first", "second"):
+        landing.ingest_append(log, [], target, PlainAvro(), StreamSettings(str(tmp_path / name), drain=True)).wait()
+    assert target.read().count() == 2
 
 
 def test_a_late_lower_offset_does_not_revive_a_deleted_key(spark, log, path, drain):
@@ -223,7 +238,10 @@ def test_copies_are_dropped_after_a_restart_however_late(spark, log, path, drain
     assert bag(open_table(spark, path).read()) == bag([(1, "u", "p", minute(5)), (1, "U", "p", minute(0))])
 
 
-def test_enriched_views_land_once(spark, feed, path, drain):
+@pytest.mark.parametrize("small_bytes", [0, 1 << 20])
+def test_enriched_views_land_once(spark, feed, path, drain, monkeypatch, small_bytes):
+    monkeypatch.setattr(landing, "SMALL_BYTES", small_bytes)
+
     def start():
         profiles = records_frame(spark, [record(0, b"member", b"u"), record(1, b"trial", b"v"), record(2, None, b"v")])
         return landing.enrich_views(stream_files(spark, feed, PAGEVIEW_ROW), profiles, path, drain)
@@ -234,15 +252,15 @@ def test_enriched_views_land_once(spark, feed, path, drain):
     assert bag(open_table(spark, path).read().select("userid", "profile")) == bag([("u", "member"), ("v", None)])
 
 
-def test_only_changed_page_counts_are_published(spark, feed, path, drain):
+def test_only_changed_page_counts_are_published(spark, log, path, drain):
     def start():
-        views = stream_files(spark, feed, PAGEVIEW_ROW)
-        return publishing.publish_page_counts(views, TopicLog(spark, path, "counts", 1), drain)
+        return publishing.publish_page_counts(log, "pageviews", TopicLog(spark, path, "counts", 1), PlainAvro(), drain)
 
-    deliver_views(feed, ("u", "a", 0), ("u", "", 0))
+    log.deliver(record(0, avro(1, "u", "a")), record(1, avro(1, "u", "")))
+    crash_after_commit(start)
     crash_after_commit(start, last_name="segment-0000000001")
     start().wait()
-    deliver_views(feed, ("u", "a", 0))
+    log.deliver(record(2, avro(1, "u", "a")))
     start().wait()
     published = as_text(FileLog(spark, path).read_topic("counts")).select("msg_offset", "msg_key", "msg_value")
     assert bag(published) == bag([(0, "", "1"), (1, "a", "1"), (2, "a", "2")])
@@ -261,10 +279,25 @@ def test_a_republished_topic_can_be_streamed_in_turn(spark, log, path, drain, tm
 def test_a_late_view_corrects_its_hour(spark, log, path, drain):
     for offset, at in enumerate((10, 9000, 59)):
         log.deliver(record(offset, avro(1, "u", "p"), at=minute(at)))
-        traffic.count_pages_hourly(as_pageviews(PlainAvro().decode(log.stream_topic())), path, drain).wait()
+        traffic.count_pages_hourly(log, "pageviews", path, PlainAvro(), drain).wait()
     assert bag(open_table(spark, path).read()) == bag([(minute(0), "p", 2), (minute(9000), "p", 1)])
 
 
+def test_a_running_count_picks_up_a_new_schema(spark, log, path, tmp_path):
+    payloads = FramedAvro(str(tmp_path / "growing registry"))
+    write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[:1])
+    log.deliver(record(0, frame(1, 5, "u", "p")))
+    job = traffic.count_pages_hourly(log, "pageviews", path, payloads, StreamSettings(str(tmp_path / "checkpoint")))
+    try:
+        job.query.processAllAvailable()
+        write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[1:2])
+        log.deliver(record(1, frame(2, 6, "u", "p", "search")))
+        job.query.processAllAvailable()
+    finally:
+        job.stop()
+    assert bag(open_table(spark, path).read()) == bag([(minute(0), "p", 2)])
+
+
 def test_a_late_view_joins_two_sessions(spark, feed, path, drain):
     def sessions_after(*views):
         deliver_views(feed, *views)
@@ -277,24 +310,33 @@ def test_a_late_view_joins_two_sessions(spark, feed, path, drain):
         traffic.track_sessions(stream_files(spark, feed, PAGEVIEW_ROW), path, drain, timedelta(minutes=5))
 
 
-def test_published_hours_never_change_and_late_views_are_diverted(spark, feed, path, drain):
-    def start():
-        return traffic.FinalHourlyCounts(spark, path).start(stream_files(spark, feed, PAGEVIEW_ROW), drain)
+@pytest.mark.parametrize("batch_bytes", [None, 1])
+def test_published_hours_never_change_whatever_the_batches(spark, log, path, drain, batch_bytes):
+    def deliver(delivered_at, *moments):
+        for at in moments:
+            log.deliver(record(at, avro(0, "u", "p"), at=minute(at)))
+        source, counts = FileLog(spark, log.path, batch_bytes), traffic.FinalHourlyCounts(spark, path)
+        counts.take_delivery(source, "pageviews", PlainAvro(), drain, minute(delivered_at))
+        return counts
 
     far_future = 60 * 10**6
-    deliver_views(feed, ("u", "p", 5), ("u", "p", 69), ("wrong clock", "p", far_future))
-    start().wait()
-    assert traffic.FinalHourlyCounts(spark, path).published().isEmpty()
-    deliver_views(feed, ("u", "p", 6), ("u", "p", 70))
-    start().wait()
-    deliver_views(feed, ("late", "p", 7), ("u", "p", 61))
-    crash_after_commit(start)
-    start().wait()
-
-    counts = traffic.FinalHourlyCounts(spark, path)
-    assert bag(counts.published()) == bag([(minute(0), "p", 2)])
-    assert bag(counts.late()) == bag([(0, "late", "p", minute(7))])
-    assert bag(counts.by_outcome().groupBy("outcome").sum()) == bag([("published", 2), ("late", 1), ("pending", 4)])
+    assert deliver(69, far_future, 5).published().isEmpty()
+    with killed("after", "published/_commits"):
+        deliver(70, 70, 6)
+    with killed("after", "late/_commits"):
+        deliver(75, 7, 61)
+    counts = deliver(75)
+    assert bag(Table(spark, f"{path}/published").read()) == bag([(minute(0), "p", 2)])
+    assert bag(counts.late()) == bag([(0, "u", "p", minute(7))])
+    assert bag(counts.by_outcome().groupBy("outcome").sum()) == bag([("published", 2), ("late", 1), ("pending", 3)])
+
+
+def test_the_word_count_plans_preview_every_batch(spark, tmp_path, capsys):
+    write_rows(tmp_path / "text_lines.parquet", "text_lines", [(minute(at), "tick") for at in range(700)])
+    words.per_second_word_count(spark, str(tmp_path))
+    assert capsys.readouterr().out.count("| tick| 1|") == 700
+    words.running_word_count(spark, str(tmp_path))
+    assert "| tick|  700|" in capsys.readouterr().out
 
 
 def test_the_console_takes_streams_too(log, drain):
