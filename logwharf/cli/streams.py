@@ -1,7 +1,7 @@
 """Commands that run a stream until it is stopped, or with ``--drain`` until it has caught up."""
 
 from argparse import Namespace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +22,8 @@ from logwharf.operators.records import as_pageviews
 from logwharf.schemas import POSITION
 from logwharf.sinks.topic_log import TopicLog
 from logwharf.sources.lines import stream_lines
-from logwharf.sources.payloads import FramedAvro
-from logwharf.streaming import landing, publishing, traffic, word_counts
+from logwharf.sources.payloads import FramedAvro, PlainAvro
+from logwharf.streaming import landing, orders, publishing, traffic, word_counts
 
 _RECORDS = (options.log_options, options.stream_options)
 _DECODED = (*_RECORDS, options.payload_options)
@@ -108,21 +108,29 @@ def stream_republish(spark: SparkSession, args: Namespace) -> None:
 @command(TOPIC, *_NEW_TOPIC, *_DECODED)
 def stream_page_counts(spark: SparkSession, args: Namespace) -> None:
     """Publish running view counts per page to another topic."""
-    views = as_pageviews(_decoded(spark, args))
-    publishing.publish_page_counts(views, _new_topic(spark, args), settings_from(args)).wait()
+    log, target = log_from(spark, args), _new_topic(spark, args)
+    publishing.publish_page_counts(log, args.topic, target, payloads_from(args), settings_from(args)).wait()
 
 
 @command(TOPIC, TABLE_PATH, *_DECODED)
 def stream_hourly_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep the views per page and hour in a table."""
-    traffic.count_pages_hourly(as_pageviews(_decoded(spark, args)), args.table_path, settings_from(args)).wait()
+    log, payloads = log_from(spark, args), payloads_from(args)
+    traffic.count_pages_hourly(log, args.topic, args.table_path, payloads, settings_from(args)).wait()
 
 
-@command(TOPIC, TABLE_PATH, *_DECODED, argument("--grace-minutes", type=float, default=10))
+@command(
+    TOPIC,
+    TABLE_PATH,
+    *_DECODED,
+    argument("--grace-minutes", type=float, default=10),
+    argument("--delivered-at", type=datetime.fromisoformat, help="time of this delivery, with a zone (default: now)"),
+)
 def stream_final_counts(spark: SparkSession, args: Namespace) -> None:
-    """Publish each hour's views per page once and for all, diverting views that come too late."""
+    """Take what has arrived, publish the hours that are over once and for all, divert late views, and exit."""
     counts = traffic.FinalHourlyCounts(spark, args.table_path, timedelta(minutes=args.grace_minutes))
-    counts.start(as_pageviews(_decoded(spark, args)), settings_from(args)).wait()
+    log, delivered_at = log_from(spark, args), args.delivered_at or datetime.now(UTC)
+    counts.take_delivery(log, args.topic, payloads_from(args), settings_from(args), delivered_at)
 
 
 @command(TOPIC, TABLE_PATH, *_DECODED, argument("--idle-minutes", type=float, default=30))
@@ -139,6 +147,21 @@ def stream_enriched(spark: SparkSession, args: Namespace) -> None:
     landing.enrich_views(as_pageviews(_decoded(spark, args)), profiles, args.table_path, settings_from(args)).wait()
 
 
+@command(TOPIC, TABLE_PATH, *_DECODED, QUARANTINE)
+def stream_revenue(spark: SparkSession, args: Namespace) -> None:
+    """Keep daily revenue per product from a topic of changing orders."""
+    feed = orders.Feed(log_from(spark, args), args.topic, payloads_from(args))
+    orders.OrderRevenue(spark, args.table_path).start(feed, settings_from(args), args.quarantine).wait()
+
+
+@command(TOPIC, argument("view_topic", help="topic of unframed pageviews"), TABLE_PATH, *_DECODED, QUARANTINE)
+def stream_attribution(spark: SparkSession, args: Namespace) -> None:
+    """Credit each placed order to the last page that its visitor viewed in the half hour before."""
+    log = log_from(spark, args)
+    feeds = orders.Feed(log, args.view_topic, PlainAvro()), orders.Feed(log, args.topic, payloads_from(args))
+    orders.CheckoutAttribution(spark, args.table_path).start(*feeds, settings_from(args), args.quarantine).wait()
+
+
 @command(*_LINES, _QUIET)
 def count_words(spark: SparkSession, args: Namespace) -> None:
     """Keep cumulative counts of the words in a stream of lines."""
@@ -182,6 +205,8 @@ COMMANDS = [
     stream_final_counts,
     stream_sessions,
     stream_enriched,
+    stream_revenue,
+    stream_attribution,
     count_words,
     count_words_per_batch,
     count_words_per_window,
