@@ -107,7 +107,7 @@ class JaccardJoin:
         )
 
     def _candidates(self, docs: DataFrame, members: DataFrame, store: Store) -> DataFrame:
-        """The texts that share ``buckets`` with others. Those with the same least id in their buckets are a ``team``."""
+        """The texts that share ``buckets`` with others. Those whose buckets have the same least id are a team."""
         postings = members.select("doc_id", "grams", "copies", F.explode("buckets").alias("bucket"))
         buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
         shared = join_groups(postings, store(buckets.where("size > 1")), "bucket", ["doc_id"])
@@ -131,7 +131,8 @@ class JaccardJoin:
             close = block["doc_id"].filter(similarity > halfway)
             return pa.table({"doc_id": close, "centre": np.full(len(close), centre)})
 
-        by_block = join_groups(texts, crowds, "team", ["doc_id"]).select("doc_id", "text", _own_block()).groupBy("block")
+        crowded = join_groups(texts, crowds, "team", ["doc_id"])
+        by_block = crowded.select("doc_id", "text", _own_block()).groupBy("block")
         moved = texts.join(by_block.applyInArrow(find_clique, "doc_id long, centre long"), "doc_id", "left")
         return store(moved.withColumns({"team": F.coalesce("centre", "team"), "in_clique": F.isnotnull("centre")}))
 
@@ -154,8 +155,9 @@ class JaccardJoin:
         reach = postings.groupBy("bucket").agg(F.collect_set("own_team").alias("teams"), F.count("*").alias("size"))
         by_text = join_groups(postings, store(reach), "bucket", ["doc_id"]).groupBy("doc_id")
         routes = by_text.agg(F.array_distinct(F.flatten(F.collect_list("teams"))).alias("teams"))
-        met = placed.join(routes, "doc_id").withColumn("met", F.explode("teams")).where("met.team != team OR NOT in_clique")
-        other = F.explode(F.transform(F.expr("sequence(0L, met.blocks - 1)"), lambda part: F.xxhash64("met.team", part)))
+        routed = placed.join(routes, "doc_id").withColumn("met", F.explode("teams"))
+        met = routed.where("met.team != team OR NOT in_clique")
+        other = F.expr("explode(transform(sequence(0L, met.blocks - 1), part -> xxhash64(met.team, part)))")
         sent = met.select("doc_id", "text", "copies", "block", other.alias("other"))
         tiled = sent.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         gram_words, threshold = self.gram_words, self.threshold

@@ -120,4 +120,5 @@ def _fill(placed: DataFrame, loads: list[int], capacities: list[int]) -> DataFra
     spare_shard = F.size(F.filter(room_ends, lambda end: end <= number))
     rows = numbered(placed, "doc_id", within=["shard"]).withColumn("spare", F.when(unlinked, spare_shard))
     spare_slot = F.get(F.lit(capacities), "spare") - (F.get(room_ends, "spare") - number)
-    return rows.select("row.*", F.coalesce("spare", "shard").alias("shard"), F.coalesce(spare_slot, number).alias("slot"))
+    shard, slot = F.coalesce("spare", "shard"), F.coalesce(spare_slot, number)
+    return rows.select("row.*", shard.alias("shard"), slot.alias("slot"))

@@ -49,7 +49,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return best.select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per ``key`` and in ``size`` the number of rows to expect.
 
     Large groups are salted by the columns ``spread_by``. ``groups`` is read twice, so it should be stored.

@@ -20,6 +20,7 @@ CHUNK_ROWS = 1 << 12
 CHUNK_BYTES = 1 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
+PartitionStep = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 Value = TypeVar("Value")
 
 
@@ -86,7 +87,7 @@ def text_column(compute: Callable[[Texts], Columns], fields: str, text: Column |
     return F.arrow_udf(per_text, returns)(readable(text))
 
 
-def map_texts(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str) -> DataFrame:
+def map_texts(rows: DataFrame, compute: PartitionStep, fields: str) -> DataFrame:
     """Hand each partition of ``rows``, which have a ``text``, to ``compute`` chunk by chunk."""
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
@@ -95,9 +96,7 @@ def map_texts(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Ite
     return map_batches(rows.withColumn("text", readable("text")), in_chunks, fields)
 
 
-def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, compute: PartitionStep, fields: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``fields``."""
     returns = StructType.fromDDL(fields)
     schema = to_arrow_schema(returns)

@@ -21,8 +21,9 @@ ODD_TEXTS = [None, "", " ", "\t\n\r\x0b\x0c", "x", "\0", "?!", "12 345", "é é
 
 # Names that operators use for their own columns, which a caller's table may have too.
 CLASHING_NAMES = [
-    *("row", "size", "count", "score", "label", "draw", "start", "stop", "spans", "words", "n_words", "number", "shard"),
-    *("slot", "block", "digest", "owner", "first", "part", "ids", "rank", "found", "class_id", "group", "_salt", "a.b"),
+    *("row", "size", "count", "score", "label", "draw", "start", "stop", "spans", "words", "n_words", "number"),
+    *("slot", "block", "digest", "owner", "first", "part", "ids", "rank", "found", "class_id", "group", "_salt"),
+    *("shard", "team", "text_id", "lang_pred", "a.b"),
 ]
 
 

@@ -48,7 +48,8 @@ def test_planted_passages_short_items_and_odd_rows(spark):
     items = [(1, " ".join(passage)), (1, prose(2, 12)), (10, " ".join(passage[5:17])), (2, "Tiny É"), (3, "😀")]
     items += [(4, None), (5, "?!"), (None, "x"), (2, "Tiny É")]
     texts = [f"{prose(50 + start, 7)} {' '.join(passage[start : start + 10])} {prose(start, 7)}" for start in range(21)]
-    texts += [" ".join(passage[:9]), ",\n".join(passage).title(), "TINY-É tiny é", f"{prose(3, 200_000)} {prose(2, 12)}"]
+    texts += [" ".join(passage[:9]), ",\n".join(passage).title(), "TINY-É tiny é"]
+    texts += [f"{prose(3, 200_000)} {prose(2, 12)}"]
     assert_exact(spark, [*enumerate(texts + ODD_TEXTS), (None, texts[0]), (0, texts[0]), (0, "clean")], items)
 
 

@@ -76,4 +76,4 @@ def test_components_of_a_shuffled_chain_and_a_star(spark, small_groups_are_hot):
 
 def test_rows_that_share_an_id_become_the_one_with_the_greatest_text(spark):
     rows = [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (3, "c"), (None, "d"), (None, "d")]
-    assert bag(one_row_per_id(docs_frame(spark, rows))) == bag([(1, "b"), (2, None), (3, "c"), (None, "d"), (None, "d")])
+    assert bag(one_row_per_id(docs_frame(spark, rows))) == bag([(1, "b"), *rows[4:]])

@@ -19,7 +19,8 @@ LEAKING = [(80, f"{prose(80, 60)} {LEAK}", "south")]
 
 
 def documents(spark, rows):
-    return docs_frame(spark, [(key, text, lang, None, text and len(text) or None) for key, text, lang in rows], DOCUMENT)
+    complete = [(key, text, lang, None, len(text) if text else None) for key, text, lang in rows]
+    return docs_frame(spark, complete, DOCUMENT)
 
 
 @pytest.fixture
@@ -43,7 +44,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder, encode):
     assert packed == {key: [*encode(text), 1] for key, text, _ in [*CLEAN, redacted]}
 
 
-@pytest.mark.parametrize("kept, dropped", [(CLEAN[:30], NO_LANGUAGE + COPIES + LEAKING), ([], [])], ids=["some", "none"])
+@pytest.mark.parametrize("kept, dropped", [(CLEAN[:30], NO_LANGUAGE + COPIES + LEAKING), ([], [])])
 def test_a_run_packs_the_clean_documents(spark, folder, kept, dropped):
     documents(spark, kept + dropped).write.parquet(f"{folder}/documents.parquet")
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == {row[0] for row in kept}

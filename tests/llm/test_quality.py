@@ -17,7 +17,8 @@ SPOILERS = [
 
 
 def scores(spark, model, texts):
-    return [score for _, score in sorted(docs_frame(spark, enumerate(texts)).select("doc_id", model.score("text")).collect())]
+    scored = docs_frame(spark, enumerate(texts)).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(scored.collect())]
 
 
 def test_the_scorer_agrees_with_the_labels_of_the_corpus(spark, test_data):
@@ -39,7 +40,8 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
 
 
 def test_unseen_junk_odd_texts_and_a_very_long_text(spark):
-    texts = [prose(seed, 80) for seed in range(160)] + [SPOILERS[seed % 4](prose(seed, 80).split()) for seed in range(40)]
+    texts = [prose(seed, 80) for seed in range(160)]
+    texts += [SPOILERS[seed % 4](prose(seed, 80).split()) for seed in range(40)]
     rows = [*enumerate(texts + ODD_TEXTS), (None, texts[0]), (0, texts[0])]
     model = train_quality_model(with_clashing_columns(docs_frame(spark, rows)), max_rows=150)
     junk = [spoil(prose(900, 60).split()) for spoil in SPOILERS]

@@ -82,7 +82,8 @@ def test_digests_and_identifiers_are_left_alone(spark, scanner):
 
 
 def test_clean_documents_of_the_corpus_get_no_span(spark, test_data):
-    clean = {row[0] for row in read_rows(test_data / "sf0.01", "documents", "doc_id", "text") if not brute_force(*row)[5]}
+    docs = read_rows(test_data / "sf0.01", "documents", "doc_id", "text")
+    clean = {doc_id for doc_id, text in docs if not brute_force(doc_id, text)[-1]}
     assert {row.doc_id for row in secret_findings(spark, str(test_data / "sf0.01")).collect() if not row.spans} == clean
 
 

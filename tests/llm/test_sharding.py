@@ -16,7 +16,8 @@ from tests.support import bag
 
 def assert_balanced(rows, shards):
     counts = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, slot) for s in range(shards) for slot in range(counts[s])]
+    slots = [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == slots
     assert {counts[shard] for shard in range(shards)} <= {len(rows) // shards, len(rows) // shards + 1}
 
 

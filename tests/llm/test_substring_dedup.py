@@ -44,7 +44,8 @@ def test_matching_statistics_are_the_longest_matches(reference, probe):
 
 def test_copies_passages_near_misses_and_odd_texts(spark):
     passage, long = prose(1, 60).split(), prose(2, 200_000)
-    texts = [f"{prose(100 + size, 15)} {' '.join(passage[:size])}\n{prose(200 + size, 15)}" for size in (19, 60, 20, 19, 45)]
+    sizes = [19, 60, 20, 19, 45]
+    texts = [f"{prose(100 + size, 15)} {' '.join(passage[:size])}\n{prose(200 + size, 15)}" for size in sizes]
     texts += [texts[1], "ha " * 20, "ho " * 21, f"{prose(3, 25)} and\t{prose(3, 25)}", long, long[-900:], *ODD_TEXTS]
     assert_exact(spark, list(enumerate(texts, -3)), 20)
 
@@ -59,7 +60,8 @@ def test_texts_of_three_words_over_many_shards_and_blocks(spark, small_groups_ar
 
 
 def test_spacing_stays_and_odd_ids_have_a_defined_result(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (1, "A"), (2, " x\n\na  b c\ty  z "), (3, "w a b c"), (None, "a b c"), (4, None)]
+    rows = [(1, "a b c"), (1, "a b c"), (1, "A"), (2, " x\n\na  b c\ty  z "), (3, "w a b c")]
+    rows += [(None, "a b c"), (4, None)]
     cleaned = remove_repeats(with_clashing_columns(docs_frame(spark, rows)), 3).collect()
     assert bag([(row.doc_id, row.text, tuple(map(tuple, row.spans))) for row in cleaned]) == bag(
         [(1, "a b c", ()), (2, " x\n\ny  z ", ((1, 4),)), (3, "w ", ((1, 4),)), (None, "a b c", ()), (4, "", ())]

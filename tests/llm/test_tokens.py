@@ -20,9 +20,11 @@ from tests.support import bag
 
 FRAGMENTS = [
     *(" ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "'", "'s", "'re", "'ll", "'ve", "'r", "l", "e", "S", "t"),
-    *("<|endoftext|>", "<|end", "oftext|>", "the", " inter", "national", "aaaa", "====", ".", "0", "2025", "é", "字", "😀"),
+    *("<|endoftext|>", "<|end", "oftext|>"),
+    *("the", " inter", "national", "aaaa", "====", ".", "0", "2025", "é", "字", "😀"),
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join), max_size=4)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
+TEXTS = st.lists(TEXT, max_size=4)
 ODD_ROWS = [*enumerate([*ODD_TEXTS, "a<|endoftext|> b", prose(1, 200_000)]), (None, "no id"), (50, "two"), (50, "two")]
 
 

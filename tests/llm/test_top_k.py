@@ -18,7 +18,8 @@ def brute_force(queries, candidates, k):
         return [(key, vector) for key, vector in rows if key is not None and vector is not None and None not in vector]
 
     for query_id, query in usable(queries):
-        scored = [(-sum(map(math.prod, zip(query, vector))), key) for key, vector in usable(candidates) if key != query_id]
+        others = [(key, vector) for key, vector in usable(candidates) if key != query_id]
+        scored = [(-sum(map(math.prod, zip(query, vector))), key) for key, vector in others]
         yield from ((query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1))
 
 
