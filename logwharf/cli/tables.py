@@ -92,10 +92,15 @@ def drop_table(spark: SparkSession, args: Namespace) -> None:
     CatalogTable(spark, args.table).drop()
 
 
-@command(TABLE_PATH, argument("--target-mb", type=int, default=256))
+@command(
+    argument("table", help="folder of a committed table, or with --catalog the name of a catalog table"),
+    argument("--catalog", action="store_true"),
+    argument("--target-mb", type=int, default=256),
+)
 def merge_files(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a committed table's small files into few large ones."""
-    maintenance.merge_files(open_table(spark, args.table_path), args.target_mb << 20)
+    """Rewrite a table's small files into few large ones."""
+    table = CatalogTable(spark, args.table) if args.catalog else open_table(spark, args.table)
+    maintenance.merge_files(table, args.target_mb << 20)
 
 
 @command(TABLE_PATH, argument("--keep-commits", type=int, default=100))

@@ -85,7 +85,8 @@ def _resolve_value(writer: AvroType, reader: AvroType, raw: str, depth: int) ->
             _as_map(items) if reader.kind == "map" else items,
             holds if holds == "true" else f"forall({raw}, {item} -> {holds})",
         )
-    return Resolved(f"make_valid_utf8(string({raw}))" if reader.kind == "string" else f"cast({raw} AS {reader.spark_type})")
+    value = f"cast({raw} AS {reader.spark_type})"
+    return Resolved(f"make_valid_utf8({value})" if reader.kind == "string" else value)
 
 
 def _resolve_record(writer: AvroType, reader: AvroType, raw: str, depth: int) -> Resolved | None:
@@ -116,7 +117,8 @@ def _literal(avro: AvroType, default: object) -> str:
     if default is None:
         value = "NULL"
     elif avro.kind == "record":
-        value = named_struct((each.name, _literal(each.type, default.get(each.name, each.default))) for each in avro.members)
+        given = {member.name: member.default for member in avro.members} | default
+        value = named_struct((member.name, _literal(member.type, given[member.name])) for member in avro.members)
     elif avro.kind == "map":
         entries = [{"key": key, "value": entry} for key, entry in default.items()]
         value = f"map_from_entries({_literal(AvroType('array', item=avro.item), entries)})"

@@ -20,7 +20,7 @@ from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.folders import insert, read_inserted
 from logwharf.sinks.keyed_table import KeyedTable
 from logwharf.sinks.quarantine import accepted, screen, screen_now
-from logwharf.sinks.table import Table
+from logwharf.sinks.table import Subfolders, Table
 from logwharf.small_tables import collect_metadata
 from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
@@ -115,24 +115,31 @@ def promote_landed_json(landed: DataFrame, target: CatalogTable, quarantine: str
     target.append(as_pageviews(screen(parse_json_pageviews(landed), quarantine)))
 
 
-def merge_files(table: Table | KeyedTable, target_bytes: int = 256 << 20) -> None:
-    """Rewrite each slice's small files into few large ones, in one commit that changes no row.
+def merge_files(table: Table | KeyedTable | CatalogTable, target_bytes: int = 256 << 20) -> None:
+    """Rewrite each slice's or partition's small files into few large ones, in one step that changes no row.
 
-    Subfolders whose files average an eighth of ``target_bytes`` or more are left alone. The target is
-    a size before Parquet's compression.
+    In a committed table, subfolders whose files average an eighth of ``target_bytes`` or more are left alone. A
+    catalog table is copied whole. The target is a size before Parquet's compression.
     """
+    file_size = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with overridden(table.spark, file_size):
+        if isinstance(table, CatalogTable):
+            table.merge_files()
+        else:
+            table.consolidate(_fragmented(table, target_bytes))
+
+
+def _fragmented(table: Table | KeyedTable, target_bytes: int) -> Subfolders:
     fragmented = {}
     for label, names in table.commit.folders.items():
         sizes = {name: table.folder.files_and_bytes(name) for name in names}
         small = {name: files for name, (files, size) in sizes.items() if size < files * target_bytes / 8}
         if sum(small.values()) > 1:
             fragmented[label] = small.keys()
-    file_size = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    }
-    with overridden(table.spark, file_size):
-        table.consolidate(fragmented)
+    return fragmented
 
 
 def _decoded_afresh(

@@ -65,8 +65,11 @@ def framed_to_latest_json(records: DataFrame, registry: SchemaRegistry, topics:
     other subjects of a large registry out of the plan.
     """
     if not registry.is_flat(topics):
-        latest = {topic: each for topic, each in registry.latest_ids(topics).items() if each in registry.types}
-        readings = [Reading(registry.types[latest[topic]], list(registry.types), is_in("topic", [topic])) for topic in latest]
+        readings = [
+            Reading(registry.types[latest], list(registry.types), is_in("topic", [topic]))
+            for topic, latest in registry.latest_ids(topics).items()
+            if latest in registry.types
+        ]
         return decode_nested_frames(records, registry, readings, as_json=True)
     readers = _conditions("topic", registry.latest_schemas(topics))
     resolution = Resolution(registry.writers, readers)

@@ -60,7 +60,8 @@ def _count_members(dated: DataFrame) -> DataFrame:
     # Behind a generator the text is parsed once.
     parsed = dated.withColumn("parsed", F.explode_outer(F.array(F.try_parse_json(wrapped))))
     is_whole = F.try_variant_get("parsed", "$[1]._marker", "bigint") == marker
-    objects = parsed.withColumn("members", F.when(is_whole, F.try_variant_get("parsed", "$[0]", "map<string, variant>")))
+    by_name = F.try_variant_get("parsed", "$[0]", "map<string, variant>")
+    objects = parsed.withColumn("members", F.when(is_whole, by_name))
     type_name = F.lower(F.regexp_substr(F.schema_of_variant(value), F.lit("[A-Z]+")))
     kind = (
         F.when(text.isNull(), "tombstone")

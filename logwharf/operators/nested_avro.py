@@ -70,7 +70,8 @@ def _decode(
         F.expr(first_case(faults, "'unknown_schema'")).alias("_reason"),
         F.expr(first_case(cases, f"cast(NULL AS {spark_type})")).alias(name),
     )
+    trees = read_trees("msg_value", "schema_id", writers, list(slots), skip)
     # Behind generators the walk and the result are computed once, instead of again in every filter on them.
-    walked = records.select("*", F.inline_outer(F.array(read_trees("msg_value", "schema_id", writers, list(slots), skip))))
+    walked = records.select("*", F.inline_outer(F.array(trees)))
     kept = [column for column in records.columns if column not in (name, REASON)]
     return walked.select(*kept, F.inline_outer(F.array(decoded))).withColumnRenamed("_reason", REASON)

@@ -42,7 +42,7 @@ def between_offsets(records: DataFrame, start: Offsets, stop: Offsets | None = N
 
 
 def _scan_filter(start: Offsets, stop: Offsets | None) -> str:
-    """The bounds as a filter. Partitions that share a range have similar offsets, and get the widest of their bounds."""
+    """The bounds as a filter. Partitions that share a range have similar offsets, and get their widest bounds."""
     by_start = sorted(start if stop is None else stop, key=lambda partition: (partition in start, start.get(partition)))
     size, ranges = -(-len(by_start) // MAX_SPELLED_OUT) or 1, []
     for group in (by_start[first : first + size] for first in range(0, len(by_start), size)):

@@ -73,7 +73,8 @@ def with_row_number_of_copies(
     later_starts = F.expr(f"explode(sequence(_first + {most}, _last, {most}))")
     later_chunks = placed.where(f"_last >= _first + {most}").withColumn("_first", later_starts)
     chunks = placed.unionByName(later_chunks.repartition(tasks, "_first"))
-    return chunks.select(*rows.columns, F.expr(f"explode(sequence(_first, least(_first + {most - 1}, _last)))").alias(name))
+    numbers = F.sequence("_first", F.least(F.col("_first") + (most - 1), "_last"))
+    return chunks.select(*rows.columns, F.explode(numbers).alias(name))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

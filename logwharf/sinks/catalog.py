@@ -10,8 +10,9 @@ the partitions' folders, which the next writer finishes if this one stops.
 """
 
 import json
-from dataclasses import dataclass
-from itertools import count
+import re
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from logwharf.session import SKIPPABLE_TIMESTAMPS, overridden, writing_many_fold
 from logwharf.sinks.folders import protect_partition_values, restore_partition_values, stored_schema
 from logwharf.sinks.table import Progress, entries_of
 from logwharf.small_tables import from_rows
-from logwharf.storage import Folder
+from logwharf.storage import Folder, unique_name
 
 _PROGRESS, _SETTLED, _RETIRED = "_progress.json", "_settled.json", "_retired.json"
 _ANY_DEPTH = "recursiveFileLookup"
@@ -44,12 +45,13 @@ class CatalogTable:
 
     @property
     def folder(self) -> Folder | None:
-        """Where a new table's files go: the location, or once that has been retired, the same with -2, -3..."""
+        """Where a new table's files go: the location, or once that has been retired, the successor that it names."""
         if not self.location and not self._is_plain:
             return None
-        base = (self.location or f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}").rstrip("/")
-        folders = (Folder(self.spark, f"{base}-{number}" if number > 1 else base) for number in count(1))
-        return next(folder for folder in folders if not folder.exists(_RETIRED))
+        folder = Folder(self.spark, self.location or f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}")
+        while folder.exists(_RETIRED):
+            folder = Folder(self.spark, folder.read_json(_RETIRED)["successor"])
+        return folder
 
     @property
     def progress(self) -> dict:
@@ -91,7 +93,7 @@ class CatalogTable:
         folder = self._stored_in() if self._is_plain else None
         self._forget()
         if folder and folder.exists(".") and not folder.exists(_RETIRED):
-            folder.write_json(_RETIRED, {"table": self.name})
+            folder.write_json(_RETIRED, {"successor": _successor_of(folder)})
 
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Append a batch, matching columns by name, and save ``progress`` with it."""
@@ -106,9 +108,10 @@ class CatalogTable:
             raise ValueError(f"{self.name} is fed by Spark's file sink, which would hide all other files")
         last = self._last_batch(folder)
         with folder.draft() as draft:
+            path = folder.path_of(draft)
             with writing_many_folders(rows.sparkSession), overridden(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
-                rows.write.save(folder.path_of(draft), self.provider, partitionBy=partition_by)
-            noted = entries_of(progress, lambda: self.spark.read.load(folder.path_of(draft), self.provider, rows.schema))
+                rows.write.save(path, self.provider, partitionBy=partition_by)
+            noted = entries_of(progress, lambda: self.spark.read.load(path, self.provider, rows.schema))
             batch = {"version": last["version"] + 1, "progress": last["progress"] | noted, "noted": noted}
             folder.write_json(f"{draft}/{_PROGRESS}", batch)
             in_place = not partition_by and _ANY_DEPTH in self._details().get("storage_properties", {})
@@ -117,6 +120,22 @@ class CatalogTable:
             self._settle(folder, _batch_name(batch["version"], in_place), partition_by)
         self.spark.catalog.refreshTable(self.name)
 
+    def merge_files(self) -> None:
+        """Copy a plain table into few files in a new folder, progress included, and retire the old folder."""
+        if not self._is_plain:
+            raise ValueError(f"{self.provider} merges the files of {self.name} with a procedure of its own")
+        old, partition_by, rows = self._stored_in(), self._partition_column(), self.read()
+        merged = replace(self, name=unique_name("merging"), location=_successor_of(old))
+        merged.create(rows.schema, partition_by)
+        try:
+            merged.append(rows.hint("rebalance", *filter(None, [partition_by])), self.progress)
+        finally:
+            merged._forget()
+        schema = self.spark.table(self.name).schema
+        self._forget()
+        self._define(schema, partition_by, merged.folder)
+        old.write_json(_RETIRED, {"successor": merged.location})
+
     def history(self, entries: str) -> DataFrame:
         """Each append's ``version`` and, of the progress ``entries`` (in DDL), those ``noted`` with it."""
         if not self._is_plain:
@@ -165,8 +184,10 @@ class CatalogTable:
         for file in list(folder.files(batch)):
             if file.rpartition("/")[2].startswith("part-"):
                 folder.publish(file, file.removeprefix(f"{batch}/"))
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+        if partition_by and (labels := [unquote(name.partition("=")[2]) for name in folder.subfolders(batch)]):
+            values = ["NULL" if label == "__HIVE_DEFAULT_PARTITION__" else quoted(label) for label in labels]
+            partitions = " ".join(f"PARTITION (`{partition_by}` = {value})" for value in values)
+            self._run(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}")
         folder.write_json(f"{batch}/{_SETTLED}", {})
 
     def _stored_in(self) -> Folder:
@@ -193,6 +214,10 @@ class CatalogTable:
         return self.spark.sql(statement, {"name": self.name})
 
 
+def _successor_of(folder: Folder) -> str:
+    return unique_name(re.sub(r"_[0-9a-f]{16}$", "", folder.path))
+
+
 def _batch_name(version: int, in_place: bool) -> str:
     return f"batch-{version:010d}" if in_place else f"_batches/{version:010d}"
 

@@ -95,9 +95,9 @@ class CheckoutAttribution:
         self._reach = reach
 
     def start(self, views: Feed, orders: Feed, settings: StreamSettings, quarantine: str | None = None) -> StreamJob:
-        record, nothing = F.col("record"), F.lit(None)
-        view = F.when(record.isNotNull(), F.struct(record.userid, "msg_timestamp", record.pageid, nothing))
-        checkout = F.when(record.status == "PLACED", F.struct(record.userid, record.placed_at, nothing, record.order_id))
+        record, null = F.col("record"), F.lit(None)
+        view = F.when(record.isNotNull(), F.struct(record.userid, "msg_timestamp", record.pageid, null))
+        checkout = F.when(record.status == "PLACED", F.struct(record.userid, record.placed_at, null, record.order_id))
 
         def as_events(decoded: DataFrame, event: Column) -> DataFrame:
             columns = "struct<userid: string, moment: timestamp, pageid: string, order_id: bigint>"

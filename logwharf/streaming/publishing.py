@@ -16,7 +16,9 @@ from logwharf.sources.payloads import Payloads
 from logwharf.sources.topics import Log
 
 
-def publish_page_counts(log: Log, topic: str, target: TopicLog, payloads: Payloads, settings: StreamSettings) -> StreamJob:
+def publish_page_counts(
+    log: Log, topic: str, target: TopicLog, payloads: Payloads, settings: StreamSettings
+) -> StreamJob:
     """After each batch, publish the new total of every page that was viewed, keyed by page.
 
     A page always goes to the same partition, so its highest offset there holds its current count. The totals

@@ -15,7 +15,7 @@ REGISTRY = SchemaRegistry(REGISTRY_ROWS)
 
 @pytest.fixture
 def records(spark):
-    """In partition 0: a is written, redelivered, retried and changed; b is deleted. Then a is deleted in partition 1."""
+    """In partition 0, a is written, redelivered, retried and changed, and b deleted. In partition 1, a is deleted."""
     rows = [
         *[record(0, b"one", b"a")] * 2,
         record(1, b"one", b"a"),
@@ -63,7 +63,8 @@ def test_version_usage_reads_only_headers(spark):
 
 
 def test_each_reader_version_meets_each_record(spark):
-    values = [frame(1, 5, "u", "p"), frame(2, 5, "u", "p", "r"), frame(-7, "p", 0, 0, "u", 5), frame(512, "p", 1), b"bad"]
+    values = [frame(1, 5, "u", "p"), frame(2, 5, "u", "p", "r"), frame(-7, "p", 0, 0, "u", 5)]
+    values += [frame(512, "p", 1), b"bad"]
     records = records_frame(spark, [record(offset, value) for offset, value in enumerate(values)] * 2)
     expected = [(1, 3, 1, 0, 2), (2, 3, 1, 2, 1), (3, 1, 3, 0, 0), (4, 3, 1, 3, 1)]
     assert bag(schema_audits.reader_compatibility(records, REGISTRY).drop("topic")) == bag(expected)
@@ -83,5 +84,5 @@ def test_the_profile_of_json_values(spark):
     counts = [("a", "integer", 3, 2), ("a", "number", 3, None), ("A", "boolean", 1, None), ("b", "object", 1, None)]
     counts += [("b", "array", 1, None), ("b", "string", 3, 2), ("", "null", 1, None)]
     counts += [("", "tombstone", 1, None), ("", "invalid", 8, None)]
-    expected = [("pageviews", MIDNIGHT.date(), member, kind, n, n / 16, distinct) for member, kind, n, distinct in counts]
-    assert bag(profile) == bag(expected)
+    day = "pageviews", MIDNIGHT.date()
+    assert bag(profile) == bag([(*day, member, kind, n, n / 16, distinct) for member, kind, n, distinct in counts])

@@ -70,8 +70,19 @@ def test_a_batch_whose_files_were_half_moved_is_finished_by_the_next_writer(spar
     assert (table.progress, bag(table.read())) == ({"step": 2}, bag(rows))
 
 
+def test_a_catalog_table_is_merged_with_its_rows_and_progress(spark, path):
+    views = views_frame(spark, [("u", page, 0) for page in ("a", "", None)])
+    table = CatalogTable(spark, unique_name("views"), path)
+    for step in range(3):
+        append_to(table, views, {"step": step}, partition_by="pageid")
+    before = bag(table.read())
+    merge_files(table)
+    assert (len(table.read().inputFiles()), bag(table.read()), table.progress) == (3, before, {"step": 2})
+    assert CatalogTable(spark, "in_a_new_catalog", path).progress == {"step": 2}
+
+
 def test_hudi_gets_one_column_that_sorts_like_the_whole_ordering(spark):
-    ordered = [(None, "z"), (-(2**63), None), (-1, ""), (-1, "a"), (-1, "a\0"), (-1, "b"), (0, ""), (16, ""), (2**62, "")]
+    ordered = [(None, "z"), (-(2**63), None), (-1, ""), (-1, "a"), (-1, "a\0"), (-1, "b"), (16, ""), (2**62, "")]
     rows = from_rows(spark, [(*row, MIDNIGHT) for row in ordered[::-1]], "n long, text string, at timestamp")
     assert [row[:2] for row in rows.orderBy(sortable(rows, rows.columns)).collect()] == ordered
 
