@@ -16,40 +16,52 @@ from logwharf.llm.texts import Columns, Texts, text_column
 
 # The votes on a text are one number with a digit per labeller, so there are at most 3^9 ballots to count.
 _BALLOT_SHAPE = (3,) * len(LABELLERS)
-# Imagined votes (bad, good, abstain) on bad and on good texts. They say that a labeller is right more often than
-# not, which names the two classes and keeps a corpus with only one of them from being split in two.
-_PRIOR_VOTES = np.array([[2.0, 1.0, 1.0], [0.1, 2.9, 1.0]])
+# Imagined votes (bad, good, abstain) on junk and on good texts. They say that a labeller is right more often than
+# not, which names the classes and keeps a corpus without junk from being split.
+_PRIOR_ON_JUNK, _PRIOR_ON_GOOD = [2.0, 1.0, 1.0], [0.1, 2.9, 1.0]
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The ``shares`` of bad and good texts, and ``chances[labeller, class, vote]`` of each vote on each class."""
+    """The ``shares`` of the kinds of junk and lastly of good texts, and ``chances[labeller, class, vote]``."""
 
     shares: np.ndarray
     chances: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of votes, the probabilities that its text is bad and good."""
+    def memberships(self, votes: np.ndarray) -> np.ndarray:
+        """For each row of votes, the probability of each class."""
         evidence = np.log(self.chances)[np.arange(votes.shape[1]), :, votes].sum(axis=1)
         return softmax(np.log(self.shares) + evidence)
 
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """For each row of votes, the probabilities that its text is bad and good. Without a bad vote it is good."""
+        good = np.where((votes == BAD).any(axis=1), self.memberships(votes)[:, -1], 1)
+        return np.column_stack([1 - good, good])
+
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it does not abstain."""
         cast = self.chances[:, :, :ABSTAIN] * self.shares[:, None]
-        return (cast[:, BAD, BAD] + cast[:, GOOD, GOOD]) / cast.sum(axis=(1, 2))
+        return (cast[:, :-1, BAD].sum(axis=1) + cast[:, -1, GOOD]) / cast.sum(axis=(1, 2))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_steps: int = 500, tolerance: float = 1e-8) -> LabelModel:
-    """Run expectation-maximisation on distinct rows of ``votes``, each of which ``counts`` texts received."""
-    cast = np.eye(3)[votes]
-    doubted = 1 - 0.5 ** (votes == BAD).sum(axis=1)
-    posterior = np.column_stack([doubted, 1 - doubted])
+def fit_label_model(
+    votes: np.ndarray, counts: np.ndarray, junk_kinds: int = 1, max_steps: int = 200, tolerance: float = 1e-6
+) -> LabelModel:
+    """Run expectation-maximisation on distinct rows of ``votes``, each of which ``counts`` texts received.
+
+    Labellers are taken to be independent within a class. With one class for all junk, a flood of one kind would
+    claim it and let the others pass for good. So a doubted text starts in the kind of the first labeller against it.
+    """
+    cast, against = np.eye(3)[votes], votes == BAD
+    doubt = np.minimum(against.sum(axis=1, keepdims=True) / 2, 1)
+    memberships = np.hstack([doubt * np.eye(junk_kinds)[against.argmax(axis=1) % junk_kinds], 1 - doubt])
     for _ in range(max_steps):
-        texts = posterior * counts[:, None]
-        tallies = np.einsum("bc,blv->lcv", texts, cast) + _PRIOR_VOTES
-        model = LabelModel((texts.sum(axis=0) + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=2, keepdims=True))
-        previous, posterior = posterior, model.posterior(votes)
-        if np.abs(posterior - previous).max(initial=0) < tolerance:
+        texts = memberships * counts[:, None]
+        tallies = np.einsum("bc,blv->lcv", texts, cast) + ([_PRIOR_ON_JUNK] * junk_kinds + [_PRIOR_ON_GOOD])
+        sizes = texts.sum(axis=0) + ([1 / junk_kinds] * junk_kinds + [1])
+        model = LabelModel(sizes / sizes.sum(), tallies / tallies.sum(axis=2, keepdims=True))
+        previous, memberships = memberships, model.memberships(votes)
+        if np.abs(memberships - previous).max(initial=0) < tolerance:
             break
     return model
 
@@ -82,7 +94,7 @@ def train_quality_model(docs: DataFrame, max_rows: int = 6_000, optimizer: Ftrl
     ballot = text_column(_ballots, "ballot long", "text")["ballot"]
     tally = worded.select(ballot.alias("ballot")).groupBy("ballot").count().toArrow().sort_by("ballot")
     counts = tally["count"].to_numpy()
-    label_model = fit_label_model(_votes_on(tally["ballot"].to_numpy()), counts)
+    label_model = fit_label_model(_votes_on(tally["ballot"].to_numpy()), counts, junk_kinds=len(LABELLERS))
 
     rate = F.lit(min(1.0, max_rows / max(1, int(counts.sum()))))
     rows, ballots = sample_examples(worded.withColumn("label", ballot), rate, max_rows, lambda t: Prose(t).features())

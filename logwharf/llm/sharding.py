@@ -29,6 +29,7 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int, max_sweeps:
     The shards' row counts are at most one apart. Linked documents start evenly spread, and in each sweep move
     to the shard that holds most of their neighbours as far as its capacity allows, greatest gains first. A
     group too large for one shard is therefore split. The other documents then fill the room that is left.
+    Quotas are set per pair of shards, which suits up to a few hundred of them.
 
     Links have no direction; repeated links count once, and those to unknown ids not at all. Rows whose id is
     null or repeated are placed as if unlinked. Texts are not read. Other columns are kept, except that

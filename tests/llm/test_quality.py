@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from logwharf.llm.labellers import ABSTAIN
+from logwharf.llm.labellers import ABSTAIN, GOOD
 from logwharf.llm.quality import fit_label_model, train_quality_model
 from logwharf.llm.queries import quality_scores
 from tests.llm.corpus import ODD_TEXTS, docs_frame, prose, read_rows, with_clashing_columns
@@ -54,6 +54,20 @@ def test_unseen_junk_odd_texts_and_a_very_long_text(spark):
     assert min(model.labeller_accuracies().values()) > 0.5
 
 
+def test_a_flood_of_one_kind_of_junk_does_not_excuse_the_others(spark):
+    clean, junk = [prose(seed, 80) for seed in range(1_000)], [spoil(prose(7, 80).split()) for spoil in SPOILERS]
+    model = train_quality_model(docs_frame(spark, enumerate(clean + junk * 25 + junk[:1] * 550)))
+    assert max(scores(spark, model, junk)) < 0.5 < min(scores(spark, model, clean))
+
+
+def test_rare_junk_needs_a_class_of_its_own_beside_a_flood():
+    stutter = "111110002"
+    tally = {"111111111": 8_500, "111112011": 15, "111111101": 15, "001101111": 5_400, "100101010": 350, stutter: 330}
+    votes, counts = np.array([list(map(int, ballot)) for ballot in tally]), np.array(list(tally.values()))
+    is_good = fit_label_model(votes, counts, junk_kinds=9).posterior(votes)[:, GOOD] > 0.5
+    assert (is_good[0], is_good[3:].any()) == (True, False)
+
+
 def test_a_clean_corpus_is_not_split_in_two(spark):
     texts = [prose(seed, 3 + seed) for seed in range(150)]
     assert min(scores(spark, train_quality_model(docs_frame(spark, enumerate(texts))), texts)) > 0.5
