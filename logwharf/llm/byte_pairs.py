@@ -1,5 +1,6 @@
 """A byte-level BPE tokenizer file, applied to chunks of texts."""
 
+import codecs
 import json
 import re
 from functools import cached_property
@@ -15,12 +16,13 @@ from logwharf.llm.texts import Texts
 
 # Such files write a printable byte as its Latin-1 character, and the other bytes as characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_STAND_INS = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+_OTHERS = sorted(set(range(256)) - _PRINTABLE)
+_ALPHABET = "".join(chr(byte if byte in _PRINTABLE else 256 + _OTHERS.index(byte)) for byte in range(256))
 
 
 def spelled(piece: bytes) -> str:
     """``piece`` as the vocabulary writes it, one character per byte."""
-    return piece.decode("latin-1").translate(_STAND_INS)
+    return codecs.charmap_decode(piece, "strict", _ALPHABET)[0]
 
 
 class BytePairs:
@@ -56,7 +58,7 @@ class BytePairs:
         def ids_of(piece: bytes) -> list[int]:
             return [special_ids[piece]] if piece in special_ids else [token.id for token in merge(spelled(piece))]
 
-        return PieceCache(ids_of, "<u4")
+        return PieceCache(ids_of, "I")
 
 
 def _is_plain_byte_level(spec: dict) -> bool:

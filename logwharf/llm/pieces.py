@@ -3,6 +3,7 @@
 This follows ``vocabulary.PIECE_PATTERN`` with array operations, so that work is only done per distinct piece.
 """
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -59,10 +60,10 @@ class Pieces:
 
 
 class PieceCache:
-    """Remembers the numbers that ``solve`` returns for each piece, up to ``CACHE_BYTES``."""
+    """Remembers the numbers that ``solve`` returns for each piece as C type ``typecode``, up to ``CACHE_BYTES``."""
 
-    def __init__(self, solve: Callable[[bytes], list[int]], dtype: str):
-        self._solve, self._dtype = solve, np.dtype(dtype)
+    def __init__(self, solve: Callable[[bytes], list[int]], typecode: str):
+        self._solve, self._typecode = solve, typecode
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
@@ -75,10 +76,10 @@ class PieceCache:
             self._bytes = sum(len(piece) + len(packed) + _ENTRY_BYTES for piece, packed in self._known.items())
         recall = self._known.get
         solved = pa.array([recall(piece) or self._learn(piece) for piece in distinct], pa.large_binary())
-        return from_binaries(solved.take(coded.indices), self._dtype)
+        return from_binaries(solved.take(coded.indices), self._typecode)
 
     def _learn(self, piece: bytes) -> bytes:
-        packed = self._known[piece] = np.array(self._solve(piece), self._dtype).tobytes()
+        packed = self._known[piece] = array(self._typecode, self._solve(piece)).tobytes()
         self._bytes += len(piece) + len(packed) + _ENTRY_BYTES
         return packed
 

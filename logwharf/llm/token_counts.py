@@ -66,7 +66,7 @@ class PrefixCounter:
 
     @cached_property
     def _steps(self) -> PieceCache:
-        return PieceCache(_Merges(json.loads(self._tokenizer.definition)["model"]["merges"]).steps, "<i2")
+        return PieceCache(_Merges(json.loads(self._tokenizer.definition)["model"]["merges"]).steps, "h")
 
     def count(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """For each character the tokens of its text up to it, and the bounds of each text among those."""
