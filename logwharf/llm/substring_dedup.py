@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logwharf.llm.segments import as_binaries, as_lists, bounds_of, owners, ranges, reduce_each, true_runs
 from logwharf.llm.suffix_automaton import build_automaton, unpack_automaton
-from logwharf.llm.tables import Store, dealt, join_groups, one_row_per_id, working_tables
+from logwharf.llm.tables import Store, dealt, join_groups, one_row_per_id, reducers, working_tables
 from logwharf.llm.texts import Columns, Texts, map_batches, map_texts
 from logwharf.llm.words import Words
 from logwharf.scratch import materialize
@@ -99,9 +99,10 @@ def _shared_passages(docs: DataFrame, min_words: int, keep: Store) -> DataFrame:
         counted = anchors.groupBy("anchor").agg(F.min("doc_id").alias("owner"), F.count("*").alias("size"))
         shared = join_groups(anchors, store(counted.where("size > 1")), "anchor", ["doc_id", "start"])
         in_order = F.sort_array(F.collect_list(F.struct("start", "n_words", "owner"))).alias("runs")
-        marked = docs.join(shared.groupBy("doc_id").agg(in_order).hint("shuffle_hash"), "doc_id")
-        fields = "doc_id long, owner long, start int, n_words int, words binary"
-        return keep(map_texts(marked, partial(map, cut_passages), fields))
+        runs = keep(shared.groupBy("doc_id").agg(in_order))
+    marked = docs.join(runs.hint("shuffle_hash"), "doc_id")
+    fields = "doc_id long, owner long, start int, n_words int, words binary"
+    return keep(map_texts(marked, partial(map, cut_passages), fields))
 
 
 def _build_automata(reference: DataFrame, min_words: int) -> DataFrame:
@@ -116,7 +117,9 @@ def _build_automata(reference: DataFrame, min_words: int) -> DataFrame:
 
     in_order = F.sort_array(F.collect_list(F.struct("doc_id", "start", "n_words", "words"))).alias("passages")
     fields = f"shard long, automaton binary, matches array<struct<{_MATCH}>>"
-    return map_batches(reference.groupBy("shard").agg(in_order), build, fields)
+    # Building costs far more than its bytes suggest, so adaptive execution must not merge these tasks.
+    shards = reference.repartition(reducers(reference), "shard").groupBy("shard").agg(in_order)
+    return map_batches(shards, build, fields)
 
 
 def _pair_with_automata(

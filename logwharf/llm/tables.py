@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwharf.scratch import materialized
+from logwharf.session import overridden
 
 # A group with more rows than this is spread over several reducers.
 HOT_GROUP_ROWS = 1_000
 # At most this many keys are broadcast for that. Any other group has less than this fraction of the rows.
 MAX_HOT_GROUPS = 100_000
 
+# The shuffles behind a stored table are never read again, so their files need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -21,7 +25,12 @@ Store = Callable[[DataFrame], DataFrame]
 def working_tables() -> Iterator[Store]:
     """A function that computes rows into the shared folder, where they stay until the block ends."""
     with ExitStack() as folders:
-        yield lambda rows: folders.enter_context(materialized(rows))
+
+        def store(rows: DataFrame) -> DataFrame:
+            with overridden(rows.sparkSession, _FREE_SHUFFLES):
+                return folders.enter_context(materialized(rows))
+
+        yield store
 
 
 def reducers(rows: DataFrame) -> int:
