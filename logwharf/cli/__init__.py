@@ -19,4 +19,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, ask for."""
     args = build_parser().parse_args(arguments)
+    # Several commands can write to Hudi, whose serializer does the others no harm.
     args.run(build_session(f"logwharf {args.command}", HUDI_SETTINGS), args)

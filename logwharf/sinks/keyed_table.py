@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwharf.operators.joins import look_up
 from logwharf.operators.keyed import latest_by_key
 from logwharf.sinks.table import FOLD_AFTER, Commit, CommittedTable, Progress, Table
 from logwharf.storage import Folder
@@ -67,6 +68,15 @@ class KeyedTable(CommittedTable):
         rows = self._scan({label: names for label, names in self.commit.folders.items() if label not in unfolded})
         if unfolded:
             rows = rows.unionByName(self.rule.apply(self._scan(unfolded)))
+        return self._shown(rows)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys are in ``wanted``, which has each once. If those are few, no other row is shuffled."""
+        stored, keys = self._scan(self.commit.folders), self.rule.keys
+        matching = look_up(stored, wanted.select(*keys), keys, "left_semi").select(*stored.columns)
+        return self._shown(self.rule.apply(matching))
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
         if self.rule.deleted_if_null:
             rows = rows.where(F.col(self.rule.deleted_if_null).isNotNull())
         return rows.drop(_BATCH)

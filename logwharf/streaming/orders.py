@@ -70,8 +70,7 @@ class OrderRevenue:
     def _newer_than_stored(self, latest: DataFrame) -> DataFrame:
         if not self._orders.exists():
             return latest.withColumn("old_state", F.lit(None).cast(latest.schema["state"].dataType))
-        stored = look_up(self._orders.read(), latest.select(*_ORDER), _ORDER, "left_semi")
-        paired = latest.join(stored.toDF(*_ORDER, "old_offset", "old_state"), _ORDER, "left")
+        paired = latest.join(self._orders.read_keys(latest).toDF(*_ORDER, "old_offset", "old_state"), _ORDER, "left")
         return paired.where("old_offset IS NULL OR old_offset < msg_offset").drop("old_offset")
 
     def _catch_up(self) -> None:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.counting import count_by
-from logwharf.operators.joins import look_up
 from logwharf.operators.records import as_landed, as_pageviews
 from logwharf.scratch import materialized
 from logwharf.session import cached
@@ -31,7 +30,7 @@ def publish_page_counts(
         with materialized(count_by(views, "pageid")) as added:
             if not progress.items() <= totals.progress.items():
                 totals.upsert(added, progress)
-            with cached(look_up(totals.read(), added.select("pageid"), ["pageid"], "left_semi")) as changed:
+            with cached(totals.read_keys(added)) as changed:
                 records = changed.select(
                     F.col("pageid").alias("msg_key"),
                     F.col("count").cast("string").alias("msg_value"),

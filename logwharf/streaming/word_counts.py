@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from logwharf.functions.times import micros
 from logwharf.operators.counting import count_by, sliding_word_counts, tumbling_word_counts, words
 from logwharf.operators.ordered import top_per_group
-from logwharf.session import cached
 from logwharf.sinks.console import print_all, to_console
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule
 from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_batch
@@ -62,11 +61,12 @@ def count_words_per_batch(
     table = KeyedTable(lines.sparkSession, path, rule, by_day("batch_start"))
 
     def count(batch: DataFrame, progress: dict) -> None:
-        with cached(tumbling_word_counts(batch, interval, "batch_start")) as counts:
-            table.upsert(counts, progress)
-            if preview:
-                commonest = top_per_group(counts, ["batch_start"], [F.desc("count"), "value"], PREVIEW_COUNTS)
-                print_all(commonest.orderBy("batch_start", "place").drop("place"))
+        def after_preview(written: DataFrame) -> dict:
+            commonest = top_per_group(written, ["batch_start"], [F.desc("count"), "value"], PREVIEW_COUNTS)
+            print_all(commonest.orderBy("batch_start", "place").drop("place"))
+            return progress
+
+        table.upsert(tumbling_word_counts(batch, interval, "batch_start"), after_preview if preview else progress)
 
     settings = settings.by_default_every(f"{micros(interval)} microseconds")
     return StreamJob(commit_each_batch(lines, table, count, settings))
