@@ -4,22 +4,24 @@ Equal texts are joined once, through their least id. Candidate pairs never becom
 band are gathered into teams, and teams are cut into blocks of bounded size. Each two blocks whose teams share a band
 form a tile, which one task verifies. A pair lies in exactly one tile, and a crowded band is spread over many.
 
-A crowd of close copies needs no tiles at all. Jaccard distance obeys the triangle inequality, so all texts within
-half the allowed distance of one centre are linked with each other, and their links are simply counted.
+Two exact shortcuts keep crowds from costing the square of their size. Texts that only have a passage in common are
+parted again by their rarest n-grams, some of which similar texts must share. And since Jaccard distance obeys the
+triangle inequality, all texts within half the allowed distance of one centre are linked, and are simply counted.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwharf.llm.minhash import around_centre, band_hashes, choose_banding, shingles, similarities
+from logwharf.llm.minhash import around_centre, band_hashes, choose_banding, memberships, shingles, similarities
 from logwharf.llm.segments import as_lists
 from logwharf.llm.tables import Store, component_roots, dealt, join_groups, one_row_per_id, text_digest, working_tables
-from logwharf.llm.texts import Columns, Texts, readable, text_column
+from logwharf.llm.texts import Columns, Texts, map_texts, readable, text_column
 from logwharf.operators.joins import look_up
 from logwharf.scratch import materialize
 
@@ -109,12 +111,30 @@ class JaccardJoin:
     def _candidates(self, docs: DataFrame, members: DataFrame, store: Store) -> DataFrame:
         """The texts that share ``buckets`` with others. Those whose buckets have the same least id are a team."""
         postings = members.select("doc_id", "grams", "copies", F.explode("buckets").alias("bucket"))
-        buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-        shared = join_groups(postings, store(buckets.where("size > 1")), "bucket", ["doc_id"])
-        by_text = shared.groupBy("doc_id", "grams", "copies")
-        teamed = store(by_text.agg(F.collect_list("bucket").alias("buckets"), F.min("first").alias("team")))
-        fetched = docs.join(teamed.hint("shuffle_hash"), "doc_id")
-        return store(fetched.withColumns({"text": readable("text"), "in_clique": F.lit(False)}))
+        shared, overfull = store(_in_shared_buckets(postings, store)), F.col("size") > self.block_texts
+        wanted = shared.groupBy("doc_id", "grams", "copies").agg(F.bool_or(overfull).alias("crowded"))
+        texts = store(docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("text", readable("text")))
+        if not texts.where("crowded").isEmpty():
+            rare = _in_shared_buckets(store(self._rarest_grams(texts.where("crowded"), store)), store)
+            shared = shared.where(~overfull).drop("grams", "copies").unionByName(rare)
+        teamed = shared.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.min("first").alias("team"))
+        return store(texts.join(teamed, "doc_id").withColumn("in_clique", F.lit(False)))
+
+    def _rarest_grams(self, texts: DataFrame, store: Store) -> DataFrame:
+        """As buckets, each text's rarest n-grams: one more than a similar text can lack (Bayardo et al., 2007)."""
+        gram_words = self.gram_words
+
+        def list_grams(chunk: pa.RecordBatch) -> Columns:
+            distinct, grams, holders = memberships(*shingles(chunk["text"], gram_words))
+            return chunk["doc_id"].take(holders), distinct.view(np.int64)[grams], np.bincount(holders)[holders]
+
+        fields = "doc_id long, bucket long, set_size long"
+        listed = store(map_texts(texts.select("doc_id", "text"), partial(map, list_grams), fields))
+        frequencies = store(listed.groupBy("bucket").agg(F.count("*").alias("size")))
+        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("size", "bucket"))
+        ranked = join_groups(listed, frequencies, "bucket", ["doc_id"]).withColumn("rank", rank)
+        may_lack = F.col("set_size") - F.floor(F.col("set_size") * self.threshold)
+        return ranked.where((F.col("rank") <= may_lack + 1) & (F.col("size") > 1)).select("doc_id", "bucket")
 
     def _with_cliques(self, texts: DataFrame, store: Store) -> DataFrame:
         """In teams of several blocks, move the texts near their block's centre to a team named after that centre.
@@ -188,5 +208,11 @@ class JaccardJoin:
         return {"child": ids[links > 0], "parent": ids[roots[links > 0]], "links": links[links > 0]}
 
 
+def _in_shared_buckets(postings: DataFrame, store: Store) -> DataFrame:
+    """The ``postings`` that are not alone in their ``bucket``, with its ``first`` id and its ``size``."""
+    buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    return join_groups(postings, store(buckets.where("size > 1")), "bucket", ["doc_id"])
+
+
 def _own_block() -> Column:
     return F.xxhash64("team", dealt(F.col("blocks"), "doc_id")).alias("block")

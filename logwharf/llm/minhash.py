@@ -56,7 +56,7 @@ def band_hashes(values: np.ndarray, bounds: np.ndarray, banding: Banding) -> np.
 
 def similarities(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarity of every two of a bounded number of sets, none of them empty."""
-    sets, (_, grams, members) = len(bounds) - 1, _memberships(values, bounds)
+    sets, (_, grams, members) = len(bounds) - 1, memberships(values, bounds)
     sizes, holders = np.bincount(members, minlength=sets), np.bincount(grams)
     dense = holders > max(1, sets // _DENSE_ONE_IN)
     common, rare = dense[grams], (~dense & (holders > 1))[grams]
@@ -68,13 +68,13 @@ def similarities(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def around_centre(values: np.ndarray, bounds: np.ndarray) -> tuple[int, np.ndarray]:
     """A hash of the centre, which is the n-grams that most of the sets have, and each set's similarity to it."""
-    sets, (distinct, grams, members) = len(bounds) - 1, _memberships(values, bounds)
+    sets, (distinct, grams, members) = len(bounds) - 1, memberships(values, bounds)
     central = np.bincount(grams) > sets / 2
     sizes, shared = np.bincount(members, minlength=sets), np.bincount(members[central[grams]], minlength=sets)
     return int(distinct[central].view(np.int64).sum()), shared / (sizes + central.sum() - shared)
 
 
-def _memberships(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def memberships(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams, and the pairs of an n-gram's number and a set that has it, sorted by n-gram."""
     order = np.argsort(values, kind="stable")
     values, members = values[order], owners(bounds, np.int32)[order]

@@ -65,6 +65,21 @@ def test_a_crowd_of_close_copies_is_counted_without_any_tile(spark, monkeypatch)
     assert bag(JaccardJoin().classes(docs).groupBy("class_id", "n_links").count()) == bag([(0, 19_999, 20_000)])
 
 
+def test_a_passage_that_all_texts_share_does_not_bring_them_together(spark, monkeypatch):
+    sum_links = JaccardJoin._sum_links
+
+    def only_couples(ids, *tile):
+        if len(set(abs(ids))) > 1:
+            raise AssertionError("unrelated texts met in a tile")
+        return sum_links(ids, *tile)
+
+    monkeypatch.setattr(JaccardJoin, "_sum_links", staticmethod(only_couples))
+    docs = [(key, f"{prose(1, 140)} {prose(key, 60)}") for key in range(2, 900)]
+    docs += [(-key, f"{text} changed") for key, text in docs[:50]]
+    linked = JaccardJoin(block_texts=1).classes(docs_frame(spark, docs)).where("n_links > 0")
+    assert bag(linked) == bag([(sign * key, -key, 1) for key in range(2, 52) for sign in (1, -1)])
+
+
 def test_pairs_include_the_threshold_itself_and_link_copies_once(spark):
     words = prose(1, 104).split()
     docs = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[:83]))]
