@@ -1,4 +1,4 @@
-"""Rules of thumb about text quality, and the features that a scorer learns from their combined verdict."""
+"""Rules of thumb about text quality, and the features that a scorer learns from their combined votes."""
 
 from typing import NamedTuple
 

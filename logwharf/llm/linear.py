@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from logwharf.llm.segments import as_lists, bounds_of, reduce_each
 from logwharf.llm.tables import dealt
