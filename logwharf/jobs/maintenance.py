@@ -1,6 +1,7 @@
 """Repair, reload and tidy up landed tables. A crash leaves a committed table wholly old or wholly new."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from logwharf.session import overridden
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.folders import insert, read_inserted
 from logwharf.sinks.keyed_table import KeyedTable
-from logwharf.sinks.quarantine import accepted, screen, screen_now
+from logwharf.sinks.quarantine import accepted, screen, screen_now, screened
 from logwharf.sinks.table import Subfolders, Table
 from logwharf.small_tables import collect_metadata
 from logwharf.sources.payloads import Payloads
@@ -39,7 +40,7 @@ def merge_topic(
     Only the slices that hold one of the topic's positions, or gain one, are rewritten. ``fields`` narrows
     the JSON values to the members that the table's other rows have.
     """
-    with materialized(_decoded_afresh(log.read_topic(topic), topic, payloads, quarantine, fields)) as batch:
+    with _decoded_afresh(log.read_topic(topic), topic, payloads, quarantine, fields) as batch:
         replaced = look_up(table.read(), batch.select(*POSITION), POSITION, "left_semi")
         table.rewrite(batch.unionByName(replaced), lambda stored: replace_by_key(stored, batch, POSITION))
 
@@ -82,7 +83,7 @@ def replace_day(
     start = datetime.combine(day, time(), UTC)
     of_day = (F.col("topic") == topic) & (F.col("msg_timestamp") >= start) & (F.col("msg_timestamp") < start + DAY)
     records = log.read_topic(topic).where(of_day)
-    with materialized(_decoded_afresh(records, topic, payloads, quarantine, fields)) as fresh:
+    with _decoded_afresh(records, topic, payloads, quarantine, fields) as fresh:
         replaced = table.read().where(of_day)
         table.rewrite(fresh.unionByName(replaced), lambda stored: stored.where(~of_day).unionByName(fresh))
 
@@ -142,8 +143,11 @@ def _fragmented(table: Table | KeyedTable, target_bytes: int) -> Subfolders:
     return fragmented
 
 
+@contextmanager
 def _decoded_afresh(
     records: DataFrame, topic: str, payloads: Payloads, quarantine: str | None, fields: Sequence[str] | None
-) -> DataFrame:
-    """One landed row for each position whose value decodes or is null."""
-    return as_landed(value_to_json(screen(payloads.decode(records, topic), quarantine), fields)).distinct()
+) -> Iterator[DataFrame]:
+    """One landed row for each position whose value decodes or is null. A repair that stops is simply run again."""
+    with screened(payloads.decode(records, topic), quarantine) as (good, _):
+        with materialized(as_landed(value_to_json(good, fields)).distinct()) as rows:
+            yield rows

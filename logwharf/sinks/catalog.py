@@ -121,7 +121,10 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
 
     def merge_files(self) -> None:
-        """Copy a plain table into few files in a new folder, progress included, and retire the old folder."""
+        """Copy a plain table into few files in a new folder, progress included, and retire the old folder.
+
+        Its ``history`` starts anew, so replay an ingest's quarantine first.
+        """
         if not self._is_plain:
             raise ValueError(f"{self.provider} merges the files of {self.name} with a procedure of its own")
         old, partition_by, rows = self._stored_in(), self._partition_column(), self.read()
