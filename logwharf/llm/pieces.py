@@ -14,7 +14,7 @@ from logwharf.llm.segments import as_binaries, from_binaries
 from logwharf.llm.texts import CharacterTable, Texts
 
 # What a worker remembers about pieces, and what an entry costs beyond its bytes.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 24 << 20
 _ENTRY_BYTES = 120
 
 _LETTER, _NUMBER, _MARK, _WHITE = 1, 2, 3, 4
@@ -60,7 +60,10 @@ class Pieces:
 
 
 class PieceCache:
-    """Remembers the numbers that ``solve`` returns for each piece as C type ``typecode``, up to ``CACHE_BYTES``."""
+    """Remembers the numbers that ``solve`` returns for each piece as C type ``typecode``, up to ``CACHE_BYTES``.
+
+    When it is full, the newest quarter is forgotten: frequent pieces were met early, and late ones are mostly rare.
+    """
 
     def __init__(self, solve: Callable[[bytes], list[int]], typecode: str):
         self._solve, self._typecode = solve, typecode
@@ -72,8 +75,8 @@ class PieceCache:
         coded = as_binaries(data, bounds).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self._bytes > CACHE_BYTES:
-            self._known = {piece: self._known[piece] for piece in distinct if piece in self._known}
-            self._bytes = sum(len(piece) + len(packed) + _ENTRY_BYTES for piece, packed in self._known.items())
+            while self._bytes > 0.75 * CACHE_BYTES:
+                self._bytes -= sum(map(len, self._known.popitem())) + _ENTRY_BYTES
         recall = self._known.get
         solved = pa.array([recall(piece) or self._learn(piece) for piece in distinct], pa.large_binary())
         return from_binaries(solved.take(coded.indices), self._typecode)

@@ -17,7 +17,10 @@ from logwharf.llm.segments import bounds_of, from_binaries
 
 # A chunk has at most this many texts, and this many bytes plus one text. Texts are never cut.
 CHUNK_ROWS = 1 << 12
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
+
+# Spark hands Python 64 MB at a time by default, which both sides then hold several times over.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 PartitionStep = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
@@ -84,6 +87,7 @@ def text_column(compute: Callable[[Texts], Columns], fields: str, text: Column |
         parts = [_as_batch(compute(Texts(strings[chunk])), schema) for chunk in _chunks(strings)]
         return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(schema)).combine_chunks()
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(per_text, returns)(readable(text))
 
 
@@ -100,9 +104,16 @@ def map_batches(rows: DataFrame, compute: PartitionStep, fields: str) -> DataFra
     """``mapInArrow`` for a function that yields plain columns in the order of ``fields``."""
     returns = StructType.fromDDL(fields)
     schema = to_arrow_schema(returns)
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: (_as_batch(columns, schema) for columns in compute(batches)), returns)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Set the batch limit unless the session has its own. It has to stay set, because the caller runs the plan."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def _chunks(strings: pa.Array) -> list[slice]:
     starts = bounds_of(pc.binary_length(strings).to_numpy())[:-1]
     chunk = starts // CHUNK_BYTES + np.arange(len(strings)) // CHUNK_ROWS
