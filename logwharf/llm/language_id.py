@@ -77,7 +77,7 @@ def train_language_model(docs: DataFrame, max_rows: int = 4_000, optimizer: Ftrl
     targets = np.eye(len(sizes))[pc.index_in(labels, pa.array(list(sizes))).to_numpy()]
     calibrates = (targets.cumsum(axis=0) * targets).sum(axis=1) % CALIBRATION_STEP == 0
     classifier = optimizer.fit(rows, targets, np.flatnonzero(~calibrates))
-    temperature = fit_temperature(classifier.margins(rows)[calibrates], targets[calibrates])
+    temperature = fit_temperature(classifier.margins(rows.where(calibrates)), targets[calibrates])
     return LanguageModel(list(sizes), idf, classifier, temperature)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from logwharf.llm.segments import as_lists, bounds_of, reduce_each
+from logwharf.llm.segments import as_lists, bounds_of, ranges, reduce_each
 from logwharf.llm.tables import dealt
 from logwharf.llm.texts import Texts, text_column
 
@@ -22,6 +22,11 @@ class SparseRows(NamedTuple):
     features: np.ndarray
     values: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "SparseRows":
+        starts, stops = self.bounds[:-1][chosen], self.bounds[1:][chosen]
+        entries = ranges(starts, stops)
+        return SparseRows(bounds_of(stops - starts), self.features[entries], self.values[entries])
+
     def unit_length(self, values: np.ndarray) -> "SparseRows":
         """These rows with other, positive ``values``, scaled to length one."""
         lengths = np.sqrt(reduce_each(np.add, values * values, self.bounds))
