@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logwharf.llm.tables import Store, join_groups, numbered, working_tables
 from logwharf.scratch import materialize
-from logwharf.small_tables import collect_metadata, from_rows
+from logwharf.small_tables import collect_metadata
 
 Flows = dict[tuple[int, int], int]
 
@@ -106,8 +106,8 @@ def move_quotas(demand: Flows, room: list[int]) -> Flows:
 
 
 def _moved(labels: DataFrame, wishes: DataFrame, quotas: Flows) -> DataFrame:
-    flows = [(*pair, quota) for pair, quota in quotas.items()]
-    allowed = F.broadcast(from_rows(labels.sparkSession, flows, "shard int, target int, quota long"))
+    flows = ", ".join(f"({source}, {target}, {quota}L)" for (source, target), quota in quotas.items())
+    allowed = F.broadcast(labels.sparkSession.sql(f"VALUES {flows} AS quotas(shard, target, quota)"))
     by_gain = wishes.withColumn("priority", -F.floor(F.log2("gain")))
     queued = numbered(by_gain, "doc_id", within=["shard", "target"], first_by=["priority"])
     moves = queued.join(allowed, ["shard", "target"]).where("number < quota").select("doc_id", "target")

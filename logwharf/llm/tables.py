@@ -65,12 +65,13 @@ def join_groups(
 
     Large groups are salted by the columns ``spread_by``. ``groups`` is read twice, so it should be stored.
     """
-    ways = F.least(F.ceil(F.col("size") / HOT_GROUP_ROWS), F.lit(reducers(rows)))
-    largest = groups.where(F.col("size") > HOT_GROUP_ROWS).orderBy(F.desc("size")).limit(MAX_HOT_GROUPS)
-    hot_keys = largest.select(key, ways.alias("_ways")).toArrow()
-    if not hot_keys.num_rows:
+    # The key breaks ties, so that both sides of the join salt the same groups.
+    largest = groups.where(F.col("size") > HOT_GROUP_ROWS).orderBy(F.desc("size"), key).limit(MAX_HOT_GROUPS)
+    needed = F.least(F.ceil(F.col("size") / HOT_GROUP_ROWS), F.lit(reducers(rows)))
+    hot_keys = largest.select(key, needed.alias("_ways"))
+    if hot_keys.first() is None:
         return rows.join(groups, key, how)
-    hot, ways = F.broadcast(rows.sparkSession.createDataFrame(hot_keys)), F.coalesce("_ways", F.lit(1))
+    hot, ways = F.broadcast(hot_keys), F.coalesce("_ways", F.lit(1))
     spread = rows.join(hot, key, "left").withColumn("_salt", dealt(ways, *spread_by))
     copied = groups.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.drop("_ways").join(copied.drop("_ways"), [key, "_salt"], how).drop("_salt")

@@ -59,6 +59,13 @@ def test_a_salted_join_equals_a_plain_one(spark, small_groups_are_hot):
         assert bag(joined) == bag(rows.join(groups, "key", how))
 
 
+def test_more_hot_groups_than_are_salted_lose_no_row(spark, small_groups_are_hot, monkeypatch):
+    monkeypatch.setattr("logwharf.llm.tables.MAX_HOT_GROUPS", 3)
+    rows = spark.range(100).selectExpr("id", "id % 10 AS key")
+    groups = rows.groupBy("key").agg(F.count("*").alias("size"))
+    assert bag(join_groups(rows, groups, "key", ["id"])) == bag(rows.join(groups, "key"))
+
+
 def test_numbers_are_gapless_within_groups_and_follow_priority(spark):
     rows = spark.range(300).selectExpr("id", "id % 2 AS side", "id % 3 AS priority")
     for side in (0, 1):

@@ -7,6 +7,7 @@ from itertools import combinations
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql.udf import UserDefinedFunction
 
 from logwharf.llm.queries import document_shards
 from logwharf.llm.sharding import balanced_shards, links_within_groups, move_quotas
@@ -41,6 +42,18 @@ def test_a_group_of_a_third_of_all_rows_fills_a_shard_and_spills_over(spark, sma
     assert max(Counter(row.shard for row in rows if row.text == "hot").values()) == 30
 
 
+def test_sharding_needs_neither_arrow_nor_python_workers(spark, tmp_path, monkeypatch, small_groups_are_hot):
+    docs = docs_frame(spark, [(key, "hot" if key < 6 else str(key)) for key in range(160)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("toArrow", "toPandas", "mapInArrow", "mapInPandas", "rdd"):
+        monkeypatch.setattr(type(docs), name, None)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    monkeypatch.setattr(UserDefinedFunction, "__call__", None)
+    rows = document_shards(spark, str(tmp_path)).collect()
+    assert_balanced(rows, 16)
+    assert len({row.shard for row in rows if row.doc_id < 6}) == 1
+
+
 def test_communities_come_together_when_every_shard_is_full(spark):
     ids = random.Random(1).sample(range(1_000), 160)
     links = [pair for first in range(0, 160, 8) for pair in combinations(ids[first : first + 8], 2)]
