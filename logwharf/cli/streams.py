@@ -3,7 +3,7 @@
 from argparse import Namespace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from logwharf.cli import options
 from logwharf.cli.options import (
@@ -20,6 +20,7 @@ from logwharf.cli.options import (
 )
 from logwharf.operators.records import as_pageviews
 from logwharf.schemas import POSITION
+from logwharf.sinks.micro_batches import Decode
 from logwharf.sinks.topic_log import TopicLog
 from logwharf.sources.lines import stream_lines
 from logwharf.sources.payloads import FramedAvro, PlainAvro
@@ -88,7 +89,8 @@ def stream_typed(spark: SparkSession, args: Namespace) -> None:
 @command(TOPIC, TABLE_PATH, *_DECODED, QUARANTINE)
 def stream_distinct(spark: SparkSession, args: Namespace) -> None:
     """Append each pageview once, dropping redeliveries and retries."""
-    landing.land_each_view_once(_decoded(spark, args), args.table_path, settings_from(args), args.quarantine).wait()
+    decoded = payloads_from(args).decode(log_from(spark, args).stream_topic(args.topic), args.topic)
+    landing.land_each_view_once(decoded, args.table_path, settings_from(args), args.quarantine).wait()
 
 
 @command(TOPIC, TABLE_PATH, *_RECORDS)
@@ -136,15 +138,16 @@ def stream_final_counts(spark: SparkSession, args: Namespace) -> None:
 @command(TOPIC, TABLE_PATH, *_DECODED, argument("--idle-minutes", type=float, default=30))
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Track visitors' activity, from which their sessions can be read."""
-    views, idle_limit = as_pageviews(_decoded(spark, args)), timedelta(minutes=args.idle_minutes)
-    traffic.track_sessions(views, args.table_path, settings_from(args), idle_limit).wait()
+    records, idle_limit = log_from(spark, args).stream_topic(args.topic), timedelta(minutes=args.idle_minutes)
+    traffic.track_sessions(records, args.table_path, settings_from(args), idle_limit, _to_views(args)).wait()
 
 
 @command(TOPIC, argument("profile_topic"), TABLE_PATH, *_DECODED)
 def stream_enriched(spark: SparkSession, args: Namespace) -> None:
     """Append each pageview with its visitor's profile from a keyed topic."""
-    profiles = log_from(spark, args).read_topic(args.profile_topic)
-    landing.enrich_views(as_pageviews(_decoded(spark, args)), profiles, args.table_path, settings_from(args)).wait()
+    log = log_from(spark, args)
+    records, profiles = log.stream_topic(args.topic), log.read_topic(args.profile_topic)
+    landing.enrich_views(records, profiles, args.table_path, settings_from(args), _to_views(args)).wait()
 
 
 @command(TOPIC, TABLE_PATH, *_DECODED, QUARANTINE)
@@ -184,8 +187,9 @@ def count_words_per_window(spark: SparkSession, args: Namespace) -> None:
     word_counts.count_words_per_window(lines, args.table_path, settings_from(args), length, slide).wait()
 
 
-def _decoded(spark: SparkSession, args: Namespace) -> DataFrame:
-    return payloads_from(args).decode(log_from(spark, args).stream_topic(args.topic), args.topic)
+def _to_views(args: Namespace) -> Decode:
+    payloads = payloads_from(args)
+    return lambda records: as_pageviews(payloads.decode(records, args.topic))
 
 
 def _new_topic(spark: SparkSession, args: Namespace) -> TopicLog:

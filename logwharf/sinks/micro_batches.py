@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from logwharf.session import overridden
 from logwharf.sinks.quarantine import release_rejected
 
+# A step that is planned anew for each micro-batch, so it sees schemas that are registered while the stream runs.
+Decode = Callable[[DataFrame], DataFrame]
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # State that grows with the data belongs on the executors' disks, not on their heaps.

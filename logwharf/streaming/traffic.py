@@ -17,7 +17,7 @@ from logwharf.operators.visits import IDLE_LIMIT, activity_spans, sessions
 from logwharf.schemas import PAGEVIEW_ROW
 from logwharf.session import cached
 from logwharf.sinks.keyed_table import KeyedTable, MergeRule, open_table
-from logwharf.sinks.micro_batches import StreamJob, StreamSettings, commit_each_batch
+from logwharf.sinks.micro_batches import Decode, StreamJob, StreamSettings, commit_each_batch
 from logwharf.sinks.table import Table, by_day
 from logwharf.sinks.targets import append_to
 from logwharf.small_tables import from_rows
@@ -39,18 +39,26 @@ def count_pages_hourly(log: Log, topic: str, path: str, payloads: Payloads, sett
 
 
 def track_sessions(
-    views: DataFrame, path: str, settings: StreamSettings, idle_limit: timedelta = IDLE_LIMIT
+    rows: DataFrame,
+    path: str,
+    settings: StreamSettings,
+    idle_limit: timedelta = IDLE_LIMIT,
+    decode: Decode | None = None,
 ) -> StreamJob:
-    """Keep what ``read_sessions`` needs: each visitor's activity, in spans that late views can extend."""
-    table = KeyedTable(views.sparkSession, path, _SPANS, by_day("period"))
+    """Keep what ``read_sessions`` needs: each visitor's activity, in spans that late views can extend.
+
+    ``rows`` are the views, or records that ``decode`` turns into views batch by batch.
+    """
+    table = KeyedTable(rows.sparkSession, path, _SPANS, by_day("period"))
     idle_seconds = idle_limit.total_seconds()
     if table.progress.get("idle_seconds", idle_seconds) != idle_seconds:
         raise ValueError(f"the sessions at {path} were tracked with another idle limit")
 
     def track(batch: DataFrame, progress: dict) -> None:
-        table.upsert(activity_spans(batch, idle_limit), {**progress, "idle_seconds": idle_seconds})
+        views = decode(batch) if decode else batch
+        table.upsert(activity_spans(views, idle_limit), {**progress, "idle_seconds": idle_seconds})
 
-    return StreamJob(commit_each_batch(views.select("userid", "ts"), table, track, settings))
+    return StreamJob(commit_each_batch(rows if decode else rows.select("userid", "ts"), table, track, settings))
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
-from logwharf.operators.records import as_text
+from logwharf.operators.records import as_pageviews, as_text
 from logwharf.plans import words
 from logwharf.schemas import PAGEVIEW_ROW
 from logwharf.sinks.catalog import CatalogTable
@@ -298,6 +298,30 @@ def test_a_running_count_picks_up_a_new_schema(spark, log, path, tmp_path):
     assert bag(open_table(spark, path).read()) == bag([(minute(0), "p", 2)])
 
 
+def test_sessions_and_enrichment_pick_up_a_new_schema(spark, log, path, tmp_path):
+    def decode(records):
+        return as_pageviews(payloads.decode(records, "pageviews"))
+
+    payloads, profiles = FramedAvro(str(tmp_path / "growing registry")), records_frame(spark, [record(0, b"new", b"u")])
+    write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[:1])
+    log.deliver(record(0, frame(1, 5, "u", "p")))
+    first, second = (StreamSettings(str(tmp_path / name), "100 milliseconds") for name in ("first", "second"))
+    tracking = traffic.track_sessions(log.stream_topic(), f"{path}/sessions", first, decode=decode)
+    enriching = landing.enrich_views(log.stream_topic(), profiles, f"{path}/views", second, decode)
+    try:
+        for job in (tracking, enriching):
+            job.query.processAllAvailable()
+        write_rows(payloads.registry_path, "schema_registry", REGISTRY_ROWS[1:2])
+        log.deliver(record(1, frame(2, 6, "u", "p", "search"), at=minute(1)))
+        for job in (tracking, enriching):
+            job.query.processAllAvailable()
+    finally:
+        tracking.stop()
+        enriching.stop()
+    assert bag(traffic.read_sessions(spark, f"{path}/sessions")) == bag([("u", minute(0), minute(1), 2)])
+    assert bag(Table(spark, f"{path}/views").read().select("viewtime", "profile")) == bag([(5, "new"), (6, "new")])
+
+
 def test_a_late_view_joins_two_sessions(spark, feed, path, drain):
     def sessions_after(*views):
         deliver_views(feed, *views)
