@@ -121,9 +121,13 @@ def merge_files(table: Table | KeyedTable | CatalogTable, target_bytes: int = 25
 
     In a committed table, subfolders whose files average an eighth of ``target_bytes`` or more are left alone. A
     catalog table is copied whole. The target is a size before Parquet's compression.
+
+    Different slices or partitions never share a file, so they are not packed into one task to reach the target.
     """
+    is_divided = table.is_partitioned() if isinstance(table, CatalogTable) else bool(table.commit.slice_by)
     file_size = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false" if is_divided else "true",
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     }
     with overridden(table.spark, file_size):

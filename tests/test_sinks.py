@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logwharf.jobs.maintenance import merge_files
 from logwharf.schemas import PAGEVIEW_ROW
+from logwharf.session import overridden
 from logwharf.sinks.catalog import CatalogTable
 from logwharf.sinks.folders import folder_label, insert, read_inserted
 from logwharf.sinks.hudi import HudiTable, sortable
@@ -190,6 +191,20 @@ def test_merging_files_changes_no_row_and_skips_large_files(spark, path):
     assert (len(table.read().inputFiles()), bag(table.read()), table.commit.version) == (2, before, 6)
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+@pytest.mark.parametrize("column, files, tasks", [("few", 3, 3), ("many", 200, 16), (None, 1, 1)])
+def test_merging_spreads_folders_over_tasks_and_leaves_one_file_in_each(spark, path, in_catalog, column, files, tasks):
+    rows = spark.range(0, 400, 1, 1).selectExpr("id", "string(id % 3) AS few", "string(id % 200) AS many")
+    table = CatalogTable(spark, unique_name("numbers"), path) if in_catalog else Table(spark, path, column)
+    for step in range(2):
+        append_to(table, rows, {"step": step}, partition_by=column)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "16"}):
+        merge_files(table)
+    task_of_each_file = [name.rpartition("/part-")[2][:5] for name in table.read().inputFiles()]
+    assert (len(task_of_each_file), len(set(task_of_each_file))) == (files, tasks)
+    assert bag(table.read().select(*rows.columns)) == bag(rows.union(rows))
+
+
 @pytest.mark.parametrize("fold_after", [0, 1, 16])
 @pytest.mark.parametrize("later_batch_wins, winner", [(True, ("a", 3, "w")), (False, ("a", 5, "y"))])
 def test_upserts_give_one_row_per_key_however_often_they_fold(spark, path, keyed, fold_after, later_batch_wins, winner):
