stream_processed_topic: shuffle each record once to number it

Symptom: Republishing a 0.04 GB log of 1,540,886 records shuffled 508 MB in 23 stages.
Evidence: To count redelivered copies, the numbering grouped whole records. Spark reused none of that over the cached batch, so four stages shuffled the same 84 MB and two more the same 82 MB.
Fix: A small sketch per offset block first estimates the copies. A few are numbered like any other record, in one shuffle. Only a batch with many is still counted into runs, and its block totals no longer repeat the grouping. Records, partitions and offsets are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 490 s, shuffle 5.19 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 6.47 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 304 MB; at 6 GB of input CPU 4886 -> 1757 s, shuffle 30.75 -> 4.31 GB, spill 14.62 -> 0.00 GB, read 57.79 -> 36.49 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 671 -> 340 MB; with hot keys, at 1 GB of input CPU 1067 -> 521 s, shuffle 5.19 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 6.47 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 336 -> 304 MB.

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
 
+# Up to this many copies per distinct row, sorting them along takes no more memory than counting all rows would.
+FEW_COPIES = 1 / 8
+
 _BLOCK = "_block"
 
 
@@ -61,13 +64,17 @@ def with_row_number_of_copies(
 ) -> DataFrame:
     """``with_row_number`` for rows of which any number may be identical, and so would overfill a block.
 
-    Copies are counted, numbered as one run, and unpacked again. A run of more than a block's worth is cut into
-    chunks that carry their own first number, and those are spread over all tasks.
+    One pass, made at once, estimates how many copies there are. A few are numbered like any other row. Many are
+    counted, numbered as one run, and unpacked again. A run of more than a block's worth is cut into chunks that
+    carry their own first number, and those are spread over all tasks. The numbers are the same either way.
     """
+    if not _has_many_copies(rows, group, block):
+        return with_row_number(rows, group, order, block, name)
     most, tasks = 1 << BLOCK_BITS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    singles = rows.withColumn("_copies", F.lit(1))
     first = F.zeroifnull("_in_block") + F.zeroifnull("_carried")
-    placed = _aggregate_before(runs, group, order, block, F.col("_copies"), F.sum).select(
+    placed = _aggregate_before(runs, group, order, block, F.col("_copies"), F.sum, totals_from=singles).select(
         *rows.columns, first.alias("_first"), (first + F.col("_copies") - 1).alias("_last")
     )
     later_starts = F.expr(f"explode(sequence(_first + {most}, _last, {most}))")
@@ -86,6 +93,17 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _has_many_copies(rows: DataFrame, group: Sequence[str], block: Column) -> bool:
+    """Whether copies overfill a block, or are more than a few overall. Only a small sketch per block is shuffled."""
+    size, distinct, most = F.col("_size"), F.col("_distinct"), 1 << BLOCK_BITS
+    blocks = rows.groupBy(*group, block.alias(_BLOCK)).agg(
+        F.count("*").alias("_size"), F.approx_count_distinct(F.xxhash64(*rows.columns), 0.1).alias("_distinct")
+    )
+    in_a_block = F.bool_or(size > 2 * distinct + most)
+    overall = F.sum(size) > (1 + FEW_COPIES) * F.sum(distinct) + most
+    return bool(blocks.agg(in_a_block | overall).first()[0])
+
+
 def _aggregate_before(
     rows: DataFrame,
     group: Sequence[str],
@@ -93,15 +111,20 @@ def _aggregate_before(
     block: Column,
     value: Column,
     aggregate: Callable[[Column | str], Column],
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the aggregate of the earlier blocks, ``_carried``, and of the block's earlier rows, ``_in_block``."""
+    """Add the aggregate of the earlier blocks, ``_carried``, and of the block's earlier rows, ``_in_block``.
+
+    ``totals_from`` may give rows that are cheaper to compute, and whose blocks have the same aggregates.
+    """
     # The join would add this filter to one side only, and Spark could then not share the work before it.
     blocked = rows.withColumn(_BLOCK, block).where(F.col(_BLOCK).isNotNull())
+    totalled = blocked if totals_from is None else totals_from.withColumn(_BLOCK, block)
     before = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(*before)
     earlier_rows = Window.partitionBy(*group, _BLOCK).orderBy(*order).rowsBetween(*before)
     carried = (
-        blocked.groupBy(*group, _BLOCK)
+        totalled.groupBy(*group, _BLOCK)
         .agg(aggregate(value).alias("_carried"))
         .withColumn("_carried", aggregate("_carried").over(earlier_blocks))
     )

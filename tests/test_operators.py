@@ -1,6 +1,8 @@
 """Operators that shuffle, against plain Python on small rows."""
 
 import random
+import zlib
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -54,6 +56,19 @@ def test_more_copies_than_fit_a_block_keep_their_source_order(spark):
     assert bag(spans) == bag([(0, 0, 0, 1), (1, 1, 1, 1), (2, 2, 70_001, 70_000), (3, 70_002, 70_002, 1)])
 
 
+@pytest.mark.parametrize("copies", [0, 1, 40])
+def test_few_and_many_copies_are_placed_alike_whatever_is_null(spark, monkeypatch, copies):
+    monkeypatch.setattr(ordered, "BLOCK_BITS", 3)
+    odd = [(None, None, -9), (None, "v", 2), ("", "", 3), ("k", None, 4), ("k", "v", 20), ("k", "v", 20)]
+    rows, taken, expected = sorted(odd * copies, key=lambda row: row[2]), Counter(), []
+    for key, value, offset in rows:
+        partition = (offset if key is None else zlib.crc32(key.encode())) % 3
+        expected.append((key, value, offset, partition, taken[partition]))
+        taken[partition] += 1
+    source = from_rows(spark, rows, "msg_key string, msg_value string, msg_offset long")
+    assert bag(offsets.with_new_positions(source, 3, ["msg_offset"], repeated=True)) == bag(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_hot_keys_does_not_change_a_join(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "SMALL_BYTES", 0)
