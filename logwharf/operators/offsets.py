stream_processed_topic: count each batch once when publishing it

Symptom: Republishing a log of 1,540,886 records and returning its 1,314,068 results read 4,169,573 rows.
Evidence: Each batch was counted three times: to look for copies, to carry offsets from block to block, and by reading the written segment back for the topic's end offsets.
Fix: The block sizes, one small row per offset block, are computed once and serve all three. A batch without a quarantine is now kept while it is published, so it is also read and decoded only once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 490 s, shuffle 5.19 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 6.47 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 304 MB; at 6 GB of input CPU 4886 -> 1757 s, shuffle 30.75 -> 4.31 GB, spill 14.62 -> 0.00 GB, read 57.79 -> 36.49 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 671 -> 340 MB; with hot keys, at 1 GB of input CPU 1067 -> 521 s, shuffle 5.19 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 6.47 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 336 -> 304 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.functions.sql_text import is_in, quoted
-from logwharf.operators.ordered import number_block, with_row_number, with_row_number_of_copies
+from logwharf.operators.ordered import block_sizes, number_block, with_row_number, with_row_number_of_copies
 from logwharf.schemas import TOPIC_PARTITION
 from logwharf.small_tables import collect_metadata, from_rows
 
@@ -99,17 +99,30 @@ def replay_from(records: DataFrame, moment: datetime) -> DataFrame:
     return rewound.select(*records.columns, "start_offset").distinct()
 
 
-def with_new_positions(records: DataFrame, partitions: int, order: Sequence[str], repeated: bool = False) -> DataFrame:
+def with_new_positions(
+    records: DataFrame, partitions: int, order: Sequence[str], repeated: bool = False, sizes: DataFrame | None = None
+) -> DataFrame:
     """Add the ``new_partition`` and ``new_offset`` that records get in a topic with ``partitions`` partitions.
 
     The CRC-32 of ``msg_key`` picks the partition, so a key's records stay together. Offsets count from 0
     along ``order``, whose first column is an integer that also spreads the records without a key. Say
-    ``repeated`` if ``order`` is not unique because records occur several times.
+    ``repeated`` if ``order`` is not unique because records occur several times. ``sizes`` are the records'
+    ``new_block_sizes``, if the caller has kept them.
     """
+    placed = _with_new_partition(records, partitions, order)
+    number = with_row_number_of_copies if repeated else with_row_number
+    return number(placed, ["new_partition"], order, number_block(F.col(order[0])), "new_offset", sizes)
+
+
+def new_block_sizes(records: DataFrame, partitions: int, order: Sequence[str]) -> DataFrame:
+    """The ``block_sizes`` by which ``with_new_positions`` numbers records, gathered by ``new_partition``."""
+    placed = _with_new_partition(records, partitions, order)
+    sizes = block_sizes(placed, ["new_partition"], number_block(F.col(order[0])))
+    return sizes.repartition(partitions, "new_partition")
+
+
+def _with_new_partition(records: DataFrame, partitions: int, order: Sequence[str]) -> DataFrame:
     if partitions < 1:
         raise ValueError("a topic needs at least one partition")
-    sequence = F.col(order[0])
-    spread = F.coalesce(F.crc32(F.col("msg_key").cast("binary")), sequence)
-    placed = records.withColumn("new_partition", F.pmod(spread, F.lit(partitions)).cast("int"))
-    number = with_row_number_of_copies if repeated else with_row_number
-    return number(placed, ["new_partition"], order, number_block(sequence), "new_offset")
+    spread = F.coalesce(F.crc32(F.col("msg_key").cast("binary")), F.col(order[0]))
+    return records.withColumn("new_partition", F.pmod(spread, F.lit(partitions)).cast("int"))

@@ -50,31 +50,52 @@ def with_max_before(
     return both.withColumn(name, F.greatest("_in_block", "_carried")).drop("_in_block", "_carried")
 
 
+def block_sizes(rows: DataFrame, group: Sequence[str], block: Column) -> DataFrame:
+    """The number of rows in each block, ``_total``, and an estimate of how many are ``_distinct``."""
+    distinct = F.approx_count_distinct(F.xxhash64(*rows.columns), 0.1)
+    blocks = rows.where(block.isNotNull()).groupBy(*group, block.alias(_BLOCK))
+    return blocks.agg(F.count("*").alias("_total"), distinct.alias("_distinct"))
+
+
 def with_row_number(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], block: Column, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    name: str,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``name``, which numbers the rows of each group 0, 1, 2 and so on as 64-bit integers."""
-    both = _aggregate_before(rows, group, order, block, F.lit(1), F.sum)
+    """Add ``name``, which numbers the rows of each group 0, 1, 2 and so on as 64-bit integers.
+
+    A caller that has kept the rows' ``block_sizes`` saves a pass by giving them as ``sizes``.
+    """
+    both = _aggregate_before(rows, group, order, block, F.lit(1), F.sum, sizes)
     number = F.zeroifnull("_in_block") + F.zeroifnull("_carried")
     return both.withColumn(name, number).drop("_in_block", "_carried")
 
 
 def with_row_number_of_copies(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], block: Column, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    name: str,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``with_row_number`` for rows of which any number may be identical, and so would overfill a block.
 
-    One pass, made at once, estimates how many copies there are. A few are numbered like any other row. Many are
-    counted, numbered as one run, and unpacked again. A run of more than a block's worth is cut into chunks that
+    The ``sizes`` are read at once, to see how many copies there are. A few are numbered like any other row. Many
+    are counted, numbered as one run, and unpacked again. A run of more than a block's worth is cut into chunks that
     carry their own first number, and those are spread over all tasks. The numbers are the same either way.
     """
-    if not _has_many_copies(rows, group, block):
-        return with_row_number(rows, group, order, block, name)
+    if sizes is None:
+        sizes = block_sizes(rows, group, block)
+    if not _has_many_copies(sizes):
+        return with_row_number(rows, group, order, block, name, sizes)
     most, tasks = 1 << BLOCK_BITS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    singles = rows.withColumn("_copies", F.lit(1))
     first = F.zeroifnull("_in_block") + F.zeroifnull("_carried")
-    placed = _aggregate_before(runs, group, order, block, F.col("_copies"), F.sum, totals_from=singles).select(
+    placed = _aggregate_before(runs, group, order, block, F.col("_copies"), F.sum, sizes).select(
         *rows.columns, first.alias("_first"), (first + F.col("_copies") - 1).alias("_last")
     )
     later_starts = F.expr(f"explode(sequence(_first + {most}, _last, {most}))")
@@ -93,15 +114,12 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _has_many_copies(rows: DataFrame, group: Sequence[str], block: Column) -> bool:
-    """Whether copies overfill a block, or are more than a few overall. Only a small sketch per block is shuffled."""
-    size, distinct, most = F.col("_size"), F.col("_distinct"), 1 << BLOCK_BITS
-    blocks = rows.groupBy(*group, block.alias(_BLOCK)).agg(
-        F.count("*").alias("_size"), F.approx_count_distinct(F.xxhash64(*rows.columns), 0.1).alias("_distinct")
-    )
-    in_a_block = F.bool_or(size > 2 * distinct + most)
-    overall = F.sum(size) > (1 + FEW_COPIES) * F.sum(distinct) + most
-    return bool(blocks.agg(in_a_block | overall).first()[0])
+def _has_many_copies(sizes: DataFrame) -> bool:
+    """Whether copies overfill a block, or are more than a few overall."""
+    total, distinct, most = F.col("_total"), F.col("_distinct"), 1 << BLOCK_BITS
+    in_a_block = F.bool_or(total > 2 * distinct + most)
+    overall = F.sum(total) > (1 + FEW_COPIES) * F.sum(distinct) + most
+    return bool(sizes.agg(in_a_block | overall).first()[0])
 
 
 def _aggregate_before(
@@ -111,22 +129,19 @@ def _aggregate_before(
     block: Column,
     value: Column,
     aggregate: Callable[[Column | str], Column],
-    totals_from: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Add the aggregate of the earlier blocks, ``_carried``, and of the block's earlier rows, ``_in_block``.
 
-    ``totals_from`` may give rows that are cheaper to compute, and whose blocks have the same aggregates.
+    ``totals`` has the aggregate of each whole block as ``_total``, if that is already known.
     """
     # The join would add this filter to one side only, and Spark could then not share the work before it.
     blocked = rows.withColumn(_BLOCK, block).where(F.col(_BLOCK).isNotNull())
-    totalled = blocked if totals_from is None else totals_from.withColumn(_BLOCK, block)
     before = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(*before)
     earlier_rows = Window.partitionBy(*group, _BLOCK).orderBy(*order).rowsBetween(*before)
-    carried = (
-        totalled.groupBy(*group, _BLOCK)
-        .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate("_carried").over(earlier_blocks))
-    )
+    if totals is None:
+        totals = blocked.groupBy(*group, _BLOCK).agg(aggregate(value).alias("_total"))
+    carried = totals.select(*group, _BLOCK, aggregate("_total").over(earlier_blocks).alias("_carried"))
     within = blocked.withColumn("_in_block", aggregate(value).over(earlier_rows))
     return within.join(carried, [*group, _BLOCK]).select(*rows.columns, "_in_block", "_carried")

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwharf.operators.offsets import with_new_positions
+from logwharf.operators.offsets import new_block_sizes, with_new_positions
 from logwharf.schemas import ENVELOPE, table_path_of
+from logwharf.session import cached
 from logwharf.small_tables import collect_metadata
 from logwharf.sources.files import read_files, schema_of_files
 from logwharf.storage import Folder, unique_name
@@ -44,11 +45,33 @@ class TopicLog:
         """Append rows with ``msg_key``, ``msg_value`` and ``msg_timestamp`` in the given ``order``.
 
         ``with_new_positions`` places them. The ``keep`` columns are stored after the envelope, like
-        record headers, to tell where each record came from.
+        record headers, to tell where each record came from. ``repeated`` records are read twice, to size
+        their blocks and to be written, so cache them if they are costly to compute.
         """
-        ends = list(self.progress["end_offsets"])
-        placed = with_new_positions(records, len(ends), order, repeated)
-        first_free = F.expr(f"array({', '.join(f'{end}L' for end in ends)})[new_partition]")
+        ends, draft = list(self.progress["end_offsets"]), unique_name("_drafts/segment")
+        if repeated:
+            with cached(new_block_sizes(records, len(ends), order)) as sizes:
+                self._write(with_new_positions(records, len(ends), order, repeated, sizes), draft, keep)
+                counts = collect_metadata(sizes.groupBy("new_partition").sum("_total"), "partitions")
+        else:
+            # Sizing these in a query of its own would repeat their shuffles, which costs more than reading one column.
+            self._write(with_new_positions(records, len(ends), order), draft, keep)
+            written = read_files(self.spark, self.folder.path_of(draft), ENVELOPE)
+            counts = collect_metadata(written.groupBy("msg_partition").count(), "partitions")
+        for partition, added in counts:
+            ends[partition] += added
+        new_progress = {**self.progress, **(progress or {}), "end_offsets": ends}
+        self.folder.write_json(f"{draft}/_progress.json", new_progress)
+        self.folder.publish(draft, _segment_name(self._segments + 1))
+        self._segments, self.progress = self._segments + 1, new_progress
+
+    def read(self) -> DataFrame:
+        """All published records, with the columns kept beside the envelope."""
+        return read_files(self.spark, self.folder.path, schema_of_files(self.spark, self.folder.path, ENVELOPE))
+
+    def _write(self, placed: DataFrame, draft: str, keep: Sequence[str]) -> None:
+        """Store records at their new positions, counted on from each partition's end."""
+        first_free = F.expr(f"array({', '.join(f'{end}L' for end in self.progress['end_offsets'])})[new_partition]")
         segment = placed.select(
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
@@ -59,21 +82,8 @@ class TopicLog:
             F.lit(PRODUCER_TIME),
             *keep,
         ).toDF(*ENVELOPE.names, *keep)
-        draft = unique_name("_drafts/segment")
         segment.write.parquet(self.folder.path_of(draft))
 
-        written = read_files(self.spark, self.folder.path_of(draft), ENVELOPE)
-        for partition, added in collect_metadata(written.groupBy("msg_partition").count(), "partitions"):
-            ends[partition] += added
-        new_progress = {**self.progress, **(progress or {}), "end_offsets": ends}
-        self.folder.write_json(f"{draft}/_progress.json", new_progress)
-        self.folder.publish(draft, _segment_name(self._segments + 1))
-        self._segments, self.progress = self._segments + 1, new_progress
-
-    def read(self) -> DataFrame:
-        """All published records, with the columns kept beside the envelope."""
-        return read_files(self.spark, self.folder.path, schema_of_files(self.spark, self.folder.path, ENVELOPE))
-
 
 def _segment_name(number: int) -> str:
     return f"segment-{number:010d}"

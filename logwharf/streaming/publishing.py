@@ -1,5 +1,7 @@
 """Streams whose output is another topic."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,9 @@ def republish_as_json(
     def publish(batch: DataFrame, progress: dict) -> None:
         decoded = payloads.to_json(batch.where(F.col("msg_value").isNotNull()), [topic])
         with screened(decoded, quarantine) as (good, receipt):
-            target.publish(as_landed(good), ["msg_offset", "msg_partition", "topic"], progress | receipt, repeated=True)
+            records = as_landed(good)
+            # Publishing reads the records twice, and a screened batch is only kept if there is a quarantine.
+            with cached(records) if quarantine is None else nullcontext():
+                target.publish(records, ["msg_offset", "msg_partition", "topic"], progress | receipt, repeated=True)
 
     return StreamJob(commit_each_batch(log.stream_topic(topic), target, publish, settings))

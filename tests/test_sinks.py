@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logwharf.jobs.maintenance import merge_files
+from logwharf.operators import ordered
 from logwharf.schemas import PAGEVIEW_ROW
 from logwharf.session import overridden
 from logwharf.sinks.catalog import CatalogTable
@@ -267,3 +268,18 @@ def test_a_topic_log_numbers_records_on_across_batches_and_crashes(spark, path):
     )
     with pytest.raises(ValueError, match="does not have 4 partitions"):
         TopicLog(spark, path, "new-topic", 4)
+
+
+@pytest.mark.parametrize("copies", [0, 2, 30])
+def test_a_topic_log_finds_its_ends_without_reading_repeated_records_back(spark, path, monkeypatch, copies):
+    monkeypatch.setattr(ordered, "BLOCK_BITS", 3)
+    rows = [("k", "v", MIDNIGHT, 1), ("k", None, None, 40), (None, "v", MIDNIGHT, 2), ("k", "v", MIDNIGHT, None)]
+    records = from_rows(spark, rows * copies, "msg_key string, msg_value string, msg_timestamp timestamp, n long")
+    with patch("logwharf.sinks.topic_log.read_files", side_effect=AssertionError("read back")):
+        for _ in range(2):
+            TopicLog(spark, path, "new-topic", 3).publish(records, ["n"], repeated=True)
+    ends, topic = [0, 0, 2 * copies], TopicLog(spark, path, "new-topic", 3)
+    ends[zlib.crc32(b"k") % 3] += 4 * copies
+    assert topic.progress["end_offsets"] == ends
+    positions = [(partition, offset) for partition, end in enumerate(ends) for offset in range(end)]
+    assert bag(topic.read().select("msg_partition", "msg_offset")) == bag(positions)

@@ -276,6 +276,23 @@ def test_a_republished_topic_can_be_streamed_in_turn(spark, log, path, drain, tm
     assert bag(latest) == bag([(1, b'{"viewtime":1,"userid":"u","pageid":"b"}')])
 
 
+@pytest.mark.parametrize("sets_aside", [False, True])
+def test_republishing_reads_each_record_once(spark, log, path, drain, quarantine, sets_aside):
+    view, target = avro(1, "u", "p"), TopicLog(spark, path, "json", 1)
+    log.deliver(record(0, view), record(0, view), record(1, view, key=None))
+    job = publishing.republish_as_json(log, "pageviews", target, PlainAvro(), drain, quarantine if sets_aside else None)
+    job.wait()
+    assert sum(batch.numInputRows for batch in job.query.recentProgress) == 3
+    assert by_offset(target.read(), "msg_key") == [b"k", b"k", None]
+
+
+def test_a_bad_value_stops_republishing_by_default(spark, log, path, drain):
+    log.deliver(record(0, avro(1, "u", "p")), record(1, b"bad"))
+    with pytest.raises(StreamingQueryException, match="bad_body"):
+        publishing.republish_as_json(log, "pageviews", TopicLog(spark, path, "json", 1), PlainAvro(), drain).wait()
+    assert TopicLog(spark, path, "json", 1).progress == {"end_offsets": [0]}
+
+
 def test_a_late_view_corrects_its_hour(spark, log, path, drain):
     for offset, at in enumerate((10, 9000, 59)):
         log.deliver(record(offset, avro(1, "u", "p"), at=minute(at)))
