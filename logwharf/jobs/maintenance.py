@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logwharf.functions.times import DAY
@@ -12,6 +12,7 @@ from logwharf.operators.decoding import value_to_json
 from logwharf.operators.joins import look_up
 from logwharf.operators.json_values import parse_json_pageviews
 from logwharf.operators.keyed import latest_by_key, replace_by_key
+from logwharf.operators.offsets import near_spans, offset_span
 from logwharf.operators.profiles import deleted_visitors, views_except, views_of
 from logwharf.operators.records import as_landed, as_pageviews
 from logwharf.schemas import LANDED_RECORD, PAGEVIEW_ROW, POSITION
@@ -39,10 +40,16 @@ def merge_topic(
 
     Only the slices that hold one of the topic's positions, or gain one, are rewritten. ``fields`` narrows
     the JSON values to the members that the table's other rows have.
+
+    The slices that gain rows are rewritten in any case, so only the others are searched for misplaced rows.
+    Each side of that join is narrowed to the offsets that the other spans. If none are left, Spark drops the join.
     """
     with _decoded_afresh(log.read_topic(topic), topic, payloads, quarantine, fields) as batch:
-        replaced = look_up(table.read(), batch.select(*POSITION), POSITION, "left_semi")
-        table.rewrite(batch.unionByName(replaced), lambda stored: replace_by_key(stored, batch, POSITION))
+        gaining, batch_spans = _slices_and_spans(table, batch)
+        elsewhere = near_spans(table.read_except(gaining).where(F.col("topic") == topic), batch_spans)
+        spans = collect_metadata(elsewhere.groupBy("msg_partition").agg(*offset_span()), "partitions")
+        misplaced = look_up(elsewhere, near_spans(batch, spans).select(*POSITION), POSITION, "left_semi")
+        table.rewrite(misplaced, lambda stored: replace_by_key(stored, batch, POSITION), gaining)
 
 
 def upsert_batches_in_order(table: KeyedTable, rows: DataFrame, batch_column: str) -> None:
@@ -147,6 +154,13 @@ def _fragmented(table: Table | KeyedTable, target_bytes: int) -> Subfolders:
     return fragmented
 
 
+def _slices_and_spans(table: Table, batch: DataFrame) -> tuple[set[str], list[Row]]:
+    """The labels of the slices into which ``batch`` falls, and each partition's span of offsets, in one pass."""
+    groups = table.with_label(batch).groupingSets([["label"], ["msg_partition"]], "label", "msg_partition")
+    found = collect_metadata(groups.agg(*offset_span()), "slices and partitions")
+    return {row.label for row in found if row.label is not None}, [row for row in found if row.label is None]
+
+
 @contextmanager
 def _decoded_afresh(
     records: DataFrame, topic: str, payloads: Payloads, quarantine: str | None, fields: Sequence[str] | None

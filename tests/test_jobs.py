@@ -22,6 +22,8 @@ from logwharf.sources.payloads import FramedAvro
 from logwharf.sources.topics import FileLog
 from logwharf.storage import Folder, unique_name
 from tests.support import (
+    LONG_MAX,
+    LONG_MIN,
     MIDNIGHT,
     REGISTRY_ROWS,
     bag,
@@ -29,6 +31,7 @@ from tests.support import (
     frame,
     killed,
     minute,
+    physical_plan,
     record,
     views_frame,
     write_rows,
@@ -202,6 +205,43 @@ def test_repairs_are_atomic_and_repeatable(spark, log, path, framed, repair, kep
         assert bag(repaired.where("msg_value IS DISTINCT FROM 'old'")) == bag(fresh)
 
 
+def test_a_merge_joins_nothing_to_rule_out_days_beyond_its_offsets(spark, log, path, framed):
+    stored = [record(offset, "old", "k", at=minute(at)) for offset, at in ((1, -1), (5, 0), (9, 2000))]
+    stored += [record(5, "old", "k", partition=1, at=minute(-1)), record(5, "old", "k", topic="other", at=minute(-1))]
+    table = Table(spark, path, by_day("msg_timestamp"))
+    table.append(from_rows(spark, stored, LANDED_RECORD))
+    log.deliver(record(5, None), record(6, None))
+    with patch.object(table, "rewrite", wraps=table.rewrite) as rewrite:
+        merge_topic(table, log, "pageviews", framed)
+    search = physical_plan(rewrite.call_args.args[0])
+    assert "Join" not in search and "FileScan" not in search
+    assert bag(table.read()) == bag([stored[0], *stored[2:], record(5, None, "k"), record(6, None, "k")])
+
+
+@pytest.mark.parametrize("partitions", [1, 70])
+def test_a_merge_rewrites_only_days_that_hold_or_gain_a_position(spark, log, path, framed, partitions):
+    def on_day(day, offset, partition=0):
+        return record(offset, "old", None, partition, at=None if day is None else minute(day * 24 * 60))
+
+    misplaced = [on_day(-1, LONG_MIN), on_day(-2, LONG_MAX), on_day(-2, LONG_MAX), on_day(None, 7, partitions - 1)]
+    # Null positions match nothing, and offset 8 lies in a gap of the topic.
+    kept = [on_day(-1, 6), on_day(-3, 8), on_day(-3, 8), on_day(-3, None), on_day(-3, 7, None), on_day(0, None)]
+    table = Table(spark, path, by_day("msg_timestamp"))
+    table.append(from_rows(spark, misplaced + kept, LANDED_RECORD))
+    before = table.commit
+
+    log.deliver(record(0, VIEW, topic="other"))
+    merge_topic(table, log, "pageviews", framed)
+    assert table.commit == before
+
+    positions = [(0, LONG_MIN), (0, LONG_MAX), (0, None), (None, 7), (99, None), *((p, 7) for p in range(partitions))]
+    fresh = [record(offset, None, None, partition) for partition, offset in positions]
+    log.deliver(*fresh, *fresh)
+    merge_topic(table, log, "pageviews", framed)
+    assert bag(table.read()) == bag(kept + fresh)
+    assert [day for day, names in before.folders.items() if table.commit.folders.get(day) == names] == ["2025-02-28"]
+
+
 def test_batches_are_applied_in_numeric_order_and_resumed_after_the_last(spark, path):
     rows = from_rows(spark, [("a", 5, 9), ("a", 1, 10), ("b", 1, 10), ("b", 0, 11)], "key string, rank int, batch int")
     table = KeyedTable(spark, path, MergeRule(["key"], ["rank"], later_batch_wins=True))
